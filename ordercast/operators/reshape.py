@@ -1,0 +1,23 @@
+"""Small helpers for the shape of reports."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordercast.sources.schemas import Schema, ddl
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
+    """A handful of rows as a literal of the plan, which needs no Python worker to be read."""
+    records = json.dumps([dict(zip(schema, row, strict=True)) for row in rows])
+    return spark.tvf.inline(F.from_json(F.lit(records), f"array<struct<{ddl(schema)}>>"))
+
+
+def one_row_each(report: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """Give a report a row for every name, with nulls where an empty input left it none."""
+    expected = small_table(report.sparkSession, [[name] for name in names], {column: "string"})
+    return expected.join(report, column, "left")
