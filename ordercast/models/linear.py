@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from ordercast.errors import NothingToLearnError, require_columns
 
 # Each task returns one factor of a few kilobytes; this bounds how many are collected.
 MAX_FACTORS = 10_000
-MAX_NEWTON_STEPS = 200
-NEWTON_TOLERANCE = 1e-4
+MAX_NEWTON_STEPS = 1_000
+NEWTON_TOLERANCE = 5e-3
 # The log odds given to everyone when all training users did the same.
 CERTAIN_LOG_ODDS = 40.0
 
@@ -49,7 +50,7 @@ class LinearModel:
 def _design(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A column of ones, then the columns as doubles with nulls taken as 0."""
     require_columns(rows.columns, columns, "the training table")
-    return rows.selectExpr("1D AS one", *[f"double(coalesce({c}, 0)) AS {c}" for c in columns])
+    return rows.selectExpr("1D AS _one", *[f"double(coalesce({c}, 0)) AS {c}" for c in columns])
 
 
 def _reduce(
@@ -79,10 +80,21 @@ def _reduce(
     return factor, np.sum([part.totals for part in parts], axis=0)
 
 
-def _solve_normal(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """Solve ``matrix.T @ matrix @ x = vector`` without forming the product."""
-    factor = np.linalg.qr(matrix, mode="r")
-    return np.linalg.solve(factor, np.linalg.solve(factor.T, vector))
+def _fit_with_signs(x: np.ndarray, y: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Minimize half the squared errors plus ``costs @ weights`` over the inputs that have a cost.
+
+    Also returns each other input's product with the errors. That is taken in rotated coordinates,
+    where an outlier's rounding error is not multiplied by its own size.
+    """
+    active = costs != 0
+    size = active.sum()
+    rotated = np.linalg.qr(np.column_stack([x[:, active], x, y]), mode="r")
+    factor, target = rotated[:size, :size], rotated[:, -1]
+    given_up = np.linalg.solve(factor.T, costs[active])
+    weights = np.zeros(len(costs))
+    weights[active] = np.linalg.solve(factor, target[:size] - given_up)
+    pull = rotated[:, size:-1].T @ np.append(given_up, target[size:])
+    return weights, np.where(active, 0.0, pull)
 
 
 class LeastSquares:
@@ -124,26 +136,19 @@ class LeastSquares:
         # A trace of ridge keeps the fit solvable where inputs are sums of others.
         x = np.vstack([self._x, 1e-5 * np.sqrt(self.n_rows) * np.eye(size)])
         y = np.append(self._y, np.zeros(size))
-        weights, signs = np.zeros(size), np.zeros(size)
+        weights, signs, pull = np.zeros(size), np.zeros(size), x.T @ y
         tried = set()
-        while tuple(signs) not in tried:
+        while np.abs(pull).max() > bound and tuple(signs) not in tried:
             tried.add(tuple(signs))
-            pull = np.where(signs == 0, x.T @ (y - x @ weights), 0.0)
-            joining = np.argmax(np.abs(pull))
-            if abs(pull[joining]) > bound:
-                signs[joining] = np.sign(pull[joining])
-            while (active := signs != 0).any():
-                step = np.zeros(size)
-                slope = x[:, active].T @ (y - x @ weights) - bound * signs[active]
-                step[active] = _solve_normal(x[:, active], slope)
-                crossing = np.flatnonzero((weights + step) * signs < 0)
-                if not crossing.size:
-                    weights += step
-                    break
-                shares = -weights[crossing] / step[crossing]
-                weights += shares.min() * step
-                leaving = crossing[shares.argmin()]
-                weights[leaving] = signs[leaving] = 0.0
+            joining = np.abs(pull).argmax()
+            signs[joining] = np.sign(pull[joining])
+            best, pull = _fit_with_signs(x, y, bound * signs)
+            while (crossing := np.flatnonzero(best * signs < 0)).size:
+                shares = weights[crossing] / (weights - best)[crossing]
+                weights += shares.min() * (best - weights)
+                signs[crossing[shares.argmin()]] = 0.0
+                best, pull = _fit_with_signs(x, y, bound * signs)
+            weights = best
         return self._model(weights)
 
 
@@ -152,45 +157,64 @@ def fit_log_odds(rows: DataFrame, inputs: Sequence[str], label: str, penalty: fl
 
     Equal rows are counted up first, so that the repeated passes read far fewer.
     """
-    patterns = _design(rows, [*inputs, label]).groupBy("one", *inputs, label).count().persist()
+    design = _design(rows, [*inputs, label])
+    patterns = design.groupBy(design.columns).agg(F.count("*").alias("_copies")).persist()
     try:
         return LinearModel.of(inputs, _newton(patterns, np.append(0.0, [penalty] * len(inputs))))
     finally:
         patterns.unpersist()
 
 
+class _Point(NamedTuple):
+    """What one pass learns about some weights of the logistic fit."""
+
+    weights: np.ndarray
+    objective: float
+    next_step: np.ndarray
+    positive_share: float
+    rows_moved: float
+
+
+def _evaluate(
+    patterns: DataFrame, penalties: np.ndarray, start: np.ndarray, step: np.ndarray
+) -> _Point:
+    """Take a step, over rows that hold the inputs, the label and a count."""
+    weights = start + step
+
+    def prepare(batch):
+        x, y, count = batch[:, :-2], batch[:, -2], batch[:, -1]
+        log_odds = x @ weights
+        surprise_yes, surprise_no = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
+        yes, no = np.exp(-surprise_yes), np.exp(-surprise_no)
+        loss = count @ np.where(y == 1, surprise_yes, surprise_no)
+        moved = np.sum(np.abs(x @ step) > NEWTON_TOLERANCE * (1 + np.abs(log_odds)))
+        slope = x.T @ (count * np.where(y == 1, -no, yes))
+        curvature = x * np.sqrt(count * yes * no)[:, None]
+        return curvature, np.append([loss, count @ y, count.sum(), moved], slope)
+
+    factor, (loss, n_positive, n_rows, moved, *slope) = _reduce(patterns, prepare)
+    factor = np.linalg.qr(np.vstack([factor, np.diag(np.sqrt(penalties))]), mode="r")
+    next_step = -np.linalg.solve(factor, np.linalg.solve(factor.T, slope + penalties * weights))
+    return _Point(weights, loss + penalties @ weights**2 / 2, next_step, n_positive / n_rows, moved)
+
+
 def _newton(patterns: DataFrame, penalties: np.ndarray) -> np.ndarray:
-    """Newton's method over rows of inputs, label and count; a step that does harm is halved."""
-
-    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, float]:
-        """The objective at the weights, the next step, and the share of positive labels."""
-
-        def prepare(batch):
-            x, y, count = batch[:, :-2], batch[:, -2], batch[:, -1]
-            surprise_yes, surprise_no = np.logaddexp(0, -x @ weights), np.logaddexp(0, x @ weights)
-            yes, no = np.exp(-surprise_yes), np.exp(-surprise_no)
-            loss = count @ np.where(y == 1, surprise_yes, surprise_no)
-            slope = x.T @ (count * np.where(y == 1, -no, yes))
-            curvature = x * np.sqrt(count * yes * no)[:, None]
-            return curvature, np.append([loss, count @ y, count.sum()], slope)
-
-        factor, (loss, n_positive, n_rows, *slope) = _reduce(patterns, prepare)
-        curvature = np.vstack([factor, np.diag(np.sqrt(penalties))])
-        step = -_solve_normal(curvature, slope + penalties * weights)
-        return loss + penalties @ weights**2 / 2, step, n_positive / n_rows
-
-    weights = np.zeros(len(penalties))
-    objective, step, positive_share = evaluate(weights)
-    if positive_share in (0, 1):
-        weights[0] = CERTAIN_LOG_ODDS if positive_share else -CERTAIN_LOG_ODDS
-        return weights
+    """Newton's method, halving any step that does harm.
+
+    It ends when no row's log odds move any more. The objective would be a poor guide: it stands
+    nearly still for many steps while an outlier holds the weights back.
+    """
+    zeros = np.zeros(len(penalties))
+    best = _evaluate(patterns, penalties, zeros, zeros)
+    if best.positive_share in (0, 1):
+        return np.append(CERTAIN_LOG_ODDS * (2 * best.positive_share - 1), zeros[1:])
+    step = best.next_step
     for _ in range(MAX_NEWTON_STEPS):
-        # Each weight is judged by its own size: one that an outlier holds near 0 grows slowly.
-        if np.allclose(weights + step, weights, rtol=NEWTON_TOLERANCE, atol=1e-15):
-            return weights + step
-        new_objective, new_step, _ = evaluate(weights + step)
-        if new_objective <= objective * (1 + 1e-12):
-            weights, objective, step = weights + step, new_objective, new_step
+        point = _evaluate(patterns, penalties, best.weights, step)
+        if not point.rows_moved:
+            return point.weights + point.next_step
+        if point.objective <= best.objective * (1 + 1e-9):
+            best, step = point, point.next_step
         else:
             step = step / 2
     raise ArithmeticError(f"the logistic fit did not settle in {MAX_NEWTON_STEPS} steps")

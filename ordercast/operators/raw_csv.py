@@ -35,8 +35,10 @@ _GBK_SETTINGS = {
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.legacy.codingErrorAction": "true",
 }
-# What Java's decoder gives for bytes outside GBK: the replacement character or a private-use one.
-_NOT_GBK = r"[\x{FFFD}\p{Co}]"
+# Java's decoder is wider than the standard. For bytes outside GBK it gives the replacement
+# character, a private-use character or the euro sign, and it reads the circled plus as an earth sign.
+_NOT_GBK = r"[\x{FFFD}\p{Co}€]"
+_EARTH_SIGN, _CIRCLED_PLUS = "♁", "⊕"
 
 
 def _texts(lines: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def _gbk_texts(lines: DataFrame) -> DataFrame:
     raw, text = F.col("line_bytes"), F.col("text")
     with settings(lines.sparkSession, _GBK_SETTINGS):
         decoded = lines.select(*_ORIGIN, raw.alias("raw_line"), F.decode(raw, "GBK").alias("text"))
-    return decoded.withColumn("text", F.when(~text.rlike(_NOT_GBK), drop_carriage_return(text)))
+    standard = F.replace(drop_carriage_return(text), F.lit(_EARTH_SIGN), F.lit(_CIRCLED_PLUS))
+    return decoded.withColumn("text", F.when(~text.rlike(_NOT_GBK), standard))
 
 
 def _data_lines(texts: DataFrame) -> DataFrame:

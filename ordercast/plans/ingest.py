@@ -16,7 +16,7 @@ from ordercast.operators import raw_csv
 from ordercast.sources import schemas
 from ordercast.sources.folders import materialize, output_folder, write_table
 from ordercast.sources.landing import Landing, line_counts
-from ordercast.sources.raw_lines import FEEDS, read_feed_lines, read_profile_lines
+from ordercast.sources.raw_lines import read_feed_lines, read_profile_lines
 from ordercast.sources.tables import Shop
 
 
@@ -64,7 +64,7 @@ def profile_gbk_ingest(
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types from all its values, to show where a delivery has drifted."""
-    return raw_csv.infer_types(read_feed_lines(spark, data_dir, *FEEDS))
+    return raw_csv.infer_types(read_feed_lines(spark, data_dir))
 
 
 def land_shop(spark: SparkSession, data_dir: str) -> tuple[Shop, DataFrame]:

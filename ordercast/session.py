@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 _SETTINGS_LOCK = threading.RLock()
 
 
+def start_session(job: str) -> SparkSession:
+    """The session for one job. Master, memory and partitions are left to ``spark-submit``."""
+    return SparkSession.builder.appName(f"ordercast {job}").getOrCreate()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block, one thread at a time."""

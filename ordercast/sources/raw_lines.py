@@ -22,7 +22,7 @@ def read_file_lines(spark: SparkSession, pattern: str) -> DataFrame:
         raise FileNotFoundError(f"no file matches {pattern}")
     pieces = spark.read.text(pattern, lineSep="\n").select(
         F.xxhash64("_metadata.file_name").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
         F.col("value").cast("binary").alias("line_bytes"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_serial"),
@@ -31,11 +31,12 @@ def read_file_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return numbered.select("file_id", "file_name", F.col("row_no").alias("line_no"), "line_bytes")
 
 
-def read_feed_lines(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
-    """Lines of the feeds: from the table ``export_lines``, or else the files ``FEED*.csv``."""
+def read_feed_lines(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+    """Lines of one feed or of all: from the table ``export_lines``, or else ``FEED*.csv``."""
     if folders.exists(spark, f"{data_dir}/export_lines.parquet"):
-        return read_table(spark, data_dir, "export_lines").where(F.col("feed").isin(*feeds))
-    lines = read_file_lines(spark, f"{data_dir}/{{{','.join(feeds)}}}*.csv")
+        lines = read_table(spark, data_dir, "export_lines")
+        return lines.where(F.col("feed") == feed) if feed else lines
+    lines = read_file_lines(spark, f"{data_dir}/{{{feed or ','.join(FEEDS)}}}*.csv")
     return lines.withColumn("line_text", F.col("line_bytes").cast("string")).drop("line_bytes")
 
 
