@@ -3,13 +3,14 @@
 Facts are summed per user before anything is joined, so a robot's rows are folded where they are
 read. Repeated rows all count, and a sum or count over nothing is null.
 
-Wherever ``windows`` is asked for, give one window, or several by the prefix that their columns are
-to carry. Several windows still cost one scan and one shuffle.
+Wherever ``windows`` is asked for, give one window, or two that are to be compared by the prefix
+that their columns are to carry. They share one scan and one shuffle. For many windows see
+``operators.snapshots``, which adds the cut-off to the ``keys`` that facts are summed by.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from ordercast.sources.schemas import FEATURES, RATED_LEVELS, SUMMED_ACTION_TYPE
 from ordercast.sources.tables import Shop
 
 Windows = DateWindow | Mapping[str, DateWindow]
+Keys = Sequence[str]
+
+USER: Keys = ("user_id",)
 
 
 def by_prefix(windows: Windows) -> Mapping[str, DateWindow]:
@@ -50,7 +54,7 @@ def action_sums(actions: DataFrame, window: DateWindow) -> DataFrame:
     )
 
 
-def trailing_action_sums(actions: DataFrame, windows: Windows) -> DataFrame:
+def trailing_action_sums(actions: DataFrame, windows: Windows, keys: Keys = USER) -> DataFrame:
     """``action_<type>_<days>`` for the eight trailing windows, for everyone who acted in one."""
     amounts = {a_type: amount_of(a_type) for a_type in SUMMED_ACTION_TYPES}
     spans, sums = [], {}
@@ -62,12 +66,12 @@ def trailing_action_sums(actions: DataFrame, windows: Windows) -> DataFrame:
                 sums[f"{prefix}action_{a_type}_{days}"] = F.sum(F.when(inside, amount))
     return (
         actions.where(DateWindow.spanning(spans).contains("a_date"))
-        .groupBy("user_id")
+        .groupBy(*keys)
         .agg(*[sums[name].alias(name) for name in sorted(sums)])
     )
 
 
-def comment_counts(comments: DataFrame, windows: Windows) -> DataFrame:
+def comment_counts(comments: DataFrame, windows: Windows, keys: Keys = USER) -> DataFrame:
     """Good, middling and bad comments per user who rated anything."""
     windows = by_prefix(windows)
     counts = [
@@ -78,7 +82,7 @@ def comment_counts(comments: DataFrame, windows: Windows) -> DataFrame:
         for level in RATED_LEVELS
     ]
     rated = rated_comments(comments, DateWindow.spanning(windows.values()))
-    return rated.groupBy("user_id").agg(*counts)
+    return rated.groupBy(*keys).agg(*counts)
 
 
 def rated_comments(comments: DataFrame, window: DateWindow) -> DataFrame:
@@ -86,7 +90,7 @@ def rated_comments(comments: DataFrame, window: DateWindow) -> DataFrame:
     return comments.where(window.contains("comment_create_tm")).where("score_level > 0")
 
 
-def area_totals(orders: DataFrame, windows: Windows | None) -> DataFrame:
+def area_totals(orders: DataFrame, windows: Windows | None, keys: Keys = USER) -> DataFrame:
     """Order rows and quantity per user and delivery area; ``None`` takes the whole history.
 
     The null area gets 0 rows, so that it never wins against a real one.
@@ -102,10 +106,10 @@ def area_totals(orders: DataFrame, windows: Windows | None) -> DataFrame:
     for prefix, counted in inside.items():
         totals.append(F.sum(F.when(counted, has_area)).alias(f"{prefix}n_rows"))
         totals.append(F.sum(F.when(counted, F.col("o_sku_num"))).alias(f"{prefix}quantity"))
-    return orders.groupBy("user_id", "o_area").agg(*totals)
+    return orders.groupBy(*keys, "o_area").agg(*totals)
 
 
-def order_features_of(totals: DataFrame) -> DataFrame:
+def order_features_of(totals: DataFrame, keys: Keys = USER) -> DataFrame:
     """Fold ``area_totals`` into quantity, home area and that area's row count per user.
 
     The home area is the one on most order rows; a tie goes to the smallest code.
@@ -119,22 +123,24 @@ def order_features_of(totals: DataFrame) -> DataFrame:
             best["o_area"].alias(f"{prefix}o_area"),
             F.max(n_rows).alias(f"{prefix}max_count"),
         ]
-    return totals.groupBy("user_id").agg(*features)
+    return totals.groupBy(*keys).agg(*features)
 
 
-def order_features(orders: DataFrame, windows: Windows | None) -> DataFrame:
+def order_features(orders: DataFrame, windows: Windows | None, keys: Keys = USER) -> DataFrame:
     """``o_sku_sum``, ``o_area`` and ``max_count`` for everyone who ordered."""
-    return order_features_of(area_totals(orders, windows))
+    return order_features_of(area_totals(orders, windows, keys), keys)
 
 
-def feature_table(shop: Shop, windows: Windows, users: DataFrame | None = None) -> DataFrame:
+def feature_table(
+    shop: Shop, windows: Windows, users: DataFrame | None = None, keys: Keys = USER
+) -> DataFrame:
     """The features, in name order, beside each row of ``users``: by default the listed users."""
     users = listed_users(shop.profiles) if users is None else users
     summed_actions = shop.actions.where(F.col("a_type").isin(*SUMMED_ACTION_TYPES))
     names = [prefix + name for prefix in by_prefix(windows) for name in FEATURES]
     return (
-        users.join(comment_counts(shop.comments, windows), "user_id", "left")
-        .join(order_features(shop.orders, windows), "user_id", "left")
-        .join(trailing_action_sums(summed_actions, windows), "user_id", "left")
+        users.join(comment_counts(shop.comments, windows, keys), list(keys), "left")
+        .join(order_features(shop.orders, windows, keys), list(keys), "left")
+        .join(trailing_action_sums(summed_actions, windows, keys), list(keys), "left")
         .selectExpr(*users.columns, *names)
     )

@@ -35,8 +35,9 @@ def number_by_position(
 ) -> DataFrame:
     """Add ``row_no`` from 1 and ``group_size``, by an integer that is unique within the group.
 
-    A block is a fixed range of positions, so it is bounded whatever the data. Neither the group
-    nor the position may be null.
+    A block is a fixed range of positions, which spares the sort of ``number_in_order`` where
+    positions lie close together. The rows are read twice. Neither the group nor the position may
+    be null.
     """
     blocked = rows.withColumn("_block", F.shiftright(position, block_bits))
     in_block = F.row_number().over(Window.partitionBy(group, "_block").orderBy(position))

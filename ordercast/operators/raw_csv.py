@@ -28,6 +28,8 @@ from ordercast.session import settings
 from ordercast.sources.schemas import Schema
 
 HEADER_LINE = 1
+# The types that inference chooses from, narrowest first. What fits none of them is a string.
+INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp")
 _ORIGIN = ["file_id", "file_name", "line_no"]
 
 # Spark offers GBK, and a replacement character in place of an error, only with these settings.
@@ -36,7 +38,7 @@ _GBK_SETTINGS = {
     "spark.sql.legacy.codingErrorAction": "true",
 }
 # Java's decoder is wider than the standard. For bytes outside GBK it gives the replacement
-# character, a private-use character or the euro sign, and it reads the circled plus as an earth sign.
+# character, a private-use character or the euro sign. It reads the circled plus as an earth sign.
 _NOT_GBK = r"[\x{FFFD}\p{Co}€]"
 _EARTH_SIGN, _CIRCLED_PLUS = "♁", "⊕"
 
@@ -95,20 +97,23 @@ def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
 
 
 def parse_gbk_lines(lines: DataFrame, schema: Schema) -> DataFrame:
-    """Read GBK ``line_bytes``. A line that cannot be decoded is malformed, with every field null."""
+    """Read GBK ``line_bytes``. An undecodable line is malformed, with every field null."""
     return _in_declared_order(_gbk_texts(lines), schema)
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """The header of each file that has one: its ``text`` and its column ``names``."""
+    """The header of each file that has one: its ``text`` and its column ``names``.
+
+    Finding them takes a pass over all lines, so store the result before it is passed on.
+    """
     firsts = _texts(lines).where((F.col("line_no") == HEADER_LINE) & ~is_blank(F.col("raw_line")))
     names = F.transform(split_fields(F.col("text")), lambda f: F.coalesce(field_text(f), F.lit("")))
     return firsts.select("file_id", "file_name", "text", names.alias("names"))
 
 
-def parse_lines_by_header(lines: DataFrame, schema: Schema) -> DataFrame:
+def parse_lines_by_header(lines: DataFrame, file_headers: DataFrame, schema: Schema) -> DataFrame:
     """Read ``line_text``, finding the columns by name in each file's own header."""
-    layouts = headers(lines).select(
+    layouts = file_headers.select(
         "file_id",
         F.array_size("names").alias("n_fields"),
         *[(F.array_position("names", n) - 1).cast("int").alias(f"{n}_place") for n in schema],
@@ -118,49 +123,59 @@ def parse_lines_by_header(lines: DataFrame, schema: Schema) -> DataFrame:
     return _typed_rows(texts, schema, places, F.col("n_fields"))
 
 
-def header_drift(lines: DataFrame, schema: Schema) -> DataFrame:
+def header_drift(file_headers: DataFrame, schema: Schema) -> DataFrame:
     """The files whose header lacks declared columns or adds others."""
     declared = F.lit(list(schema))
+    return file_headers.select(
+        "file_id",
+        "file_name",
+        F.array_except(declared, "names").alias("missing_columns"),
+        F.array_except("names", declared).alias("added_columns"),
+    ).where("size(missing_columns) + size(added_columns) > 0")
+
+
+def _type_bits(*kinds: str) -> int:
+    return sum(1 << INFERRED_TYPES.index(kind) for kind in kinds)
+
+
+def _fitting_types(value: Column) -> Column:
+    """The types that can hold a value, one bit for each. The commonest case is tried first."""
+    number = value.try_cast("bigint")
+    as_integer = (
+        F.when(number.between(-(2**31), 2**31 - 1), _type_bits("int", "bigint", "double"))
+        .when(number.isNotNull(), _type_bits("bigint", "double"))
+        .otherwise(_type_bits("double"))
+    )
     return (
-        headers(lines)
-        .select(
-            "file_id",
-            "file_name",
-            F.array_except(declared, "names").alias("missing_columns"),
-            F.array_except("names", declared).alias("added_columns"),
-        )
-        .where("size(missing_columns) + size(added_columns) > 0")
+        F.when(is_spelled_as(value, "bigint"), as_integer)
+        .when(read_as(value, "date").isNotNull(), _type_bits("date"))
+        .when(read_as(value, "timestamp_ntz").isNotNull(), _type_bits("timestamp"))
+        .when(is_spelled_as(value, "double"), _type_bits("double"))
+        .otherwise(0)
     )
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
+def infer_types(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each column of each file."""
     text, value = F.col("text"), F.col("value")
-    file_headers = headers(lines)
     # Length and digest stand in for the header, so the table looked into has a fixed width.
     prints = file_headers.select(
         "file_id", F.octet_length(text).alias("n_bytes"), F.sha2(text, 256).alias("digest")
     )
-    whole_number = read_as(value, "bigint")
-    fits = {
-        "int": F.coalesce(whole_number.between(-(2**31), 2**31 - 1), F.lit(False)),
-        "bigint": whole_number.isNotNull(),
-        "double": is_spelled_as(value, "double"),
-        "date": read_as(value, "date").isNotNull(),
-        "timestamp": read_as(value, "timestamp_ntz").isNotNull(),
-    }
     columns = (
         lookup(_texts(lines), prints, "file_id", "inner")
         .where((F.octet_length(text) != F.col("n_bytes")) | (F.sha2(text, 256) != F.col("digest")))
         .select("file_id", F.posexplode(split_fields(text)).alias("place", "field"))
         .select("file_id", "place", field_text(F.col("field")).alias("value"))
-        .where(value.isNotNull())
         .groupBy("file_id", "place")
         .agg(
-            F.count("*").alias("n_values"),
-            F.coalesce(*[F.when(F.bool_and(fit), kind) for kind, fit in fits.items()]).alias("kind"),
+            F.count(value).alias("n_values"),
+            F.bit_and(F.when(value.isNotNull(), _fitting_types(value))).alias("fitting"),
         )
     )
+    fitting = [
+        F.when(F.col("fitting").bitwiseAND(_type_bits(kind)) != 0, kind) for kind in INFERRED_TYPES
+    ]
     return (
         file_headers.select("file_id", F.posexplode("names").alias("place", "col_name"))
         .join(columns, ["file_id", "place"], "left")
@@ -168,7 +183,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
             "file_id",
             (F.col("place") + 1).alias("col_no"),
             "col_name",
-            F.coalesce("kind", F.lit("string")).alias("inferred_type"),
+            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
             F.zeroifnull("n_values").alias("n_values"),
         )
     )

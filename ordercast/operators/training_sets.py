@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 from ordercast.errors import require_columns
 from ordercast.functions.scoring import target_day
 from ordercast.functions.windows import DateWindow
-from ordercast.operators.features import feature_table, listed_users
-from ordercast.operators.labels import first_order_dates, has_bought, purchase_labels
+from ordercast.operators.features import feature_table
+from ordercast.operators.labels import purchase_labels
 from ordercast.periods import history_window, outcome_window
-from ordercast.sources.schemas import FEATURE_TABLE, FEATURES, LABEL_TABLE
+from ordercast.sources.schemas import FEATURE_TABLE, LABEL_TABLE
 from ordercast.sources.tables import Shop
 
 # The classifier's eight inputs, each with the shorter name that training sets give it.
@@ -38,7 +37,7 @@ def training_rows(features: DataFrame, labels: DataFrame, label_start: date) ->
     """
     require_columns(features.columns, FEATURE_TABLE, "the feature table")
     require_columns(labels.columns, LABEL_TABLE, "the label table")
-    joined = features.join(labels.where("bought IS NOT NULL"), "user_id")
+    joined = features.join(labels.select(*LABEL_TABLE).where("bought IS NOT NULL"), "user_id")
     return joined.withColumn("target_day", target_day(F.col("earliest_date"), label_start))
 
 
@@ -66,22 +65,3 @@ def leak_free_rows(shop: Shop, cutoff: date) -> DataFrame:
     return feature_table(shop, windows, labels).selectExpr(
         "user_id", *_RENAMED_INPUTS, "bought", f"NOT ({unchanged}) AS leaked"
     )
-
-
-def snapshots(shop: Shop, cutoffs: Sequence[date]) -> DataFrame:
-    """Labels and features per cut-off and listed user, from one scan for all cut-offs."""
-    prefixes = {f"at{cutoff:%Y%m%d}_": cutoff for cutoff in cutoffs}
-    outcomes = {prefix: outcome_window(cutoff) for prefix, cutoff in prefixes.items()}
-    histories = {prefix: history_window(cutoff) for prefix, cutoff in prefixes.items()}
-    first_dates = first_order_dates(shop.orders, outcomes)
-    users = listed_users(shop.profiles).join(first_dates, "user_id", "left")
-
-    def snapshot(prefix: str) -> str:
-        fields = ", ".join(f"{prefix}{name} AS {name}" for name in ["earliest_date", *FEATURES])
-        return f"struct(DATE'{prefixes[prefix]}' AS cutoff_date, {fields})"
-
-    return (
-        feature_table(shop, histories, users)
-        .selectExpr("user_id", f"inline(array({', '.join(map(snapshot, prefixes))}))")
-        .select("cutoff_date", "user_id", "earliest_date", has_bought(), *FEATURES)
-    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.encoding import age_bucket, flag
 from ordercast.operators.ranking import number_by_position
+from ordercast.sources.folders import materialize
 
 # The field behind each column prefix.
 FIELDS = {
@@ -42,7 +43,7 @@ def find_vocabulary(*tables: DataFrame) -> DataFrame:
         .groupBy("prefix", "code")
         .agg(F.count("*").alias("n_rows"))
     )
-    return number_by_position(counts, "prefix", "code").select(
+    return number_by_position(materialize(counts), "prefix", "code").select(
         "prefix",
         "code",
         F.concat_ws("_", "prefix", "code").alias("column_name"),

@@ -4,28 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordercast import periods
 from ordercast.concurrency import run_together
 from ordercast.functions.windows import DateWindow
-from ordercast.operators import training_sets
+from ordercast.operators import snapshots, training_sets
 from ordercast.operators.features import feature_table
 from ordercast.operators.labels import purchase_labels
 from ordercast.plans.ingest import land_shop
 from ordercast.sources import handover
-from ordercast.sources.feature_store import FeatureStore
 from ordercast.sources.folders import materialize, output_folder
 from ordercast.sources.header_csv import read_csv_in_order, write_csv
-from ordercast.sources.schemas import FEATURE_TABLE, FEATURES, LABEL_TABLE
+from ordercast.sources.schemas import FEATURE_TABLE, LABEL_TABLE
+from ordercast.sources.snapshot_table import SnapshotTable
 from ordercast.sources.tables import Shop, read_shop
 
-FEATURE_ENTRY = "features"
-LABEL_ENTRY = "labels"
-
 
 def export_shop(
     shop: Shop,
@@ -36,25 +32,26 @@ def export_shop(
 ) -> DataFrame:
     """Write a shop's feature folder and, given a label window, its label folder.
 
-    Returns what the folders hold, joined.
+    Both are cut from one table that is computed once, so they hold the same users. That table is
+    returned.
     """
     spark = shop.profiles.sparkSession
-
-    def export(rows: DataFrame, folder: str, schema: dict[str, str]) -> DataFrame:
-        write_csv(rows.selectExpr(*schema), folder, single_file)
-        return read_csv_in_order(spark, folder, schema)
-
     feature_folder = handover.feature_folder(output_dir, feature_window)
     if label_window is None:
-        return export(feature_table(shop, feature_window), feature_folder, FEATURE_TABLE)
-    labels = export(
-        purchase_labels(shop.profiles, shop.orders, label_window, keep_unlisted=True),
-        handover.label_folder(output_dir, label_window),
-        LABEL_TABLE,
+        write_csv(feature_table(shop, feature_window), feature_folder, single_file)
+        return read_csv_in_order(spark, feature_folder, FEATURE_TABLE)
+
+    label_folder = handover.label_folder(output_dir, label_window)
+    labels = purchase_labels(shop.profiles, shop.orders, label_window, keep_unlisted=True)
+    users = materialize(feature_table(shop, feature_window, labels))
+    run_together(
+        spark,
+        [
+            partial(write_csv, users.select(*FEATURE_TABLE), feature_folder, single_file),
+            partial(write_csv, users.select(*LABEL_TABLE), label_folder, single_file),
+        ],
     )
-    features = export(feature_table(shop, feature_window, labels), feature_folder, FEATURE_TABLE)
-    same_user = labels["user_id"].eqNullSafe(features["user_id"])
-    return labels.join(features, same_user).drop(features["user_id"])
+    return users
 
 
 def feature_label_export(
@@ -127,30 +124,34 @@ def leak_free_training_set(
     return training_sets.leak_free_rows(read_shop(spark, data_dir), cutoff)
 
 
-def store_snapshots(
-    store: FeatureStore, data_dir: str, labelled: Sequence[date], unlabelled: Sequence[date] = ()
-) -> None:
-    """See that the store holds the features of all the cut-offs and the labels of the first kind.
+def fill_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    feature_cutoffs: Sequence[date],
+    label_cutoffs: Sequence[date],
+) -> tuple[SnapshotTable, SnapshotTable]:
+    """Build the snapshots that the output folder lacks, and return its feature and label tables.
 
-    All that is missing is built from one scan of the facts.
+    The data folder is not opened if nothing is missing.
     """
-    wanted = [
-        (cutoff, FEATURE_ENTRY, periods.history_window(cutoff), FEATURE_TABLE)
-        for cutoff in sorted({*labelled, *unlabelled})
-    ] + [
-        (cutoff, LABEL_ENTRY, periods.outcome_window(cutoff), LABEL_TABLE)
-        for cutoff in sorted(set(labelled))
-    ]
-    missing = [entry for entry in wanted if not store.has(entry[1], entry[2])]
-    if not missing:
-        return
-    shop = read_shop(store.spark, data_dir)
-    rows = materialize(training_sets.snapshots(shop, [cutoff for cutoff, *_ in missing]))
+    features = SnapshotTable.of_features(spark, output_dir)
+    labels = SnapshotTable.of_labels(spark, output_dir)
 
-    def write(cutoff: date, name: str, window: DateWindow, schema: dict[str, str]) -> None:
-        store.write(name, window, rows.where(F.col("cutoff_date") == cutoff).selectExpr(*schema))
+    def build_features(missing: list[date]) -> DataFrame:
+        return snapshots.feature_snapshots(read_shop(spark, data_dir), missing)
 
-    run_together(store.spark, [partial(write, *entry) for entry in missing])
+    def build_labels(missing: list[date]) -> DataFrame:
+        return snapshots.label_snapshots(read_shop(spark, data_dir), missing)
+
+    run_together(
+        spark,
+        [
+            partial(features.fill, feature_cutoffs, build_features),
+            partial(labels.fill, label_cutoffs, build_labels),
+        ],
+    )
+    return features, labels
 
 
 def rolling_training_snapshots(
@@ -159,16 +160,10 @@ def rolling_training_snapshots(
     output_dir: str | None = None,
     cutoffs: Sequence[date] = periods.SNAPSHOT_CUTOFFS,
 ) -> DataFrame:
-    """Backfill features and labels for several cut-offs, building only those not yet stored."""
-    store = FeatureStore(spark, output_dir)
-    store_snapshots(store, data_dir, cutoffs)
-
-    def snapshot(cutoff: date) -> DataFrame:
-        labels = store.read(LABEL_ENTRY, periods.outcome_window(cutoff))
-        features = store.read(FEATURE_ENTRY, periods.history_window(cutoff))
-        return labels.join(features, "user_id").selectExpr(
-            f"DATE'{cutoff}' AS cutoff_date", *LABEL_TABLE, *FEATURES
-        )
-
-    parts = run_together(spark, [partial(snapshot, cutoff) for cutoff in sorted(set(cutoffs))])
-    return reduce(DataFrame.unionByName, parts)
+    """Backfill features and labels for several cut-offs, building only those not yet stored.
+
+    Each cut-off gets a folder in ``snapshots/features`` and one in ``snapshots/labels``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    features, labels = fill_snapshots(spark, data_dir, output_dir, cutoffs, cutoffs)
+    return labels.read(cutoffs).join(features.read(cutoffs), snapshots.KEYS)

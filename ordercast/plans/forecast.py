@@ -5,7 +5,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
@@ -23,9 +24,9 @@ from ordercast.operators.labels import buyers
 from ordercast.operators.lists import LIST_LENGTH, own_list_scores, top_list
 from ordercast.operators.training_sets import labelled_features, training_rows
 from ordercast.periods import history_window, outcome_window
-from ordercast.plans.exports import FEATURE_ENTRY, LABEL_ENTRY, export_shop, store_snapshots
+from ordercast.plans.exports import export_shop, fill_snapshots
 from ordercast.sources import folders, handover
-from ordercast.sources.feature_store import FeatureStore
+from ordercast.sources.snapshot_table import SnapshotTable
 from ordercast.sources.tables import read_shop, read_table
 
 SCORE_COLUMNS = ("user_score", "date_score", "score")
@@ -75,7 +76,8 @@ def purchase_forecast_submission(
     """Export the three folders, fit who buys and when, and submit the users expected soonest."""
     shop, output_dir = read_shop(spark, data_dir), folders.output_folder(spark, output_dir)
     before = add_months(cutoff, -1)
-    history, outcome, scoring = history_window(before), outcome_window(before), history_window(cutoff)
+    history, outcome = history_window(before), outcome_window(before)
+    scoring = history_window(cutoff)
     export = partial(export_shop, shop, output_dir)
     run_together(spark, [partial(export, history, outcome), partial(export, scoring, None)])
     return forecast_from_folders(
@@ -117,69 +119,60 @@ def saved_model_batch_scoring(
     return score_with_saved_models(spark, data_dir, output_dir, cutoff)
 
 
+@dataclass(frozen=True)
 class ForecastCycle:
     """One month's forecast as stages, each of which is skipped once its folder is complete.
 
-    Features and labels come from the output folder's store. The rest goes to ``forecast_<cutoff>``:
-    ``models``, ``list``, ``submission``, ``outcomes`` and ``scores``.
+    Features and labels come from the output folder's snapshots. The rest goes to
+    ``forecast_<cutoff>``: ``models``, ``list``, ``submission``, ``outcomes`` and ``scores``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, cutoff: date):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.cutoff = cutoff
-        self.training_cutoff = add_months(cutoff, -1)
-        self.store = FeatureStore(spark, output_dir)
-        self.folder = f"{output_dir}/forecast_{cutoff}"
-
-    def _training(self) -> DataFrame:
-        features = self.store.read(FEATURE_ENTRY, history_window(self.training_cutoff))
-        labels = self.store.read(LABEL_ENTRY, outcome_window(self.training_cutoff))
-        return training_rows(features, labels, self.training_cutoff)
-
-    def _make_list(self, list_length: int, n_trees: int) -> DataFrame:
+    spark: SparkSession
+    data_dir: str
+    output_dir: str
+    cutoff: date
+    list_length: int = LIST_LENGTH
+    n_trees: int = N_TREES
+
+    @property
+    def training_cutoff(self) -> date:
+        return add_months(self.cutoff, -1)
+
+    @property
+    def folder(self) -> str:
+        return f"{self.output_dir}/forecast_{self.cutoff}"
+
+    def _make_list(self) -> DataFrame:
+        features = SnapshotTable.of_features(self.spark, self.output_dir)
+        labels = SnapshotTable.of_labels(self.spark, self.output_dir)
+        before = self.training_cutoff
+        training = training_rows(features.read([before]), labels.read([before]), before)
         saved = SavedModels(self.spark, self.folder)
         stages = [
-            lambda: saved.fetch(CLASSIFIER, lambda: fit_boosted(self._training(), n_trees)),
-            lambda: saved.fetch(DAY_MODEL, lambda: fit_day_model(self._training())),
+            partial(saved.fetch, CLASSIFIER, lambda: fit_boosted(training, self.n_trees)),
+            partial(saved.fetch, DAY_MODEL, lambda: fit_day_model(training)),
         ]
         forecaster = Forecaster(*run_together(self.spark, stages))
-        features = self.store.read(FEATURE_ENTRY, history_window(self.cutoff))
-        return top_list(forecaster.forecast(features, self.cutoff), list_length)
+        scored = forecaster.forecast(features.read([self.cutoff]), self.cutoff)
+        return top_list(scored, self.list_length)
 
     def _judge(self, entries: DataFrame) -> DataFrame:
         orders = read_table(self.spark, self.data_dir, "user_orders")
         truth = buyers(orders, outcome_window(self.cutoff))
         return entries.join(truth, "user_id", "left").select(*entries.columns, "true_date")
 
-    def run(self, list_length: int, n_trees: int) -> tuple[DataFrame, DataFrame]:
+    def _stage(self, name: str, build: Callable[[], DataFrame], redo: bool = False) -> DataFrame:
+        if redo:
+            return folders.write_table(build(), f"{self.folder}/{name}")
+        return folders.fetch_table(self.spark, f"{self.folder}/{name}", build)
+
+    def run(self, rescore: bool = False) -> tuple[DataFrame, DataFrame]:
         """The list with each user's ``true_date``, and its one row of scores."""
-        stage = partial(folders.fetch_table, self.spark)
-        entries = stage(f"{self.folder}/list", partial(self._make_list, list_length, n_trees))
+        entries = self._stage("list", self._make_list)
         if not folders.is_complete(self.spark, f"{self.folder}/submission"):
             handover.write_submission(entries, self.folder)
-        outcomes = stage(f"{self.folder}/outcomes", partial(self._judge, entries))
-        return outcomes, stage(f"{self.folder}/scores", partial(own_list_scores, outcomes))
-
-
-def _run_cycles(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    cutoffs: Sequence[date],
-    list_length: int,
-    n_trees: int,
-) -> list[tuple[DataFrame, DataFrame]]:
-    """Build the snapshots that the cut-offs share, then run their cycles side by side."""
-    output_dir = folders.output_folder(spark, output_dir)
-    cycles = [ForecastCycle(spark, data_dir, output_dir, cutoff) for cutoff in cutoffs]
-    store_snapshots(
-        FeatureStore(spark, output_dir),
-        data_dir,
-        labelled=[cycle.training_cutoff for cycle in cycles],
-        unlabelled=cutoffs,
-    )
-    return run_together(spark, [partial(cycle.run, list_length, n_trees) for cycle in cycles])
+        outcomes = self._stage("outcomes", partial(self._judge, entries), redo=rescore)
+        return outcomes, self._stage("scores", partial(own_list_scores, outcomes), redo=rescore)
 
 
 def forecast_cycle_with_restart(
@@ -189,9 +182,17 @@ def forecast_cycle_with_restart(
     cutoff: date = periods.SCORING_CUTOFF,
     list_length: int = LIST_LENGTH,
     n_trees: int = N_TREES,
+    rescore: bool = False,
 ) -> DataFrame:
-    """Run a month from the tables to its scored list, going on from where an earlier run stopped."""
-    [(outcomes, scores)] = _run_cycles(spark, data_dir, output_dir, [cutoff], list_length, n_trees)
+    """Run a month from the tables to its scored list, going on from where an earlier run stopped.
+
+    ``rescore`` keeps the list but judges it again, for when more of the month's orders are in.
+    """
+    output_dir = folders.output_folder(spark, output_dir)
+    cycle = ForecastCycle(spark, data_dir, output_dir, cutoff, list_length, n_trees)
+    before = cycle.training_cutoff
+    fill_snapshots(spark, data_dir, output_dir, [before, cutoff], label_cutoffs=[before])
+    outcomes, scores = cycle.run(rescore)
     return outcomes.drop("prob").withColumns(
         {name: scores.select(name).scalar() for name in SCORE_COLUMNS}
     )
@@ -205,11 +206,20 @@ def rolling_forecast_backtest(
     list_length: int = LIST_LENGTH,
     n_trees: int = N_TREES,
 ) -> DataFrame:
-    """Replay the forecast for several past months, and set each list beside what happened."""
-    cutoffs = sorted(set(cutoffs))
-    results = _run_cycles(spark, data_dir, output_dir, cutoffs, list_length, n_trees)
+    """Replay the forecast for several past months, and set each list beside what happened.
+
+    The months share one backfill of snapshots and then run side by side.
+    """
+    output_dir = folders.output_folder(spark, output_dir)
+    cycles = [
+        ForecastCycle(spark, data_dir, output_dir, cutoff, list_length, n_trees)
+        for cutoff in sorted(set(cutoffs))
+    ]
+    trained_on = [cycle.training_cutoff for cycle in cycles]
+    fill_snapshots(spark, data_dir, output_dir, [*trained_on, *cutoffs], label_cutoffs=trained_on)
+    results = run_together(spark, [cycle.run for cycle in cycles])
     months = [
-        outcomes.select(F.lit(cutoff).alias("cutoff_date"), "*")
-        for cutoff, (outcomes, _) in zip(cutoffs, results, strict=True)
+        outcomes.select(F.lit(cycle.cutoff).alias("cutoff_date"), "*")
+        for cycle, (outcomes, _) in zip(cycles, results, strict=True)
     ]
     return reduce(DataFrame.unionByName, months)

@@ -35,15 +35,18 @@ def action_csv_ingest(
     return landing.rows()
 
 
-def order_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load order files whose headers differ into one typed table, finding columns by name.
 
     The files whose header lacks or adds columns are listed in ``orders/header_drift``.
     """
     landing = Landing(spark, f"{output_folder(spark, output_dir)}/orders", schemas.ORDER)
     lines = read_feed_lines(spark, data_dir, "order")
-    parsed = raw_csv.parse_lines_by_header(landing.unloaded(lines), schemas.ORDER)
-    drift = raw_csv.header_drift(lines, schemas.ORDER)
+    headers = materialize(raw_csv.headers(lines))
+    parsed = raw_csv.parse_lines_by_header(landing.unloaded(lines), headers, schemas.ORDER)
+    drift = raw_csv.header_drift(headers, schemas.ORDER)
     run_together(
         spark,
         [lambda: landing.add(parsed), lambda: write_table(drift, f"{landing.folder}/header_drift")],
@@ -64,20 +67,27 @@ def profile_gbk_ingest(
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types from all its values, to show where a delivery has drifted."""
-    return raw_csv.infer_types(read_feed_lines(spark, data_dir))
+    lines = read_feed_lines(spark, data_dir)
+    return raw_csv.infer_types(lines, materialize(raw_csv.headers(lines)))
 
 
 def land_shop(spark: SparkSession, data_dir: str) -> tuple[Shop, DataFrame]:
     """Parse all four feeds once, for one run. Returns the shop and the line counts of its files."""
-    lines = partial(read_feed_lines, spark, data_dir)
-    parsers = [
-        lambda: raw_csv.parse_gbk_lines(
-            read_profile_lines(spark, data_dir), schemas.EXPORTED_PROFILE
-        ),
-        lambda: raw_csv.parse_lines_by_header(lines("order"), schemas.ORDER),
-        lambda: raw_csv.parse_lines(lines("action"), schemas.ACTION),
-        lambda: raw_csv.parse_lines(lines("comment"), schemas.COMMENT),
-    ]
-    feeds = run_together(spark, [lambda parse=parse: materialize(parse()) for parse in parsers])
+
+    def profiles() -> DataFrame:
+        lines = read_profile_lines(spark, data_dir)
+        return materialize(raw_csv.parse_gbk_lines(lines, schemas.EXPORTED_PROFILE))
+
+    def orders() -> DataFrame:
+        lines = read_feed_lines(spark, data_dir, "order")
+        headers = materialize(raw_csv.headers(lines))
+        return materialize(raw_csv.parse_lines_by_header(lines, headers, schemas.ORDER))
+
+    def in_declared_order(feed: str, schema: schemas.Schema) -> DataFrame:
+        return materialize(raw_csv.parse_lines(read_feed_lines(spark, data_dir, feed), schema))
+
+    actions = partial(in_declared_order, "action", schemas.ACTION)
+    comments = partial(in_declared_order, "comment", schemas.COMMENT)
+    feeds = run_together(spark, [profiles, orders, actions, comments])
     origins = [feed.select("file_id", "file_name", "malformed") for feed in feeds]
     return Shop(*feeds), line_counts(reduce(DataFrame.unionByName, origins))

@@ -13,8 +13,8 @@ from ordercast.functions.windows import DateWindow
 from ordercast.operators.training_sets import training_rows
 from ordercast.plans import exports, exports_sql, features, monthly
 from ordercast.sources import handover
-from ordercast.sources.feature_store import FeatureStore
 from ordercast.sources.schemas import ACTION_FEATURES, FEATURES
+from ordercast.sources.snapshot_table import SnapshotTable
 from tests import made_up_shop
 from tests.helpers import assert_same, csv_files, file_stamps, leave_half_written, rows_of, run_sql
 
@@ -156,7 +156,7 @@ def test_training_rows_need_a_user_and_a_label(spark, tiny_dir, out, tmp_path):
 def test_a_backfill_builds_only_what_is_missing_or_half_written(spark, awkward_dir, out):
     february, march = periods.SNAPSHOT_CUTOFFS[:2]
     exports.rolling_training_snapshots(spark, awkward_dir, out, [february, march])
-    broken = FeatureStore(spark, out).folder("labels", periods.outcome_window(march))
+    broken = SnapshotTable.of_labels(spark, out).folder(march)
     leave_half_written(broken)
     finished = {p: t for p, t in file_stamps(out).items() if p.parent != Path(broken)}
 

@@ -6,7 +6,8 @@ import pytest
 
 from ordercast import periods
 from ordercast.operators.features import feature_table
-from ordercast.operators.training_sets import leak_free_rows, snapshots
+from ordercast.operators.snapshots import feature_snapshots
+from ordercast.operators.training_sets import leak_free_rows
 from ordercast.plans import audits, features
 from ordercast.session import settings
 from ordercast.sources.tables import read_shop
@@ -42,7 +43,7 @@ def test_windows_and_columns_reach_the_scan(spark, small_dir):
 
 def test_several_windows_share_one_scan_of_the_actions(spark, small_dir):
     shop = read_shop(spark, small_dir)
-    assert len(scans(snapshots(shop, periods.SNAPSHOT_CUTOFFS), "user_actions")) == 1
+    assert len(scans(feature_snapshots(shop, periods.SNAPSHOT_CUTOFFS), "user_actions")) == 1
     assert len(scans(leak_free_rows(shop, periods.TRAINING_CUTOFF), "user_actions")) == 1
 
 
