@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -29,14 +30,26 @@ from ordercast.plans import (
     upkeep,
 )
 from ordercast.session import start_session
+from ordercast.sources.folders import removing_scratch
 from ordercast.streaming import features as live_features
 from ordercast.streaming import feeds, scores
 
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    *(exports, ingest, features, monthly, upkeep, audits, profiling),
-    *(training, forecast, evaluation, live_features, feeds, scores),
+    exports,
+    ingest,
+    features,
+    monthly,
+    upkeep,
+    audits,
+    profiling,
+    training,
+    forecast,
+    evaluation,
+    live_features,
+    feeds,
+    scores,
 )
 _PARSERS = {date: date.fromisoformat, DateWindow: DateWindow.parse}
 
@@ -56,6 +69,7 @@ def jobs() -> dict[str, Job]:
 
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """A parameter without a default becomes a positional argument, any other an option."""
     kind, default = parameter.annotation, parameter.default
     if default is inspect.Parameter.empty:
         parser.add_argument(parameter.name)
@@ -68,9 +82,8 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     else:
         reading = {"type": _PARSERS.get(kind, kind), "nargs": "+" if many else None}
     shown = " ".join(map(str, default)) if many else default
-    parser.add_argument(
-        f"--{parameter.name.replace('_', '-')}", default=default, help=f"default: {shown}", **reading
-    )
+    option = f"--{parameter.name.replace('_', '-')}"
+    parser.add_argument(option, default=default, help=f"default: {shown}", **reading)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -94,11 +107,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and write its result or show its first rows."""
     arguments = vars(build_parser().parse_args(argv))
     name, result_dir = arguments.pop("job"), arguments.pop("result_dir")
-    try:
-        result = jobs()[name](start_session(name), **arguments)
-    except (FileNotFoundError, MissingColumnsError, NothingToLearnError) as error:
-        raise SystemExit(f"ordercast {name}: {error}") from error
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show(truncate=False)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("ordercast").setLevel(logging.INFO)
+    spark = start_session(name)
+    with removing_scratch(spark):
+        try:
+            result = jobs()[name](spark, **arguments)
+        except (FileNotFoundError, MissingColumnsError, NothingToLearnError) as error:
+            raise SystemExit(f"ordercast {name}: {error}") from error
+        if result_dir:
+            result.write.parquet(result_dir)
+        else:
+            result.show(truncate=False)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,10 +16,13 @@ MAX_JOBS_AT_ONCE = 8
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Run the steps in threads that keep the caller's job group, and return their results in order.
+    """Run the steps in threads that keep the caller's job group; return their results in order.
 
     All steps run to their end before the first failure is raised, so none is left writing.
     """
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [future.result() for future in futures]

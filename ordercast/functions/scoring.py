@@ -40,11 +40,16 @@ def target_day(earliest_date: Column, start: date) -> Column:
     return F.coalesce(F.date_diff(earliest_date, F.lit(start)), F.lit(NO_ORDER_DAY))
 
 
+def usable_estimate(day_estimate: Column) -> Column:
+    """An outside day estimate, or 30 in place of a null, NaN or absurd one."""
+    is_usable = F.abs(day_estimate) <= LARGEST_DAY_ESTIMATE
+    return F.when(is_usable, day_estimate).otherwise(NO_ORDER_DAY)
+
+
 def forecast_date(day_estimate: Column, start: date) -> Column:
-    """The start plus the estimate's size in whole days; a null, NaN or absurd one counts as 30."""
-    size = F.abs(day_estimate)
-    days = F.when(size <= LARGEST_DAY_ESTIMATE, size.cast("int")).otherwise(NO_ORDER_DAY)
-    return F.date_add(F.lit(start), days)
+    """The start plus the estimate's size in whole days, up to the end of the year 9999."""
+    days = F.least(F.abs(day_estimate), F.lit((date.max - start).days))
+    return F.date_add(F.lit(start), days.cast("int"))
 
 
 def called_buyer(prob: Column) -> Column:

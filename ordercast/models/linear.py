@@ -80,7 +80,9 @@ def _reduce(
     return factor, np.sum([part.totals for part in parts], axis=0)
 
 
-def _fit_with_signs(x: np.ndarray, y: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit_with_signs(
+    x: np.ndarray, y: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Minimize half the squared errors plus ``costs @ weights`` over the inputs that have a cost.
 
     Also returns each other input's product with the errors. That is taken in rotated coordinates,
@@ -98,7 +100,7 @@ def _fit_with_signs(x: np.ndarray, y: np.ndarray, costs: np.ndarray) -> tuple[np
 
 
 class LeastSquares:
-    """A regression of a target on some inputs with a free intercept, after its pass over the rows."""
+    """A regression with a free intercept. Making it takes one pass; its fits need none."""
 
     def __init__(self, rows: DataFrame, inputs: Sequence[str], target: str):
         self.inputs = list(inputs)

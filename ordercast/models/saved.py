@@ -57,7 +57,8 @@ class SavedModels:
         description = json.loads(self.spark.read.text(self._description(name)).first().value)
         match description.pop("kind"):
             case "boosted":
-                trees = GBTClassificationModel.read().session(self.spark).load(f"{self.root}/{name}")
+                reader = GBTClassificationModel.read().session(self.spark)
+                trees = reader.load(f"{self.root}/{name}")
                 return BoostedClassifier(tuple(description["inputs"]), trees)
             case "logistic":
                 return LogisticClassifier(LinearModel(**description))

@@ -17,6 +17,7 @@ from ordercast.functions.scoring import (
     forecast_date,
     position_weight,
     tenth_of,
+    usable_estimate,
 )
 from ordercast.functions.windows import DateWindow
 from ordercast.operators.ranking import number_by_position, number_in_order
@@ -45,9 +46,8 @@ def top_list(scored: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
 
 def top_list_per_model(scores: DataFrame, start: date, length: int = LIST_LENGTH) -> DataFrame:
     """Turn each model's probabilities and day estimates into its dated list."""
-    dated = scores.select(
-        "model_name", "user_id", "prob", forecast_date(F.col("day_estimate"), start).alias("pred_date")
-    )
+    pred_date = forecast_date(usable_estimate(F.col("day_estimate")), start)
+    dated = scores.select("model_name", "user_id", "prob", pred_date.alias("pred_date"))
     return (
         number_in_order(dated.distinct(), ["model_name"], _list_order())
         .where(F.col("row_no") <= length)

@@ -36,7 +36,9 @@ def profile_flags(profiles: DataFrame, codes: Codes = STANDARD_CODES) -> DataFra
     )
 
 
-def action_totals(actions: DataFrame, window: DateWindow, codes: Codes = STANDARD_CODES) -> DataFrame:
+def action_totals(
+    actions: DataFrame, window: DateWindow, codes: Codes = STANDARD_CODES
+) -> DataFrame:
     """One column per action type: the amount for browse and follow, the row count otherwise."""
     totals = {
         a_type: (
@@ -54,7 +56,9 @@ def action_totals(actions: DataFrame, window: DateWindow, codes: Codes = STANDAR
     )
 
 
-def comment_flags(comments: DataFrame, window: DateWindow, codes: Codes = STANDARD_CODES) -> DataFrame:
+def comment_flags(
+    comments: DataFrame, window: DateWindow, codes: Codes = STANDARD_CODES
+) -> DataFrame:
     """Every comment of the window with its rating as 0/1 columns."""
     return comments.where(window.contains("comment_create_tm")).select(
         "user_id",

@@ -58,7 +58,7 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def number_in_blocks(blocked: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Add ``row_no`` and ``group_size`` to stored rows whose ``_serial`` counts up per ``_block``."""
+    """Add ``row_no`` and ``group_size`` to stored rows whose ``_serial`` counts up per block."""
     kept = [name for name in blocked.columns if name not in ("_block", "_serial")]
     return _with_offsets(blocked, groups, F.count("*"), F.min("_serial").alias("_first")).select(
         *kept,
@@ -75,7 +75,7 @@ def number_in_order(
 
 
 def running_total(rows: DataFrame, groups: Sequence[str], order: str, value: str) -> DataFrame:
-    """Add ``running_total``: the sum of a value over a group's rows up to and including this one."""
+    """Add ``running_total``: the sum of a value over a group's rows through this one."""
     blocked = _sorted_blocks(rows, [*groups, order])
     in_block = F.sum(value).over(Window.partitionBy(*groups, "_block").orderBy("_serial"))
     return _with_offsets(blocked, groups, F.sum(value)).select(

@@ -160,14 +160,14 @@ def recency_and_gaps(
         .withColumn(
             "gaps", F.expr("transform(slice(days, 2, n_gaps), (day, i) -> date_diff(day, days[i]))")
         )
-        .withColumn("by_size", F.sort_array("gaps"))
+        .withColumn("ranked", F.sort_array("gaps"))
         .selectExpr(
             "user_id",
             "bigint(n_gaps + 1) AS n_order_days",
             "days[n_gaps] AS last_order",
             "get(gaps, n_gaps - 1) AS last_gap",
             "try_divide(date_diff(days[n_gaps], days[0]), n_gaps) AS mean_gap",
-            "(get(by_size, int((n_gaps - 1) / 2)) + get(by_size, int(n_gaps / 2))) / 2 AS median_gap",
+            "(get(ranked, int((n_gaps - 1) / 2)) + get(ranked, int(n_gaps / 2))) / 2 AS median_gap",
         )
     )
     last_actions = (

@@ -17,7 +17,7 @@ POSSIBLE_CUTOFFS = DateWindow(periods.TRAINING_FEATURES.start, periods.SCORING_C
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the repeated rows and the null, distinct and out-of-range values of each input column."""
+    """Count repeated rows and the null, distinct and out-of-range values of each input column."""
     reports = [
         audits.column_quality(read_table(spark, data_dir, name)).select(
             F.lit(name).alias("table_name"), "*"

@@ -26,7 +26,8 @@ judged AS (
 SCORES_TO_SUBMISSION = """
 SELECT model_name,
        row_number() OVER (
-           PARTITION BY model_name ORDER BY days, if(isnan(prob), NULL, prob) DESC NULLS LAST, user_id
+           PARTITION BY model_name
+           ORDER BY days, if(isnan(prob), NULL, prob) DESC NULLS LAST, user_id
        ) AS list_pos,
        user_id, DATE '2017-02-01' + days AS pred_date
 FROM (
@@ -51,7 +52,9 @@ FROM submissions GROUP BY submission_id
 
 SUBMISSION_SCORE = f"""
 WITH {_ENTRIES},
-truth AS (SELECT user_id AS true_user, row_number() OVER (ORDER BY true_date, user_id) AS i FROM buyers)
+truth AS (
+    SELECT user_id AS true_user, row_number() OVER (ORDER BY true_date, user_id) AS i FROM buyers
+)
 SELECT submission_id, count(*) AS n_entries, count(credit) AS n_scored,
        sum(if(user_id = true_user, weight, 0)) / sum(weight) AS user_score,
        avg(credit) AS date_score, 0.4 * user_score + 0.6 * date_score AS score
@@ -69,7 +72,8 @@ SELECT *, 0.4 * user_score + 0.6 * date_score AS score FROM (
 """
 
 SUBMISSION_LEADERBOARD = f"""
-SELECT submission_id, row_number() OVER (ORDER BY round(score, 9) DESC, submission_id)::INT AS place,
+SELECT submission_id,
+       row_number() OVER (ORDER BY round(score, 9) DESC, submission_id)::INT AS place,
        n_hits, user_score, date_score, score
 FROM ({MEMBERSHIP_SCORES})
 """

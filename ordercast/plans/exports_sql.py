@@ -46,8 +46,9 @@ FROM ({TRAINING_ROWS})
 """
 
 LEAK_FREE_TRAINING_SET = f"""
-WITH before_cutoff AS (SELECT user_id, {_INPUTS} FROM ({feature_table("2016-07-01", "2017-03-31")})),
-     with_cutoff AS (SELECT user_id, {_INPUTS} FROM ({TRAINING_FEATURES}))
+WITH
+before_cutoff AS (SELECT user_id, {_INPUTS} FROM ({feature_table("2016-07-01", "2017-03-31")})),
+with_cutoff AS (SELECT user_id, {_INPUTS} FROM ({TRAINING_FEATURES}))
 SELECT b.*, bought,
        user_id IN (SELECT user_id FROM (FROM before_cutoff EXCEPT FROM with_cutoff)) AS leaked
 FROM before_cutoff b JOIN ({features_sql.FIRST_PURCHASE_LABELS}) USING (user_id)

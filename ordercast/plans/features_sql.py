@@ -99,7 +99,9 @@ def _sums_since(day: str, lengths: tuple[int, ...]) -> str:
     )
 
 
-_DAILY_AMOUNTS = "(SELECT user_id, a_date, a_type, sum(a_num) AS amount FROM user_actions GROUP BY ALL)"
+_DAILY_AMOUNTS = """(
+    SELECT user_id, a_date, a_type, sum(a_num) AS amount FROM user_actions GROUP BY ALL
+)"""
 
 DAILY_TRAILING_ACTION_SUMS = f"""
 SELECT d.user_id, d.a_date, {_sums_since("d.a_date", LENGTHS)}

@@ -18,7 +18,9 @@ _LINES = r"""(
 
 
 def _read(cell: str, kind: str) -> str:
-    is_spelled_right = f"regexp_full_match({cell}, '{_SPELLINGS[kind]}') AND {cell} NOT LIKE '0000-%'"
+    is_spelled_right = (
+        f"regexp_full_match({cell}, '{_SPELLINGS[kind]}') AND {cell} NOT LIKE '0000-%'"
+    )
     return f"if({is_spelled_right}, TRY_CAST({cell} AS {kind}), NULL)"
 
 
@@ -46,7 +48,8 @@ def _lines_by_header(feed: str, **columns: str) -> str:
     cells = [f"l.cells[list_position(h.cells, '{name}')]" for name in columns]
     return f"""
     SELECT {_typed(columns, cells, "len(l.cells) IS DISTINCT FROM len(h.cells)")}
-    FROM {_LINES} l LEFT JOIN (FROM {_LINES} WHERE feed = '{feed}' AND line_no = 1) h USING (file_id)
+    FROM {_LINES} l
+    LEFT JOIN (FROM {_LINES} WHERE feed = '{feed}' AND line_no = 1) h USING (file_id)
     WHERE l.feed = '{feed}' AND l.line_no <> 1
     """
 

@@ -116,7 +116,7 @@ def purchase_label_rows(
     output_dir: str | None = None,
     window: DateWindow = REPORT_MONTH,
 ) -> DataFrame:
-    """List every profile row with the user's order days and their distance from the month's start."""
+    """List every profile row with the user's order days and how far into the month they lie."""
     days = order_first_day_rollup(spark, data_dir, output_dir, window)
     return monthly.label_rows(read_table(spark, data_dir, "user_profiles"), days, window)
 

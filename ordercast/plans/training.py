@@ -6,7 +6,7 @@ it, and are applied to the features of one month later.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -32,9 +32,9 @@ SWEPT_PENALTIES = (1, 10, 100, 1_000, 10_000)
 CURVE_STEP = 10
 
 
-def _calls_for_next_month(classifier: Classifier, shop: Shop, cutoff: date) -> DataFrame:
+def _next_month_inputs(shop: Shop, cutoff: date) -> DataFrame:
     features = feature_table(shop, history_window(add_months(cutoff, 1)))
-    return classifiers.classify(classifier, features).select("user_id", "prob", "bought")
+    return materialize(features.select("user_id", *classifiers.INPUTS))
 
 
 def _stored_examples(shop: Shop, cutoff: date) -> DataFrame:
@@ -42,6 +42,15 @@ def _stored_examples(shop: Shop, cutoff: date) -> DataFrame:
     return materialize(labelled_features(shop, cutoff).select(*classifiers.INPUTS, "bought"))
 
 
+def _fit_and_call(shop: Shop, cutoff: date, fit: Callable[[DataFrame], Classifier]) -> DataFrame:
+    """Fit a classifier and apply it to next month, whose inputs are built during the fit."""
+    classifier, inputs = run_together(
+        shop.profiles.sparkSession,
+        [lambda: fit(labelled_features(shop, cutoff)), lambda: _next_month_inputs(shop, cutoff)],
+    )
+    return classifiers.classify(classifier, inputs).select("user_id", "prob", "bought")
+
+
 def boosted_purchase_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -50,19 +59,20 @@ def boosted_purchase_classifier(
     n_trees: int = N_TREES,
 ) -> DataFrame:
     """Fit and save the boosted classifier, and give each user's chance of ordering next month."""
-    shop = read_shop(spark, data_dir)
-    classifier = classifiers.fit_boosted(labelled_features(shop, cutoff), n_trees)
-    SavedModels(spark, output_dir).save(CLASSIFIER, classifier)
-    return _calls_for_next_month(classifier, shop, cutoff)
+
+    def fit_and_save(training: DataFrame) -> Classifier:
+        classifier = classifiers.fit_boosted(training, n_trees)
+        SavedModels(spark, output_dir).save(CLASSIFIER, classifier)
+        return classifier
+
+    return _fit_and_call(read_shop(spark, data_dir), cutoff, fit_and_save)
 
 
 def logistic_purchase_classifier(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Fit the logistic classifier, and give each user's chance of ordering next month."""
-    shop = read_shop(spark, data_dir)
-    classifier = classifiers.fit_logistic(labelled_features(shop, cutoff))
-    return _calls_for_next_month(classifier, shop, cutoff)
+    return _fit_and_call(read_shop(spark, data_dir), cutoff, classifiers.fit_logistic)
 
 
 def ridge_purchase_day(
@@ -71,7 +81,7 @@ def ridge_purchase_day(
     cutoff: date = TRAINING_CUTOFF,
     penalty: float = RIDGE_PENALTY,
 ) -> DataFrame:
-    """Fit the ridge model of the first order day, and set each user's fitted day by the real one."""
+    """Fit the ridge model of the first order day; set each user's fitted day by the real one."""
     training = materialize(labelled_features(read_shop(spark, data_dir), cutoff))
     model = day_regression(training).ridge(penalty)
     return training.select("user_id", "target_day", model.predict(training).alias("fitted_day"))
@@ -189,5 +199,11 @@ def purchase_feature_importance(
     reward an input that the trees only use to fit noise.
     """
     shop = read_shop(spark, data_dir)
-    classifier = classifiers.fit_boosted(labelled_features(shop, cutoff), n_trees)
-    return classifier.input_report(labelled_features(shop, add_months(cutoff, 1)))
+    classifier, held_out = run_together(
+        spark,
+        [
+            partial(classifiers.fit_boosted, labelled_features(shop, cutoff), n_trees),
+            partial(_stored_examples, shop, add_months(cutoff, 1)),
+        ],
+    )
+    return classifier.input_report(held_out)

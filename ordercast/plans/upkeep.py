@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables current without rebuilding them. All can be stopped and run again."""
+"""Jobs that keep stored tables current without rebuilding them. All can be stopped and rerun."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ def request_features(
     windows: Sequence[DateWindow],
     names: Sequence[str] = tuple(NAMED_FEATURES),
 ) -> DataFrame:
-    """Each named feature for each window, per user; ``reused`` tells if the store already had it."""
+    """Each named feature for each window, per user; ``reused`` tells if it was stored before."""
 
     def compute(name: str, window: DateWindow) -> DataFrame:
         table, day, counted, amount = NAMED_FEATURES[name]

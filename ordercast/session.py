@@ -12,8 +12,12 @@ _SETTINGS_LOCK = threading.RLock()
 
 
 def start_session(job: str) -> SparkSession:
-    """The session for one job. Master, memory and partitions are left to ``spark-submit``."""
-    return SparkSession.builder.appName(f"ordercast {job}").getOrCreate()
+    """The session for one unattended job, without Spark's web page.
+
+    Master, memory, partitions and the event log are left to ``spark-submit``.
+    """
+    builder = SparkSession.builder.appName(f"ordercast {job}")
+    return builder.config("spark.ui.enabled", "false").getOrCreate()
 
 
 @contextmanager

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+log = logging.getLogger(__name__)
+_scratch_to_remove: ContextVar[list[str] | None] = ContextVar("scratch_to_remove", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
@@ -77,7 +83,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job was told to write to, or else a new one."""
-    return str(output_dir).rstrip("/") if output_dir else new_folder(spark, "output")
+    if output_dir:
+        return str(output_dir).rstrip("/")
+    folder = new_folder(spark, "output")
+    log.info("no output folder was named; writing to %s", folder)
+    return folder
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
@@ -98,13 +108,35 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 def fetch_table(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table in a folder. ``build`` is called only if it is missing or half-written."""
     if is_complete(spark, folder):
+        log.info("reusing %s", folder)
         return spark.read.parquet(folder)
+    log.info("building %s", folder)
     return write_table(build(), folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive executors."""
-    return write_table(rows, new_folder(rows.sparkSession, "scratch"))
+    folder = new_folder(rows.sparkSession, "scratch")
+    if (made := _scratch_to_remove.get()) is not None:
+        made.append(folder)
+    return write_table(rows, folder)
+
+
+@contextmanager
+def removing_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``materialize`` made in it, and nothing else.
+
+    A job's result may read from them, so it has to be used or written inside the block.
+    """
+    made: list[str] = []
+    token = _scratch_to_remove.set(made)
+    try:
+        yield
+    finally:
+        _scratch_to_remove.reset(token)
+        for folder in made:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,6 +14,8 @@ from ordercast.sources import folders
 
 COMPACT_AFTER = 16
 
+log = logging.getLogger(__name__)
+
 
 class KeyedTable:
     """A table with one current row per key, changed by one writer in numbered versions.
@@ -73,7 +76,9 @@ class KeyedTable:
         """
         parts = self._parts()
         if parts and version <= max(parts):
+            log.info("%s already holds version %d", self.folder, version)
             return False
+        log.info("writing version %d of %s", version, self.folder)
         self._write(rows, self._path("changes", version))
         if len(parts) >= self.compact_after:
             self._write(self.read(), self._path("snapshot", version))

@@ -12,6 +12,14 @@ from ordercast.sources.schemas import TABLES, ddl
 
 # The feature jobs do not use these columns, so CSV files may leave them out.
 OPTIONAL_CSV_COLUMNS = ("sku_id", "o_id", "loaded_at", "title")
+# The endings of the names under which shops export the tables as CSV.
+EXPORT_NAMES = {
+    "user_profiles": "user_basic_info.csv",
+    "user_orders": "user_order.csv",
+    "user_actions": "user_action.csv",
+    "user_comments": "user_comment_score.csv",
+    "sku_catalog": "sku_basic_info.csv",
+}
 
 
 class Shop(NamedTuple):
@@ -24,12 +32,19 @@ class Shop(NamedTuple):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet`` or else ``NAME.csv``, a file or a folder, with its declared schema."""
+    """Read a table, a file or a folder, with its declared schema.
+
+    It is looked for as ``NAME.parquet``, then as ``NAME.csv``, then under its export name.
+    """
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if folders.exists(spark, parquet):
         return spark.read.schema(ddl(TABLES[name])).parquet(parquet)
     if folders.exists(spark, csv):
         return read_csv(spark, csv, TABLES[name], OPTIONAL_CSV_COLUMNS)
+    if name in EXPORT_NAMES:
+        exported = f"{data_dir}/*{EXPORT_NAMES[name]}"
+        if folders.has_match(spark, exported):
+            return read_csv(spark, exported, TABLES[name], OPTIONAL_CSV_COLUMNS)
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current while files arrive.
 
 Every job takes in the files that have arrived since its last run, stops, and returns its table.
-Run it again with the same ``output_dir`` to go on from its checkpoint.
+Run it again with the same ``output_dir`` to go on from its checkpoint. With ``every``, such as
+``"5 minutes"``, it keeps running instead and looks for new files at that interval.
 """

@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from ordercast import periods
 from ordercast.functions.windows import DateWindow
@@ -21,9 +22,10 @@ from ordercast.sources.tables import read_table
 from ordercast.streaming.runner import (
     FILES_PER_BATCH,
     SEED_VERSION,
-    apply_changes,
     first_sightings,
+    on_changes,
     read_stream,
+    run_streams,
     stream_folder,
 )
 
@@ -38,6 +40,7 @@ def stream_action_window_sums(
     output_dir: str | None = None,
     window: DateWindow = periods.SCORING_FEATURES,
     files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep every listed user's trailing action sums current while actions arrive."""
     folder = stream_folder(spark, output_dir, "action_sums", window)
@@ -53,7 +56,7 @@ def stream_action_window_sums(
     def upsert_listed(changed: DataFrame, version: int) -> None:
         table.upsert(changed.join(users, "user_id", "left_semi"), version)
 
-    apply_changes(sums, folder, upsert_listed)
+    run_streams(on_changes(sums, folder, upsert_listed), every=every)
     return table.read()
 
 
@@ -63,6 +66,7 @@ def stream_first_purchase_labels(
     output_dir: str | None = None,
     window: DateWindow = periods.TRAINING_LABELS,
     files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the label table current while orders arrive; unlisted buyers form one null-user row."""
     folder = stream_folder(spark, output_dir, "labels", window)
@@ -83,14 +87,14 @@ def stream_first_purchase_labels(
         )
         table.upsert(labels.select("*", has_bought()), version)
 
-    apply_changes(first_order_dates(orders, window), folder, upsert_labels)
+    run_streams(on_changes(first_order_dates(orders, window), folder, upsert_labels), every=every)
     return table.read()
 
 
-def follow_order_features(
+def on_order_features(
     orders: DataFrame, window: DateWindow, folder: str, apply: Callable[[DataFrame, int], object]
-) -> None:
-    """Hand ``apply`` the order features of the users whom each batch of a stream changed.
+) -> DataStreamWriter:
+    """A stream that hands ``apply`` the order features of the users whom each batch changed.
 
     A stream can hold one aggregation and the home area takes two. The stream keeps the totals per
     user and area; the second step runs per batch, over the stored totals of the changed users.
@@ -103,7 +107,7 @@ def follow_order_features(
         users = table.changes(version).select("user_id")
         apply(features.order_features_of(table.read(among=users)), version)
 
-    apply_changes(totals, folder, refold)
+    return on_changes(totals, folder, refold)
 
 
 def stream_order_features(
@@ -112,13 +116,14 @@ def stream_order_features(
     output_dir: str | None = None,
     window: DateWindow = periods.SCORING_FEATURES,
     files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each buyer's ordered quantity and most used area current while orders arrive."""
     folder = stream_folder(spark, output_dir, "order_features", window)
     columns = {name: schemas.FEATURE_TABLE[name] for name in ["user_id", *schemas.ORDER_FEATURES]}
     table = KeyedTable(spark, f"{folder}/table", schemas.ddl(columns), ["user_id"])
     orders = read_stream(spark, data_dir, "user_orders", files_per_batch)
-    follow_order_features(orders, window, folder, table.upsert)
+    run_streams(on_order_features(orders, window, folder, table.upsert), every=every)
     return table.read()
 
 
@@ -128,6 +133,7 @@ def stream_comment_level_counts(
     output_dir: str | None = None,
     window: DateWindow = periods.SCORING_FEATURES,
     files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Count each user's good, middling and bad comments, each once however often it is sent."""
     folder = stream_folder(spark, output_dir, "comment_counts", window)
@@ -135,5 +141,5 @@ def stream_comment_level_counts(
     comments = first_sightings(features.rated_comments(sent, window).select(*schemas.COMMENT))
     counts = features.comment_counts(comments, window)
     table = KeyedTable(spark, f"{folder}/table", counts.schema, ["user_id"])
-    apply_changes(counts, folder, table.upsert)
+    run_streams(on_changes(counts, folder, table.upsert), every=every)
     return table.read()

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercast.concurrency import run_together
 from ordercast.operators.raw_csv import parse_lines
 from ordercast.sources import schemas
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.landing import Landing
 from ordercast.streaming.runner import (
     FILES_PER_BATCH,
-    apply_changes,
-    catch_up,
+    checkpointed,
     first_sightings,
+    on_changes,
     read_stream,
+    run_streams,
     stream_folder,
 )
 
@@ -27,13 +27,14 @@ def stream_comment_csv_ingest(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
-    """Load comment lines into a typed table as they arrive, each once, and set damaged ones aside."""
+    """Load comment lines into a typed table as they arrive, each once; set damaged ones aside."""
     folder = stream_folder(spark, output_dir, "comments")
     lines = read_stream(spark, data_dir, "export_lines", files_per_batch).where("feed = 'comment'")
     landing = Landing(spark, folder, schemas.COMMENT)
     parsed = parse_lines(lines, schemas.COMMENT)
-    catch_up(parsed.writeStream.foreachBatch(landing.add), f"{folder}/checkpoint")
+    run_streams(checkpointed(parsed.writeStream.foreachBatch(landing.add), folder), every=every)
     return landing.rows()
 
 
@@ -42,6 +43,7 @@ def stream_daily_activity(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep daily totals and exact active users per action type while actions arrive.
 
@@ -70,13 +72,8 @@ def stream_daily_activity(
     )
     table = KeyedTable(spark, f"{folder}/table", totals.schema, keys)
     late_rows = actions.where(is_late).writeStream.format("parquet")
-    run_together(
-        spark,
-        [
-            lambda: apply_changes(totals, folder, table.upsert),
-            lambda: catch_up(
-                late_rows.option("path", f"{folder}/late_rows"), f"{folder}/late_rows_checkpoint"
-            ),
-        ],
+    late_rows = late_rows.options(
+        path=f"{folder}/late_rows", checkpointLocation=f"{folder}/late_rows_checkpoint"
     )
+    run_streams(on_changes(totals, folder, table.upsert), late_rows, every=every)
     return table.read()

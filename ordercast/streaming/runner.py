@@ -1,8 +1,10 @@
-"""Reading a table as a stream, and running a stream until it has caught up."""
+"""Reading a table as a stream, and running streams from their checkpoints."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ FILES_PER_BATCH = 1_000
 # The version that a table's first contents get. Batch n of a stream writes version n + 1.
 SEED_VERSION = 0
 
+log = logging.getLogger(__name__)
+
 
 def stream_folder(
     spark: SparkSession, output_dir: str | None, name: str, window: DateWindow | None = None
@@ -51,21 +55,16 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates()
 
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all that has arrived since the checkpoint, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def checkpointed(writer: DataStreamWriter, folder: str) -> DataStreamWriter:
+    return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def apply_changes(
+def on_changes(
     changes: DataFrame, folder: str, apply: Callable[[DataFrame, int], object]
-) -> None:
-    """Hand the rows that each batch changed to ``apply``, with the batch's version number.
+) -> DataStreamWriter:
+    """A stream that hands the rows each batch changed to ``apply``, with the batch's version.
 
-    After a stop, the last batch may come again under the same number.
+    After a stop, the last batch may come again under the same version.
     """
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
@@ -73,9 +72,26 @@ def apply_changes(
         # once, whether ``apply`` reads the batch several times or, on a repeat, not at all.
         changed.persist()
         try:
-            changed.count()
+            n_changed = changed.count()
+            log.info("batch %d of %s changed %d rows", batch_id, folder, n_changed)
             apply(changed, SEED_VERSION + 1 + batch_id)
         finally:
             changed.unpersist()
 
-    catch_up(changes.writeStream.outputMode("update").foreachBatch(on_batch), f"{folder}/checkpoint")
+    return checkpointed(changes.writeStream.outputMode("update").foreachBatch(on_batch), folder)
+
+
+def run_streams(*writers: DataStreamWriter, every: str | None = None) -> None:
+    """Process all that has arrived since the checkpoints, then stop.
+
+    With ``every``, such as ``"5 minutes"``, keep looking for new files until the streams are
+    stopped from outside. If one stream fails, the others are stopped too.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with ExitStack() as cleanup:
+        running = []
+        for writer in writers:
+            running.append(writer.trigger(**trigger).start())
+            cleanup.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]

@@ -19,12 +19,13 @@ from ordercast.sources.folders import fetch_table
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.schemas import FEATURE_TABLE, ORDER_FEATURES
 from ordercast.sources.tables import read_shop, read_table
-from ordercast.streaming.features import follow_order_features
+from ordercast.streaming.features import on_order_features
 from ordercast.streaming.runner import (
     FILES_PER_BATCH,
     SEED_VERSION,
-    apply_changes,
+    on_changes,
     read_stream,
+    run_streams,
     stream_folder,
 )
 
@@ -35,6 +36,7 @@ def stream_live_submission_score(
     output_dir: str | None = None,
     month: DateWindow = periods.REPORT_MONTH,
     files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Publish every list's leaderboard score anew as the month's real orders come in.
 
@@ -42,11 +44,11 @@ def stream_live_submission_score(
     lists, so each batch scores them all.
     """
     folder = stream_folder(spark, output_dir, "list_scores", month)
-    firsts = fetch_table(
-        spark,
-        f"{folder}/entries",
-        lambda: lists.first_entries(lists.number_entries(read_table(spark, data_dir, "submissions"))),
-    )
+
+    def first_entries() -> DataFrame:
+        return lists.first_entries(lists.number_entries(read_table(spark, data_dir, "submissions")))
+
+    firsts = fetch_table(spark, f"{folder}/entries", first_entries)
     new_buyers = buyers(read_stream(spark, data_dir, "user_orders", files_per_batch), month)
     known_buyers = KeyedTable(spark, f"{folder}/buyers", new_buyers.schema, ["user_id"])
 
@@ -60,7 +62,7 @@ def stream_live_submission_score(
         known_buyers.upsert(changed, version)
         table.upsert(current_scores(), version)
 
-    apply_changes(new_buyers, folder, publish)
+    run_streams(on_changes(new_buyers, folder, publish), every=every)
     return table.read()
 
 
@@ -70,6 +72,7 @@ def stream_purchase_rescoring(
     output_dir: str | None = None,
     cutoff: date = periods.SCORING_CUTOFF,
     files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Score users again with a saved classifier whenever their orders arrive.
 
@@ -105,5 +108,5 @@ def stream_purchase_rescoring(
         table.upsert(score(users.join(changed, "user_id")), version)
 
     orders = read_stream(spark, data_dir, "user_orders", files_per_batch)
-    follow_order_features(orders, window, folder, rescore)
+    run_streams(on_order_features(orders, window, folder, rescore), every=every)
     return table.read()

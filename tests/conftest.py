@@ -41,7 +41,7 @@ def medium_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    """A made-up shop full of nulls, repeats, boundary days, extreme values and one dominant user."""
+    """A made-up shop with nulls, repeats, boundary days, extreme values and one dominant user."""
     return made_up_shop.write(tmp_path_factory.mktemp("awkward"), **made_up_shop.awkward_tables())
 
 

@@ -22,7 +22,10 @@ def run_sql(sql, data_dir):
 
 def training_and_next_month(data_dir):
     """Each user's features, label and target day for April and for May, in user order."""
-    months = [("2016-07-01", "2017-04-01", "2017-05-01"), ("2016-08-01", "2017-05-01", "2017-06-01")]
+    months = [
+        ("2016-07-01", "2017-04-01", "2017-05-01"),
+        ("2016-08-01", "2017-05-01", "2017-06-01"),
+    ]
     return [
         run_sql(
             f"""SELECT *, coalesce(earliest_date - DATE '{cutoff}', 30) AS target_day

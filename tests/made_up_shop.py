@@ -110,6 +110,7 @@ def awkward_tables(seed=7):
     ]
     lengths = {1: 400, 2: 60, 3: 7, 4: 1, -5: 12}
     first_day = date(2017, 2, 1)
+    round_chances = [0.0, 0.05, 0.15, 0.35, 0.5, 0.95, 1.0]
     return {
         "user_profiles": with_repeats(profiles),
         "user_actions": facts(3000, action, 2) + stuck,
@@ -124,7 +125,7 @@ def awkward_tables(seed=7):
                 (
                     u,
                     model,
-                    pick([0.0, 0.05, 0.15, 0.35, 0.5, 0.95, 1.0, rng.random()], NAN, -0.1, 1.5, INF),
+                    pick([*round_chances, rng.random()], NAN, -0.1, 1.5, INF),
                     pick([0.4, 2.7, -2.7, 12.0, 45.5], NAN, 1e6, 1e6 + 0.5, -INF),
                 )
                 for model, size in {"a": 110, "A": 40, "a ": 7, "x/y=z": 1, "": 3}.items()
@@ -145,7 +146,8 @@ def awkward_tables(seed=7):
 
 
 _DAMAGED_FIELDS = (
-    *("", " ", '""', "NULL", "1.5", "+7", "007", "-0", "1e3", "0x10", "１２", "1 2", "\t3", "5.", "-"),
+    *("", " ", '""', "NULL", "1.5", "+7", "007", "-0", "1e3", "0x10"),
+    *("１２", "1 2", "\t3", "5.", "-"),
     *("2147483648", "-2147483648", "9223372036854775808", "9" * 400, "error; " * 1500),
     *("2017-02-30", "2017/02/03", "2017-2-3", "2016-02-29", "0000-01-01", "1500-06-01"),
     *("2017-03-12 02:30:00", "2017-02-03 24:00:00", "2017-02-03T10:00:00", "2017-02-03 10:00"),
@@ -158,13 +160,15 @@ def _line(rng, fields, header):
     if rng.random() < 0.4:
         fields[rng.randrange(len(fields))] = rng.choice(_DAMAGED_FIELDS)
     sound = ",".join(fields)
-    damaged = ["", "   ", header, ",".join(fields[:2]), sound + ",", sound + ",x", " , ".join(fields)]
+    cut_short, padded = ",".join(fields[:2]), " , ".join(fields)
+    damaged = ["", "   ", header, cut_short, sound + ",", sound + ",x", padded]
     return rng.choice(damaged) if rng.random() < 0.2 else sound
 
 
 def _export_lines(rng, makers):
     declared = {"action": list(ACTION), "order": list(ORDER), "comment": list(COMMENT)}
-    files = [(feed, columns, quote) for feed, columns in declared.items() for quote in ("", '"')] + [
+    files = [(feed, columns, quote) for feed, columns in declared.items() for quote in ("", '"')]
+    files += [
         ("order", ["channel", *reversed(ORDER)], ""),
         ("order", ["o_id", "user_id", "O_AREA", "o_date", "user_id", "", "o_sku_num"], '"'),
     ]
@@ -199,7 +203,8 @@ def _export_lines(rng, makers):
 
 def _profile_lines(rng, profiles):
     header = "user_id,age,sex,user_lv_cd,nickname"
-    nicknames = ["", "小明", '"小明, ""阿明"""', "乗", '"乗"', " Ab 丂 ", "　字　", "名" * 2000]
+    nicknames = ["", "小明", '"小明, ""阿明"""', "乗", '"乗"']
+    nicknames += [" Ab 丂 ", "　字　", "名" * 2000]
     texts = [header.encode()]
     for profile in profiles + profiles[:5]:
         cells = ["" if value is None else str(value) for value in profile]

@@ -1,15 +1,17 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from ordercast import cli
+from ordercast.sources.folders import materialize, shared_folder
 from tests.helpers import csv_files
 
 
 def test_options_reach_the_job(spark, small_dir, out, capsys):
-    windows = ["--feature-window", "2016-06-01..<2017-03-01", "--label-window", "2017-03-01..2017-04-01"]
+    windows = ["--feature-window=2016-06-01..<2017-03-01", "--label-window=2017-03-01..2017-04-01"]
     cli.main(["feature_label_export", small_dir, "--output-dir", out, "--single-file", *windows])
     assert len(csv_files(f"{out}/feat_2016-06-01_2017-02-28")) == 1
     assert len(csv_files(f"{out}/label_2017-03-01_2017-04-01")) == 1
@@ -37,3 +39,14 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([*command, "--help"])
         assert "usage:" in capsys.readouterr().out
+
+
+def test_a_run_leaves_its_output_but_no_scratch_behind(spark, small_dir, out):
+    earlier = materialize(spark.range(3))
+    shared = Path(shared_folder(spark).removeprefix("file:"), "ordercast")
+    before = set(shared.iterdir())
+
+    cli.main(["csv_exports_to_features", small_dir, "--output-dir", out])
+
+    assert set(shared.iterdir()) == before and earlier.count() == 3
+    assert csv_files(f"{out}/feat_2016-07-01_2017-04-01")

@@ -22,7 +22,8 @@ def test_active_users_are_within_five_percent(spark, data_dir):
 
 
 def test_heavy_users_are_found_and_counted_exactly(spark, data_dir):
-    assert_same(audits.approx_heavy_users(spark, data_dir), run_sql(audits_sql.HEAVY_USERS, data_dir))
+    exact = run_sql(audits_sql.HEAVY_USERS, data_dir)
+    assert_same(audits.approx_heavy_users(spark, data_dir), exact)
 
 
 def test_percentiles_are_real_values_of_nearly_the_right_rank(spark, data_dir):

@@ -15,6 +15,7 @@ from ordercast.plans import exports, exports_sql, features, monthly
 from ordercast.sources import handover
 from ordercast.sources.schemas import ACTION_FEATURES, FEATURES
 from ordercast.sources.snapshot_table import SnapshotTable
+from ordercast.sources.tables import EXPORT_NAMES
 from tests import made_up_shop
 from tests.helpers import assert_same, csv_files, file_stamps, leave_half_written, rows_of, run_sql
 
@@ -125,6 +126,14 @@ def test_header_csv_inputs_in_any_column_order_give_the_same_export(spark, awkwa
     assert_same(from_csv, run_sql(exports_sql.FEATURE_LABEL_EXPORT, awkward_dir))
 
 
+def test_tables_are_found_under_their_export_names(spark, tiny_dir, tmp_path):
+    for name, ending in EXPORT_NAMES.items():
+        table = pq.read_table(f"{tiny_dir}/{name}.parquet")
+        pyarrow.csv.write_csv(table, tmp_path / f"shop_{ending}")
+    from_csv = exports.feature_label_export(spark, str(tmp_path))
+    assert_same(from_csv, run_sql(exports_sql.FEATURE_LABEL_EXPORT, tiny_dir))
+
+
 def test_an_empty_shop_gives_an_empty_training_set(spark, tmp_path):
     assert exports.classifier_training_set(spark, made_up_shop.write(tmp_path)).count() == 0
 
@@ -164,3 +173,21 @@ def test_a_backfill_builds_only_what_is_missing_or_half_written(spark, awkward_d
 
     assert_same(result, run_sql(exports_sql.ROLLING_TRAINING_SNAPSHOTS, awkward_dir))
     assert finished.items() < file_stamps(out).items()
+
+
+def test_cutoffs_at_month_ends_keep_their_own_windows(spark, awkward_dir):
+    calendars = [
+        ("2016-02-29", "2016-11-30", "2016-12-30"),
+        ("2016-04-30", "2017-01-31", "2017-02-28"),
+        ("2016-06-30", "2017-03-31", "2017-04-30"),
+        ("2016-07-02", "2017-04-02", "2017-05-02"),
+    ]
+    cutoffs = [date.fromisoformat(cutoff) for _, cutoff, _ in calendars]
+    result = exports.rolling_training_snapshots(spark, awkward_dir, cutoffs=cutoffs)
+    for cutoff, calendar in zip(cutoffs, calendars, strict=True):
+        expected = run_sql(exports_sql.labelled_features(*calendar), awkward_dir)
+        assert_same(result.where(result.cutoff_date == cutoff).drop("cutoff_date"), expected)
+
+
+def test_an_empty_shop_gives_empty_snapshots(spark, tmp_path):
+    assert exports.rolling_training_snapshots(spark, made_up_shop.write(tmp_path)).count() == 0

@@ -35,7 +35,7 @@ MAY = periods.SCORING_CUTOFF
 
 @pytest.fixture(scope="module")
 def baselines(medium_dir):
-    """May's outcome, the ROC area of ranking by quantity, and the log loss of a constant forecast."""
+    """May's outcome, the ROC area of ranking by quantity, and a constant forecast's log loss."""
     april, may = training_and_next_month(medium_dir)
     bought = may["bought"].to_numpy()
     by_quantity = brute_force.roc_area(may["o_sku_sum"].fill_null(0), bought)
@@ -120,7 +120,8 @@ def test_scores_and_submission_follow_from_the_two_stages(spark, request, out, d
     assert list(users) == may["user_id"].to_pylist()
     assert list(called) == [p >= 0.5 for p in prob]
     assert estimates == pytest.approx(list(inputs @ exact), abs=1e-4, rel=1e-6)
-    assert list(dates) == [MAY + timedelta(int(abs(e)) if abs(e) <= 1e6 else 30) for e in estimates]
+    longest = (date.max - MAY).days
+    assert list(dates) == [MAY + timedelta(min(int(abs(e)), longest)) for e in estimates]
 
     entries = forecast.purchase_forecast_submission(spark, data_dir, out, MAY, 100, FEW_TREES)
     soonest = sorted(scores, key=lambda row: (row[4], -row[1], row[0]))[:100]

@@ -111,7 +111,8 @@ def test_every_pair_of_bytes_is_decoded_as_python_decodes_it(spark):
 
 def test_only_new_files_add_rows_even_after_a_stop(spark, awkward_dir, tmp_path, out):
     lines = made_up_shop.awkward_tables()["export_lines"]
-    first_file = made_up_shop.write(tmp_path / "first", export_lines=[r for r in lines if r[0] == 0])
+    first_lines = [line for line in lines if line[0] == 0]
+    first_file = made_up_shop.write(tmp_path / "first", export_lines=first_lines)
     expected = read_by_hand(awkward_dir, "action")
 
     assert 0 < ingest.action_csv_ingest(spark, first_file, out).count() < len(expected)

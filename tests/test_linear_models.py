@@ -63,8 +63,8 @@ def test_lasso_reaches_the_minimum_and_leaves_out_constants(problem, penalty):
 def test_the_logistic_fit_is_exact(problem):
     rows, x, bought, _ = problem
     fitted = weights_of(fit_log_odds(rows, COLUMNS, "bought", penalty=1.0))
-    exact = brute_force.logistic(x, bought)
-    assert brute_force.sigmoid(x @ fitted) == pytest.approx(brute_force.sigmoid(x @ exact), abs=1e-5)
+    exact = brute_force.sigmoid(x @ brute_force.logistic(x, bought))
+    assert brute_force.sigmoid(x @ fitted) == pytest.approx(exact, abs=1e-5)
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -89,13 +89,15 @@ def months(request):
 
 
 def day_problem(table):
-    return brute_force.with_ones(table, DAY_INPUTS), brute_force.with_ones(table, ["target_day"])[:, 1]
+    columns = brute_force.with_ones(table, [*DAY_INPUTS, "target_day"])
+    return columns[:, :-1], columns[:, -1]
 
 
 def test_the_ridge_job(spark, months):
     data_dir, april, _ = months
     x, y = day_problem(april)
-    users, targets, fitted = zip(*rows_of(training.ridge_purchase_day(spark, data_dir)), strict=True)
+    rows = rows_of(training.ridge_purchase_day(spark, data_dir))
+    users, targets, fitted = zip(*rows, strict=True)
     assert (list(users), list(targets)) == (april["user_id"].to_pylist(), list(y))
     assert fitted == pytest.approx(list(x @ brute_force.ridge(x, y, 1)), abs=1e-5)
 
@@ -110,7 +112,8 @@ def test_the_lasso_job(spark, months):
 
 def test_the_penalty_sweep(spark, months):
     data_dir, april, may = months
-    (x, y), (next_x, next_y) = day_problem(april), day_problem(may.filter(may["bought"].cast("bool")))
+    x, y = day_problem(april)
+    next_x, next_y = day_problem(may.filter(may["bought"].cast("bool")))
     sweep = rows_of(training.day_model_penalty_sweep(spark, data_dir))
     assert [row[0] for row in sweep] == [1, 10, 100, 1000, 10000]
     for penalty, train_rmse, next_mae in sweep:

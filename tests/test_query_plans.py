@@ -16,7 +16,10 @@ from tests.helpers import plan_of
 
 @pytest.fixture(autouse=True)
 def plans_as_for_large_data(spark):
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with settings(spark, large):
         yield
 

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -46,7 +48,8 @@ class Deliveries:
 
     def deliver(self, files):
         for _ in range(files):
-            pq.write_table(self.waiting.pop(), self.folder / f"{len(self.waiting)}.parquet")
+            pq.write_table(self.waiting.pop(), self.folder / ".arriving")
+            (self.folder / ".arriving").rename(self.folder / f"{len(self.waiting)}.parquet")
 
 
 def forget_last_commits(output_dir):
@@ -81,7 +84,7 @@ def test_a_stop_between_the_two_writes_of_a_batch(spark, awkward_dir, tmp_path,
             raise OSError("stopped by the test")
         return upsert(table, rows, version)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the test"):
         patch.setattr(KeyedTable, "upsert", stop_in_second_batch)
         features.stream_order_features(spark, source.data_dir, out, files_per_batch=1)
 
@@ -108,8 +111,9 @@ def test_late_actions_are_set_aside_once(spark, awkward_dir, tmp_path, out):
 def test_rescoring_ends_at_the_batch_probabilities(spark, awkward_dir):
     rescored = scores.stream_purchase_rescoring(spark, awkward_dir)
     batch = logistic_purchase_classifier(spark, awkward_dir)
-    inputs = f"SELECT user_id, o_sku_sum, o_area, max_count FROM ({exports_sql.SCORING_FEATURE_EXPORT})"
-    assert_same(rescored.drop("prob"), run_sql(inputs, awkward_dir))
+    inputs = run_sql(exports_sql.SCORING_FEATURE_EXPORT, awkward_dir)
+    order_inputs = inputs.select(["user_id", "o_sku_sum", "o_area", "max_count"])
+    assert_same(rescored.drop("prob"), order_inputs)
     assert dict(rescored.select("user_id", "prob").collect()) == pytest.approx(
         dict(batch.select("user_id", "prob").collect()), abs=1e-6
     )
@@ -129,3 +133,23 @@ def test_rescoring_resumes_without_training_again(spark, awkward_dir, tmp_path,
 
     at_once = scores.stream_purchase_rescoring(spark, awkward_dir, str(tmp_path / "at_once"))
     assert_same(resumed, at_once)
+
+
+def test_a_stream_can_keep_running_while_files_arrive(spark, awkward_dir, tmp_path, out):
+    source = Deliveries(awkward_dir, tmp_path, "user_comments")
+    source.deliver(2)
+    with ThreadPoolExecutor(1) as pool:
+        job = features.stream_comment_level_counts
+        running = pool.submit(job, spark, source.data_dir, out, every="1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            source.deliver(2)
+            # The first call may only see the end of a look at the folder that had already begun.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same(running.result(), run_sql(features_sql.STREAM_COMMENT_LEVEL_COUNTS, awkward_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordercast import periods
 from ordercast.functions.encoding import age_bucket
-from ordercast.functions.scoring import forecast_date
+from ordercast.functions.scoring import forecast_date, usable_estimate
 from ordercast.functions.windows import DateWindow, add_months
 from tests.made_up_shop import INF, NAN
 
@@ -17,7 +17,9 @@ def test_a_window_is_read_as_it_is_written(text):
     assert str(DateWindow.parse(text)) == text
 
 
-@pytest.mark.parametrize("text", ["2017-02-01", "2017-02-02..2017-02-01", "2017-02-01..<2017-02-01"])
+@pytest.mark.parametrize(
+    "text", ["2017-02-01", "2017-02-02..2017-02-01", "2017-02-01..<2017-02-01"]
+)
 def test_a_window_without_days_is_refused(text):
     with pytest.raises(ValueError):
         DateWindow.parse(text)
@@ -41,14 +43,24 @@ def test_trailing_windows_end_on_the_last_day_and_are_not_clipped():
 
 
 def test_age_buckets(spark):
-    expected = {None: -1, 1: 0, -1: 1, 0: 1, 15: 1, 16: 2, 25: 2, 26: 3, 45: 4, 55: 5, 56: 6, 999: 6}
+    expected = {None: -1, 1: 0, -1: 1, 0: 1, 999: 6}
+    expected |= {15: 1, 16: 2, 25: 2, 26: 3, 45: 4, 55: 5, 56: 6}
     ages = spark.createDataFrame([(age,) for age in expected], "age int")
     assert dict(ages.select("age", age_bucket(F.col("age"))).collect()) == expected
 
 
 def test_day_estimates_become_dates(spark):
-    cases = [(0.9, 0), (-2.7, 2), (45.0, 45), (1e6, 10**6), (2e6, 30), (None, 30), (NAN, 30), (INF, 30)]
+    cases = [(0.9, 0), (-2.7, 2), (45.0, 45), (1e6, 10**6)]
+    cases += [(2e6, 30), (None, 30), (NAN, 30), (INF, 30)]
     start = date(2017, 2, 1)
     rows = spark.createDataFrame(cases, "estimate double, days int")
-    for days, forecast in rows.select("days", forecast_date(F.col("estimate"), start)).collect():
+    pred_date = forecast_date(usable_estimate(F.col("estimate")), start)
+    for days, forecast in rows.select("days", pred_date).collect():
         assert (forecast - start).days == days
+
+
+def test_a_huge_estimate_gives_a_late_date_that_can_still_be_written(spark):
+    start = date(2017, 5, 1)
+    dates = [forecast_date(F.lit(estimate), start) for estimate in (2e6, -1e12)]
+    late, latest = spark.range(1).select(dates).first()
+    assert (late - start).days == 2_000_000 and latest == date.max
