@@ -19,6 +19,7 @@ from ordercast.errors import MissingColumnsError, NothingToLearnError
 from ordercast.functions.windows import DateWindow
 from ordercast.plans import (
     audits,
+    baselines,
     evaluation,
     exports,
     features,
@@ -46,6 +47,7 @@ JOB_MODULES = (
     profiling,
     training,
     forecast,
+    baselines,
     evaluation,
     live_features,
     feeds,

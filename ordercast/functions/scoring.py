@@ -52,6 +52,16 @@ def forecast_date(day_estimate: Column, start: date) -> Column:
     return F.date_add(F.lit(start), days.cast("int"))
 
 
+def log_odds_of(prob: Column) -> Column:
+    """The log odds of a probability, kept finite at 0 and 1."""
+    floor = F.lit(SMALLEST_PROBABILITY)
+    return F.ln(F.greatest(prob, floor) / F.greatest(1 - prob, floor))
+
+
+def chance_of(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def called_buyer(prob: Column) -> Column:
     return (prob >= PURCHASE_THRESHOLD).cast("int")
 

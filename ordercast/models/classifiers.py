@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.errors import NothingToLearnError, require_columns
-from ordercast.functions.scoring import called_buyer, log_loss
+from ordercast.functions.scoring import called_buyer, chance_of, log_loss
 from ordercast.models.linear import LinearModel, fit_log_odds
 from ordercast.operators.training_sets import CLASSIFIER_INPUTS
 from ordercast.sources.folders import checkpoint
@@ -96,7 +96,7 @@ class LogisticClassifier:
 
     def with_prob(self, rows: DataFrame) -> DataFrame:
         """Add ``prob``, each user's chance of ordering."""
-        return rows.withColumn("prob", 1 / (1 + F.exp(-self.log_odds.predict(rows))))
+        return rows.withColumn("prob", chance_of(self.log_odds.predict(rows)))
 
 
 Classifier = BoostedClassifier | LogisticClassifier

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercast.functions.scoring import (
+    DATE_SCORE_SHARE,
+    USER_SCORE_SHARE,
     combined_score,
     date_credit,
     forecast_date,
@@ -37,11 +39,15 @@ def _list_order() -> list[Column]:
     return [F.col("pred_date"), F.nanvl("prob", F.lit(None)).desc_nulls_last(), F.col("user_id")]
 
 
+def first_in_order(rows: DataFrame, order: list[Column], length: int) -> DataFrame:
+    """The first rows in an order, with ``list_pos``. Only ``length`` rows reach the window."""
+    position = F.row_number().over(Window.orderBy(order)).cast("bigint")
+    return rows.orderBy(order).limit(length).select(position.alias("list_pos"), "*")
+
+
 def top_list(scored: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """The users expected soonest, with ``list_pos``. Only ``length`` rows reach the window."""
-    top = scored.select("user_id", "prob", "pred_date").orderBy(_list_order()).limit(length)
-    position = F.row_number().over(Window.orderBy(_list_order())).cast("bigint")
-    return top.select(position.alias("list_pos"), "*")
+    """The list of the users who are expected soonest."""
+    return first_in_order(scored.select("user_id", "prob", "pred_date"), _list_order(), length)
 
 
 def top_list_per_model(scores: DataFrame, start: date, length: int = LIST_LENGTH) -> DataFrame:
@@ -124,6 +130,49 @@ def membership_scores(firsts: DataFrame, buyers: DataFrame) -> DataFrame:
     return _with_score(totals.withColumn("date_score", date_score).drop("credit"))
 
 
+def membership_score_errors(firsts: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Each list's membership score with its standard error, taking users as independent draws.
+
+    Both parts of the score are ratios of sums over users. A user moves a ratio by their residual
+    over its denominator: ``hit - user_score * weight`` for the one and ``credit - date_score`` for
+    the other, which concerns buyers only. The squares of these moves add up to the variance. They
+    are multiplied out here, so that one pass is enough. Entries without a user are not drawn.
+    """
+    bought = F.col("true_date").isNotNull()
+    terms = firsts.join(buyers, "user_id", "left").select(
+        "submission_id",
+        "weight",
+        F.when(F.col("user_id").isNotNull(), F.col("weight")).alias("drawn"),
+        F.when(bought, F.col("weight")).alias("bought"),
+        F.when(bought, position_weight(F.col("entry_no"))).alias("hit"),
+        _credit().alias("credit"),
+    )
+    products = ["weight", "bought", "hit", "credit", "hit * hit", "hit * drawn", "drawn * drawn"]
+    products += ["credit * credit", "hit * credit", "drawn * credit"]
+    sums = (
+        terms.groupBy("submission_id")
+        .agg(*[F.zeroifnull(F.sum(F.expr(product))).alias(product) for product in products])
+        .withColumn("n_buyers", F.greatest(_number_of(buyers), F.lit(1)))
+    )
+    users, dates = sums["hit"] / sums["weight"], sums["credit"] / sums["n_buyers"]
+    user_unit, date_unit = USER_SCORE_SHARE / sums["weight"], DATE_SCORE_SHARE / sums["n_buyers"]
+    of_users = sums["hit * hit"] - users * (2 * sums["hit * drawn"] - users * sums["drawn * drawn"])
+    of_dates = sums["credit * credit"] - dates * sums["credit"]
+    of_both = (
+        sums["hit * credit"]
+        - users * sums["drawn * credit"]
+        - dates * (sums["hit"] - users * sums["bought"])
+    )
+    variance = (
+        user_unit**2 * of_users + date_unit**2 * of_dates + 2 * user_unit * date_unit * of_both
+    )
+    return sums.select(
+        "submission_id",
+        combined_score(users, dates).alias("score"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("standard_error"),
+    )
+
+
 def own_list_scores(judged: DataFrame) -> DataFrame:
     """The one row of scores for a ``top_list`` that has been given its users' ``true_date``."""
     parts = _hit_parts("list_pos", position_weight(F.col("list_pos")))

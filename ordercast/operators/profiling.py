@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.encoding import age_bucket
 from ordercast.functions.windows import DateWindow
-from ordercast.operators.changes import value_pairs
+from ordercast.operators.changes import changed_values, value_pairs
 from ordercast.operators.labels import first_order_dates
 from ordercast.operators.reshape import one_row_each
 from ordercast.sources.schemas import FEATURES
@@ -123,3 +123,22 @@ def feature_drift(both: DataFrame) -> DataFrame:
         (F.sum((new - old) * F.ln(new / old)) / F.sum(old)).alias("stability_index"),
     )
     return one_row_each(report, "feature", FEATURES).fillna(0)
+
+
+def change_summary(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each feature, the users whose value differs between two feature tables, and by how much.
+
+    ``n_appeared`` counts those who had no value before. ``mean_change`` is over the changed users,
+    takes a null as 0, and is null for ``o_area``, which is a code.
+    """
+    change = F.zeroifnull("new_value") - F.zeroifnull("old_value")
+    report = (
+        changed_values(old, new)
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("n_changed"),
+            F.count_if(F.col("old_value").isNull()).alias("n_appeared"),
+            F.avg(F.when(F.col("feature") != "o_area", change)).alias("mean_change"),
+        )
+    )
+    return one_row_each(report, "feature", FEATURES).fillna(0, ["n_changed", "n_appeared"])

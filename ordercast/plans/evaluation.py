@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordercast.functions.windows import DateWindow
 from ordercast.operators import lists, model_quality
+from ordercast.operators.blending import blend
 from ordercast.operators.features import listed_users
 from ordercast.operators.labels import buyers
 from ordercast.periods import REPORT_MONTH
@@ -39,6 +40,11 @@ def scores_to_submission(
     return entries
 
 
+def blended_outside_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blend the suppliers' probabilities and day estimates into one forecast per user."""
+    return blend(read_table(spark, data_dir, "outside_scores"))
+
+
 def submission_validation(
     spark: SparkSession,
     data_dir: str,
@@ -70,6 +76,15 @@ def submission_leaderboard(
     return lists.leaderboard(*_with_buyers(spark, data_dir, "submissions", month))
 
 
+def submission_score_errors(
+    spark: SparkSession, data_dir: str, month: DateWindow = REPORT_MONTH
+) -> DataFrame:
+    """Give each list's leaderboard score a standard error, to tell a real lead from luck."""
+    submissions, truth = _with_buyers(spark, data_dir, "submissions", month)
+    firsts = lists.first_entries(lists.number_entries(submissions))
+    return lists.membership_score_errors(firsts, truth)
+
+
 def date_error_distribution(
     spark: SparkSession, data_dir: str, month: DateWindow = REPORT_MONTH
 ) -> DataFrame:

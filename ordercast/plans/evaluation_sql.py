@@ -38,6 +38,18 @@ FROM (
 ) QUALIFY list_pos <= 50000
 """
 
+BLENDED_OUTSIDE_SCORES = """
+SELECT user_id, count(odds) AS n_models, geomean(odds) / (1 + geomean(odds)) AS prob,
+       avg(abs(day_estimate))
+           FILTER (abs(day_estimate) <= 1e6 AND NOT isnan(day_estimate)) AS day_estimate
+FROM (
+    SELECT DISTINCT *,
+           CASE WHEN prob BETWEEN 0 AND 1 AND NOT isnan(prob)
+                THEN greatest(prob, 1e-6) / greatest(1 - prob, 1e-6) END AS odds
+    FROM outside_scores
+) GROUP BY user_id
+"""
+
 SUBMISSION_VALIDATION = """
 SELECT submission_id, count(*) AS n_entries, count(*) - count(user_id) AS n_null_users,
        count(user_id) FILTER (user_id NOT IN (SELECT user_id FROM user_profiles)) AS n_unlisted,
@@ -78,6 +90,28 @@ SELECT submission_id,
 FROM ({MEMBERSHIP_SCORES})
 """
 
+SUBMISSION_SCORE_ERRORS = f"""
+WITH {_ENTRIES},
+scores AS (
+    FROM ({MEMBERSHIP_SCORES})
+    JOIN (SELECT submission_id, sum(weight) AS total FROM entries GROUP BY ALL)
+        USING (submission_id)
+), moves AS (
+    SELECT submission_id, score, user_id,
+           0.4 * (if(hit, weight, 0) - user_score * weight) / total
+               + if(hit, 0.6 * coalesce(credit, 0) / (SELECT count(*) FROM buyers), 0) AS move
+    FROM scores JOIN entries USING (submission_id)
+    UNION ALL
+    SELECT submission_id, score, unnest((SELECT list(user_id) FROM buyers)),
+           -0.6 * date_score / (SELECT count(*) FROM buyers)
+    FROM scores
+)
+SELECT submission_id, max(score) AS score,
+       sqrt(sum(if(user_id IS NULL, 0, move * move))) AS standard_error
+FROM (SELECT submission_id, user_id, max(score) AS score, sum(move) AS move FROM moves GROUP BY ALL)
+GROUP BY submission_id
+"""
+
 DATE_ERROR_DISTRIBUTION = f"""
 WITH {_ENTRIES}
 SELECT submission_id, error_days, count(*) AS n_entries, max(so_far) AS cumulative_share,

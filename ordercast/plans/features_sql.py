@@ -121,24 +121,30 @@ LEFT JOIN {_DAILY_AMOUNTS} a ON a.user_id = d.user_id AND a_date < o_date
 GROUP BY d.user_id, o_date
 """
 
-RECENCY_AND_REPURCHASE_GAPS = """
-WITH gaps AS (
-    SELECT user_id, o_date, o_date - lag(o_date) OVER (PARTITION BY user_id ORDER BY o_date) AS gap
-    FROM (SELECT DISTINCT user_id, o_date FROM user_orders)
-    WHERE o_date BETWEEN '2016-07-01' AND '2017-04-01'
-), acted AS (
-    SELECT user_id, max(a_date) AS a_date FROM user_actions
-    WHERE a_date BETWEEN '2016-07-01' AND '2017-04-01' GROUP BY user_id
-)
-SELECT user_id, count(o_date) AS n_order_days,
-       (DATE '2017-04-01' - max(o_date))::INT AS days_since_order,
-       (DATE '2017-04-01' - max(a_date))::INT AS days_since_action,
-       arg_max(gap, o_date)::INT AS last_gap, avg(gap) AS mean_gap,
-       median(gap)::DOUBLE AS median_gap
-FROM (SELECT DISTINCT user_id FROM user_profiles)
-LEFT JOIN gaps USING (user_id) LEFT JOIN acted USING (user_id)
-GROUP BY user_id
-"""
+
+def recency_and_gaps(start: str, end: str) -> str:
+    """Each listed user's days since the last order and action, and gaps between order days."""
+    return f"""
+    WITH gaps AS (
+        SELECT *, o_date - lag(o_date) OVER (PARTITION BY user_id ORDER BY o_date) AS gap
+        FROM (SELECT DISTINCT user_id, o_date FROM user_orders)
+        WHERE o_date BETWEEN '{start}' AND '{end}'
+    ), acted AS (
+        SELECT user_id, max(a_date) AS a_date FROM user_actions
+        WHERE a_date BETWEEN '{start}' AND '{end}' GROUP BY user_id
+    )
+    SELECT user_id, count(o_date) AS n_order_days,
+           (DATE '{end}' - max(o_date))::INT AS days_since_order,
+           (DATE '{end}' - max(a_date))::INT AS days_since_action,
+           arg_max(gap, o_date)::INT AS last_gap, avg(gap) AS mean_gap,
+           median(gap)::DOUBLE AS median_gap
+    FROM (SELECT DISTINCT user_id FROM user_profiles)
+    LEFT JOIN gaps USING (user_id) LEFT JOIN acted USING (user_id)
+    GROUP BY user_id
+    """
+
+
+RECENCY_AND_REPURCHASE_GAPS = recency_and_gaps("2016-07-01", "2017-04-01")
 
 USER_CATEGORY_FEATURES = """
 WITH facts AS (

@@ -48,3 +48,21 @@ SELECT feature, count(*)::INT AS n_bins,
        sum((s - t) * ln(s / t)) AS stability_index
 FROM shares GROUP BY feature
 """
+
+_DELIVERED_IN_TIME = "WITH " + ", ".join(
+    f"{table} AS (FROM main.{table} WHERE loaded_at < '2017-04-03')"
+    for table in ("user_orders", "user_actions", "user_comments")
+)
+
+LATE_DELIVERY_FEATURE_GAPS = f"""
+SELECT feature, count(*) FILTER (changed) AS n_changed,
+       count(*) FILTER (changed AND known IS NULL) AS n_appeared,
+       avg(coalesce(complete, 0) - coalesce(known, 0))
+           FILTER (changed AND feature <> 'o_area') AS mean_change
+FROM (
+    SELECT feature, k.amount AS known, c.amount AS complete,
+           known IS DISTINCT FROM complete AS changed
+    FROM {feature_values(_DELIVERED_IN_TIME + exports_sql.TRAINING_FEATURES)} k
+    JOIN {feature_values(exports_sql.TRAINING_FEATURES)} c USING (user_id, feature)
+) GROUP BY feature
+"""

@@ -21,7 +21,7 @@ JOBS_WITH_SQL = {name: job for name, job in jobs().items() if sql_of(job)}
 
 
 def test_the_sql_of_all_exact_jobs_is_found():
-    assert len(JOBS_WITH_SQL) >= 53
+    assert len(JOBS_WITH_SQL) >= 58
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "medium_dir", "quiet_dir"])
