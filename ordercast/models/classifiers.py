@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -24,8 +24,12 @@ LEARNING_RATE = 0.1
 SEED = 123
 LOGISTIC_PENALTY = 1.0
 
-# Trees see a null as a number below every bigint, so they can split it off from 0.
-MISSING = -1e19
+# Trees see a count as a step on a logarithmic scale, about as fine as the 32 bins that Spark would
+# cut it into. Users then fall into a bounded number of kinds, however many users there are.
+STEPS_PER_DOUBLING = 3
+CODED_INPUTS = ("o_area",)
+# They see a null as a number below every step and code, so they can split it off from 0.
+MISSING = -1e10
 # Fitting takes hundreds of short passes, so tasks should be neither tiny nor more than needed.
 FEWEST_ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 2_000_000
@@ -33,9 +37,13 @@ MOST_ROWS_PER_TASK = 2_000_000
 INPUTS = tuple(CLASSIFIER_INPUTS)
 
 
-def _tree_inputs(inputs: Sequence[str]) -> Column:
-    values = ", ".join(f"coalesce(double({name}), {MISSING!r}D)" for name in inputs)
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
+def _tree_input(name: str) -> Column:
+    step = f"signum({name}) * rint({STEPS_PER_DOUBLING} * log2(1 + abs(double({name}))))"
+    return F.expr(f"coalesce({name if name in CODED_INPUTS else step}, {MISSING!r}D) AS {name}")
+
+
+def _as_vector(values: Iterable[Column | str]) -> Column:
+    return array_to_vector(F.array(*values)).alias("features")
 
 
 @dataclass(frozen=True)
@@ -47,7 +55,7 @@ class BoostedClassifier:
 
     def _vectors(self, rows: DataFrame) -> DataFrame:
         require_columns(rows.columns, self.inputs, "the feature table")
-        return rows.select("*", _tree_inputs(self.inputs))
+        return rows.select("*", _as_vector(map(_tree_input, self.inputs)))
 
     def with_prob(self, rows: DataFrame) -> DataFrame:
         """Add ``prob``, each user's chance of ordering."""
@@ -110,11 +118,13 @@ def classify(classifier: Classifier, features: DataFrame) -> DataFrame:
 def tree_examples(labelled: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
     """The training rows as weighted, checkpointed examples that any number of fits can share.
 
-    Users with equal inputs and label become one example. Spark picks its split points from a
-    seeded sample, so examples are placed by their values: how the input was stored changes nothing.
+    Users whom the trees cannot tell apart become one example per label. Spark picks its split
+    points from a seeded sample, so examples are placed by their values: how the input was stored
+    changes nothing.
     """
     require_columns(labelled.columns, [*inputs, "bought"], "the training table")
-    patterns = labelled.groupBy(*inputs, "bought").count().persist()
+    seen = labelled.select(*map(_tree_input, inputs), "bought")
+    patterns = seen.groupBy(*inputs, "bought").count().persist()
     try:
         size = patterns.count()
         if not size:
@@ -122,7 +132,7 @@ def tree_examples(labelled: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFr
         cores = labelled.sparkSession.sparkContext.defaultParallelism
         tasks = math.ceil(max(min(size / FEWEST_ROWS_PER_TASK, cores), size / MOST_ROWS_PER_TASK))
         placed = patterns.repartition(tasks, *inputs).sortWithinPartitions(*inputs, "bought")
-        return checkpoint(placed.select(_tree_inputs(inputs), "bought", "count"))
+        return checkpoint(placed.select(_as_vector(inputs), "bought", "count"))
     finally:
         patterns.unpersist()
 

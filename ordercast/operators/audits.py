@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.functions.windows import epoch_micros
-from ordercast.operators.reshape import one_row_each
+from ordercast.operators.reshape import small_table
 from ordercast.periods import FIRST_BUSINESS_DAY
 from ordercast.sources.tables import Shop
 
@@ -38,14 +39,16 @@ LINKS = (
 )
 
 
-def _is_invalid(name: str, table: DataFrame) -> Column:
-    """Whether a number is outside its range, or a day before business began or after delivery."""
-    if name in EXPECTED_RANGES:
-        value, (lowest, highest) = F.col(name), EXPECTED_RANGES[name]
-    else:
-        value, lowest = F.to_date(name), FIRST_BUSINESS_DAY
-        highest = F.to_date("loaded_at") if "loaded_at" in table.columns else None
-    return value < lowest if highest is None else (value < lowest) | (value > highest)
+def _is_out_of_range(name: str) -> Column:
+    value, (lowest, highest) = F.col(name), EXPECTED_RANGES[name]
+    return value < lowest if highest is None else ~value.between(lowest, highest)
+
+
+def _is_impossible_day(name: str, table: DataFrame) -> Column:
+    """Whether a date or time lies before business began or after the row's delivery."""
+    day = F.to_date(name)
+    too_early = day < FIRST_BUSINESS_DAY
+    return too_early | (day > F.to_date("loaded_at")) if "loaded_at" in table.columns else too_early
 
 
 def _as_number(name: str, kind: str) -> Column:
@@ -57,39 +60,59 @@ def _as_number(name: str, kind: str) -> Column:
     return F.col(name).cast("bigint")
 
 
-def column_quality(table: DataFrame) -> DataFrame:
-    """Rows, repeats, nulls, exact distinct values and invalid values of each column, in one scan.
-
-    ``loaded_at`` is left out, also when rows are compared.
-    """
-    kinds = {name: kind for name, kind in table.dtypes if name != "loaded_at"}
-    distinct_rows = table.groupBy(*kinds).agg(
+def _cells(table: DataFrame, numbers: Mapping[str, int]) -> DataFrame:
+    """One row per distinct row and numbered column, with how often it came and was invalid."""
+    kinds = dict(table.dtypes)
+    # Copies of a row may differ in their delivery, so days are judged before copies are merged.
+    days = [name for name in numbers if name not in EXPECTED_RANGES]
+    distinct_rows = table.groupBy(*numbers).agg(
         F.count("*").alias("copies"),
-        *[F.count_if(_is_invalid(name, table)).alias(f"{name}_invalid") for name in kinds],
+        *[F.count_if(_is_impossible_day(name, table)).alias(f"{name}_invalid") for name in days],
     )
-    cells = [
-        part
-        for name, kind in kinds.items()
-        for part in (F.lit(name), _as_number(name, kind), F.col(f"{name}_invalid"))
-    ]
-    stacked = F.stack(F.lit(len(kinds)), *cells).alias("column_name", "value", "n_invalid")
+    cells = []
+    for name, number in numbers.items():
+        if name in days:
+            n_invalid = F.col(f"{name}_invalid")
+        else:
+            n_invalid = F.when(_is_out_of_range(name), F.col("copies"))
+        cells += [F.lit(number), _as_number(name, kinds[name]), n_invalid]
+    stacked = F.stack(F.lit(len(numbers)), *cells).alias("column_no", "value", "n_invalid")
+    return distinct_rows.select("copies", stacked)
+
+
+def column_quality(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, repeats, nulls, exact distinct values and invalid values of each table's columns.
+
+    Every table is scanned once. ``loaded_at`` is left out, also when rows are compared.
+    """
+    columns, cells = [], []
+    for table_name, table in tables.items():
+        names = table.drop("loaded_at").columns
+        numbers = {name: number for number, name in enumerate(names, start=len(columns))}
+        columns += [(number, table_name, name) for name, number in numbers.items()]
+        cells.append(_cells(table, numbers))
     values = (
-        distinct_rows.select("copies", stacked)
-        .groupBy("column_name", "value")
+        reduce(DataFrame.unionByName, cells)
+        .groupBy("column_no", "value")
         .agg(
             F.sum("copies").alias("n_rows"),
             F.sum(F.col("copies") - 1).alias("n_repeats"),
             F.sum("n_invalid").alias("n_invalid"),
         )
     )
-    totals = values.groupBy("column_name").agg(
+    totals = values.groupBy("column_no").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_repeats").alias("n_repeats"),
         F.sum(F.when(F.col("value").isNull(), F.col("n_rows"))).alias("n_null"),
         F.count("value").alias("n_distinct"),
         F.sum("n_invalid").alias("n_invalid"),
     )
-    return one_row_each(totals, "column_name", list(kinds)).fillna(0)
+    legend = small_table(
+        totals.sparkSession,
+        columns,
+        {"column_no": "int", "table_name": "string", "column_name": "string"},
+    )
+    return legend.join(totals, "column_no", "left").drop("column_no").fillna(0)
 
 
 def orphan_counts(shop: Shop, catalog: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small helpers for the shape of reports."""
+"""Tables of a fixed size, and reports that keep their shape on an empty input."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordercast.sources.schemas import Schema, ddl
 
@@ -17,6 +18,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
     return spark.tvf.inline(F.from_json(F.lit(records), f"array<struct<{ddl(schema)}>>"))
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def one_row_each(report: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """Give a report a row for every name, with nulls where an empty input left it none."""
     expected = small_table(report.sparkSession, [[name] for name in names], {column: "string"})

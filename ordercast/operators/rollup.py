@@ -12,34 +12,10 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.windows import epoch_micros
 
+# Null is a key like any other. The date comes first, so that stored files are sorted by it.
 KEYS = ("a_date", "user_id", "a_type")
 
 
-def daily_totals(actions: DataFrame) -> DataFrame:
-    """Amount, rows and latest delivery per user, day and type; null is a key like any other."""
-    return add_totals(as_totals(actions))
-
-
-def as_totals(actions: DataFrame) -> DataFrame:
-    """Each action as a total of one row."""
-    return actions.selectExpr(
-        *KEYS, "bigint(a_num) AS a_num_sum", "1L AS n_rows", "loaded_at AS last_loaded_at"
-    )
-
-
-def add_totals(*parts: DataFrame) -> DataFrame:
-    """Add up totals that may share keys."""
-    return (
-        reduce(DataFrame.unionByName, parts)
-        .groupBy("user_id", "a_date", "a_type")
-        .agg(
-            F.sum("a_num_sum").alias("a_num_sum"),
-            F.sum("n_rows").alias("n_rows"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        )
-    )
-
-
 def _delivered_after(column: str, micros: int | None) -> Column:
     if micros is None:
         return F.lit(True)
@@ -50,26 +26,49 @@ def _delivered_after(column: str, micros: int | None) -> Column:
 class Load:
     """The actions delivered after one time and through another, in microseconds since 1970.
 
-    ``day_ranges`` holds the first and last ``a_date`` of each month that the load touches.
+    ``day_ranges`` holds the first and last ``a_date``, in days since 1970, of each month that the
+    load touches.
     """
 
     after: int | None
     through: int
     day_ranges: tuple[tuple[int, int], ...]
 
-    def merged_into(self, stored: DataFrame, actions: DataFrame) -> DataFrame:
-        """The new totals of the keys that this load touches, given those of all earlier loads."""
-        delivered = actions.where(
-            _delivered_after("loaded_at", self.after) & ~_delivered_after("loaded_at", self.through)
-        )
+    def _holds_action(self) -> Column:
+        is_new = _delivered_after("loaded_at", self.after)
+        return is_new & ~_delivered_after("loaded_at", self.through)
+
+    def _may_touch_day(self) -> Column:
         day = F.col("a_date")
         in_ranges = [
             day.between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
             for first, last in self.day_ranges
         ]
-        nearby = stored.where(reduce(operator.or_, in_ranges, day.isNull()))
-        totals = add_totals(as_totals(delivered), nearby)
-        return totals.where(_delivered_after("last_loaded_at", self.after))
+        return reduce(operator.or_, in_ranges, day.isNull())
+
+    def merged_into(self, history: DataFrame, actions: DataFrame) -> DataFrame:
+        """The new totals of the keys that this load touches.
+
+        ``history`` holds the totals that earlier loads wrote, each with its ``_version``. Only the
+        days near this load are read from it. One shuffle both picks a key's latest total and adds
+        the new actions to it.
+        """
+        stored = history.where(self._may_touch_day())
+        delivered = actions.where(self._holds_action()).select(
+            *KEYS, "a_num", F.col("loaded_at").alias("last_loaded_at")
+        )
+        old_sum, new_sum = F.max_by("a_num_sum", "_version"), F.sum("a_num")
+        old_rows = F.zeroifnull(F.max_by("n_rows", "_version"))
+        return (
+            delivered.unionByName(stored, allowMissingColumns=True)
+            .groupBy("user_id", "a_date", "a_type")
+            .agg(
+                F.coalesce(old_sum + new_sum, old_sum, new_sum).alias("a_num_sum"),
+                (old_rows + F.count_if(F.col("_version").isNull())).alias("n_rows"),
+                F.max("last_loaded_at").alias("last_loaded_at"),
+            )
+            .where(_delivered_after("last_loaded_at", self.after))
+        )
 
 
 def pending_loads(actions: DataFrame, applied: int | None, first_load_before: date) -> list[Load]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +17,22 @@ SKETCH_BITS = 14
 HEAVY_SHARE = 0.0015
 
 
+def _lengthened(sketch: Column, length: int, longer: int) -> Column:
+    """From each day's sketch of a trailing window, that of a longer trailing window.
+
+    A window of length 3 holds four days, so the one of length 7 is its union with the same window
+    four days earlier. Where lengths do not fit so neatly the pieces overlap, which a union ignores.
+    """
+    calendar = Window.orderBy("cutoff_date")
+    days_back = range(longer - length, 0, -(length + 1))
+    return reduce(F.hll_union, [F.lag(sketch, days).over(calendar) for days in days_back], sketch)
+
+
 def active_users(actions: DataFrame, cutoffs: DateWindow) -> DataFrame:
     """Estimated users who browsed or followed in each trailing window of each cut-off day.
 
     The actions become one HyperLogLog sketch per day. All that follows works on one row per
-    calendar day: a window's sketch is the union of two shorter windows that cover it.
+    calendar day, so its size does not depend on the data.
     """
     days = DateWindow(cutoffs.start - timedelta(days=max(TRAILING_DAYS)), cutoffs.last_day)
     calendar = actions.sparkSession.tvf.explode(F.sequence(F.lit(days.start), F.lit(days.end)))
@@ -30,12 +43,9 @@ def active_users(actions: DataFrame, cutoffs: DateWindow) -> DataFrame:
         .groupBy(F.col("a_date").alias("cutoff_date"))
         .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users_0"))
     )
-    shorter = 0
-    for length in TRAILING_DAYS:
-        sketch = known = F.col(f"users_{shorter}")
-        for shift in range(length - shorter, 0, -(shorter + 1)):
-            sketch = F.hll_union(sketch, F.lag(known, shift).over(Window.orderBy("cutoff_date")))
-        sketches, shorter = sketches.withColumn(f"users_{length}", sketch), length
+    for length, longer in pairwise((0, *TRAILING_DAYS)):
+        sketch = _lengthened(F.col(f"users_{length}"), length, longer)
+        sketches = sketches.withColumn(f"users_{longer}", sketch)
     estimates = ", ".join(f"{n}, hll_sketch_estimate(users_{n})" for n in TRAILING_DAYS)
     return sketches.where(cutoffs.contains("cutoff_date")).selectExpr(
         "cutoff_date", f"stack({len(TRAILING_DAYS)}, {estimates}) AS (window_days, n_users)"

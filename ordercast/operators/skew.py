@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ordercast.operators.reshape import small_table
+
 BROADCAST_ROWS = 1_000_000
 SLICE_ROWS = 100_000
+# A key's size is estimated from this many rows per slice, which is good to about a tenth.
+SIGHTINGS_PER_SLICE = 100
 # Only this many keys are split. Any other key holds under 1/10,000 of the rows and joins whole.
 MAX_SPLIT_KEYS = 10_000
 
@@ -25,6 +29,23 @@ def lookup(
     return salted_lookup(facts, table, key, how)
 
 
+def _frequent_keys(facts: DataFrame, keys: list[str], slice_rows: int) -> list[Row]:
+    """The keys that fill more than one slice, each with its number of slices.
+
+    The counts are estimates. They decide how a join is spread out, never what it returns.
+    """
+    share = min(1.0, SIGHTINGS_PER_SLICE / slice_rows)
+    return (
+        facts.select(keys)
+        .sample(share, seed=0)
+        .groupBy(keys)
+        .agg(F.ceil(F.count("*") / (share * slice_rows)).alias("_slices"))
+        .where("_slices > 1")
+        .orderBy(F.desc("_slices"))
+        .take(MAX_SPLIT_KEYS)
+    )
+
+
 def salted_lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -32,21 +53,19 @@ def salted_lookup(
     how: str,
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Join facts to a table with one row per key, cutting frequent keys into slices.
+    """Join facts to a table with one row per integer key, cutting frequent keys into slices.
 
     Only the table rows of frequent keys are copied, once per slice. A fact's slice comes from its
     values, so a task that is run again sends it the same way; facts that may be copies of each
     other should be counted up first. ``how`` is inner, left, left_anti or right.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    frequent = F.broadcast(
-        facts.groupBy(keys)
-        .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(MAX_SPLIT_KEYS)
-        .withColumnsRenamed({name: f"_frequent_{name}" for name in keys})
-    )
+    frequent_keys = _frequent_keys(facts, keys, slice_rows)
+    if not frequent_keys:
+        return facts.join(table, keys, how)
+
+    columns = dict.fromkeys([*(f"_frequent_{name}" for name in keys), "_slices"], "bigint")
+    frequent = F.broadcast(small_table(facts.sparkSession, frequent_keys, columns))
     is_frequent = F.expr(" AND ".join(f"{name} <=> _frequent_{name}" for name in keys))
     slices = F.coalesce("_slices", F.lit(1))
     salted = facts.join(frequent, is_frequent, "left").select(

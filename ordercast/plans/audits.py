@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordercast import periods
 from ordercast.functions.windows import DateWindow
@@ -18,13 +15,8 @@ POSSIBLE_CUTOFFS = DateWindow(periods.TRAINING_FEATURES.start, periods.SCORING_C
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated rows and the null, distinct and out-of-range values of each input column."""
-    reports = [
-        audits.column_quality(read_table(spark, data_dir, name)).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name in AUDITED_TABLES
-    ]
-    return reduce(DataFrame.unionByName, reports)
+    tables = {name: read_table(spark, data_dir, name) for name in AUDITED_TABLES}
+    return audits.column_quality(tables)
 
 
 def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from ordercast.operators.labels import improved_labels, purchase_labels
 from ordercast.sources import folders
 from ordercast.sources.feature_store import FeatureStore
 from ordercast.sources.keyed_table import KeyedTable
-from ordercast.sources.schemas import BROWSE, FEATURE_TABLE, ddl
+from ordercast.sources.schemas import BROWSE, DAILY_ACTION_TABLE, FEATURE_TABLE, ddl
 from ordercast.sources.tables import read_shop, read_table
 
 # The features that can be requested by name: table, date column, rows that count, their amount.
@@ -98,9 +98,9 @@ def daily_action_rollup_upsert(
     """
     actions = read_table(spark, data_dir, "user_actions")
     folder = f"{folders.output_folder(spark, output_dir)}/daily_actions"
-    table = KeyedTable(spark, folder, rollup.daily_totals(actions).schema, rollup.KEYS)
+    table = KeyedTable(spark, folder, ddl(DAILY_ACTION_TABLE), rollup.KEYS)
     for load in rollup.pending_loads(actions, table.latest_version(), first_load_before):
-        table.upsert(load.merged_into(table.read(), actions), load.through)
+        table.upsert(load.merged_into(table.history(), actions), load.through)
     return table.read()
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordercast.operators.reshape import empty_table
 from ordercast.sources import folders
 
 COMPACT_AFTER = 16
@@ -66,6 +67,12 @@ class KeyedTable:
                     break
         return parts
 
+    def _stack(self, parts: Mapping[int, str]) -> DataFrame:
+        if not parts:
+            return empty_table(self.spark, self.schema).withColumn("_version", F.lit(0))
+        scans = [self._scan(path).withColumn("_version", F.lit(v)) for v, path in parts.items()]
+        return reduce(DataFrame.unionByName, scans)
+
     def latest_version(self) -> int | None:
         return max(self._parts(), default=None)
 
@@ -88,17 +95,18 @@ class KeyedTable:
         """The rows that one upsert wrote."""
         return self._scan(self._path("changes", version))
 
+    def history(self, before: int | None = None) -> DataFrame:
+        """The stored rows as they are, replaced ones too, each with its ``_version``."""
+        return self._stack(self._parts(before))
+
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version.
 
         ``among`` holds some of the key columns; other keys are dropped before versions are merged.
         """
         parts = self._parts(before)
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        scans = [self._scan(path).withColumn("_version", F.lit(v)) for v, path in parts.items()]
-        rows = reduce(DataFrame.unionByName, scans)
-        columns = rows.columns[:-1]
+        rows = self._stack(parts)
+        columns = rows.drop("_version").columns
         if among is not None:
             same_key = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in among.columns)
             rows = rows.alias("stored").join(among.alias("wanted"), F.expr(same_key), "left_semi")

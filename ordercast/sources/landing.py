@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.functions.windows import DateWindow
+from ordercast.operators.reshape import empty_table
 from ordercast.operators.skew import lookup
 from ordercast.sources import folders
 from ordercast.sources.schemas import Schema, ddl
@@ -45,7 +46,7 @@ class Landing:
     def _read(self, part: str, schema: Schema) -> DataFrame:
         paths = [self._path(part, load) for load in self.loads()]
         if not paths:
-            return self.spark.createDataFrame([], ddl(schema))
+            return empty_table(self.spark, ddl(schema))
         reader = self.spark.read.schema(ddl(schema)).option("basePath", f"{self.folder}/{part}")
         return reader.parquet(*paths).select(*schema)
 

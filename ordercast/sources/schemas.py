@@ -73,6 +73,14 @@ FEATURES = sorted(ACTION_FEATURES + ORDER_FEATURES + COMMENT_FEATURES)
 
 FEATURE_TABLE = {"user_id": "bigint", **dict.fromkeys(FEATURES, "bigint"), "o_area": "int"}
 LABEL_TABLE = {"user_id": "bigint", "earliest_date": "date", "bought": "int"}
+DAILY_ACTION_TABLE = {
+    "user_id": "bigint",
+    "a_date": "date",
+    "a_type": "int",
+    "a_num_sum": "bigint",
+    "n_rows": "bigint",
+    "last_loaded_at": "timestamp_ntz",
+}
 
 
 def ddl(schema: Schema) -> str:
