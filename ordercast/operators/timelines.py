@@ -6,12 +6,12 @@ not the number of a user's rows, bounds the work for one user.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordercast.functions.windows import TRAILING_DAYS, DateWindow
 from ordercast.operators.features import amount_of, level_count, listed_users
-from ordercast.sources.schemas import COMMENT_FEATURES, RATED_LEVELS, SUMMED_ACTION_TYPES
+from ordercast.sources.schemas import RATED_LEVELS, SUMMED_ACTION_TYPES
 
 POINT_IN_TIME_DAYS = (7, 30, 90)
 
@@ -70,19 +70,19 @@ def order_comment_totals_by_window(
     quantity = F.coalesce(
         *[F.when(F.col("window_days") == days, F.col(f"quantity_{days}")) for days in spans]
     )
-    ordered = (
-        assign_to_windows(per_order, "o_date", window)
-        .groupBy(keys)
-        .agg(F.count("*").alias("n_orders"), F.sum(quantity).alias("o_sku_sum"))
+    ordered = assign_to_windows(per_order, "o_date", window).select(
+        *keys, "o_date", quantity.alias("quantity")
     )
     rated = comments.where(F.col("user_id").isNotNull() & F.col("score_level").isin(*RATED_LEVELS))
-    commented = (
-        assign_to_windows(rated, "comment_create_tm", window)
+    commented = assign_to_windows(rated, "comment_create_tm", window).select(*keys, "score_level")
+    return (
+        ordered.unionByName(commented, allowMissingColumns=True)
         .groupBy(keys)
-        .agg(*[level_count(k, F.lit(True)).alias(f"score_level_{k}") for k in RATED_LEVELS])
-    )
-    return ordered.join(commented, keys, "full").select(
-        *keys, F.zeroifnull("n_orders").alias("n_orders"), "o_sku_sum", *COMMENT_FEATURES
+        .agg(
+            F.count("o_date").alias("n_orders"),
+            F.sum("quantity").alias("o_sku_sum"),
+            *[level_count(k, F.lit(True)).alias(f"score_level_{k}") for k in RATED_LEVELS],
+        )
     )
 
 
@@ -98,27 +98,49 @@ def _daily_amounts() -> list[Column]:
     return [F.sum(f"amount_{a_type}").alias(f"amount_{a_type}") for a_type in SUMMED_ACTION_TYPES]
 
 
-def _timeline():
-    return Window.partitionBy("user_id").orderBy("day_no")
+def _history(through: int) -> WindowSpec:
+    """All of a user's days up to an offset from the row's own day."""
+    timeline = Window.partitionBy("user_id").orderBy("day_no")
+    return timeline.rangeBetween(Window.unboundedPreceding, through)
 
 
-def _sliding_sums(lengths: tuple[int, ...], through: int) -> list[Column]:
-    """Sums of the daily amounts from n days back through an offset from the row's own day."""
-    timeline = _timeline()
-    return [
-        F.sum(f"amount_{a_type}")
-        .over(timeline.rangeBetween(-days, through))
-        .alias(f"action_{a_type}_{days}")
-        for a_type in SUMMED_ACTION_TYPES
-        for days in lengths
-    ]
+def _with_sliding_sums(
+    daily: DataFrame, lengths: tuple[int, ...], through: int, **others: Column
+) -> DataFrame:
+    """Add the sums of the daily amounts from n days back through an offset from the row's day.
+
+    Spark adds a sliding frame up anew for every row, but keeps a running total. So each sum is
+    taken as the difference of two running totals, and is null if the latest amount is too old.
+    ``others`` are further columns over ``_history``, which are computed in the same pass.
+    """
+    so_far, day_no = _history(through), F.col("day_no")
+    running, sums = {}, {}
+    for a_type in SUMMED_ACTION_TYPES:
+        amount = F.col(f"amount_{a_type}")
+        total, age = f"total_{a_type}", f"age_{a_type}"
+        running[total] = F.sum(amount).over(so_far)
+        running[age] = day_no - F.max(F.when(amount.isNotNull(), day_no)).over(so_far)
+        for days in lengths:
+            expired = f"expired_{a_type}_{days}"
+            running[expired] = F.sum(amount).over(_history(-days - 1))
+            in_window = F.col(total) - F.zeroifnull(expired)
+            sums[f"action_{a_type}_{days}"] = F.when(F.col(age) <= days, in_window)
+    return daily.withColumns(running | others).withColumns(sums).drop(*running)
+
+
+def _sum_names(lengths: tuple[int, ...]) -> list[str]:
+    return [f"action_{a_type}_{days}" for a_type in SUMMED_ACTION_TYPES for days in lengths]
 
 
 def sums_on_active_days(actions: DataFrame) -> DataFrame:
     """The trailing action sums as of each day on which a user acted, that day included."""
-    daily = _dated_amounts(actions).groupBy("user_id", "day").agg(*_daily_amounts())
-    return daily.withColumn("day_no", F.unix_date("day")).select(
-        "user_id", F.col("day").alias("a_date"), *_sliding_sums(TRAILING_DAYS, through=0)
+    daily = (
+        _dated_amounts(actions)
+        .groupBy("user_id", F.unix_date("day").alias("day_no"))
+        .agg(*_daily_amounts())
+    )
+    return _with_sliding_sums(daily, TRAILING_DAYS, through=0).select(
+        "user_id", F.date_from_unix_date("day_no").alias("a_date"), *_sum_names(TRAILING_DAYS)
     )
 
 
@@ -137,14 +159,15 @@ def features_before_order_days(orders: DataFrame, actions: DataFrame) -> DataFra
         .groupBy("user_id", F.unix_date("day").alias("day_no"))
         .agg(*_daily_amounts(), F.max("a_date").alias("a_date"), F.max("o_date").alias("o_date"))
     )
-    earlier = _timeline().rowsBetween(Window.unboundedPreceding, -1)
-    return days.select(
-        "user_id",
-        "o_date",
-        *_sliding_sums(POINT_IN_TIME_DAYS, through=-1),
-        F.max("a_date").over(earlier).alias("last_action_date"),
-        F.max("o_date").over(earlier).alias("previous_order_date"),
-    ).where("o_date IS NOT NULL")
+    latest_days = {
+        "last_action_date": F.max("a_date").over(_history(through=-1)),
+        "previous_order_date": F.max("o_date").over(_history(through=-1)),
+    }
+    return (
+        _with_sliding_sums(days, POINT_IN_TIME_DAYS, through=-1, **latest_days)
+        .where("o_date IS NOT NULL")
+        .select("user_id", "o_date", *_sum_names(POINT_IN_TIME_DAYS), *latest_days)
+    )
 
 
 def recency_and_gaps(

@@ -101,6 +101,21 @@ def csv_exports_to_features(
     return export_shop(shop, output_dir, feature_window, label_window, single_file)
 
 
+def training_set_from_folders(
+    spark: SparkSession,
+    feature_dir: str,
+    label_dir: str,
+    label_start: date = periods.TRAINING_CUTOFF,
+) -> DataFrame:
+    """Join exported feature and label folders into the classifier's eight inputs and both targets.
+
+    Rows without a user or a label are dropped. A folder that lacks a column is refused.
+    """
+    features = handover.read_features(spark, feature_dir)
+    labels = handover.read_labels(spark, label_dir)
+    return training_sets.classifier_view(training_sets.training_rows(features, labels, label_start))
+
+
 def classifier_training_set(
     spark: SparkSession,
     data_dir: str,
@@ -111,10 +126,9 @@ def classifier_training_set(
     """Export features and labels, and join the two folders into the classifier's training set."""
     output_dir = output_folder(spark, output_dir)
     feature_label_export(spark, data_dir, output_dir, feature_window, label_window)
-    features = handover.read_features(spark, handover.feature_folder(output_dir, feature_window))
-    labels = handover.read_labels(spark, handover.label_folder(output_dir, label_window))
-    rows = training_sets.training_rows(features, labels, label_window.start)
-    return training_sets.classifier_view(rows)
+    feature_dir = handover.feature_folder(output_dir, feature_window)
+    label_dir = handover.label_folder(output_dir, label_window)
+    return training_set_from_folders(spark, feature_dir, label_dir, label_window.start)
 
 
 def leak_free_training_set(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordercast.concurrency import run_together
 from ordercast.operators import raw_csv
 from ordercast.sources import schemas
-from ordercast.sources.folders import materialize, output_folder, write_table
+from ordercast.sources.folders import materialize, output_folder
 from ordercast.sources.landing import Landing, line_counts
 from ordercast.sources.raw_lines import read_feed_lines, read_profile_lines
 from ordercast.sources.tables import Shop
@@ -30,7 +30,7 @@ def action_csv_ingest(
 ) -> DataFrame:
     """Load action files into a typed table divided by month, so that windows read only theirs."""
     landing = action_landing(spark, output_folder(spark, output_dir))
-    lines = landing.unloaded(read_feed_lines(spark, data_dir, "action"))
+    lines = read_feed_lines(spark, data_dir, "action", landing.loaded_files())
     landing.add(raw_csv.parse_lines(lines, schemas.ACTION))
     return landing.rows()
 
@@ -43,13 +43,11 @@ def order_csv_ingest(
     The files whose header lacks or adds columns are listed in ``orders/header_drift``.
     """
     landing = Landing(spark, f"{output_folder(spark, output_dir)}/orders", schemas.ORDER)
-    lines = read_feed_lines(spark, data_dir, "order")
+    lines = read_feed_lines(spark, data_dir, "order", landing.loaded_files())
     headers = materialize(raw_csv.headers(lines))
-    parsed = raw_csv.parse_lines_by_header(landing.unloaded(lines), headers, schemas.ORDER)
-    drift = raw_csv.header_drift(headers, schemas.ORDER)
-    run_together(
-        spark,
-        [lambda: landing.add(parsed), lambda: write_table(drift, f"{landing.folder}/header_drift")],
+    landing.add(
+        raw_csv.parse_lines_by_header(lines, headers, schemas.ORDER),
+        header_drift=raw_csv.header_drift(headers, schemas.ORDER),
     )
     return landing.rows()
 
@@ -60,7 +58,7 @@ def profile_gbk_ingest(
     """Load GBK-encoded user files into a typed Unicode table; the quarantine keeps raw bytes."""
     schema = schemas.EXPORTED_PROFILE
     landing = Landing(spark, f"{output_folder(spark, output_dir)}/profiles", schema)
-    lines = landing.unloaded(read_profile_lines(spark, data_dir))
+    lines = read_profile_lines(spark, data_dir, landing.loaded_files())
     landing.add(raw_csv.parse_gbk_lines(lines, schema))
     return landing.rows()
 

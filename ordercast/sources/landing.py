@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.functions.windows import DateWindow
 from ordercast.operators.reshape import empty_table
-from ordercast.operators.skew import lookup
 from ordercast.sources import folders
 from ordercast.sources.schemas import Schema, ddl
 
 _FILES = {"file_id": "bigint", "file_name": "string", "n_lines": "bigint", "n_malformed": "bigint"}
 
+log = logging.getLogger(__name__)
+
 
 def line_counts(parsed: DataFrame) -> DataFrame:
     """The number of parsed lines, and of malformed ones, in each file."""
@@ -55,20 +58,20 @@ class Landing:
         begun = folders.numbered_children(self.spark, f"{self.folder}/files", "load")
         return begun if not begun or self._is_loaded(begun[-1]) else begun[:-1]
 
-    def unloaded(self, lines: DataFrame) -> DataFrame:
-        """The lines of the files that no finished load holds."""
-        if not self.loads():
-            return lines
-        return lookup(lines, self.files().select("file_id").distinct(), "file_id", "left_anti")
+    def loaded_files(self) -> DataFrame | None:
+        """The ``file_id`` of each file that a finished load holds; None before the first load."""
+        return self.files().select("file_id").distinct() if self.loads() else None
 
-    def add(self, parsed: DataFrame, load: int | None = None) -> None:
+    def add(self, parsed: DataFrame, load: int | None = None, **reports: DataFrame) -> None:
         """Store parsed lines as the next load, or as the given one unless that is finished.
 
         The lines are parsed once: the quarantine and the counts are taken from the stored rows.
+        ``reports`` are further tables about the load, each kept in a folder of its name.
         """
         load = max(self.loads(), default=-1) + 1 if load is None else load
         if self._is_loaded(load):
             return
+        log.info("writing load %d of %s", load, self.folder)
         if self.month_of:
             by_month = parsed.withColumn("month", F.trunc(self.month_of, "month"))
             writer = folders.replacing(by_month).partitionBy("month")
@@ -78,7 +81,8 @@ class Landing:
         stored = self.spark.read.schema(parsed.schema).parquet(self._path("rows", load))
 
         damaged = stored.where("malformed").select("file_id", "file_name", "line_no", "raw_line")
-        folders.replacing(damaged).parquet(self._path("quarantine", load))
+        for part, rows in {"quarantine": damaged, **reports}.items():
+            folders.replacing(rows).parquet(self._path(part, load))
         folders.replacing(line_counts(stored)).parquet(self._path("files", load))
 
     def files(self) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The numbered lines of raw CSV exports, from a table of lines or from the files themselves."""
+"""The numbered lines of raw CSV exports, from a table of lines or from the files themselves.
+
+Every reader takes as ``loaded`` a table of the ``file_id`` values to pass over.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.operators.ranking import number_in_blocks
+from ordercast.operators.skew import lookup
 from ordercast.sources import folders
 from ordercast.sources.tables import read_table
 
 FEEDS = ("action", "order", "comment")
 
+_FILE_ID = "xxhash64(_metadata.file_name)"
+
+
+def _is_new_file(spark: SparkSession, pattern: str, loaded: DataFrame) -> str:
+    """A condition by which Spark leaves the loaded files unopened.
+
+    It names the new files, which are a part of the listing that Spark holds in memory anyway.
+    """
+    listing = spark.read.format("binaryFile").load(pattern).selectExpr(f"{_FILE_ID} AS file_id")
+    new_files = listing.join(loaded, "file_id", "left_anti").collect()
+    return f"{_FILE_ID} IN ({', '.join(str(file.file_id) for file in new_files) or 'NULL'})"
+
 
-def read_file_lines(spark: SparkSession, pattern: str) -> DataFrame:
+def read_file_lines(
+    spark: SparkSession, pattern: str, loaded: DataFrame | None = None
+) -> DataFrame:
     """The bytes of every line of the matching files, numbered from 1 within each file.
 
     A large file is read by many tasks. Each counts its own lines, and the counts of the earlier
@@ -20,28 +38,39 @@ def read_file_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """
     if not folders.has_match(spark, pattern):
         raise FileNotFoundError(f"no file matches {pattern}")
-    pieces = spark.read.text(pattern, lineSep="\n").select(
-        F.xxhash64("_metadata.file_name").alias("file_id"),
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
-        F.col("value").cast("binary").alias("line_bytes"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_serial"),
+    text = spark.read.text(pattern, lineSep="\n")
+    if loaded is not None:
+        text = text.where(_is_new_file(spark, pattern, loaded))
+    pieces = text.selectExpr(
+        f"{_FILE_ID} AS file_id",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "binary(value) AS line_bytes",
+        "_metadata.file_block_start AS _block",
+        "monotonically_increasing_id() AS _serial",
     )
     numbered = number_in_blocks(folders.materialize(pieces), ["file_id"])
     return numbered.select("file_id", "file_name", F.col("row_no").alias("line_no"), "line_bytes")
 
 
-def read_feed_lines(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+def _without_files(lines: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    return lines if loaded is None else lookup(lines, loaded, "file_id", "left_anti")
+
+
+def read_feed_lines(
+    spark: SparkSession, data_dir: str, feed: str | None = None, loaded: DataFrame | None = None
+) -> DataFrame:
     """Lines of one feed or of all: from the table ``export_lines``, or else ``FEED*.csv``."""
     if folders.exists(spark, f"{data_dir}/export_lines.parquet"):
-        lines = read_table(spark, data_dir, "export_lines")
+        lines = _without_files(read_table(spark, data_dir, "export_lines"), loaded)
         return lines.where(F.col("feed") == feed) if feed else lines
-    lines = read_file_lines(spark, f"{data_dir}/{{{feed or ','.join(FEEDS)}}}*.csv")
+    lines = read_file_lines(spark, f"{data_dir}/{{{feed or ','.join(FEEDS)}}}*.csv", loaded)
     return lines.withColumn("line_text", F.col("line_bytes").cast("string")).drop("line_bytes")
 
 
-def read_profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_profile_lines(
+    spark: SparkSession, data_dir: str, loaded: DataFrame | None = None
+) -> DataFrame:
     """GBK user lines: from the table ``profile_export_lines``, or else ``profile*.csv``."""
     if folders.exists(spark, f"{data_dir}/profile_export_lines.parquet"):
-        return read_table(spark, data_dir, "profile_export_lines")
-    return read_file_lines(spark, f"{data_dir}/profile*.csv")
+        return _without_files(read_table(spark, data_dir, "profile_export_lines"), loaded)
+    return read_file_lines(spark, f"{data_dir}/profile*.csv", loaded)

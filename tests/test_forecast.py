@@ -185,12 +185,28 @@ def test_the_cycle_scores_its_list_and_resumes(spark, awkward_dir, out):
     assert not list(Path(month).rglob("part-cut-short.parquet"))
 
 
-def test_later_facts_and_row_order_do_not_influence_the_list(spark, awkward_dir, tmp_path):
+def shop_on_the_first_of_may(folder):
+    """The awkward shop without its later facts, and with its rows in another order."""
     tables = made_up_shop.awkward_tables()
     for name, dated_at in (("user_actions", 2), ("user_orders", 3), ("user_comments", 1)):
         known = [row for row in tables[name] if str(row[dated_at] or datetime.min) < "2017-05-02"]
         tables[name] = known[::-1]
-    lists = [run_cycle(spark, d) for d in (awkward_dir, made_up_shop.write(tmp_path, **tables))]
+    return made_up_shop.write(folder, **tables)
+
+
+def test_a_list_is_judged_again_when_its_month_is_over(spark, awkward_dir, tmp_path, out):
+    early = run_cycle(spark, shop_on_the_first_of_may(tmp_path), out).first()
+    submitted = file_stamps(f"{out}/forecast_{MAY}/submission")
+
+    rescored = forecast.forecast_cycle_with_restart(spark, awkward_dir, out, rescore=True)
+
+    assert_same(rescored, run_cycle(spark, awkward_dir))
+    assert rescored.first().user_score > early.user_score
+    assert submitted.items() < file_stamps(out).items()
+
+
+def test_later_facts_and_row_order_do_not_influence_the_list(spark, awkward_dir, tmp_path):
+    lists = [run_cycle(spark, d) for d in (awkward_dir, shop_on_the_first_of_may(tmp_path))]
     assert_same(*[entries.select("list_pos", "user_id", "pred_date") for entries in lists])
 
 

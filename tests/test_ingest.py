@@ -134,8 +134,9 @@ def test_a_window_opens_only_its_months(spark, medium_dir, out):
 
 
 def test_headers_that_lack_or_add_columns_are_reported(spark, awkward_dir, out):
-    ingest.order_csv_ingest(spark, awkward_dir, out)
-    assert rows_of(spark.read.parquet(f"{out}/orders/header_drift")) == [
+    for _ in range(2):
+        ingest.order_csv_ingest(spark, awkward_dir, out)
+    assert rows_of(spark.read.parquet(f"{out}/orders/header_drift").drop("load")) == [
         (6, "order_6.csv", [], ["channel"]),
         (7, "order_7.csv", ["sku_id", "o_area"], ["O_AREA", ""]),
     ]
@@ -155,6 +156,21 @@ def test_lines_keep_their_numbers_and_bytes_when_files_are_read_in_pieces(spark,
     ]
 
 
+def test_a_loaded_file_is_not_opened_again(spark, tmp_path, out):
+    header = ",".join(ACTION)
+    (tmp_path / "action 1.csv").write_text(f"{header}\n1,1,2017-02-01,1,1\n")
+    ingest.action_csv_ingest(spark, str(tmp_path), out)
+    # This made-up checksum makes every later attempt to read the file fail.
+    (tmp_path / ".action 1.csv.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
+    (tmp_path / "action 2.csv").write_text(f"{header}\n2,1,2017-02-02,1,1\n")
+
+    for _ in range(2):
+        rows = ingest.action_csv_ingest(spark, str(tmp_path), out)
+        assert rows_of(rows.select("user_id", "line_no")) == [(1, 2), (2, 2)]
+    with pytest.raises(Exception, match="Checksum"):
+        ingest.action_csv_ingest(spark, str(tmp_path))
+
+
 def features_by_hand(data_dir, folder):
     rows = {feed: [row[2:-1] for row in read_by_hand(data_dir, feed)] for feed in SCHEMAS}
     profiles = [row[:4] for row in rows.pop("profile") if row[0] is not None]
