@@ -23,9 +23,12 @@ from ordercast.functions.scoring import (
 )
 from ordercast.functions.windows import DateWindow
 from ordercast.operators.ranking import number_by_position, number_in_order
-from ordercast.operators.skew import salted_lookup
+from ordercast.operators.skew import lookup, salted_lookup
+from ordercast.sources.folders import materialize
 
 LIST_LENGTH = 50_000
+# With more scores than this many lists would hold, it pays to find the last listed day first.
+SORTED_WHOLE_UP_TO = 10
 FAULTS = {
     "n_null_users": "null_user",
     "n_unlisted": "unlisted_user",
@@ -50,10 +53,29 @@ def top_list(scored: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     return first_in_order(scored.select("user_id", "prob", "pred_date"), _list_order(), length)
 
 
+def _days_within_reach(dated: DataFrame, length: int) -> DataFrame:
+    """The rows up to the day on which their model's list is full. No later row can be on it."""
+    so_far = F.sum("count").over(Window.partitionBy("model_name").orderBy("pred_date"))
+    last_days = (
+        dated.distinct()
+        .groupBy("model_name", "pred_date")
+        .count()
+        .withColumn("n_earlier", so_far - F.col("count"))
+        .where(F.col("n_earlier") < length)
+        .groupBy(F.xxhash64("model_name").alias("model_key"))
+        .agg(F.max("pred_date").alias("last_day"))
+    )
+    keyed = dated.withColumn("model_key", F.xxhash64("model_name"))
+    reached = lookup(keyed, materialize(last_days), "model_key", "inner")
+    return reached.where("pred_date <= last_day").select(dated.columns)
+
+
 def top_list_per_model(scores: DataFrame, start: date, length: int = LIST_LENGTH) -> DataFrame:
     """Turn each model's probabilities and day estimates into its dated list."""
     pred_date = forecast_date(usable_estimate(F.col("day_estimate")), start)
     dated = scores.select("model_name", "user_id", "prob", pred_date.alias("pred_date"))
+    if scores.count() > SORTED_WHOLE_UP_TO * length:
+        dated = _days_within_reach(dated, length)
     return (
         number_in_order(dated.distinct(), ["model_name"], _list_order())
         .where(F.col("row_no") <= length)

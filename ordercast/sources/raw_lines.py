@@ -14,6 +14,10 @@ from ordercast.sources import folders
 from ordercast.sources.tables import read_table
 
 FEEDS = ("action", "order", "comment")
+# While cores are idle, a task parses at most about this many lines. They are dealt out in runs,
+# because neighbouring lines mostly go to the same month's folder.
+MOST_LINES_PER_TASK = 100_000
+LINES_KEPT_TOGETHER = 10_000
 
 _FILE_ID = "xxhash64(_metadata.file_name)"
 
@@ -52,8 +56,20 @@ def read_file_lines(
     return numbered.select("file_id", "file_name", F.col("row_no").alias("line_no"), "line_bytes")
 
 
-def _without_files(lines: DataFrame, loaded: DataFrame | None) -> DataFrame:
-    return lines if loaded is None else lookup(lines, loaded, "file_id", "left_anti")
+def _read_line_table(
+    spark: SparkSession, data_dir: str, name: str, loaded: DataFrame | None
+) -> DataFrame:
+    """The new lines of a table, in enough partitions to keep all cores parsing.
+
+    Lines compress so well that Spark may give millions of them to one task. A large table has
+    enough partitions as it is, and is neither counted nor shuffled.
+    """
+    table = read_table(spark, data_dir, name)
+    lines = table if loaded is None else lookup(table, loaded, "file_id", "left_anti")
+    tasks, cores = table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    if tasks >= cores or table.count() <= tasks * MOST_LINES_PER_TASK:
+        return lines
+    return lines.repartition(cores, "file_id", F.expr(f"line_no div {LINES_KEPT_TOGETHER}"))
 
 
 def read_feed_lines(
@@ -61,7 +77,7 @@ def read_feed_lines(
 ) -> DataFrame:
     """Lines of one feed or of all: from the table ``export_lines``, or else ``FEED*.csv``."""
     if folders.exists(spark, f"{data_dir}/export_lines.parquet"):
-        lines = _without_files(read_table(spark, data_dir, "export_lines"), loaded)
+        lines = _read_line_table(spark, data_dir, "export_lines", loaded)
         return lines.where(F.col("feed") == feed) if feed else lines
     lines = read_file_lines(spark, f"{data_dir}/{{{feed or ','.join(FEEDS)}}}*.csv", loaded)
     return lines.withColumn("line_text", F.col("line_bytes").cast("string")).drop("line_bytes")
@@ -72,5 +88,5 @@ def read_profile_lines(
 ) -> DataFrame:
     """GBK user lines: from the table ``profile_export_lines``, or else ``profile*.csv``."""
     if folders.exists(spark, f"{data_dir}/profile_export_lines.parquet"):
-        return _without_files(read_table(spark, data_dir, "profile_export_lines"), loaded)
+        return _read_line_table(spark, data_dir, "profile_export_lines", loaded)
     return read_file_lines(spark, f"{data_dir}/profile*.csv", loaded)

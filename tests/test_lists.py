@@ -46,6 +46,13 @@ def test_each_model_gets_one_file_in_list_order(spark, awkward_dir, medium_dir,
     }
 
 
+@pytest.mark.parametrize("length", [1, 5, 16])
+def test_short_lists_are_the_start_of_the_whole_ranking(spark, awkward_dir, length):
+    entries = evaluation.scores_to_submission(spark, awkward_dir, list_length=length)
+    expected = f"FROM ({evaluation_sql.SCORES_TO_SUBMISSION}) WHERE list_pos <= {length}"
+    assert_same(entries, run_sql(expected, awkward_dir))
+
+
 def test_faulty_entries_are_written_with_all_their_reasons(spark, tmp_path, out):
     good = "2017-02-28"
     data_dir = made_up_shop.write(
