@@ -96,9 +96,14 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=about)
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--result-dir", help="write the result to this new Parquet folder")

@@ -14,6 +14,9 @@ from ordercast.functions.windows import epoch_micros
 
 # Null is a key like any other. The date comes first, so that stored files are sorted by it.
 KEYS = ("a_date", "user_id", "a_type")
+MAX_DAY_RANGES = 24
+
+DayRanges = list[tuple[int, int]]
 
 
 def _delivered_after(column: str, micros: int | None) -> Column:
@@ -26,13 +29,12 @@ def _delivered_after(column: str, micros: int | None) -> Column:
 class Load:
     """The actions delivered after one time and through another, in microseconds since 1970.
 
-    ``day_ranges`` holds the first and last ``a_date``, in days since 1970, of each month that the
-    load touches.
+    ``day_ranges`` are first and last days, counted from 1970, that cover all the load's dates.
     """
 
     after: int | None
     through: int
-    day_ranges: tuple[tuple[int, int], ...]
+    day_ranges: DayRanges
 
     def _holds_action(self) -> Column:
         is_new = _delivered_after("loaded_at", self.after)
@@ -71,6 +73,13 @@ class Load:
         )
 
 
+def _few_ranges(monthly: DayRanges) -> DayRanges:
+    """Join the oldest ranges into one, so that stray dates cannot blow up the filter."""
+    ranges = sorted(monthly)
+    old, recent = ranges[:-MAX_DAY_RANGES], ranges[-MAX_DAY_RANGES:]
+    return [(old[0][0], old[-1][1]), *recent] if old else recent
+
+
 def pending_loads(actions: DataFrame, applied: int | None, first_load_before: date) -> list[Load]:
     """The loads delivered since the last applied one: a first load, then one per calendar month."""
     delivery = F.col("loaded_at")
@@ -89,6 +98,6 @@ def pending_loads(actions: DataFrame, applied: int | None, first_load_before: da
     )
     loads = []
     for month in sorted(months, key=lambda month: month.through):
-        loads.append(Load(applied, month.through, tuple(map(tuple, month.ranges))))
+        loads.append(Load(applied, month.through, _few_ranges(month.ranges)))
         applied = month.through
     return loads

@@ -14,13 +14,22 @@ POSSIBLE_CUTOFFS = DateWindow(periods.TRAINING_FEATURES.start, periods.SCORING_C
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count repeated rows and the null, distinct and out-of-range values of each input column."""
+    """Count repeated rows and the null, distinct and out-of-range values of each input column.
+
+    One row per table and column. ``n_repeats`` is the table's rows less its distinct rows, delivery
+    times aside. ``n_invalid`` goes by ``operators.audits.EXPECTED_RANGES``; a day is invalid before
+    business began or after its row's delivery.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in AUDITED_TABLES}
     return audits.column_quality(tables)
 
 
 def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the facts that joins would lose because their user, product or order is unknown."""
+    """Count the facts that joins would lose because their user, product or order is unknown.
+
+    One row per link, such as ``order_sku``, with the referring rows, those whose value is null,
+    and the rows and distinct values that are not found.
+    """
     catalog = read_table(spark, data_dir, "sku_catalog")
     return audits.orphan_counts(read_shop(spark, data_dir), catalog)
 
@@ -28,12 +37,20 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_users_by_window(
     spark: SparkSession, data_dir: str, cutoffs: DateWindow = POSSIBLE_CUTOFFS
 ) -> DataFrame:
-    """Estimate for every possible cut-off day how many users each trailing window would cover."""
+    """Estimate for every possible cut-off day how many users each trailing window would cover.
+
+    One row per cut-off day and window length. ``n_users`` counts those who browsed or followed,
+    with a standard error below 1%. A window that covers few users makes a sparse feature.
+    """
     return sketches.active_users(read_table(spark, data_dir, "user_actions"), cutoffs)
 
 
 def approx_heavy_users(
     spark: SparkSession, data_dir: str, share: float = sketches.HEAVY_SHARE
 ) -> DataFrame:
-    """Find the robots and other accounts with so many action rows that they distort the models."""
+    """Find the robots and other accounts with so many action rows that they distort the models.
+
+    One row per user who holds at least ``share`` of the rows that name a user, with the exact
+    number of rows and their share.
+    """
     return sketches.heavy_users(read_table(spark, data_dir, "user_actions"), share)

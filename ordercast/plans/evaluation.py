@@ -33,7 +33,12 @@ def scores_to_submission(
     month: DateWindow = REPORT_MONTH,
     list_length: int = lists.LIST_LENGTH,
 ) -> DataFrame:
-    """Turn each model's raw scores into a ranked, dated list, and write one CSV file per model."""
+    """Turn each model's raw scores into a ranked, dated list, and write one CSV file per model.
+
+    A user's day is the size of the estimate in whole days, or 30 if the estimate is unusable. A
+    list holds the ``list_length`` users with the earliest days, the likeliest first within a day.
+    The files go to ``submissions`` and replace those of an earlier run.
+    """
     scores = read_table(spark, data_dir, "outside_scores")
     entries = materialize(lists.top_list_per_model(scores, month.start, list_length))
     write_submission_per_model(entries, output_folder(spark, output_dir))
@@ -41,7 +46,12 @@ def scores_to_submission(
 
 
 def blended_outside_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blend the suppliers' probabilities and day estimates into one forecast per user."""
+    """Blend the suppliers' probabilities and day estimates into one forecast per user.
+
+    No supplier covers everyone, and their errors partly cancel. ``prob`` comes from the mean log
+    odds of the ``n_models`` usable probabilities, ``day_estimate`` from the mean size of the
+    estimates.
+    """
     return blend(read_table(spark, data_dir, "outside_scores"))
 
 
@@ -52,7 +62,12 @@ def submission_validation(
     month: DateWindow = REPORT_MONTH,
     list_length: int = lists.LIST_LENGTH,
 ) -> DataFrame:
-    """Check each list's length, users and dates; ``faulty_entries`` gets the entries at fault."""
+    """Check each list's length, users and dates; ``faulty_entries`` gets the entries at fault.
+
+    One row per list, counting the entries without a user, with an unlisted or repeated one, and
+    with a date that is missing or outside the month. ``accepted`` asks for no faults and at most
+    ``list_length`` entries.
+    """
     submissions = read_table(spark, data_dir, "submissions")
     users = listed_users(read_table(spark, data_dir, "user_profiles"))
     faulty = write_table(
@@ -65,21 +80,34 @@ def submission_validation(
 def submission_score(
     spark: SparkSession, data_dir: str, month: DateWindow = REPORT_MONTH
 ) -> DataFrame:
-    """Score each list by its users standing at exactly the right place, and by its dates."""
+    """Score each list by its users standing at exactly the right place, and by its dates.
+
+    The month's buyers are ordered by first order day, then by id, and entry i hits if it names the
+    i-th of them. ``date_score`` is the mean credit of the ``n_scored`` entries that give a buyer a
+    date; without any, it and ``score`` are null.
+    """
     return lists.positional_scores(*_with_buyers(spark, data_dir, "submissions", month))
 
 
 def submission_leaderboard(
     spark: SparkSession, data_dir: str, month: DateWindow = REPORT_MONTH
 ) -> DataFrame:
-    """Rank the lists by a score that credits a buyer at any place and charges for those missed."""
+    """Rank the lists by a score that credits a buyer at any place and charges for those missed.
+
+    A buyer's first entry is a hit; repeats and null users miss but keep their weight. The hits'
+    date credit is divided by the number of all buyers, so a short list cannot win by caution.
+    """
     return lists.leaderboard(*_with_buyers(spark, data_dir, "submissions", month))
 
 
 def submission_score_errors(
     spark: SparkSession, data_dir: str, month: DateWindow = REPORT_MONTH
 ) -> DataFrame:
-    """Give each list's leaderboard score a standard error, to tell a real lead from luck."""
+    """Give each list's leaderboard score a standard error, to tell a real lead from luck.
+
+    The error tells how much the score would vary over other users of the same kind. It does not
+    cover changes from one month to the next.
+    """
     submissions, truth = _with_buyers(spark, data_dir, "submissions", month)
     firsts = lists.first_entries(lists.number_entries(submissions))
     return lists.membership_score_errors(firsts, truth)
@@ -88,33 +116,53 @@ def submission_score_errors(
 def date_error_distribution(
     spark: SparkSession, data_dir: str, month: DateWindow = REPORT_MONTH
 ) -> DataFrame:
-    """Break each list's date score down by how many days too early or too late it was."""
+    """Break each list's date score down by how many days too early or too late it was.
+
+    One row per list and ``error_days``, which is negative for an early forecast. A list's
+    ``score_part`` values add up to its date score in ``submission_score``.
+    """
     return lists.date_errors(*_with_buyers(spark, data_dir, "submissions", month))
 
 
 def list_length_score_curve(
     spark: SparkSession, data_dir: str, month: DateWindow = REPORT_MONTH
 ) -> DataFrame:
-    """Show precision, recall and user score for each tenth of a list, to choose its length."""
+    """Show precision, recall and user score for each tenth of a list, to choose its length.
+
+    Ten rows per list, each judging its first ``n_kept`` entries. Hits are counted as on the
+    leaderboard, and ``recall`` is their share of all the month's buyers.
+    """
     return lists.length_curve(*_with_buyers(spark, data_dir, "submissions", month))
 
 
 def threshold_confusion_counts(
     spark: SparkSession, data_dir: str, month: DateWindow = REPORT_MONTH
 ) -> DataFrame:
-    """Count each model's right and wrong calls at purchase thresholds from 5% to 95%."""
+    """Count each model's right and wrong calls at purchase thresholds from 5% to 95%.
+
+    One row per model and threshold, with the four counts and F1. A user is called a buyer from the
+    threshold up. Only probabilities from 0 to 1 count, and each user once.
+    """
     return model_quality.confusion_counts(_judged_scores(spark, data_dir, month))
 
 
 def model_ranking_quality(
     spark: SparkSession, data_dir: str, month: DateWindow = REPORT_MONTH
 ) -> DataFrame:
-    """Compare models over all their users by exact ROC area, log loss and squared error."""
+    """Compare models over all their users by exact ROC area, log loss and squared error.
+
+    One row per model. ``roc_area`` is the chance that a buyer is ranked above a non-buyer, a tie
+    counting half. It judges the order alone, while the two losses also judge the probabilities.
+    """
     return model_quality.ranking_quality(_judged_scores(spark, data_dir, month))
 
 
 def score_decile_lift(
     spark: SparkSession, data_dir: str, month: DateWindow = REPORT_MONTH
 ) -> DataFrame:
-    """Compare forecast and real purchase rates in ten ranked groups of each model's users."""
+    """Compare forecast and real purchase rates in ten ranked groups of each model's users.
+
+    Decile 1 holds the likeliest users. ``lift`` is its purchase rate over that of all the model's
+    users, and ``captured`` the share of their buyers that is reached by targeting up to there.
+    """
     return model_quality.decile_lift(_judged_scores(spark, data_dir, month))

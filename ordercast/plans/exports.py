@@ -78,7 +78,10 @@ def scoring_feature_export(
     feature_window: DateWindow = periods.SCORING_FEATURES,
     single_file: bool = False,
 ) -> DataFrame:
-    """Write the unlabelled features from which the trained models forecast the coming month."""
+    """Write the unlabelled features from which the trained models forecast the coming month.
+
+    One row per listed user, in the folder and column order of ``feature_label_export``.
+    """
     return feature_label_export(spark, data_dir, output_dir, feature_window, None, single_file)
 
 
@@ -123,7 +126,11 @@ def classifier_training_set(
     feature_window: DateWindow = periods.TRAINING_FEATURES,
     label_window: DateWindow = periods.TRAINING_LABELS,
 ) -> DataFrame:
-    """Export features and labels, and join the two folders into the classifier's training set."""
+    """Export features and labels, and join the two folders into the classifier's training set.
+
+    One row per listed user. ``action_1`` and ``action_2`` cover the whole feature window, and
+    ``target_day`` counts the days to the first order in the label window, 30 without one.
+    """
     output_dir = output_folder(spark, output_dir)
     feature_label_export(spark, data_dir, output_dir, feature_window, label_window)
     feature_dir = handover.feature_folder(output_dir, feature_window)
@@ -134,7 +141,11 @@ def classifier_training_set(
 def leak_free_training_set(
     spark: SparkSession, data_dir: str, cutoff: date = periods.TRAINING_CUTOFF
 ) -> DataFrame:
-    """Build the training set without the cut-off day, and flag the users whom that day changes."""
+    """Build the training set without the cut-off day, and flag the users whom that day changes.
+
+    In the usual set an order on that day is both feature and label, which flatters the models. Here
+    it belongs to the label alone. One row per listed user.
+    """
     return training_sets.leak_free_rows(read_shop(spark, data_dir), cutoff)
 
 

@@ -15,28 +15,42 @@ from ordercast.sources.tables import read_table
 def window_action_sums(
     spark: SparkSession, data_dir: str, window: DateWindow = TRAINING_FEATURES
 ) -> DataFrame:
-    """Sum each user's browse and follow actions over a single window."""
+    """Sum each user's browse and follow actions over a single window.
+
+    One row per user, listed or not, with an amount of either type. The other sum may be null.
+    """
     return features.action_sums(read_table(spark, data_dir, "user_actions"), window)
 
 
 def all_actor_window_sums(
     spark: SparkSession, data_dir: str, window: DateWindow = TRAINING_FEATURES
 ) -> DataFrame:
-    """Sum browse and follow actions over eight trailing windows for everyone who acted."""
+    """Sum browse and follow actions over eight trailing windows for everyone who acted.
+
+    Unlike the feature table it needs no profile, so it shows the activity that the models never
+    see. Actions without a user form one row, and a user with only other types has null sums.
+    """
     return features.trailing_action_sums(read_table(spark, data_dir, "user_actions"), window)
 
 
 def window_order_features(
     spark: SparkSession, data_dir: str, window: DateWindow = TRAINING_FEATURES
 ) -> DataFrame:
-    """Give each buyer's ordered quantity and most used delivery area in a window."""
+    """Give each buyer's ordered quantity and most used delivery area in a window.
+
+    One row per user, listed or not. ``max_count`` is the number of rows with that area; it is 0,
+    and the area null, if no row has an area.
+    """
     return features.order_features(read_table(spark, data_dir, "user_orders"), window)
 
 
 def window_comment_counts(
     spark: SparkSession, data_dir: str, window: DateWindow = TRAINING_FEATURES
 ) -> DataFrame:
-    """Count each user's good, middling and bad comments in a window."""
+    """Count each user's good, middling and bad comments in a window.
+
+    One row per user, listed or not, who rated anything. A level that they never gave is null.
+    """
     return features.comment_counts(read_table(spark, data_dir, "user_comments"), window)
 
 
@@ -55,26 +69,42 @@ def first_purchase_labels(
 def trailing_window_long_form(
     spark: SparkSession, data_dir: str, window: DateWindow = TRAINING_FEATURES
 ) -> DataFrame:
-    """Total the actions of every type per user and trailing window, one row for each."""
+    """Total the actions of every type per user and trailing window, one row for each.
+
+    Gives rows, amount and distinct active days. New action types need no new columns in this form,
+    and a null user or type is a value like any other. ``window_days`` 0 is the whole window.
+    """
     return timelines.action_totals_by_window(read_table(spark, data_dir, "user_actions"), window)
 
 
 def order_comment_trailing_windows(
     spark: SparkSession, data_dir: str, window: DateWindow = TRAINING_FEATURES
 ) -> DataFrame:
-    """Total orders and comments over the same eight trailing windows as actions."""
+    """Total orders and comments over the same eight trailing windows as actions.
+
+    One row per user and window with an order or a rated comment: the distinct orders, their
+    quantity, and the comments of each level.
+    """
     orders = read_table(spark, data_dir, "user_orders")
     comments = read_table(spark, data_dir, "user_comments")
     return timelines.order_comment_totals_by_window(orders, comments, window)
 
 
 def daily_trailing_action_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the trailing action sums as of every day on which a user was active."""
+    """Compute the trailing action sums as of every day on which a user was active.
+
+    One row per user and day over the whole history, so any day can serve as a cut-off.
+    ``action_<type>_<n>`` runs from n days before the row's day through that day.
+    """
     return timelines.sums_on_active_days(read_table(spark, data_dir, "user_actions"))
 
 
 def order_day_point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user's action sums and last activity as they stood before each of their orders."""
+    """Give each user's action sums and last activity as they stood before each of their orders.
+
+    One row per user and order day. The sums over 7, 30 and 90 days, the last action and the
+    previous order all end the day before, so nothing of the order leaks into them.
+    """
     orders = read_table(spark, data_dir, "user_orders")
     actions = read_table(spark, data_dir, "user_actions")
     return timelines.features_before_order_days(orders, actions)
@@ -83,7 +113,11 @@ def order_day_point_in_time_features(spark: SparkSession, data_dir: str) -> Data
 def recency_and_repurchase_gaps(
     spark: SparkSession, data_dir: str, window: DateWindow = TRAINING_FEATURES
 ) -> DataFrame:
-    """Tell how long ago each user last acted and ordered, and how far apart their orders lie."""
+    """Tell how long ago each user last acted and ordered, and how far apart their orders lie.
+
+    The 22 features say how much a user does but little about when. One row per listed user, with
+    days counted to the window's last day. Gaps lie between distinct order days and need two.
+    """
     return timelines.recency_and_gaps(
         read_table(spark, data_dir, "user_profiles"),
         read_table(spark, data_dir, "user_orders"),
@@ -98,7 +132,11 @@ def user_category_features(
     feature_window: DateWindow = TRAINING_FEATURES,
     label_window: DateWindow = TRAINING_LABELS,
 ) -> DataFrame:
-    """Build features and purchase labels per user and product category."""
+    """Build features and purchase labels per user and product category.
+
+    One row per user and category with an action or order in the feature window. ``mean_price`` is
+    the mean list price of the order rows. Unknown products fall into the null category.
+    """
     return category_features(
         read_table(spark, data_dir, "user_actions"),
         read_table(spark, data_dir, "user_orders"),

@@ -73,7 +73,11 @@ def purchase_forecast_submission(
     list_length: int = LIST_LENGTH,
     n_trees: int = N_TREES,
 ) -> DataFrame:
-    """Export the three folders, fit who buys and when, and submit the users expected soonest."""
+    """Export the three folders, fit who buys and when, and submit the users expected soonest.
+
+    Returns the list with ``list_pos``, ``prob`` and ``pred_date``. ``submission`` gets it as one
+    CSV file of users and dates in list order, and ``models`` both fitted models.
+    """
     shop, output_dir = read_shop(spark, data_dir), folders.output_folder(spark, output_dir)
     before = add_months(cutoff, -1)
     history, outcome = history_window(before), outcome_window(before)
@@ -111,7 +115,11 @@ def saved_model_batch_scoring(
     cutoff: date = periods.SCORING_CUTOFF,
     n_trees: int = N_TREES,
 ) -> DataFrame:
-    """Fit and save both models, then score every user with the saved copies."""
+    """Fit and save both models, then score every user with the saved copies.
+
+    One row per listed user with chance, call, day estimate and date. Later runs can skip the fit
+    with ``score_with_saved_models``.
+    """
     output_dir = folders.output_folder(spark, output_dir)
     training = labelled_features(read_shop(spark, data_dir), add_months(cutoff, -1))
     forecaster = Forecaster.fit(folders.materialize(training), n_trees)

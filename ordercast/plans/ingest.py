@@ -28,7 +28,11 @@ def action_landing(spark: SparkSession, output_dir: str) -> Landing:
 def action_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load action files into a typed table divided by month, so that windows read only theirs."""
+    """Load action files into a typed table divided by month, so that windows read only theirs.
+
+    Returns all loaded rows with their file and line number. An unreadable field is null; it or a
+    wrong number of fields makes the line ``malformed`` and copies it to ``actions/quarantine``.
+    """
     landing = action_landing(spark, output_folder(spark, output_dir))
     lines = read_feed_lines(spark, data_dir, "action", landing.loaded_files())
     landing.add(raw_csv.parse_lines(lines, schemas.ACTION))
@@ -55,7 +59,11 @@ def order_csv_ingest(
 def profile_gbk_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load GBK-encoded user files into a typed Unicode table; the quarantine keeps raw bytes."""
+    """Load GBK-encoded user files into a typed Unicode table; the quarantine keeps raw bytes.
+
+    A line that is not valid GBK gives a malformed row of nulls. Others are read as action lines
+    are.
+    """
     schema = schemas.EXPORTED_PROFILE
     landing = Landing(spark, f"{output_folder(spark, output_dir)}/profiles", schema)
     lines = read_profile_lines(spark, data_dir, landing.loaded_files())
@@ -64,7 +72,11 @@ def profile_gbk_ingest(
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each file's column types from all its values, to show where a delivery has drifted."""
+    """Infer each file's column types from all its values, to show where a delivery has drifted.
+
+    One row per file and header column, with the narrowest of int, bigint, double, date, timestamp
+    and string that holds all its ``n_values`` non-empty values. Repeats of the header are left out.
+    """
     lines = read_feed_lines(spark, data_dir)
     return raw_csv.infer_types(lines, materialize(raw_csv.headers(lines)))
 

@@ -23,7 +23,11 @@ ENCODED_TABLES = ("user_profiles", "user_actions", "user_comments")
 def user_profile_one_hot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build and store the profile table: age bucket, sex and member level as 0/1 columns."""
+    """Build and store the profile table: age bucket, sex and member level as 0/1 columns.
+
+    One row per profile row. An unknown age has a bucket of its own, ``age_minus1``; an unknown sex
+    or level gives zeros.
+    """
     return FeatureStore(spark, output_dir).fetch(
         "profile_flags",
         None,
@@ -37,7 +41,11 @@ def action_type_totals(
     output_dir: str | None = None,
     window: DateWindow = REPORT_MONTH,
 ) -> DataFrame:
-    """Build and store a month's action table, with one total per user and action type."""
+    """Build and store a month's action table, with one total per user and action type.
+
+    Browse and follow add up their amounts, and types 3 and 4 count rows. Everyone who acted has a
+    row, listed or not, and a total over nothing is 0.
+    """
     return FeatureStore(spark, output_dir).fetch(
         "action_totals",
         window,
@@ -51,7 +59,10 @@ def comment_one_hot_rows(
     output_dir: str | None = None,
     window: DateWindow = REPORT_MONTH,
 ) -> DataFrame:
-    """Build and store a month's comment table: every comment with its rating as 0/1 columns."""
+    """Build and store a month's comment table: every comment with its rating as 0/1 columns.
+
+    Nothing is added up or dropped, so repeated comments and those of unknown users stay.
+    """
     return FeatureStore(spark, output_dir).fetch(
         "comment_flags",
         window,
@@ -65,7 +76,11 @@ def order_first_day_rollup(
     output_dir: str | None = None,
     window: DateWindow = REPORT_MONTH,
 ) -> DataFrame:
-    """Build and store a month's order table: the days on which a user first ordered a quantity."""
+    """Build and store a month's order table: the days on which a user first ordered a quantity.
+
+    Each distinct quantity counts once per user, on its earliest day, and ``o_sku_num`` adds up a
+    day's new quantities. A day that only repeats earlier quantities gives no row.
+    """
     return FeatureStore(spark, output_dir).fetch(
         "order_days",
         window,
@@ -74,7 +89,11 @@ def order_first_day_rollup(
 
 
 def modal_area_all_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each buyer's home area: the delivery area on most of all their order rows."""
+    """Find each buyer's home area: the delivery area on most of all their order rows.
+
+    A tie goes to the smallest code. ``max_count`` is that area's number of rows; a user who never
+    gave an area has null and 0.
+    """
     return monthly.home_areas(read_table(spark, data_dir, "user_orders"))
 
 
@@ -106,7 +125,11 @@ def merged_feature_table(
 def merged_features_per_user(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORT_MONTH
 ) -> DataFrame:
-    """Merge a month's profile flags, actions, comments and orders into one row per user."""
+    """Merge a month's profile flags, actions, comments and orders into one row per user.
+
+    Comments are counted by level and order days reduced to the first, so no total is multiplied by
+    the user's other rows. Missing numbers are 0.
+    """
     return monthly.merge_per_user(read_shop(spark, data_dir), window)
 
 
@@ -116,7 +139,11 @@ def purchase_label_rows(
     output_dir: str | None = None,
     window: DateWindow = REPORT_MONTH,
 ) -> DataFrame:
-    """List every profile row with the user's order days and how far into the month they lie."""
+    """List every profile row with the user's order days and how far into the month they lie.
+
+    Order days are those of ``order_first_day_rollup`` and are stored for reuse. Each gives a row
+    with ``label`` 1; a user without any keeps one row of nulls.
+    """
     days = order_first_day_rollup(spark, data_dir, output_dir, window)
     return monthly.label_rows(read_table(spark, data_dir, "user_profiles"), days, window)
 
@@ -124,7 +151,11 @@ def purchase_label_rows(
 def one_hot_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Find and store the one-hot columns that the data calls for; a stored vocabulary is kept."""
+    """Find and store the one-hot columns that the data calls for; a stored vocabulary is kept.
+
+    One row per code of age bucket, sex, member level, action type and comment level, with its
+    column's name and place. Encoding from it gives training and scoring sets the same columns.
+    """
     return FeatureStore(spark, output_dir).fetch(
         "vocabulary",
         None,

@@ -19,7 +19,11 @@ from ordercast.sources.tables import Shop, read_shop, read_table
 def purchase_rate_by_segment(
     spark: SparkSession, data_dir: str, window: DateWindow = periods.TRAINING_LABELS
 ) -> DataFrame:
-    """Show the share of buyers and their mean first day, overall and by age, sex and level."""
+    """Show the share of buyers and their mean first day, overall and by age, sex and level.
+
+    One row per ``dimension`` and ``segment``, null being a segment too, and one for ``all``. Every
+    listed user counts once in each dimension.
+    """
     profiles = read_table(spark, data_dir, "user_profiles")
     return profiling.segment_rates(profiles, read_table(spark, data_dir, "user_orders"), window)
 
@@ -27,14 +31,22 @@ def purchase_rate_by_segment(
 def feature_label_statistics(
     spark: SparkSession, data_dir: str, cutoff: date = periods.TRAINING_CUTOFF
 ) -> DataFrame:
-    """Show each feature's presence, range and spread, and how it correlates with buying."""
+    """Show each feature's presence, range and spread, and how it correlates with buying.
+
+    One row per feature. Range, mean and population standard deviation skip nulls. The correlation
+    takes them as 0, as the linear models do, and is null if either side is constant.
+    """
     return profiling.feature_statistics(labelled_features(read_shop(spark, data_dir), cutoff))
 
 
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, window: DateWindow = periods.TRAINING_FEATURES
 ) -> DataFrame:
-    """Estimate percentiles of every count feature, to spot outliers and choose bin edges."""
+    """Estimate percentiles of every count feature, to spot outliers and choose bin edges.
+
+    One row per feature and percentile, over the ``n_values`` users who have a value. An estimate is
+    a value that occurs, and its rank is off by at most one in ten thousand.
+    """
     return profiling.feature_percentiles(feature_table(read_shop(spark, data_dir), window))
 
 
@@ -44,7 +56,11 @@ def feature_drift_report(
     training_window: DateWindow = periods.TRAINING_FEATURES,
     scoring_window: DateWindow = periods.SCORING_FEATURES,
 ) -> DataFrame:
-    """Measure how far each scoring feature's distribution has moved from that in training."""
+    """Measure how far each scoring feature's distribution has moved from that in training.
+
+    One row per feature. ``stability_index`` is 0 for equal distributions and grows as they part;
+    values are binned by powers of two, with a bin for null.
+    """
     both = feature_table(read_shop(spark, data_dir), {OLD: training_window, NEW: scoring_window})
     return profiling.feature_drift(both)
 

@@ -58,7 +58,11 @@ def boosted_purchase_classifier(
     cutoff: date = TRAINING_CUTOFF,
     n_trees: int = N_TREES,
 ) -> DataFrame:
-    """Fit and save the boosted classifier, and give each user's chance of ordering next month."""
+    """Fit and save the boosted classifier, and give each user's chance of ordering next month.
+
+    One row per listed user, with ``bought`` 1 from a chance of 0.5 up. The model goes to
+    ``models/classifier``.
+    """
 
     def fit_and_save(training: DataFrame) -> Classifier:
         classifier = classifiers.fit_boosted(training, n_trees)
@@ -71,7 +75,11 @@ def boosted_purchase_classifier(
 def logistic_purchase_classifier(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Fit the logistic classifier, and give each user's chance of ordering next month."""
+    """Fit the logistic classifier, and give each user's chance of ordering next month.
+
+    It reads the boosted classifier's eight inputs unscaled, with nulls as 0, and fits in a few
+    passes where the trees take hundreds. One row per listed user.
+    """
     return _fit_and_call(read_shop(spark, data_dir), cutoff, classifiers.fit_logistic)
 
 
@@ -81,7 +89,11 @@ def ridge_purchase_day(
     cutoff: date = TRAINING_CUTOFF,
     penalty: float = RIDGE_PENALTY,
 ) -> DataFrame:
-    """Fit the ridge model of the first order day; set each user's fitted day by the real one."""
+    """Fit the ridge model of the first order day; set each user's fitted day by the real one.
+
+    ``target_day`` counts from the cut-off and is 30 without an order. The inputs are the 22
+    features and the true ``bought``. ``fitted_day`` is neither rounded nor kept within the month.
+    """
     training = materialize(labelled_features(read_shop(spark, data_dir), cutoff))
     model = day_regression(training).ridge(penalty)
     return training.select("user_id", "target_day", model.predict(training).alias("fitted_day"))
@@ -93,7 +105,11 @@ def lasso_purchase_day(
     cutoff: date = TRAINING_CUTOFF,
     penalty: float = LASSO_PENALTY,
 ) -> DataFrame:
-    """Fit the lasso model of the first order day and list its terms; an unused input has 0."""
+    """Fit the lasso model of the first order day and list its terms; an unused input has 0.
+
+    Inputs and target are those of ``ridge_purchase_day``. Coefficients are in days per unit of the
+    input, and the last term is the intercept.
+    """
     model = day_regression(labelled_features(read_shop(spark, data_dir), cutoff)).lasso(penalty)
     terms = [*model.coefficients.items(), ("intercept", model.intercept)]
     return small_table(spark, terms, {"term": "string", "coefficient": "double"})
@@ -167,7 +183,11 @@ def boosting_learning_curve(
     n_trees: int = N_TREES,
     step: int = CURVE_STEP,
 ) -> DataFrame:
-    """Follow the boosted classifier's log loss, in training and next month, as trees are added."""
+    """Follow the boosted classifier's log loss, in training and next month, as trees are added.
+
+    One fit gives a row for every ``step`` trees. ``best`` marks the smallest loss next month; trees
+    beyond it only learn the training month by heart.
+    """
     shop = read_shop(spark, data_dir)
     training = _stored_examples(shop, cutoff)
     classifier, held_out = run_together(

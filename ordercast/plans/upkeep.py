@@ -78,7 +78,11 @@ def feature_store_reuse(
     earlier_windows: Sequence[DateWindow] = EARLIER_REQUEST,
     windows: Sequence[DateWindow] = LATER_REQUEST,
 ) -> DataFrame:
-    """Serve two requests for features in turn; the second computes only what the first did not."""
+    """Serve two requests for features in turn; the second computes only what the first did not.
+
+    Returns the second answer: browse amounts, ordered quantities and comment counts per window and
+    user, with ``reused`` telling which came from the store. ``end_date`` is the first day outside.
+    """
     store = FeatureStore(spark, output_dir)
     request_features(store, data_dir, earlier_windows)
     return request_features(store, data_dir, windows)

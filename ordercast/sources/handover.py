@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordercast.functions.windows import DateWindow
 from ordercast.sources.folders import replacing
 from ordercast.sources.header_csv import CSV_OPTIONS, read_csv, write_csv
 from ordercast.sources.schemas import FEATURE_TABLE, LABEL_TABLE
 
+LONGEST_FOLDER_NAME = 80
+
 
 def feature_folder(output_dir: str, window: DateWindow) -> str:
     return f"{output_dir}/feat_{window.start}_{window.last_day}"
@@ -34,8 +37,16 @@ def write_submission(entries: DataFrame, output_dir: str) -> None:
     write_csv(in_order.select("user_id", "pred_date"), f"{output_dir}/submission")
 
 
+def _as_folder_name(name: Column) -> Column:
+    """A plain name as it is. Any other is made plain, with a digest that keeps it distinct."""
+    plain = F.regexp_replace(F.left(name, F.lit(LONGEST_FOLDER_NAME)), "[^A-Za-z0-9_.-]", "_")
+    digest = F.left(F.sha2(name, 256), F.lit(16))
+    return F.when((plain == name) & (name != ""), name).otherwise(F.concat_ws("~", plain, digest))
+
+
 def write_submission_per_model(entries: DataFrame, output_dir: str) -> None:
     """Write lists of bounded length to ``submissions``, one file per model, each in list order."""
-    in_order = entries.repartition("model_name").sortWithinPartitions("model_name", "list_pos")
+    named = entries.withColumn("model_name", _as_folder_name(F.col("model_name")))
+    in_order = named.repartition("model_name").sortWithinPartitions("model_name", "list_pos")
     writer = replacing(in_order.select("model_name", "user_id", "pred_date"))
     writer.partitionBy("model_name").options(**CSV_OPTIONS).csv(f"{output_dir}/submissions")

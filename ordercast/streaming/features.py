@@ -42,7 +42,11 @@ def stream_action_window_sums(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep every listed user's trailing action sums current while actions arrive."""
+    """Keep every listed user's trailing action sums current while actions arrive.
+
+    The table starts with null sums for all listed users, and each batch upserts those who acted.
+    Once all has arrived it equals the action columns of ``scoring_feature_export``.
+    """
     folder = stream_folder(spark, output_dir, "action_sums", window)
     actions = read_stream(spark, data_dir, "user_actions", files_per_batch)
     summed = actions.where(F.col("a_type").isin(*schemas.SUMMED_ACTION_TYPES))
@@ -68,7 +72,11 @@ def stream_first_purchase_labels(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the label table current while orders arrive; unlisted buyers form one null-user row."""
+    """Keep the label table current while orders arrive; unlisted buyers form one null-user row.
+
+    Every listed user starts as a non-buyer. ``earliest_date`` is the smallest order date seen, so
+    an order that arrives late can still make it earlier.
+    """
     folder = stream_folder(spark, output_dir, "labels", window)
     orders = read_stream(spark, data_dir, "user_orders", files_per_batch)
     users = _listed_users(spark, data_dir)
@@ -118,7 +126,10 @@ def stream_order_features(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each buyer's ordered quantity and most used area current while orders arrive."""
+    """Keep each buyer's ordered quantity and most used area current while orders arrive.
+
+    One row per user, listed or not, by the rules of ``window_order_features``.
+    """
     folder = stream_folder(spark, output_dir, "order_features", window)
     columns = {name: schemas.FEATURE_TABLE[name] for name in ["user_id", *schemas.ORDER_FEATURES]}
     table = KeyedTable(spark, f"{folder}/table", schemas.ddl(columns), ["user_id"])
@@ -135,7 +146,11 @@ def stream_comment_level_counts(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Count each user's good, middling and bad comments, each once however often it is sent."""
+    """Count each user's good, middling and bad comments, each once however often it is sent.
+
+    Two rows are one comment if they differ only in ``loaded_at``. The checkpoint remembers the
+    window's comments, so a copy is recognized after a restart too.
+    """
     folder = stream_folder(spark, output_dir, "comment_counts", window)
     sent = read_stream(spark, data_dir, "user_comments", files_per_batch)
     comments = first_sightings(features.rated_comments(sent, window).select(*schemas.COMMENT))

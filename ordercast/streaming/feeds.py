@@ -29,7 +29,11 @@ def stream_comment_csv_ingest(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Load comment lines into a typed table as they arrive, each once; set damaged ones aside."""
+    """Load comment lines into a typed table as they arrive, each once; set damaged ones aside.
+
+    Lines are read as in ``action_csv_ingest``. Each batch becomes one load of ``streams/comments``,
+    with its own part of the quarantine.
+    """
     folder = stream_folder(spark, output_dir, "comments")
     lines = read_stream(spark, data_dir, "export_lines", files_per_batch).where("feed = 'comment'")
     landing = Landing(spark, folder, schemas.COMMENT)

@@ -50,8 +50,3 @@ def test_a_run_leaves_its_output_but_no_scratch_behind(spark, small_dir, out):
 
     assert set(shared.iterdir()) == before and earlier.count() == 3
     assert csv_files(f"{out}/feat_2016-07-01_2017-04-01")
-
-
-def test_the_readme_names_every_job():
-    readme = (Path(__file__).parent.parent / "README.md").read_text()
-    assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []

@@ -5,12 +5,15 @@ do not depend on the number of trees, grow only a few.
 """
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from ordercast import periods
+from ordercast.concurrency import run_together
 from ordercast.errors import MissingColumnsError, NothingToLearnError
 from ordercast.models.classifiers import INPUTS
 from ordercast.models.forecaster import DAY_INPUTS, Forecaster
@@ -42,18 +45,32 @@ def baselines(medium_dir):
     return bought, by_quantity, brute_force.log_loss(np.mean(april["bought"]), bought)
 
 
-def test_the_boosted_classifier_beats_the_baselines(spark, medium_dir, baselines, out):
+@pytest.fixture(scope="module")
+def full_size(spark, medium_dir, tmp_path_factory):
+    """The results of the jobs with all 100 trees. A small fit uses one core, so all run at once."""
+    boosted_dir, selection_dir = (str(tmp_path_factory.mktemp("models")) for _ in range(2))
+    runs = {
+        "calls": partial(training.boosted_purchase_classifier, spark, medium_dir, boosted_dir),
+        "selection": partial(training.classifier_model_selection, spark, medium_dir, selection_dir),
+        "curve": partial(training.boosting_learning_curve, spark, medium_dir),
+        "backtest": partial(forecast.rolling_forecast_backtest, spark, medium_dir),
+    }
+    results = dict(zip(runs, run_together(spark, runs.values()), strict=True))
+    return SimpleNamespace(boosted_dir=boosted_dir, selection_dir=selection_dir, **results)
+
+
+def test_the_boosted_classifier_beats_the_baselines(spark, full_size, baselines):
     bought, by_quantity, constant_loss = baselines
-    rows = rows_of(training.boosted_purchase_classifier(spark, medium_dir, out))
+    rows = rows_of(full_size.calls)
     prob = np.array([row[1] for row in rows])
     assert brute_force.roc_area(prob, bought) >= by_quantity - 0.01
     assert brute_force.log_loss(prob, bought) <= 0.9 * constant_loss
     assert [row[2] for row in rows] == list(prob >= 0.5)
-    assert SavedModels(spark, out).has(CLASSIFIER)
+    assert SavedModels(spark, full_size.boosted_dir).has(CLASSIFIER)
 
 
-def test_the_learning_curve_falls(spark, medium_dir, baselines):
-    curve = rows_of(training.boosting_learning_curve(spark, medium_dir))
+def test_the_learning_curve_falls(full_size, baselines):
+    curve = rows_of(full_size.curve)
     sizes, train_loss, next_loss, best = map(np.array, zip(*curve, strict=True))
     assert list(sizes) == list(range(10, 101, 10))
     assert np.diff(train_loss).max() <= 0.001 and train_loss[-1] < train_loss[0]
@@ -69,9 +86,9 @@ def test_a_point_of_the_curve_is_the_loss_of_that_many_trees(spark, awkward_dir)
     assert curve.where("n_trees = 3").first().next_loss == pytest.approx(loss)
 
 
-def test_selection_judges_and_saves_the_best_model(spark, medium_dir, baselines, out):
+def test_selection_judges_and_saves_the_best_model(spark, medium_dir, full_size, baselines):
     bought, by_quantity, constant_loss = baselines
-    results = training.classifier_model_selection(spark, medium_dir, out).collect()
+    results = full_size.selection.collect()
     assert {r.candidate for r in results} == {"logistic", "boosted_2", "boosted_3", "boosted_5"}
     for result in results:
         assert (result.n_users, result.n_buyers) == (len(bought), bought.sum())
@@ -80,7 +97,7 @@ def test_selection_judges_and_saves_the_best_model(spark, medium_dir, baselines,
     assert chosen.log_loss == min(result.log_loss for result in results)
 
     may = labelled_features(read_shop(spark, medium_dir), MAY)
-    scored = SavedModels(spark, out).load(CLASSIFIER).with_prob(may).toArrow()
+    scored = SavedModels(spark, full_size.selection_dir).load(CLASSIFIER).with_prob(may).toArrow()
     assert chosen.roc_area == pytest.approx(brute_force.roc_area(scored["prob"], scored["bought"]))
     assert chosen.log_loss == pytest.approx(brute_force.log_loss(scored["prob"], scored["bought"]))
 
@@ -210,8 +227,8 @@ def test_later_facts_and_row_order_do_not_influence_the_list(spark, awkward_dir,
     assert_same(*[entries.select("list_pos", "user_id", "pred_date") for entries in lists])
 
 
-def test_the_backtest_ranks_well_at_every_cutoff(spark, medium_dir):
-    entries = forecast.rolling_forecast_backtest(spark, medium_dir).toArrow().to_pandas()
+def test_the_backtest_ranks_well_at_every_cutoff(medium_dir, full_size):
+    entries = full_size.backtest.toArrow().to_pandas()
     snapshots = run_sql(exports_sql.ROLLING_TRAINING_SNAPSHOTS, medium_dir).to_pandas()
     assert set(entries.cutoff_date) == set(periods.BACKTEST_CUTOFFS)
     for cutoff, month in entries.merge(snapshots).groupby("cutoff_date"):

@@ -13,7 +13,7 @@ from ordercast.operators.raw_csv import parse_gbk_lines
 from ordercast.periods import REPORT_MONTH
 from ordercast.plans import exports, exports_sql, ingest
 from ordercast.session import settings
-from ordercast.sources.raw_lines import read_file_lines
+from ordercast.sources.raw_lines import read_feed_lines, read_file_lines
 from ordercast.sources.schemas import ACTION, COMMENT, EXPORTED_PROFILE, ORDER, TABLES, ddl
 from ordercast.streaming.feeds import stream_comment_csv_ingest
 from tests import made_up_shop
@@ -156,6 +156,14 @@ def test_lines_keep_their_numbers_and_bytes_when_files_are_read_in_pieces(spark,
     ]
 
 
+def test_a_dense_table_of_lines_is_parsed_by_several_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("ordercast.sources.raw_lines.MOST_LINES_PER_TASK", 100)
+    lines = read_feed_lines(spark, awkward_dir, "order")
+    assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    loaded = ingest.order_csv_ingest(spark, awkward_dir)
+    assert rows_of(loaded) == read_by_hand(awkward_dir, "order")
+
+
 def test_a_loaded_file_is_not_opened_again(spark, tmp_path, out):
     header = ",".join(ACTION)
     (tmp_path / "action 1.csv").write_text(f"{header}\n1,1,2017-02-01,1,1\n")

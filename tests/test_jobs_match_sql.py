@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from ordercast.cli import jobs
+from ordercast.concurrency import run_together
 from tests.helpers import assert_same, run_sql
 
 
@@ -24,8 +25,20 @@ def test_the_sql_of_all_exact_jobs_is_found():
     assert len(JOBS_WITH_SQL) >= 58
 
 
+@pytest.fixture(scope="module", params=JOBS_WITH_SQL)
+def job(request):
+    return JOBS_WITH_SQL[request.param]
+
+
+@pytest.fixture(scope="module")
+def results(spark, job, awkward_dir, medium_dir, quiet_dir):
+    """The job's result for each shop. The runs are small, so they go side by side."""
+    shops = [awkward_dir, medium_dir, quiet_dir]
+    runs = [lambda shop=shop: job(spark, shop).toArrow() for shop in shops]
+    return dict(zip(shops, run_together(spark, runs), strict=True))
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "medium_dir", "quiet_dir"])
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_matches_sql(spark, request, name, data):
-    job, data_dir = JOBS_WITH_SQL[name], request.getfixturevalue(data)
-    assert_same(job(spark, data_dir), run_sql(sql_of(job), data_dir))
+def test_job_matches_sql(request, job, results, data):
+    data_dir = request.getfixturevalue(data)
+    assert_same(results[data_dir], run_sql(sql_of(job), data_dir))

@@ -53,6 +53,20 @@ def test_short_lists_are_the_start_of_the_whole_ranking(spark, awkward_dir, leng
     assert_same(entries, run_sql(expected, awkward_dir))
 
 
+def test_any_model_name_gets_a_file_of_its_own(spark, tmp_path, out):
+    names = ["", " ", "../up", "模型一", "模型二", "x" * 500, "x" * 501]
+    scores = [(user, name, 0.5, 1.0) for user, name in enumerate(names)]
+    data_dir = made_up_shop.write(tmp_path / "data", outside_scores=scores)
+
+    entries = evaluation.scores_to_submission(spark, data_dir, out)
+
+    assert [row[0] for row in rows_of(entries)] == sorted(names)
+    written = [csv_files(folder) for folder in Path(out, "submissions").glob("model_name=*")]
+    assert sorted(written) == [
+        [[["user_id", "pred_date"], [str(user), "2017-02-02"]]] for user in range(len(names))
+    ]
+
+
 def test_faulty_entries_are_written_with_all_their_reasons(spark, tmp_path, out):
     good = "2017-02-28"
     data_dir = made_up_shop.write(

@@ -143,6 +143,17 @@ def test_the_rollup_takes_each_delivery_once_across_stops(spark, awkward_dir, tm
     assert file_stamps(out) == stamps
 
 
+def test_the_rollup_merges_rows_dated_all_over_the_calendar(spark, tmp_path):
+    actions = [
+        (1, 1, date(year, 6, 1), year, 1, loaded_at)
+        for year in range(1, 10_000, 7)
+        for loaded_at in ("1960-01-01 02:00:00", "2017-04-02 02:00:00", "2017-05-02 02:00:00")
+    ]
+    data_dir = made_up_shop.write(tmp_path, user_actions=actions)
+    expected = run_sql(upkeep_sql.DAILY_ACTION_ROLLUP_UPSERT, data_dir)
+    assert_same(upkeep.daily_action_rollup_upsert(spark, data_dir), expected)
+
+
 def test_rolling_forward_leaves_the_new_state_and_survives_a_lost_log(spark, awkward_dir, out):
     march, april = date(2017, 3, 1), date(2017, 4, 1)
     upkeep.feature_table_roll_forward(spark, awkward_dir, out, march, april)
