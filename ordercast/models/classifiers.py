@@ -15,7 +15,7 @@ from ordercast.errors import NothingToLearnError, require_columns
 from ordercast.functions.scoring import called_buyer, chance_of, log_loss
 from ordercast.models.linear import LinearModel, fit_log_odds
 from ordercast.operators.training_sets import CLASSIFIER_INPUTS
-from ordercast.sources.folders import checkpoint
+from ordercast.sources.folders import checkpoint, materialize
 
 # The boosted classifier's settings, and the logistic classifier's penalty.
 N_TREES = 100
@@ -124,17 +124,14 @@ def tree_examples(labelled: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFr
     """
     require_columns(labelled.columns, [*inputs, "bought"], "the training table")
     seen = labelled.select(*map(_tree_input, inputs), "bought")
-    patterns = seen.groupBy(*inputs, "bought").count().persist()
-    try:
-        size = patterns.count()
-        if not size:
-            raise NothingToLearnError()
-        cores = labelled.sparkSession.sparkContext.defaultParallelism
-        tasks = math.ceil(max(min(size / FEWEST_ROWS_PER_TASK, cores), size / MOST_ROWS_PER_TASK))
-        placed = patterns.repartition(tasks, *inputs).sortWithinPartitions(*inputs, "bought")
-        return checkpoint(placed.select(_as_vector(inputs), "bought", "count"))
-    finally:
-        patterns.unpersist()
+    patterns = materialize(seen.groupBy(*inputs, "bought").count())
+    size = patterns.count()
+    if not size:
+        raise NothingToLearnError()
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(max(min(size / FEWEST_ROWS_PER_TASK, cores), size / MOST_ROWS_PER_TASK))
+    placed = patterns.repartition(tasks, *inputs).sortWithinPartitions(*inputs, "bought")
+    return checkpoint(placed.select(_as_vector(inputs), "bought", "count"))
 
 
 def grow_trees(

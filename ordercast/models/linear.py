@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.errors import NothingToLearnError, require_columns
+from ordercast.sources.folders import materialize
 
 # Each task returns one factor of a few kilobytes; this bounds how many are collected.
 MAX_FACTORS = 10_000
@@ -157,14 +158,12 @@ class LeastSquares:
 def fit_log_odds(rows: DataFrame, inputs: Sequence[str], label: str, penalty: float) -> LinearModel:
     """Minimize a 0/1 label's summed log loss plus half ``penalty`` times the squared coefficients.
 
-    Equal rows are counted up first, so that the repeated passes read far fewer.
+    Equal rows are counted up and stored first, so that the repeated passes read far fewer.
     """
     design = _design(rows, [*inputs, label])
-    patterns = design.groupBy(design.columns).agg(F.count("*").alias("_copies")).persist()
-    try:
-        return LinearModel.of(inputs, _newton(patterns, np.append(0.0, [penalty] * len(inputs))))
-    finally:
-        patterns.unpersist()
+    patterns = materialize(design.groupBy(design.columns).agg(F.count("*").alias("_copies")))
+    penalties = np.append(0.0, [penalty] * len(inputs))
+    return LinearModel.of(inputs, _newton(patterns, penalties))
 
 
 class _Point(NamedTuple):

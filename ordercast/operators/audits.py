@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.functions.windows import epoch_micros
-from ordercast.operators.reshape import small_table
 from ordercast.periods import FIRST_BUSINESS_DAY
+from ordercast.sources.literals import small_table
 from ordercast.sources.tables import Shop
 
 # The smallest and largest value expected in a column; None leaves the range open.

@@ -54,7 +54,11 @@ def top_list(scored: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
 
 
 def _days_within_reach(dated: DataFrame, length: int) -> DataFrame:
-    """The rows up to the day on which their model's list is full. No later row can be on it."""
+    """The rows up to the day on which their model's list is full. No later row can be on it.
+
+    Models go by a hash here, so that the table looked into has a fixed width. Two that share a hash
+    get the later of their days, which only keeps more rows than needed.
+    """
     so_far = F.sum("count").over(Window.partitionBy("model_name").orderBy("pred_date"))
     last_days = (
         dated.distinct()

@@ -11,7 +11,7 @@ from ordercast.functions.encoding import age_bucket
 from ordercast.functions.windows import DateWindow
 from ordercast.operators.changes import changed_values, value_pairs
 from ordercast.operators.labels import first_order_dates
-from ordercast.operators.reshape import one_row_each
+from ordercast.sources.literals import small_table
 from ordercast.sources.schemas import FEATURES
 
 SEGMENT_DIMENSIONS = ("age_bucket", "sex", "user_lv_cd")
@@ -22,6 +22,12 @@ PERCENTILE_ACCURACY = 10_000
 BIN_SMOOTHING = 0.5
 
 
+def _row_per_feature(report: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+    """Give a report a row for every feature, with nulls where its input left it none."""
+    expected = small_table(report.sparkSession, [[name] for name in names], {"feature": "string"})
+    return expected.join(report, "feature", "left")
+
+
 def segment_rates(profiles: DataFrame, orders: DataFrame, window: DateWindow) -> DataFrame:
     """Users, buyers and mean first day overall and by age bucket, sex and member level."""
     users = (
@@ -68,7 +74,7 @@ def feature_statistics(labelled: DataFrame) -> DataFrame:
             F.when(both_vary, correlation).alias("corr_bought"),
         )
     )
-    return one_row_each(report, "feature", FEATURES).fillna(0, ["n_present", "n_missing"])
+    return _row_per_feature(report).fillna(0, ["n_present", "n_missing"])
 
 
 def feature_percentiles(features: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
@@ -85,7 +91,7 @@ def feature_percentiles(features: DataFrame, percentiles: Sequence[int] = PERCEN
         )
     )
     return (
-        one_row_each(report, "feature", counts)
+        _row_per_feature(report, counts)
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "pct"))
         .select(
             "feature",
@@ -122,7 +128,7 @@ def feature_drift(both: DataFrame) -> DataFrame:
         F.sum(F.when(missing, F.col("n_new"))).alias("scoring_missing"),
         (F.sum((new - old) * F.ln(new / old)) / F.sum(old)).alias("stability_index"),
     )
-    return one_row_each(report, "feature", FEATURES).fillna(0)
+    return _row_per_feature(report).fillna(0)
 
 
 def change_summary(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -141,4 +147,4 @@ def change_summary(old: DataFrame, new: DataFrame) -> DataFrame:
             F.avg(F.when(F.col("feature") != "o_area", change)).alias("mean_change"),
         )
     )
-    return one_row_each(report, "feature", FEATURES).fillna(0, ["n_changed", "n_appeared"])
+    return _row_per_feature(report).fillna(0, ["n_changed", "n_appeared"])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ordercast.operators.reshape import small_table
+from ordercast.sources.literals import small_table
 
 BROADCAST_ROWS = 1_000_000
 SLICE_ROWS = 100_000

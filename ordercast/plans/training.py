@@ -21,10 +21,10 @@ from ordercast.models.forecaster import LASSO_PENALTY, RIDGE_PENALTY, day_regres
 from ordercast.models.saved import CLASSIFIER, SavedModels
 from ordercast.operators.features import feature_table
 from ordercast.operators.model_quality import ranking_quality
-from ordercast.operators.reshape import small_table
 from ordercast.operators.training_sets import labelled_features
 from ordercast.periods import TRAINING_CUTOFF, history_window
 from ordercast.sources.folders import materialize
+from ordercast.sources.literals import small_table
 from ordercast.sources.tables import Shop, read_shop
 
 CANDIDATE_DEPTHS = (2, 3, 5)

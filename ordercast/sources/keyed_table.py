@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordercast.operators.reshape import empty_table
 from ordercast.sources import folders
+from ordercast.sources.literals import empty_table
 
 COMPACT_AFTER = 16
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.functions.windows import DateWindow
-from ordercast.operators.reshape import empty_table
 from ordercast.sources import folders
+from ordercast.sources.literals import empty_table
 from ordercast.sources.schemas import Schema, ddl
 
 _FILES = {"file_id": "bigint", "file_name": "string", "n_lines": "bigint", "n_malformed": "bigint"}

@@ -1,4 +1,4 @@
-"""Tables of a fixed size, and reports that keep their shape on an empty input."""
+"""Tables that are part of the plan itself."""
 
 from __future__ import annotations
 
@@ -21,9 +21,3 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).where(F.lit(False))
-
-
-def one_row_each(report: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
-    """Give a report a row for every name, with nulls where an empty input left it none."""
-    expected = small_table(report.sparkSession, [[name] for name in names], {column: "string"})
-    return expected.join(report, column, "left")

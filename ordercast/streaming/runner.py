@@ -15,6 +15,8 @@ from ordercast.sources import folders
 from ordercast.sources.schemas import TABLES, ddl
 
 FILES_PER_BATCH = 1_000
+# A small batch is written by few tasks, so that it does not leave a file per state partition.
+FEWEST_CHANGES_PER_TASK = 50_000
 # The version that a table's first contents get. Batch n of a stream writes version n + 1.
 SEED_VERSION = 0
 
@@ -74,7 +76,8 @@ def on_changes(
         try:
             n_changed = changed.count()
             log.info("batch %d of %s changed %d rows", batch_id, folder, n_changed)
-            apply(changed, SEED_VERSION + 1 + batch_id)
+            tasks = n_changed // FEWEST_CHANGES_PER_TASK + 1
+            apply(changed.coalesce(tasks), SEED_VERSION + 1 + batch_id)
         finally:
             changed.unpersist()
 
