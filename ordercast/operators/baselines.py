@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ordercast.functions.scoring import NO_ORDER_DAY, date_credit
 from ordercast.functions.windows import TRAILING_DAYS, WHOLE_WINDOW, DateWindow, add_months
 from ordercast.operators.features import listed_users
-from ordercast.operators.lists import first_in_order, own_list_scores
+from ordercast.operators.list_scores import own_list_scores
+from ordercast.operators.lists import first_in_order
 from ordercast.periods import history_window, outcome_window
 
 MID_MONTH_DAY = 15

@@ -1,8 +1,4 @@
-"""Ranked lists of users with a forecast date: making, checking and scoring them.
-
-One list may hold a large share of all entries and one user may fill it, so lists are numbered in
-blocks, and entries are folded per user or salted before they meet the buyers.
-"""
+"""Ranked lists of users with a forecast date: making them, and checking those handed in."""
 
 from __future__ import annotations
 
@@ -11,24 +7,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercast.functions.scoring import (
-    DATE_SCORE_SHARE,
-    USER_SCORE_SHARE,
-    combined_score,
-    date_credit,
-    forecast_date,
-    position_weight,
-    tenth_of,
-    usable_estimate,
-)
+from ordercast.functions.scoring import forecast_date, usable_estimate
 from ordercast.functions.windows import DateWindow
-from ordercast.operators.ranking import number_by_position, number_in_order
+from ordercast.operators.ranking import number_in_order
 from ordercast.operators.skew import lookup, salted_lookup
 from ordercast.sources.folders import materialize
 
 LIST_LENGTH = 50_000
 # With more scores than this many lists would hold, it pays to find the last listed day first.
 SORTED_WHOLE_UP_TO = 10
+# Each fault count of a list, and the reason that it counts.
 FAULTS = {
     "n_null_users": "null_user",
     "n_unlisted": "unlisted_user",
@@ -87,183 +75,6 @@ def top_list_per_model(scores: DataFrame, start: date, length: int = LIST_LENGTH
     )
 
 
-def number_entries(submissions: DataFrame) -> DataFrame:
-    """Add ``entry_no`` without gaps, the list's ``n_entries`` and the entry's ``weight``."""
-    return (
-        number_by_position(submissions, "submission_id", "list_pos")
-        .withColumnsRenamed({"row_no": "entry_no", "group_size": "n_entries"})
-        .withColumn("weight", position_weight(F.col("entry_no")))
-    )
-
-
-def first_entries(entries: DataFrame) -> DataFrame:
-    """Each user's first numbered entry in a list; ``weight`` is that of all the user's entries."""
-    return entries.groupBy("submission_id", "user_id").agg(
-        F.min("entry_no").alias("entry_no"),
-        F.min_by("pred_date", "entry_no").alias("pred_date"),
-        F.max("n_entries").alias("n_entries"),
-        F.sum("weight").alias("weight"),
-    )
-
-
-def _credit() -> Column:
-    return date_credit(F.date_diff("pred_date", "true_date"))
-
-
-def _number_of(buyers: DataFrame) -> Column:
-    return buyers.select(F.count("true_date")).scalar()
-
-
-def _with_score(parts: DataFrame) -> DataFrame:
-    return parts.withColumn("score", combined_score(F.col("user_score"), F.col("date_score")))
-
-
-def positional_scores(submissions: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Score lists strictly: entry i hits only if its user was the i-th to order.
-
-    The date score is the mean credit over all entries of buyers that have a date.
-    """
-    truth = number_in_order(buyers, [], ["true_date", "user_id"]).drop("group_size")
-    judged = salted_lookup(number_entries(submissions), truth, "user_id", "left")
-    hit_weight = F.when(F.col("row_no") == F.col("entry_no"), F.col("weight")).otherwise(0.0)
-    return _with_score(
-        judged.groupBy("submission_id").agg(
-            F.count("*").alias("n_entries"),
-            F.count(_credit()).alias("n_scored"),
-            (F.sum(hit_weight) / F.sum("weight")).alias("user_score"),
-            F.avg(_credit()).alias("date_score"),
-        )
-    )
-
-
-def _hit_parts(position: str, weight: Column) -> list[Column]:
-    """``n_hits`` and ``user_score`` where a buyer counts at any position."""
-    hit_weight = F.when(F.col("true_date").isNotNull(), position_weight(F.col(position)))
-    return [
-        F.count("true_date").alias("n_hits"),
-        (F.sum(hit_weight.otherwise(0.0)) / F.sum(weight)).alias("user_score"),
-    ]
-
-
-def membership_scores(firsts: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Score ``first_entries``: a buyer hits at any position, and each buyer missed costs credit."""
-    totals = (
-        firsts.join(buyers, "user_id", "left")
-        .groupBy("submission_id")
-        .agg(*_hit_parts("entry_no", F.col("weight")), F.sum(_credit()).alias("credit"))
-    )
-    date_score = F.coalesce(F.try_divide("credit", _number_of(buyers)), F.lit(0.0))
-    return _with_score(totals.withColumn("date_score", date_score).drop("credit"))
-
-
-def membership_score_errors(firsts: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Each list's membership score with its standard error, taking users as independent draws.
-
-    Both parts of the score are ratios of sums over users. A user moves a ratio by their residual
-    over its denominator: ``hit - user_score * weight`` for the one and ``credit - date_score`` for
-    the other, which concerns buyers only. The squares of these moves add up to the variance. They
-    are multiplied out here, so that one pass is enough. Entries without a user are not drawn.
-    """
-    bought = F.col("true_date").isNotNull()
-    terms = firsts.join(buyers, "user_id", "left").select(
-        "submission_id",
-        "weight",
-        F.when(F.col("user_id").isNotNull(), F.col("weight")).alias("drawn"),
-        F.when(bought, F.col("weight")).alias("bought"),
-        F.when(bought, position_weight(F.col("entry_no"))).alias("hit"),
-        _credit().alias("credit"),
-    )
-    products = ["weight", "bought", "hit", "credit", "hit * hit", "hit * drawn", "drawn * drawn"]
-    products += ["credit * credit", "hit * credit", "drawn * credit"]
-    sums = (
-        terms.groupBy("submission_id")
-        .agg(*[F.zeroifnull(F.sum(F.expr(product))).alias(product) for product in products])
-        .withColumn("n_buyers", F.greatest(_number_of(buyers), F.lit(1)))
-    )
-    users, dates = sums["hit"] / sums["weight"], sums["credit"] / sums["n_buyers"]
-    user_unit, date_unit = USER_SCORE_SHARE / sums["weight"], DATE_SCORE_SHARE / sums["n_buyers"]
-    of_users = sums["hit * hit"] - users * (2 * sums["hit * drawn"] - users * sums["drawn * drawn"])
-    of_dates = sums["credit * credit"] - dates * sums["credit"]
-    of_both = (
-        sums["hit * credit"]
-        - users * sums["drawn * credit"]
-        - dates * (sums["hit"] - users * sums["bought"])
-    )
-    variance = (
-        user_unit**2 * of_users + date_unit**2 * of_dates + 2 * user_unit * date_unit * of_both
-    )
-    return sums.select(
-        "submission_id",
-        combined_score(users, dates).alias("score"),
-        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("standard_error"),
-    )
-
-
-def own_list_scores(judged: DataFrame) -> DataFrame:
-    """The one row of scores for a ``top_list`` that has been given its users' ``true_date``."""
-    parts = _hit_parts("list_pos", position_weight(F.col("list_pos")))
-    return _with_score(judged.agg(*parts, F.avg(_credit()).alias("date_score")))
-
-
-def leaderboard(submissions: DataFrame, buyers: DataFrame) -> DataFrame:
-    """The lists' ``membership_scores`` with their place; a tie goes to the smaller id."""
-    scores = membership_scores(first_entries(number_entries(submissions)), buyers)
-    ranked = number_in_order(scores, [], [F.round("score", 9).desc(), "submission_id"])
-    place = F.col("row_no").cast("int").alias("place")
-    return ranked.select("submission_id", place, "n_hits", "user_score", "date_score", "score")
-
-
-def date_errors(submissions: DataFrame, buyers: DataFrame) -> DataFrame:
-    """How many entries of a list were how many days off, and what each error adds to its score."""
-    dated = submissions.where("user_id IS NOT NULL AND pred_date IS NOT NULL")
-    errors = (
-        salted_lookup(dated, buyers, "user_id", "inner")
-        .groupBy("submission_id", F.date_diff("pred_date", "true_date").alias("error_days"))
-        .agg(F.count("*").alias("n_entries"))
-    )
-    whole_list = Window.partitionBy("submission_id")
-    n_scored = F.sum("n_entries").over(whole_list)
-    n_so_far = F.sum("n_entries").over(whole_list.orderBy("error_days"))
-    return errors.withColumns(
-        {
-            "cumulative_share": n_so_far / n_scored,
-            "score_part": F.col("n_entries") * date_credit(F.col("error_days")) / n_scored,
-        }
-    )
-
-
-def length_curve(submissions: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Hits, precision, recall and user score of each list's first one to ten tenths."""
-    entries = number_entries(submissions)
-    hits = first_entries(entries).join(buyers, "user_id", "left_semi")
-
-    def by_tenth(rows: DataFrame, count: str, weight: str) -> DataFrame:
-        return rows.groupBy("submission_id", tenth_of("entry_no", "n_entries").alias("first")).agg(
-            F.count("*").alias(count), F.sum(position_weight(F.col("entry_no"))).alias(weight)
-        )
-
-    totals = (
-        by_tenth(entries, "n_kept", "kept_weight")
-        .unionByName(by_tenth(hits, "n_hits", "hit_weight"), allowMissingColumns=True)
-        .withColumn("tenth", F.explode(F.sequence("first", F.lit(10))))
-        .groupBy("submission_id", "tenth")
-        .agg(
-            F.sum("n_kept").alias("n_kept"),
-            F.zeroifnull(F.sum("n_hits")).alias("n_hits"),
-            (F.zeroifnull(F.sum("hit_weight")) / F.sum("kept_weight")).alias("user_score"),
-        )
-    )
-    return totals.select(
-        "submission_id",
-        "tenth",
-        "n_kept",
-        "n_hits",
-        (F.col("n_hits") / F.col("n_kept")).alias("hit_rate"),
-        F.try_divide("n_hits", _number_of(buyers)).alias("recall"),
-        "user_score",
-    )
-
-
 def faulty_entries(submissions: DataFrame, users: DataFrame, month: DateWindow) -> DataFrame:
     """The entries that break a rule, each with the array of its ``reasons``."""
     # Only repeated and unlisted users need to be carried back to the entries.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordercast.functions.windows import DateWindow
-from ordercast.operators import lists, model_quality
+from ordercast.operators import list_scores, lists, model_quality
 from ordercast.operators.blending import blend
 from ordercast.operators.features import listed_users
 from ordercast.operators.labels import buyers
@@ -86,7 +86,7 @@ def submission_score(
     i-th of them. ``date_score`` is the mean credit of the ``n_scored`` entries that give a buyer a
     date; without any, it and ``score`` are null.
     """
-    return lists.positional_scores(*_with_buyers(spark, data_dir, "submissions", month))
+    return list_scores.positional_scores(*_with_buyers(spark, data_dir, "submissions", month))
 
 
 def submission_leaderboard(
@@ -97,7 +97,7 @@ def submission_leaderboard(
     A buyer's first entry is a hit; repeats and null users miss but keep their weight. The hits'
     date credit is divided by the number of all buyers, so a short list cannot win by caution.
     """
-    return lists.leaderboard(*_with_buyers(spark, data_dir, "submissions", month))
+    return list_scores.leaderboard(*_with_buyers(spark, data_dir, "submissions", month))
 
 
 def submission_score_errors(
@@ -109,8 +109,8 @@ def submission_score_errors(
     cover changes from one month to the next.
     """
     submissions, truth = _with_buyers(spark, data_dir, "submissions", month)
-    firsts = lists.first_entries(lists.number_entries(submissions))
-    return lists.membership_score_errors(firsts, truth)
+    firsts = list_scores.first_entries(list_scores.number_entries(submissions))
+    return list_scores.membership_score_errors(firsts, truth)
 
 
 def date_error_distribution(
@@ -121,7 +121,7 @@ def date_error_distribution(
     One row per list and ``error_days``, which is negative for an early forecast. A list's
     ``score_part`` values add up to its date score in ``submission_score``.
     """
-    return lists.date_errors(*_with_buyers(spark, data_dir, "submissions", month))
+    return list_scores.date_errors(*_with_buyers(spark, data_dir, "submissions", month))
 
 
 def list_length_score_curve(
@@ -132,7 +132,7 @@ def list_length_score_curve(
     Ten rows per list, each judging its first ``n_kept`` entries. Hits are counted as on the
     leaderboard, and ``recall`` is their share of all the month's buyers.
     """
-    return lists.length_curve(*_with_buyers(spark, data_dir, "submissions", month))
+    return list_scores.length_curve(*_with_buyers(spark, data_dir, "submissions", month))
 
 
 def threshold_confusion_counts(

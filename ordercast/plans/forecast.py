@@ -21,7 +21,8 @@ from ordercast.models.forecaster import Forecaster, fit_day_model
 from ordercast.models.saved import CLASSIFIER, DAY_MODEL, SavedModels
 from ordercast.operators.features import feature_table
 from ordercast.operators.labels import buyers
-from ordercast.operators.lists import LIST_LENGTH, own_list_scores, top_list
+from ordercast.operators.list_scores import own_list_scores
+from ordercast.operators.lists import LIST_LENGTH, top_list
 from ordercast.operators.training_sets import labelled_features, training_rows
 from ordercast.periods import history_window, outcome_window
 from ordercast.plans.exports import export_shop, fill_snapshots

@@ -16,18 +16,13 @@ from ordercast.operators import rollup
 from ordercast.operators.changes import changed_rows, changed_values
 from ordercast.operators.features import feature_table
 from ordercast.operators.labels import improved_labels, purchase_labels
+from ordercast.operators.named_features import NAMED_FEATURES
 from ordercast.sources import folders
 from ordercast.sources.feature_store import FeatureStore
 from ordercast.sources.keyed_table import KeyedTable
-from ordercast.sources.schemas import BROWSE, DAILY_ACTION_TABLE, FEATURE_TABLE, ddl
+from ordercast.sources.schemas import DAILY_ACTION_TABLE, FEATURE_TABLE, ddl
 from ordercast.sources.tables import read_shop, read_table
 
-# The features that can be requested by name: table, date column, rows that count, their amount.
-NAMED_FEATURES = {
-    "browse_sum": ("user_actions", "a_date", f"a_type = {BROWSE}", "a_num"),
-    "order_quantity": ("user_orders", "o_date", "true", "o_sku_num"),
-    "comment_count": ("user_comments", "comment_create_tm", "true", "1"),
-}
 EARLIER_REQUEST = (periods.REPORT_MONTH,)
 LATER_REQUEST = (
     periods.REPORT_MONTH,
@@ -46,14 +41,8 @@ def request_features(
     """Each named feature for each window, per user; ``reused`` tells if it was stored before."""
 
     def compute(name: str, window: DateWindow) -> DataFrame:
-        table, day, counted, amount = NAMED_FEATURES[name]
-        return (
-            read_table(store.spark, data_dir, table)
-            .where(window.contains(day))
-            .where(f"user_id IS NOT NULL AND {counted}")
-            .groupBy("user_id")
-            .agg(F.zeroifnull(F.sum(F.expr(amount))).alias("feature_value"))
-        )
+        feature = NAMED_FEATURES[name]
+        return feature.per_user(read_table(store.spark, data_dir, feature.table), window)
 
     def answer(name: str, window: DateWindow) -> DataFrame:
         reused = store.has(name, window)

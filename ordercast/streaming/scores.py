@@ -11,7 +11,7 @@ from ordercast.concurrency import run_together
 from ordercast.functions.windows import DateWindow, add_months
 from ordercast.models import classifiers
 from ordercast.models.saved import CLASSIFIER, SavedModels
-from ordercast.operators import lists
+from ordercast.operators import list_scores
 from ordercast.operators.features import feature_table
 from ordercast.operators.labels import buyers
 from ordercast.operators.training_sets import labelled_features
@@ -46,14 +46,15 @@ def stream_live_submission_score(
     folder = stream_folder(spark, output_dir, "list_scores", month)
 
     def first_entries() -> DataFrame:
-        return lists.first_entries(lists.number_entries(read_table(spark, data_dir, "submissions")))
+        submissions = read_table(spark, data_dir, "submissions")
+        return list_scores.first_entries(list_scores.number_entries(submissions))
 
     firsts = fetch_table(spark, f"{folder}/entries", first_entries)
     new_buyers = buyers(read_stream(spark, data_dir, "user_orders", files_per_batch), month)
     known_buyers = KeyedTable(spark, f"{folder}/buyers", new_buyers.schema, ["user_id"])
 
     def current_scores() -> DataFrame:
-        return lists.membership_scores(firsts, known_buyers.read())
+        return list_scores.membership_scores(firsts, known_buyers.read())
 
     table = KeyedTable(spark, f"{folder}/table", current_scores().schema, ["submission_id"])
     table.upsert(current_scores(), SEED_VERSION)

@@ -110,7 +110,7 @@ def awkward_tables(seed=7):
     ]
     lengths = {1: 400, 2: 60, 3: 7, 4: 1, -5: 12}
     first_day = date(2017, 2, 1)
-    round_chances = [0.0, 0.05, 0.15, 0.35, 0.5, 0.95, 1.0]
+    tied_chances = [0.0, 0.05, 0.15, 0.35, 0.5, 0.95, 1.0]
     return {
         "user_profiles": with_repeats(profiles),
         "user_actions": facts(3000, action, 2) + stuck,
@@ -125,7 +125,7 @@ def awkward_tables(seed=7):
                 (
                     u,
                     model,
-                    pick([*round_chances, rng.random()], NAN, -0.1, 1.5, INF),
+                    pick([*tied_chances, rng.random()], NAN, -0.1, 1.5, INF),
                     pick([0.4, 2.7, -2.7, 12.0, 45.5], NAN, 1e6, 1e6 + 0.5, -INF),
                 )
                 for model, size in {"a": 110, "A": 40, "a ": 7, "x/y=z": 1, "": 3}.items()

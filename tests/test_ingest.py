@@ -91,6 +91,7 @@ def test_typed_rows_and_quarantine(spark, request, out, feed, data):
 
 
 def test_every_pair_of_bytes_is_decoded_as_python_decodes_it(spark):
+    # Made up for the test; many of these pairs are not valid GBK.
     pairs = [bytes([lead, trail]) for lead in range(0x80, 0x100) for trail in range(0x30, 0x100)]
     lines = made_up_shop.to_arrow(
         "profile_export_lines", [(1, "f", n, pair) for n, pair in enumerate(pairs, start=2)]
@@ -143,6 +144,7 @@ def test_headers_that_lack_or_add_columns_are_reported(spark, awkward_dir, out):
 
 
 def test_lines_keep_their_numbers_and_bytes_when_files_are_read_in_pieces(spark, tmp_path):
+    # Made up for the test, with bytes that are not valid text.
     files = {
         "a.csv": [b"%d,\xd0\xa1\xff\r" % n if n % 7 else b"" for n in range(1, 3000)],
         "b c.csv": [b"one", b"two"],

@@ -54,6 +54,7 @@ def test_short_lists_are_the_start_of_the_whole_ranking(spark, awkward_dir, leng
 
 
 def test_any_model_name_gets_a_file_of_its_own(spark, tmp_path, out):
+    # Made up for the test: none of these would do as the name of a folder.
     names = ["", " ", "../up", "模型一", "模型二", "x" * 500, "x" * 501]
     scores = [(user, name, 0.5, 1.0) for user, name in enumerate(names)]
     data_dir = made_up_shop.write(tmp_path / "data", outside_scores=scores)
