@@ -7,6 +7,7 @@ import pytest
 
 from ordercast.cli import jobs
 from ordercast.concurrency import run_together
+from ordercast.operators import skew
 from tests.helpers import assert_same, run_sql
 
 
@@ -19,6 +20,12 @@ def sql_of(job):
 
 
 JOBS_WITH_SQL = {name: job for name, job in jobs().items() if sql_of(job)}
+SALTING_JOBS = (
+    "merged_feature_table",
+    "submission_score",
+    "submission_validation",
+    "date_error_distribution",
+)
 
 
 def test_the_sql_of_all_exact_jobs_is_found():
@@ -42,3 +49,17 @@ def results(spark, job, awkward_dir, medium_dir, quiet_dir):
 def test_job_matches_sql(request, job, results, data):
     data_dir = request.getfixturevalue(data)
     assert_same(results[data_dir], run_sql(sql_of(job), data_dir))
+
+
+@pytest.mark.parametrize("name", SALTING_JOBS)
+def test_job_matches_sql_when_its_frequent_keys_are_split(spark, awkward_dir, monkeypatch, name):
+    frequent_keys, split = skew._frequent_keys, []
+
+    def with_tiny_slices(facts, keys, slice_rows):
+        split.append(frequent_keys(facts, keys, slice_rows=2))
+        return split[-1]
+
+    monkeypatch.setattr(skew, "_frequent_keys", with_tiny_slices)
+    salting_job = JOBS_WITH_SQL[name]
+    assert_same(salting_job(spark, awkward_dir), run_sql(sql_of(salting_job), awkward_dir))
+    assert split and all(split)
