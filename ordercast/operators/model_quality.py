@@ -57,7 +57,7 @@ def ranking_quality(judged: DataFrame) -> DataFrame:
     n_users = n_buyers + n_others
     wins = F.sum(F.expr("n_buyers * (running_total - n_others / 2)"))
     return (
-        running_total(levels, ["model_name"], "prob", "n_others")
+        running_total(levels, ["model_name"], ["prob"], "n_others")
         .groupBy("model_name")
         .agg(
             n_users.alias("n_users"),

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordercast.operators.skew import lookup
 from ordercast.sources.folders import materialize
 
 POSITION_BLOCK_BITS = 14
@@ -27,7 +28,7 @@ def _with_offsets(
         .withColumn("_before", F.sum("_size").over(group.orderBy("_block")) - F.col("_size"))
         .withColumn("_whole", F.sum("_size").over(group))
     )
-    return blocked.join(blocks, [*groups, "_block"])
+    return lookup(blocked, materialize(blocks), [*groups, "_block"], "inner")
 
 
 def number_by_position(
@@ -74,9 +75,11 @@ def number_in_order(
     return number_in_blocks(_sorted_blocks(rows, [*groups, *order]), groups)
 
 
-def running_total(rows: DataFrame, groups: Sequence[str], order: str, value: str) -> DataFrame:
+def running_total(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], value: str
+) -> DataFrame:
     """Add ``running_total``: the sum of a value over a group's rows through this one."""
-    blocked = _sorted_blocks(rows, [*groups, order])
+    blocked = _sorted_blocks(rows, [*groups, *order])
     in_block = F.sum(value).over(Window.partitionBy(*groups, "_block").orderBy("_serial"))
     return _with_offsets(blocked, groups, F.sum(value)).select(
         *rows.columns, (F.col("_before") + in_block).alias("running_total")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ordercast.sources.literals import small_table
 
@@ -18,7 +19,11 @@ MAX_SPLIT_KEYS = 10_000
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, key: str, how: str, broadcast_rows: int = BROADCAST_ROWS
+    facts: DataFrame,
+    table: DataFrame,
+    key: str | list[str],
+    how: str,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join facts to a table of a few fixed-width columns with one row per key.
 
@@ -29,6 +34,14 @@ def lookup(
     return salted_lookup(facts, table, key, how)
 
 
+def _as_integers(rows: DataFrame, keys: list[str]) -> list[Column]:
+    """The key columns, with a hash in place of each one that is not an integer."""
+    return [
+        F.col(name) if isinstance(rows.schema[name].dataType, IntegralType) else F.xxhash64(name)
+        for name in keys
+    ]
+
+
 def _frequent_keys(facts: DataFrame, keys: list[str], slice_rows: int) -> list[Row]:
     """The keys that fill more than one slice, each with its number of slices.
 
@@ -36,7 +49,8 @@ def _frequent_keys(facts: DataFrame, keys: list[str], slice_rows: int) -> list[R
     """
     share = min(1.0, SIGHTINGS_PER_SLICE / slice_rows)
     return (
-        facts.select(keys)
+        facts.select(_as_integers(facts, keys))
+        .toDF(*keys)
         .sample(share, seed=0)
         .groupBy(keys)
         .agg(F.ceil(F.count("*") / (share * slice_rows)).alias("_slices"))
@@ -53,7 +67,7 @@ def salted_lookup(
     how: str,
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Join facts to a table with one row per integer key, cutting frequent keys into slices.
+    """Join facts to a table with one row per key, cutting frequent keys into slices.
 
     Only the table rows of frequent keys are copied, once per slice. A fact's slice comes from its
     values, so a task that is run again sends it the same way; facts that may be copies of each
@@ -66,7 +80,10 @@ def salted_lookup(
 
     columns = dict.fromkeys([*(f"_frequent_{name}" for name in keys), "_slices"], "bigint")
     frequent = F.broadcast(small_table(facts.sparkSession, frequent_keys, columns))
-    is_frequent = F.expr(" AND ".join(f"{name} <=> _frequent_{name}" for name in keys))
+    is_frequent = [
+        value.eqNullSafe(F.col(f"_frequent_{name}"))
+        for name, value in zip(keys, _as_integers(facts, keys), strict=True)
+    ]
     slices = F.coalesce("_slices", F.lit(1))
     salted = facts.join(frequent, is_frequent, "left").select(
         *facts.columns,

@@ -114,12 +114,17 @@ def fetch_table(spark: SparkSession, folder: str, build: Callable[[], DataFrame]
     return write_table(build(), folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, where they outlive executors."""
-    folder = new_folder(rows.sparkSession, "scratch")
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, which an enclosing ``removing_scratch`` block clears."""
+    folder = new_folder(spark, "scratch")
     if (made := _scratch_to_remove.get()) is not None:
         made.append(folder)
-    return write_table(rows, folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where they outlive executors."""
+    return write_table(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager

@@ -92,5 +92,5 @@ def test_numbering_in_any_order_equals_a_window(ranked, groups):
 
 def test_a_running_total_equals_a_window(ranked):
     plain = F.sum("score").over(Window.partitionBy("list").orderBy("pos"))
-    totals = running_total(ranked, ["list"], "pos", "score")
+    totals = running_total(ranked, ["list"], ["pos"], "score")
     assert_same(totals, ranked.withColumn("running_total", plain))
