@@ -46,6 +46,11 @@ def usable_estimate(day_estimate: Column) -> Column:
     return F.when(is_usable, day_estimate).otherwise(NO_ORDER_DAY)
 
 
+def forecast_day(day_estimate: Column) -> Column:
+    """The estimate's size in whole days. It stays a double, so that no size is too large."""
+    return F.abs(day_estimate) - F.abs(day_estimate) % 1
+
+
 def forecast_date(day_estimate: Column, start: date) -> Column:
     """The start plus the estimate's size in whole days, up to the end of the year 9999."""
     days = F.least(F.abs(day_estimate), F.lit((date.max - start).days))

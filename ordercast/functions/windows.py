@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import calendar
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -86,5 +86,18 @@ class DateWindow:
         not clipped to ``start``.
         """
         last = self.last_day
-        recent = {days: DateWindow(last - timedelta(days=days), last) for days in TRAILING_DAYS}
+        recent = {
+            days: replace(self, start=last - timedelta(days=days), end=last, end_included=True)
+            for days in TRAILING_DAYS
+        }
         return {WHOLE_WINDOW: self, **recent}
+
+
+@dataclass(frozen=True, kw_only=True)
+class DeliveredWindow(DateWindow):
+    """A window as it was known at the start of a day: facts delivered later lie outside it."""
+
+    delivered_before: date
+
+    def contains(self, column: str) -> Column:
+        return super().contains(column) & (F.col("loaded_at") < self.delivered_before)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.errors import NothingToLearnError, require_columns
@@ -24,22 +24,18 @@ LEARNING_RATE = 0.1
 SEED = 123
 LOGISTIC_PENALTY = 1.0
 
-# Trees see a count as a step on a logarithmic scale, about as fine as the 32 bins that Spark would
-# cut it into. Users then fall into a bounded number of kinds, however many users there are.
-STEPS_PER_DOUBLING = 3
-CODED_INPUTS = ("o_area",)
-# They see a null as a number below every step and code, so they can split it off from 0.
-MISSING = -1e10
+# Trees see a null as a number below every count and code, so they can split it off from 0.
+MISSING = -1e19
 # Fitting takes hundreds of short passes, so tasks should be neither tiny nor more than needed.
-FEWEST_ROWS_PER_TASK = 20_000
+FEWEST_ROWS_PER_TASK = 50_000
 MOST_ROWS_PER_TASK = 2_000_000
+USUAL_TASKS = 64
 
 INPUTS = tuple(CLASSIFIER_INPUTS)
 
 
 def _tree_input(name: str) -> Column:
-    step = f"signum({name}) * rint({STEPS_PER_DOUBLING} * log2(1 + abs(double({name}))))"
-    return F.expr(f"coalesce({name if name in CODED_INPUTS else step}, {MISSING!r}D) AS {name}")
+    return F.coalesce(F.col(name).cast("double"), F.lit(MISSING)).alias(name)
 
 
 def _as_vector(values: Iterable[Column | str]) -> Column:
@@ -89,11 +85,22 @@ class BoostedClassifier:
         losses = self.with_prob(variants).withColumn("loss", loss)
         return losses.agg(F.array(rows).alias("rows")).select(F.inline("rows"))
 
-    def losses_by_size(self, labelled: DataFrame) -> list[float]:
-        """The mean log loss of the first 1, 2, 3, ... trees against ``bought``, in one pass."""
-        examples = self._vectors(labelled).withColumn("count", F.lit(1))
-        # Spark's loss for boosting is twice the log loss.
-        return [loss / 2 for loss in self.trees.evaluateEachIteration(examples)]
+    def first_trees(self, n_trees: int) -> BoostedClassifier:
+        """The classifier as it stood after that many boosting steps."""
+        jvm, whole = SparkSession.active()._jvm, self.trees._java_obj
+        first = jvm.java.util.Arrays.copyOf
+        shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+            whole.uid(), first(whole.trees(), n_trees), first(whole.treeWeights(), n_trees)
+        )
+        return BoostedClassifier(self.inputs, GBTClassificationModel(shorter))
+
+    def losses_by_size(self, labelled: DataFrame, sizes: Sequence[int]) -> dict[int, float]:
+        """The mean log loss against ``bought`` of the first trees, for each size, in one pass."""
+        rows = labelled
+        for size in sizes:
+            rows = self.first_trees(size).with_prob(rows).withColumnRenamed("prob", f"prob_{size}")
+        losses = [F.avg(log_loss(F.col(f"prob_{size}"), F.col("bought"))) for size in sizes]
+        return dict(zip(sizes, rows.agg(*losses).first(), strict=True))
 
 
 @dataclass(frozen=True)
@@ -118,9 +125,9 @@ def classify(classifier: Classifier, features: DataFrame) -> DataFrame:
 def tree_examples(labelled: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
     """The training rows as weighted, checkpointed examples that any number of fits can share.
 
-    Users whom the trees cannot tell apart become one example per label. Spark picks its split
-    points from a seeded sample, so examples are placed by their values: how the input was stored
-    changes nothing.
+    Users with equal inputs become one example per label. Spark picks its split points from a
+    seeded sample of each partition, so the partitions follow from the examples alone: neither the
+    way the input was stored nor the size of the cluster changes the model.
     """
     require_columns(labelled.columns, [*inputs, "bought"], "the training table")
     seen = labelled.select(*map(_tree_input, inputs), "bought")
@@ -128,8 +135,7 @@ def tree_examples(labelled: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFr
     size = patterns.count()
     if not size:
         raise NothingToLearnError()
-    cores = labelled.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(max(min(size / FEWEST_ROWS_PER_TASK, cores), size / MOST_ROWS_PER_TASK))
+    tasks = math.ceil(max(min(size / FEWEST_ROWS_PER_TASK, USUAL_TASKS), size / MOST_ROWS_PER_TASK))
     placed = patterns.repartition(tasks, *inputs).sortWithinPartitions(*inputs, "bought")
     return checkpoint(placed.select(_as_vector(inputs), "bought", "count"))
 

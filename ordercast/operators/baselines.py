@@ -13,23 +13,23 @@ from ordercast.functions.windows import TRAILING_DAYS, WHOLE_WINDOW, DateWindow,
 from ordercast.operators.features import listed_users
 from ordercast.operators.list_scores import own_list_scores
 from ordercast.operators.lists import first_in_order
-from ordercast.periods import history_window, outcome_window
+from ordercast.periods import history_before, outcome_window
 
 MID_MONTH_DAY = 15
 
 
 def _rules() -> dict[str, Column]:
-    """The order in which each rule lists users."""
+    """The value by which each rule lists users, the smallest first and null last."""
     return {
-        "most_order_days": F.desc("n_order_days"),
-        "latest_order": F.asc_nulls_last("days_since_order"),
-        "latest_action": F.asc_nulls_last("days_since_action"),
+        "most_order_days": -F.col("n_order_days"),
+        "latest_order": F.col("days_since_order"),
+        "latest_action": F.col("days_since_action"),
     }
 
 
 def due_date(cutoff: date) -> Column:
     """The last order plus the user's usual gap, kept within the month; mid-month without a gap."""
-    due = F.floor("median_gap").cast("int") - F.col("days_since_order")
+    due = F.floor("median_gap").cast("int") - (F.col("days_since_order") + 1)
     day = F.least(F.greatest(F.coalesce(due, F.lit(MID_MONTH_DAY)), F.lit(0)), F.lit(NO_ORDER_DAY))
     return F.date_add(F.lit(cutoff), day)
 
@@ -37,7 +37,8 @@ def due_date(cutoff: date) -> Column:
 def rule_scores(users: DataFrame, cutoff: date, length: int) -> DataFrame:
     """Make each rule's list and score it as the models' list is scored.
 
-    ``users`` holds ``timelines.recency_and_gaps`` and ``true_date``. Every rule reads it once.
+    ``users`` holds ``timelines.recency_and_gaps`` as of the day before the cut-off, and
+    ``true_date``. It is read several times.
     """
     dated = users.withColumn("pred_date", due_date(cutoff))
     scores = [
@@ -54,7 +55,7 @@ def _buyers_by_recency(profiles: DataFrame, orders: DataFrame, cutoffs: list[dat
     months = []
     for cutoff in cutoffs:
         day = F.date_diff("o_date", F.lit(cutoff))
-        idle_days = -F.max(F.when(history_window(cutoff).contains("o_date"), day))
+        idle_days = -F.max(F.when(history_before(cutoff).contains("o_date"), day))
         shortest_window = F.coalesce(
             *[F.when(idle_days <= days, days) for days in TRAILING_DAYS],
             F.when(idle_days.isNotNull(), WHOLE_WINDOW),
@@ -66,7 +67,7 @@ def _buyers_by_recency(profiles: DataFrame, orders: DataFrame, cutoffs: list[dat
                 F.min(F.when(outcome_window(cutoff).contains("o_date"), day)).alias("first_day"),
             )
         )
-    span = DateWindow.spanning([history_window(min(cutoffs)), outcome_window(max(cutoffs))])
+    span = DateWindow.spanning([history_before(min(cutoffs)), outcome_window(max(cutoffs))])
     return (
         orders.where(span.contains("o_date"))
         .groupBy("user_id")
@@ -82,8 +83,8 @@ def _buyers_by_recency(profiles: DataFrame, orders: DataFrame, cutoffs: list[dat
 def best_days(profiles: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
     """The day that earns a month's buyers the most date credit, and what it earns a month later.
 
-    Buyers are grouped by the shortest trailing window that holds their last order: 0 if only the
-    whole history does, null if they had none. A tie goes to the earlier day.
+    Buyers are grouped by the shortest trailing window that holds their last order before the
+    cut-off: 0 if only the whole history does, null if they had none. A tie goes to the earlier day.
     """
     counts = _buyers_by_recency(profiles, orders, [cutoff, add_months(cutoff, 1)])
     in_training = F.when(F.col("cutoff_date") == cutoff, F.col("count"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+import logging
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercast.functions.scoring import forecast_date, usable_estimate
+from ordercast.functions.scoring import forecast_date, forecast_day, usable_estimate
 from ordercast.functions.windows import DateWindow
 from ordercast.operators.ranking import number_in_order
 from ordercast.operators.skew import lookup, salted_lookup
@@ -16,6 +19,9 @@ from ordercast.sources.folders import materialize
 LIST_LENGTH = 50_000
 # With more scores than this many lists would hold, it pays to find the last listed day first.
 SORTED_WHOLE_UP_TO = 10
+# One task ranks at most this many times a list's length, or a sample's size if that is more.
+RANKED_AT_ONCE = 3
+PIVOT_SAMPLE = 2_000
 # Each fault count of a list, and the reason that it counts.
 FAULTS = {
     "n_null_users": "null_user",
@@ -24,21 +30,50 @@ FAULTS = {
     "n_bad_dates": "bad_date",
 }
 
+log = logging.getLogger(__name__)
+
 
 def _list_order() -> list[Column]:
     """Soonest first, then likeliest first with unknown chances last, then by user."""
     return [F.col("pred_date"), F.nanvl("prob", F.lit(None)).desc_nulls_last(), F.col("user_id")]
 
 
+def contenders(rows: DataFrame, order: list[Column], length: int) -> DataFrame:
+    """The first ``length`` rows by ascending values, nulls last, and a bounded number after them.
+
+    A sample suggests the last row worth keeping, and a count proves that enough come before it.
+    Each such cut leaves about a hundredth. The order has no ties, and the rows had best be stored.
+    """
+    parts = [part for value in order for part in (value.isNull(), value)]
+    key = F.struct(*[part.alias(f"part_{n}") for n, part in enumerate(parts)]).alias("key")
+    n_rows, seeds = rows.count(), itertools.count()
+    while n_rows > RANKED_AT_ONCE * max(length, PIVOT_SAMPLE):
+        expected = PIVOT_SAMPLE * length / n_rows
+        sample = rows.select(key).sample(PIVOT_SAMPLE / n_rows, next(seeds))
+        pivot = sample.orderBy("key").take(math.ceil(expected + 4 * math.sqrt(expected) + 4))[-1]
+        kept = rows.where(key <= F.struct(*map(F.lit, pivot.key)).cast(sample.schema[0].dataType))
+        if (n_kept := kept.count()) >= length:
+            rows, n_rows = kept, n_kept
+    return rows
+
+
 def first_in_order(rows: DataFrame, order: list[Column], length: int) -> DataFrame:
-    """The first rows in an order, with ``list_pos``. Only ``length`` rows reach the window."""
-    position = F.row_number().over(Window.orderBy(order)).cast("bigint")
-    return rows.orderBy(order).limit(length).select(position.alias("list_pos"), "*")
+    """The first rows with ``list_pos``. Only the ``contenders`` reach the task that ranks them."""
+    position = F.row_number().over(Window.orderBy([value.asc_nulls_last() for value in order]))
+    ranked = contenders(rows, order, length).select(position.cast("bigint").alias("list_pos"), "*")
+    return ranked.where(F.col("list_pos") <= length)
 
 
 def top_list(scored: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """The list of the users who are expected soonest."""
-    return first_in_order(scored.select("user_id", "prob", "pred_date"), _list_order(), length)
+    """The list of the users who are expected soonest, then likeliest, then by user.
+
+    Users are ranked by their estimated day even where it lies beyond the last possible date.
+    """
+    users = materialize(scored.select("user_id", "prob", "pred_date", "day_estimate"))
+    if n_capped := users.where(f"pred_date = DATE'{date.max}'").count():
+        log.warning("the forecast of %d user(s) is written as %s", n_capped, date.max)
+    order = [forecast_day(F.col("day_estimate")), -F.col("prob"), F.col("user_id")]
+    return first_in_order(users, order, length).drop("day_estimate")
 
 
 def _days_within_reach(dated: DataFrame, length: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.encoding import age_bucket
 from ordercast.functions.windows import DateWindow
-from ordercast.operators.changes import changed_values, value_pairs
+from ordercast.operators.changes import value_pairs
 from ordercast.operators.labels import first_order_dates
 from ordercast.sources.literals import small_table
 from ordercast.sources.schemas import FEATURES
@@ -131,15 +131,16 @@ def feature_drift(both: DataFrame) -> DataFrame:
     return _row_per_feature(report).fillna(0)
 
 
-def change_summary(old: DataFrame, new: DataFrame) -> DataFrame:
-    """For each feature, the users whose value differs between two feature tables, and by how much.
+def change_summary(both: DataFrame) -> DataFrame:
+    """For each feature, the users whose ``old_*`` and ``new_*`` values differ, and by how much.
 
     ``n_appeared`` counts those who had no value before. ``mean_change`` is over the changed users,
     takes a null as 0, and is null for ``o_area``, which is a code.
     """
     change = F.zeroifnull("new_value") - F.zeroifnull("old_value")
     report = (
-        changed_values(old, new)
+        value_pairs(both)
+        .where("NOT old_value <=> new_value")
         .groupBy("feature")
         .agg(
             F.count("*").alias("n_changed"),

@@ -16,6 +16,7 @@ SLICE_ROWS = 100_000
 SIGHTINGS_PER_SLICE = 100
 # Only this many keys are split. Any other key holds under 1/10,000 of the rows and joins whole.
 MAX_SPLIT_KEYS = 10_000
+COPIES_MADE_IN_PLACE = 8
 
 
 def lookup(
@@ -101,10 +102,15 @@ def salted_lookup(
 
 
 def repeat_rows(rows: DataFrame, times: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Give each row as often as its column ``times`` says, sharing a large count among tasks."""
+    """Give each row as often as its column ``times`` says.
+
+    Only rows with many copies are shuffled, so that a large count is shared among tasks.
+    """
     kept = [name for name in rows.columns if name != times]
-    slices = rows.select(
-        *kept, F.explode(F.sequence(F.col(times), F.lit(1), F.lit(-slice_rows))).alias("_left")
+    is_few = F.col(times) <= COPIES_MADE_IN_PLACE
+    slices = rows.where(~is_few).select(
+        *kept, F.explode(F.sequence(F.col(times), F.lit(1), F.lit(-slice_rows))).alias(times)
     )
-    copies = F.array_repeat(F.lit(True), F.least("_left", F.lit(slice_rows)).cast("int"))
-    return slices.repartition(*slices.columns).withColumn("_copy", F.explode(copies)).select(kept)
+    spread = slices.repartition(*kept, times).withColumn(times, F.least(times, F.lit(slice_rows)))
+    copies = F.explode(F.array_repeat(F.lit(True), F.col(times).cast("int")))
+    return rows.where(is_few).unionByName(spread).withColumn("_copy", copies).select(kept)

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from ordercast.errors import require_columns
 from ordercast.functions.scoring import target_day
-from ordercast.functions.windows import DateWindow
 from ordercast.operators.features import feature_table
 from ordercast.operators.labels import purchase_labels
-from ordercast.periods import history_window, outcome_window
+from ordercast.periods import history_before, history_window, outcome_window
 from ordercast.sources.schemas import FEATURE_TABLE, LABEL_TABLE
 from ordercast.sources.tables import Shop
 
@@ -58,8 +57,7 @@ def leak_free_rows(shop: Shop, cutoff: date) -> DataFrame:
 
     ``leaked`` tells whether including that day would have changed any of the user's inputs.
     """
-    shared = history_window(cutoff)
-    windows = {"": DateWindow(shared.start, cutoff, end_included=False), "shared_": shared}
+    windows = {"": history_before(cutoff), "shared_": history_window(cutoff)}
     labels = purchase_labels(shop.profiles, shop.orders, outcome_window(cutoff))
     unchanged = " AND ".join(f"{name} <=> shared_{name}" for name in CLASSIFIER_INPUTS)
     return feature_table(shop, windows, labels).selectExpr(

@@ -15,6 +15,11 @@ def history_window(cutoff: date) -> DateWindow:
     return DateWindow(add_months(cutoff, -HISTORY_MONTHS), cutoff)
 
 
+def history_before(cutoff: date) -> DateWindow:
+    """The same months without the cut-off day, so that they hold nothing of what is forecast."""
+    return DateWindow(history_window(cutoff).start, cutoff, end_included=False)
+
+
 def outcome_window(cutoff: date) -> DateWindow:
     """The month that is forecast. It shares the cut-off day with the history window."""
     return DateWindow(cutoff, add_months(cutoff, 1))

@@ -10,7 +10,7 @@ from ordercast.operators import baselines
 from ordercast.operators.labels import buyers
 from ordercast.operators.lists import LIST_LENGTH
 from ordercast.operators.timelines import recency_and_gaps
-from ordercast.periods import SCORING_CUTOFF, TRAINING_CUTOFF, history_window, outcome_window
+from ordercast.periods import SCORING_CUTOFF, TRAINING_CUTOFF, history_before, outcome_window
 from ordercast.sources.folders import materialize
 from ordercast.sources.tables import read_table
 
@@ -24,11 +24,12 @@ def baseline_list_scores(
     """Score the lists that three rules of thumb give: most order days, latest order, latest action.
 
     The scores are those of ``forecast_cycle_with_restart``, so the two can be set side by side.
+    The rules see nothing of the cut-off day, whose orders are among those to be forecast.
     """
     profiles = read_table(spark, data_dir, "user_profiles")
     orders = read_table(spark, data_dir, "user_orders")
     actions = read_table(spark, data_dir, "user_actions")
-    timing = recency_and_gaps(profiles, orders, actions, history_window(cutoff))
+    timing = recency_and_gaps(profiles, orders, actions, history_before(cutoff))
     users = timing.join(buyers(orders, outcome_window(cutoff)), "user_id", "left")
     return baselines.rule_scores(materialize(users), cutoff, list_length)
 

@@ -5,9 +5,9 @@ from ordercast.plans import features_sql
 _MAY_USERS = f"""
 SELECT *,
        DATE '2017-05-01'
-           + least(greatest(coalesce(floor(median_gap) - days_since_order, 15), 0), 30)::INT
+           + least(greatest(coalesce(floor(median_gap) - days_since_order - 1, 15), 0), 30)::INT
            - earliest_date AS error_days
-FROM ({features_sql.recency_and_gaps("2016-08-01", "2017-05-01")})
+FROM ({features_sql.recency_and_gaps("2016-08-01", "2017-04-30")})
 JOIN ({features_sql.labels("2017-05-01", "2017-06-01")}) USING (user_id)
 """
 
@@ -28,15 +28,15 @@ BASELINE_LIST_SCORES = " UNION ALL ".join(
 )
 
 
-def _credit_by_day(start: str, cutoff: str, end: str) -> str:
+def _credit_by_day(start: str, eve: str, cutoff: str, end: str) -> str:
     """The mean credit that each day would earn among a month's buyers, by their recency."""
-    windows = " ".join(f"WHEN days_since_order <= {n} THEN {n}" for n in features_sql.LENGTHS)
+    windows = " ".join(f"WHEN days_since_order < {n} THEN {n}" for n in features_sql.LENGTHS)
     return f"""
-    SELECT CASE {windows} WHEN days_since_order > 90 THEN 0 END AS recency_window,
+    SELECT CASE {windows} WHEN days_since_order >= 90 THEN 0 END AS recency_window,
            guess::INT AS guess, count(*) AS buyers,
            avg(10 / (10 + pow(earliest_date - DATE '{cutoff}' - guess, 2))) AS credit
     FROM (
-        SELECT *, unnest(range(31)) AS guess FROM ({features_sql.recency_and_gaps(start, cutoff)})
+        SELECT *, unnest(range(31)) AS guess FROM ({features_sql.recency_and_gaps(start, eve)})
         JOIN ({features_sql.labels(cutoff, end)}) USING (user_id) WHERE bought = 1
     ) GROUP BY ALL
     """
@@ -46,8 +46,8 @@ BEST_FORECAST_DAYS = f"""
 SELECT april.recency_window, april.guess AS best_day,
        april.buyers AS train_buyers, april.credit AS train_credit,
        coalesce(may.buyers, 0) AS next_buyers, may.credit AS next_credit
-FROM ({_credit_by_day("2016-07-01", "2017-04-01", "2017-05-01")}) april
-LEFT JOIN ({_credit_by_day("2016-08-01", "2017-05-01", "2017-06-01")}) may
+FROM ({_credit_by_day("2016-07-01", "2017-03-31", "2017-04-01", "2017-05-01")}) april
+LEFT JOIN ({_credit_by_day("2016-08-01", "2017-04-30", "2017-05-01", "2017-06-01")}) may
   ON april.recency_window IS NOT DISTINCT FROM may.recency_window AND april.guess = may.guess
 QUALIFY row_number() OVER (
     PARTITION BY april.recency_window ORDER BY round(april.credit, 9) DESC, april.guess

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordercast import periods
 from ordercast.concurrency import run_together
-from ordercast.functions.windows import DateWindow
+from ordercast.functions.windows import DateWindow, add_months
 from ordercast.operators import snapshots, training_sets
 from ordercast.operators.features import feature_table
 from ordercast.operators.labels import purchase_labels
@@ -18,7 +18,7 @@ from ordercast.plans.ingest import land_shop
 from ordercast.sources import handover
 from ordercast.sources.folders import materialize, output_folder
 from ordercast.sources.header_csv import read_csv_in_order, write_csv
-from ordercast.sources.schemas import FEATURE_TABLE, LABEL_TABLE
+from ordercast.sources.schemas import FEATURE_TABLE, FEATURES, LABEL_TABLE
 from ordercast.sources.snapshot_table import SnapshotTable
 from ordercast.sources.tables import Shop, read_shop
 
@@ -54,6 +54,28 @@ def export_shop(
     return users
 
 
+def export_for_forecast(shop: Shop, output_dir: str, cutoff: date) -> list[str]:
+    """Write and name the training feature, label and scoring feature folders of a forecast.
+
+    The two feature windows share all but a month, so one pass over the facts serves both.
+    """
+    before = add_months(cutoff, -1)
+    history, outcome = periods.history_window(before), periods.outcome_window(before)
+    scoring = periods.history_window(cutoff)
+    labels = purchase_labels(shop.profiles, shop.orders, outcome, keep_unlisted=True)
+    users = materialize(feature_table(shop, {"": history, "scoring_": scoring}, labels))
+    renamed = [f"scoring_{name} AS {name}" for name in FEATURES]
+    listed = users.where("user_id IS NOT NULL")
+    tables = {
+        handover.feature_folder(output_dir, history): users.select(*FEATURE_TABLE),
+        handover.label_folder(output_dir, outcome): users.select(*LABEL_TABLE),
+        handover.feature_folder(output_dir, scoring): listed.selectExpr("user_id", *renamed),
+    }
+    writes = [partial(write_csv, rows, folder) for folder, rows in tables.items()]
+    run_together(users.sparkSession, writes)
+    return list(tables)
+
+
 def feature_label_export(
     spark: SparkSession,
     data_dir: str,

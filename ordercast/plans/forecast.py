@@ -25,7 +25,7 @@ from ordercast.operators.list_scores import own_list_scores
 from ordercast.operators.lists import LIST_LENGTH, top_list
 from ordercast.operators.training_sets import labelled_features, training_rows
 from ordercast.periods import history_window, outcome_window
-from ordercast.plans.exports import export_shop, fill_snapshots
+from ordercast.plans.exports import export_for_forecast, fill_snapshots
 from ordercast.sources import folders, handover
 from ordercast.sources.snapshot_table import SnapshotTable
 from ordercast.sources.tables import read_shop, read_table
@@ -80,18 +80,11 @@ def purchase_forecast_submission(
     CSV file of users and dates in list order, and ``models`` both fitted models.
     """
     shop, output_dir = read_shop(spark, data_dir), folders.output_folder(spark, output_dir)
-    before = add_months(cutoff, -1)
-    history, outcome = history_window(before), outcome_window(before)
-    scoring = history_window(cutoff)
-    export = partial(export_shop, shop, output_dir)
-    run_together(spark, [partial(export, history, outcome), partial(export, scoring, None)])
     return forecast_from_folders(
         spark,
-        handover.feature_folder(output_dir, history),
-        handover.label_folder(output_dir, outcome),
-        handover.feature_folder(output_dir, scoring),
+        *export_for_forecast(shop, output_dir, cutoff),
         output_dir,
-        label_start=before,
+        label_start=add_months(cutoff, -1),
         cutoff=cutoff,
         list_length=list_length,
         n_trees=n_trees,
@@ -133,7 +126,8 @@ class ForecastCycle:
     """One month's forecast as stages, each of which is skipped once its folder is complete.
 
     Features and labels come from the output folder's snapshots. The rest goes to
-    ``forecast_<cutoff>``: ``models``, ``list``, ``submission``, ``outcomes`` and ``scores``.
+    ``forecast_<cutoff>``: ``models``, ``list``, ``submission``, ``outcomes`` and ``scores``. A
+    stage that is built again voids those that were made from it.
     """
 
     spark: SparkSession
@@ -170,18 +164,22 @@ class ForecastCycle:
         truth = buyers(orders, outcome_window(self.cutoff))
         return entries.join(truth, "user_id", "left").select(*entries.columns, "true_date")
 
-    def _stage(self, name: str, build: Callable[[], DataFrame], redo: bool = False) -> DataFrame:
-        if redo:
-            return folders.write_table(build(), f"{self.folder}/{name}")
-        return folders.fetch_table(self.spark, f"{self.folder}/{name}", build)
+    def _stage(
+        self, name: str, source: str, build: Callable[[], DataFrame], redo: bool = False
+    ) -> DataFrame:
+        folder, source = f"{self.folder}/{name}", f"{self.folder}/{source}"
+        folders.derive(
+            self.spark, folder, source, lambda: folders.write_table(build(), folder), redo
+        )
+        return self.spark.read.parquet(folder)
 
     def run(self, rescore: bool = False) -> tuple[DataFrame, DataFrame]:
         """The list with each user's ``true_date``, and its one row of scores."""
-        entries = self._stage("list", self._make_list)
-        if not folders.is_complete(self.spark, f"{self.folder}/submission"):
-            handover.write_submission(entries, self.folder)
-        outcomes = self._stage("outcomes", partial(self._judge, entries), redo=rescore)
-        return outcomes, self._stage("scores", partial(own_list_scores, outcomes), redo=rescore)
+        entries = folders.fetch_table(self.spark, f"{self.folder}/list", self._make_list)
+        submit = partial(handover.write_submission, entries, self.folder)
+        folders.derive(self.spark, f"{self.folder}/submission", f"{self.folder}/list", submit)
+        outcomes = self._stage("outcomes", "list", partial(self._judge, entries), redo=rescore)
+        return outcomes, self._stage("scores", "outcomes", partial(own_list_scores, outcomes))
 
 
 def forecast_cycle_with_restart(

@@ -5,15 +5,14 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordercast import periods
-from ordercast.functions.windows import DateWindow
+from ordercast.functions.windows import DateWindow, DeliveredWindow
 from ordercast.operators import profiling
 from ordercast.operators.changes import NEW, OLD
 from ordercast.operators.features import feature_table
 from ordercast.operators.training_sets import labelled_features
-from ordercast.sources.tables import Shop, read_shop, read_table
+from ordercast.sources.tables import read_shop, read_table
 
 
 def purchase_rate_by_segment(
@@ -73,12 +72,7 @@ def late_delivery_feature_gaps(
     Models are trained on complete months but score on what has been delivered ``wait_days`` after
     the cut-off. This measures the difference, and so what it would gain to wait longer.
     """
-    shop, window = read_shop(spark, data_dir), periods.history_window(cutoff)
-    in_time = F.col("loaded_at") < cutoff + timedelta(days=wait_days + 1)
-    known = Shop(
-        profiles=shop.profiles,
-        orders=shop.orders.where(in_time),
-        actions=shop.actions.where(in_time),
-        comments=shop.comments.where(in_time),
-    )
-    return profiling.change_summary(feature_table(known, window), feature_table(shop, window))
+    window, deadline = periods.history_window(cutoff), cutoff + timedelta(days=wait_days + 1)
+    known = DeliveredWindow(window.start, window.end, delivered_before=deadline)
+    both = feature_table(read_shop(spark, data_dir), {OLD: known, NEW: window})
+    return profiling.change_summary(both)

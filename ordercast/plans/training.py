@@ -197,14 +197,14 @@ def boosting_learning_curve(
             partial(_stored_examples, shop, add_months(cutoff, 1)),
         ],
     )
+    sizes = [*range(step, n_trees, step), n_trees]
     train_losses, next_losses = run_together(
-        spark, [partial(classifier.losses_by_size, rows) for rows in (training, held_out)]
+        spark, [partial(classifier.losses_by_size, rows, sizes) for rows in (training, held_out)]
     )
-    sizes = [*range(step, n_trees, step), n_trees]
-    best = min(sizes, key=lambda size: next_losses[size - 1])
+    best = min(sizes, key=next_losses.get)
     return small_table(
         spark,
-        [(size, train_losses[size - 1], next_losses[size - 1], size == best) for size in sizes],
+        [(size, train_losses[size], next_losses[size], size == best) for size in sizes],
         {"n_trees": "int", "train_loss": "double", "next_loss": "double", "best": "boolean"},
     )
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -45,22 +46,56 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(bytearray(text, "utf-8"))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Leave the marker in a folder that took several writes to fill."""
-    file_system, location = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    file_system.create(location).close()
+    write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
 
 
-def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]:
-    """The numbers n of the subfolders named ``label=n``, ascending."""
+def _children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    matches = (re.fullmatch(rf"{label}=(-?\d+)", name) for name in names)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]:
+    """The numbers n of the subfolders named ``label=n``, ascending."""
+    matches = (re.fullmatch(rf"{label}=(-?\d+)", name) for name in _children(spark, folder))
     return sorted(int(match[1]) for match in matches if match)
 
 
+def derive(
+    spark: SparkSession, folder: str, source: str, write: Callable[[], object], redo: bool = False
+) -> None:
+    """Call ``write`` to fill a folder, unless it was filled from the source folder as it is now.
+
+    Spark gives the files of every write new names. So writing the source again voids all that was
+    derived from it, even if the run stops straight after.
+    """
+    edition = hashlib.sha256("/".join(_children(spark, source)).encode()).hexdigest()[:16]
+    marker = f"{folder}/_FROM_{edition}"
+    if not redo and is_complete(spark, folder) and exists(spark, marker):
+        log.info("reusing %s", folder)
+        return
+    log.info("building %s", folder)
+    write()
+    write_text(spark, marker, "")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
@@ -90,12 +125,12 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
+def replacing(rows: DataFrame, marked: bool = True) -> DataFrameWriter:
     """A writer that replaces its whole folder and marks it, whatever the cluster's defaults."""
     return (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked)
     )
 
 
@@ -114,14 +149,17 @@ def fetch_table(spark: SparkSession, folder: str, build: Callable[[], DataFrame]
     return write_table(build(), folder)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new path in the shared folder, which an enclosing ``removing_scratch`` block clears."""
-    folder = new_folder(spark, "scratch")
+def _as_scratch(folder: str) -> str:
     if (made := _scratch_to_remove.get()) is not None:
         made.append(folder)
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, which an enclosing ``removing_scratch`` block clears."""
+    return _as_scratch(new_folder(spark, "scratch"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive executors."""
     return write_table(rows, scratch_folder(rows.sparkSession))
@@ -129,7 +167,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def removing_scratch(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the folders that ``materialize`` made in it, and nothing else.
+    """When the block ends, remove the scratch tables and checkpoints made in it, and no more.
 
     A job's result may read from them, so it has to be used or written inside the block.
     """
@@ -149,4 +187,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _as_scratch(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return kept

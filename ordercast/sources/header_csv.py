@@ -21,6 +21,8 @@ def read_csv(
 
     No types are inferred, so only one line is read up front. A declared column that the header
     lacks is an error unless it is ``optional``; so is a file whose header differs from the rest.
+    A value that does not fit its type, such as ``2.0`` for a count, stops the job with the name of
+    its file rather than turning into a null.
     """
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     require_columns(header, [name for name in schema if name not in optional], path)
@@ -30,7 +32,8 @@ def read_csv(
 
 def read_csv_in_order(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read files whose header is known to be exactly the schema's names."""
-    return spark.read.options(**CSV_OPTIONS, enforceSchema="false").schema(ddl(schema)).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS, enforceSchema="false", mode="FAILFAST")
+    return reader.schema(ddl(schema)).csv(path)
 
 
 def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:

@@ -5,15 +5,16 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 
 from ordercast.plans.exports_sql import labelled_features
 from ordercast.sources.schemas import TABLES
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, tables=TABLES):
     """The result of DuckDB SQL over a data folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
@@ -47,7 +48,8 @@ def rows_of(table):
 
 def _close(left, right):
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right
 
 
@@ -60,6 +62,13 @@ def assert_same(actual, expected):
     assert actual.num_rows == expected.num_rows
 
 
+def assert_rows(actual, expected):
+    """The result holds these tuples, in any order of rows."""
+    actual = actual.toArrow() if hasattr(actual, "toArrow") else actual
+    records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same(actual, pa.Table.from_pylist(records, actual.schema))
+
+
 def csv_files(folder):
     """The lines of each CSV file in a folder, as lists of fields."""
     paths = sorted(Path(folder).glob("*.csv"))

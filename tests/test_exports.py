@@ -12,12 +12,20 @@ from ordercast.errors import MissingColumnsError
 from ordercast.functions.windows import DateWindow
 from ordercast.operators.training_sets import training_rows
 from ordercast.plans import exports, exports_sql, features, monthly
-from ordercast.sources import handover
+from ordercast.sources import folders, handover
 from ordercast.sources.schemas import ACTION_FEATURES, FEATURES
 from ordercast.sources.snapshot_table import SnapshotTable
-from ordercast.sources.tables import EXPORT_NAMES
+from ordercast.sources.tables import EXPORT_NAMES, read_shop
 from tests import made_up_shop
-from tests.helpers import assert_same, csv_files, file_stamps, leave_half_written, rows_of, run_sql
+from tests.helpers import (
+    assert_same,
+    csv_files,
+    file_stamps,
+    leave_half_written,
+    plan_of,
+    rows_of,
+    run_sql,
+)
 
 LOADED = "2017-06-01 02:00:00"
 FEATURE_FOLDER = "feat_2016-07-01_2017-04-01"
@@ -150,6 +158,34 @@ def test_a_missing_column_is_named(spark, tmp_path):
         handover.read_features(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("line", ["2,2017-04-03,1.0", "2,2017/04/03,1", "2,2017-04-03"])
+def test_an_unreadable_value_stops_the_job_and_names_its_file(spark, tmp_path, line):
+    # The damaged lines are made up for the test.
+    (tmp_path / "labels.csv").write_text(f"user_id,earliest_date,bought\n1,,0\n{line}\n")
+    with pytest.raises(Exception, match=r"FAILED_READ_FILE.*labels\.csv"):
+        handover.read_labels(spark, str(tmp_path)).collect()
+
+
+def test_a_forecast_exports_both_windows_from_one_scan(spark, awkward_dir, out, monkeypatch):
+    plans = []
+
+    def store_and_record(rows):
+        plans.append(plan_of(rows))
+        return folders.materialize(rows)
+
+    monkeypatch.setattr(exports, "materialize", store_and_record)
+    shop = read_shop(spark, awkward_dir)
+    training, labels, scoring = exports.export_for_forecast(shop, out, periods.SCORING_CUTOFF)
+
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("a_date" in scan for scan in scans) == 1
+    expected = run_sql(exports_sql.FEATURE_LABEL_EXPORT, awkward_dir)
+    assert_same(handover.read_features(spark, training), expected.select(["user_id", *FEATURES]))
+    assert_same(handover.read_labels(spark, labels), expected.drop_columns(FEATURES))
+    expected = run_sql(exports_sql.SCORING_FEATURE_EXPORT, awkward_dir)
+    assert_same(handover.read_features(spark, scoring), expected)
+
+
 def test_training_rows_need_a_user_and_a_label(spark, tiny_dir, out, tmp_path):
     exports.feature_label_export(spark, tiny_dir, out)
     labels = tmp_path / "labels.csv"

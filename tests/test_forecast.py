@@ -11,15 +11,18 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from ordercast import periods
 from ordercast.concurrency import run_together
 from ordercast.errors import MissingColumnsError, NothingToLearnError
+from ordercast.models import classifiers
 from ordercast.models.classifiers import INPUTS
 from ordercast.models.forecaster import DAY_INPUTS, Forecaster
 from ordercast.models.saved import CLASSIFIER, SavedModels
 from ordercast.operators.training_sets import labelled_features
 from ordercast.plans import exports_sql, forecast, training
+from ordercast.sources import folders
 from ordercast.sources.tables import read_shop
 from tests import brute_force, made_up_shop
 from tests.helpers import (
@@ -166,6 +169,45 @@ def test_saved_models_replace_earlier_ones_and_score_as_before(spark, awkward_di
             loaded.forecast(rows.drop(needed), MAY)
 
 
+def labelled_by_quantity(spark, quantity, bought):
+    others = [f"bigint(1) AS {name}" for name in INPUTS if name != "o_sku_sum"]
+    columns = [f"bigint({quantity}) AS o_sku_sum", f"int({bought}) AS bought", *others]
+    return spark.range(600).selectExpr(*columns)
+
+
+@pytest.mark.parametrize("others, buyers", [(8, 10), (1_000_000, 1_000_001), ("NULL", 0)])
+def test_trees_tell_close_quantities_apart(spark, others, buyers):
+    rows = labelled_by_quantity(spark, f"if(id % 2 = 1, {buyers}, {others})", "id % 2")
+    scored = classifiers.fit_boosted(rows, FEW_TREES).with_prob(rows).toArrow()
+    assert brute_force.roc_area(scored["prob"], scored["bought"]) >= 0.99
+
+
+def test_the_examples_lie_alike_on_any_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "FEWEST_ROWS_PER_TASK", 100)
+    rows, layouts = labelled_by_quantity(spark, "id", "id % 2"), []
+    for cores in (2, 400):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        examples = classifiers.tree_examples(rows)
+        layouts.append(examples.selectExpr("spark_partition_id() AS task", "*").collect())
+    assert layouts[0] == layouts[1] and len({row.task for row in layouts[0]}) == 6
+
+
+def test_the_checkpoint_of_the_examples_counts_as_scratch(spark):
+    shared = Path(folders.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("rdd-*"))
+    with folders.removing_scratch(spark):
+        classifiers.tree_examples(labelled_by_quantity(spark, "id", "id % 2"))
+        assert set(shared.rglob("rdd-*")) - before
+    assert not set(shared.rglob("rdd-*")) - before
+
+
+def test_a_certain_and_wrong_call_costs_no_more_than_the_floor(spark):
+    classifier = classifiers.fit_boosted(labelled_by_quantity(spark, "id % 2", "id % 2"), 1)
+    classifier.trees._java_obj.treeWeights()[0] = 50.0
+    contrary = labelled_by_quantity(spark, "id % 2", "1 - id % 2")
+    assert classifier.losses_by_size(contrary, [1]) == pytest.approx({1: -np.log(1e-6)})
+
+
 def test_nothing_is_learned_from_no_users(spark, tmp_path):
     with pytest.raises(NothingToLearnError):
         training.boosted_purchase_classifier(spark, made_up_shop.write(tmp_path))
@@ -193,7 +235,9 @@ def test_the_cycle_scores_its_list_and_resumes(spark, awkward_dir, out):
     assert file_stamps(out) == stamps
 
     month = f"{out}/forecast_{MAY}"
-    finished = file_stamps(f"{out}/store") | file_stamps(f"{month}/models/classifier")
+    snapshots = file_stamps(f"{out}/snapshots")
+    finished = snapshots | file_stamps(f"{month}/models/classifier")
+    assert snapshots and len(finished) > len(snapshots)
     for marker in Path(month).rglob("_SUCCESS"):
         if marker not in finished:
             leave_half_written(marker.parent)
@@ -222,6 +266,29 @@ def test_a_list_is_judged_again_when_its_month_is_over(spark, awkward_dir, tmp_p
     assert submitted.items() < file_stamps(out).items()
 
 
+def test_a_stop_within_a_rescore_leaves_no_stale_scores(
+    spark, awkward_dir, tmp_path, out, monkeypatch
+):
+    run_cycle(spark, shop_on_the_first_of_may(tmp_path), out)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(forecast, "own_list_scores", None)
+        forecast.forecast_cycle_with_restart(spark, awkward_dir, out, rescore=True)
+
+    assert_same(run_cycle(spark, awkward_dir, out), run_cycle(spark, awkward_dir))
+
+
+def test_a_rebuilt_list_voids_every_later_stage(spark, awkward_dir, out):
+    run_cycle(spark, awkward_dir, out)
+    leave_half_written(f"{out}/forecast_{MAY}/list")
+
+    rows = forecast.forecast_cycle_with_restart(spark, awkward_dir, out, list_length=9).collect()
+
+    weights = [1 / (1 + np.log(row.list_pos)) for row in rows]
+    hits = [row.true_date is not None for row in rows]
+    assert len(rows) == 9 and rows[0].user_score == pytest.approx(np.average(hits, weights=weights))
+    assert [len(lines) for lines in csv_files(f"{out}/forecast_{MAY}/submission")] == [10]
+
+
 def test_later_facts_and_row_order_do_not_influence_the_list(spark, awkward_dir, tmp_path):
     lists = [run_cycle(spark, d) for d in (awkward_dir, shop_on_the_first_of_may(tmp_path))]
     assert_same(*[entries.select("list_pos", "user_id", "pred_date") for entries in lists])

@@ -1,10 +1,13 @@
 """Making, writing, checking and scoring lists."""
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from ordercast.operators import lists
 from ordercast.plans import evaluation, evaluation_sql
 from tests import made_up_shop
 from tests.helpers import assert_same, csv_files, rows_of, run_sql
@@ -100,3 +103,22 @@ def test_the_parts_of_a_date_score_add_up(spark, medium_dir):
         parts[row.submission_id] += row.score_part
     scores = evaluation.submission_score(spark, medium_dir).select("submission_id", "date_score")
     assert parts == pytest.approx(dict(scores.dropna().collect()))
+
+
+@pytest.mark.parametrize("partitions", [3, 120])
+def test_the_rows_for_one_task_follow_the_list_length_not_the_partitions(spark, partitions):
+    tied = ["nullif(id % 3, 0) AS day", "double(id % 2) AS prob", "id AS user_id"]
+    rows = spark.range(400_000, numPartitions=partitions).selectExpr(*tied)
+    order = [F.col("day"), -F.col("prob"), F.col("user_id")]
+
+    assert 3_000 <= lists.contenders(rows, order, 3_000).count() <= lists.RANKED_AT_ONCE * 3_000
+    entries = lists.first_in_order(rows, order, 3_000).select("list_pos", "user_id")
+    assert rows_of(entries) == list(enumerate(range(1, 18_000, 6), start=1))
+
+
+def test_users_beyond_the_last_date_are_ranked_by_their_own_day(spark, caplog):
+    estimates = [(1, 0.9, 5e30), (2, 0.1, -4e9), (3, 0.5, 4e9 + 0.5), (4, 0.7, 4e9 + 1)]
+    scored = spark.createDataFrame(estimates, "user_id bigint, prob double, day_estimate double")
+    entries = lists.top_list(scored.withColumn("pred_date", F.lit(date.max)))
+    assert [row[1] for row in rows_of(entries)] == [3, 2, 4, 1]
+    assert "4 user(s) is written as 9999-12-31" in caplog.text

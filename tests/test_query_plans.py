@@ -6,9 +6,10 @@ import pytest
 
 from ordercast import periods
 from ordercast.operators.features import feature_table
+from ordercast.operators.ranking import number_in_order
 from ordercast.operators.snapshots import feature_snapshots
 from ordercast.operators.training_sets import leak_free_rows
-from ordercast.plans import audits, features
+from ordercast.plans import audits, features, profiling
 from ordercast.session import settings
 from ordercast.sources.tables import read_shop
 from tests.helpers import plan_of
@@ -57,3 +58,12 @@ def test_the_audits_scan_each_table_once(spark, small_dir):
 
 def test_point_in_time_features_need_no_join(spark, small_dir):
     assert "Join" not in plan_of(features.order_day_point_in_time_features(spark, small_dir))
+
+
+def test_late_deliveries_are_compared_in_one_scan_per_table(spark, small_dir):
+    assert plan_of(profiling.late_delivery_feature_gaps(spark, small_dir)).count("FileScan") == 4
+
+
+def test_ranked_rows_are_not_shuffled_again_after_their_sort(spark):
+    rows = spark.range(1000).selectExpr("id", "string(id % 3) AS model")
+    assert shuffles(number_in_order(rows, ["model"], ["id"])) == 0

@@ -64,6 +64,20 @@ def test_rows_are_repeated_exactly_and_by_many_tasks(spark):
     assert largest_task_share(repeated) < 0.25
 
 
+def test_rows_with_few_copies_stay_in_their_task(spark):
+    rows = spark.range(100, numPartitions=4).selectExpr("id DIV 25 AS task", "id % 3 + 1 AS n")
+    repeated = repeat_rows(rows, "n")
+    assert repeated.count() == 199 and repeated.where("task != spark_partition_id()").isEmpty()
+
+
+def test_a_frequent_string_key_is_split_too(spark, facts):
+    named = facts.selectExpr("string(key) AS key", "id")
+    table = spark.range(20).selectExpr("string(id) AS key", "-id AS value")
+    joined = salted_lookup(named, table, "key", "left", slice_rows=50)
+    assert_same(joined, named.join(table, "key", "left"))
+    assert largest_task_share(joined) < 0.3
+
+
 @pytest.fixture
 def ranked(spark):
     rng = random.Random(3)
