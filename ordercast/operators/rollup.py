@@ -1,13 +1,19 @@
-"""Daily action totals, and the loads in which new deliveries are merged into them."""
+"""Daily action totals, and the loads in which new deliveries are merged into them.
+
+A *ledger* counts the rows that the totals hold by their day of delivery. Rows that turn up with a
+delivery time that has been applied already show as a day that has outgrown its count.
+"""
 
 from __future__ import annotations
 
 import operator
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordercast.functions.windows import epoch_micros
@@ -25,29 +31,47 @@ def _delivered_after(column: str, micros: int | None) -> Column:
     return F.col(column) > F.expr(f"TIMESTAMP_NTZ'1970-01-01' + INTERVAL {micros} MICROSECOND")
 
 
+def _dated_within(day_ranges: DayRanges) -> Column:
+    """Whether ``a_date`` is null or lies in one of the ranges, in a form that reaches the scan."""
+    day = F.col("a_date")
+    in_ranges = [
+        day.between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
+        for first, last in day_ranges
+    ]
+    return reduce(operator.or_, in_ranges, day.isNull())
+
+
+def _delivery_day() -> Column:
+    return F.col("loaded_at").cast("date").cast("string")
+
+
+class Ledger(NamedTuple):
+    """The last delivery time that has been applied, and the rows applied per day of delivery."""
+
+    through: int | None
+    n_rows: dict[str, int]
+
+    def with_load(self, load: Load) -> Ledger:
+        return Ledger(load.through, dict(Counter(self.n_rows) + Counter(load.n_rows)))
+
+
 @dataclass(frozen=True)
 class Load:
     """The actions delivered after one time and through another, in microseconds since 1970.
 
     ``day_ranges`` are first and last days, counted from 1970, that cover all the load's dates.
+    ``n_rows`` are its rows per day of delivery.
     """
 
     after: int | None
     through: int
     day_ranges: DayRanges
+    n_rows: dict[str, int]
 
     def _holds_action(self) -> Column:
         is_new = _delivered_after("loaded_at", self.after)
         return is_new & ~_delivered_after("loaded_at", self.through)
 
-    def _may_touch_day(self) -> Column:
-        day = F.col("a_date")
-        in_ranges = [
-            day.between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
-            for first, last in self.day_ranges
-        ]
-        return reduce(operator.or_, in_ranges, day.isNull())
-
     def merged_into(self, history: DataFrame, actions: DataFrame) -> DataFrame:
         """The new totals of the keys that this load touches.
 
@@ -55,7 +79,7 @@ class Load:
         days near this load are read from it. One shuffle both picks a key's latest total and adds
         the new actions to it.
         """
-        stored = history.where(self._may_touch_day())
+        stored = history.where(_dated_within(self.day_ranges))
         delivered = actions.where(self._holds_action()).select(
             *KEYS, "a_num", F.col("loaded_at").alias("last_loaded_at")
         )
@@ -80,24 +104,71 @@ def _few_ranges(monthly: DayRanges) -> DayRanges:
     return [(old[0][0], old[-1][1]), *recent] if old else recent
 
 
-def pending_loads(actions: DataFrame, applied: int | None, first_load_before: date) -> list[Load]:
-    """The loads delivered since the last applied one: a first load, then one per calendar month."""
-    delivery = F.col("loaded_at")
-    load_month = F.when(delivery >= first_load_before, F.trunc(delivery, "month")).alias("month")
+def _loads(actions: DataFrame, load_key: Column) -> list[Row]:
+    """Per value of the key, in order of delivery: ``through``, ``ranges`` and ``n_rows``."""
     day = F.unix_date("a_date")
-    months = (
-        actions.where(_delivered_after("loaded_at", applied))
-        .groupBy(load_month, F.trunc("a_date", "month"))
-        .agg(F.max(delivery).alias("latest"), F.min(day).alias("first"), F.max(day).alias("last"))
-        .groupBy("month")
+    month_range = F.expr("if(first IS NULL OR day IS NOT NULL, NULL, struct(first, last))")
+    day_count = F.expr("if(day IS NULL, NULL, struct(day, n))")
+    dated = actions.withColumns(
+        {"load": load_key, "month": F.trunc("a_date", "month"), "day": _delivery_day()}
+    )
+    loads = (
+        dated.groupingSets([["load", "month"], ["load", "day"]], "load", "month", "day")
+        .agg(
+            F.max("loaded_at").alias("latest"),
+            F.min(day).alias("first"),
+            F.max(day).alias("last"),
+            F.count("*").alias("n"),
+        )
+        .groupBy("load")
         .agg(
             F.max(epoch_micros("latest")).alias("through"),
-            F.collect_list(F.expr("if(first IS NULL, NULL, struct(first, last))")).alias("ranges"),
+            F.collect_list(month_range).alias("ranges"),
+            F.map_from_entries(F.collect_list(day_count)).alias("n_rows"),
         )
-        .collect()
     )
+    return sorted(loads.collect(), key=lambda load: load.through)
+
+
+def pending_loads(actions: DataFrame, applied: int | None, first_load_before: date) -> list[Load]:
+    """The loads delivered since the last applied one: a first load, then one per calendar month."""
+    delivery = F.col("loaded_at")
+    load_month = F.when(delivery >= first_load_before, F.trunc(delivery, "month"))
     loads = []
-    for month in sorted(months, key=lambda month: month.through):
-        loads.append(Load(applied, month.through, _few_ranges(month.ranges)))
-        applied = month.through
+    for load in _loads(actions.where(_delivered_after("loaded_at", applied)), load_month):
+        loads.append(Load(applied, load.through, _few_ranges(load.ranges), load.n_rows))
+        applied = load.through
     return loads
+
+
+def stragglers(actions: DataFrame, ledger: Ledger) -> tuple[DataFrame, Ledger] | None:
+    """If applied days of delivery have grown: their keys totalled afresh, and the new ledger.
+
+    Which of a day's rows are the new ones cannot be told, so this needs the rows that were applied
+    before. If some of them have left the table, it refuses rather than write totals that are short.
+    """
+    if ledger.through is None:
+        return None
+    applied = actions.where(~_delivered_after("loaded_at", ledger.through))
+    n_rows = Counter(dict(applied.groupBy(_delivery_day()).count().collect()))
+    grown, shrunk = n_rows - Counter(ledger.n_rows), Counter(ledger.n_rows) - n_rows
+    if not grown:
+        return None
+    if shrunk:
+        raise ValueError(
+            f"more rows came for the delivery of {min(grown)}, but they cannot be totalled: "
+            f"rows delivered on {min(shrunk)} are no longer in the table"
+        )
+    regrown = applied.where(_delivery_day().isin(*grown))
+    [touched] = _loads(regrown, F.lit(0))
+    totals = (
+        applied.where(_dated_within(_few_ranges(touched.ranges)))
+        .groupBy("user_id", "a_date", "a_type")
+        .agg(
+            F.sum("a_num").alias("a_num_sum"),
+            F.count("*").alias("n_rows"),
+            F.max("loaded_at").alias("last_loaded_at"),
+            F.bool_or(_delivery_day().isin(*grown)).alias("is_touched"),
+        )
+    )
+    return totals.where("is_touched").drop("is_touched"), Ledger(ledger.through, dict(n_rows))

@@ -85,15 +85,23 @@ def daily_action_rollup_upsert(
 ) -> DataFrame:
     """Merge newly delivered actions, load by load, into stored totals per user, day and type.
 
-    A version of the table is numbered by the last delivery time that it holds. That is the record
-    of what has been applied, and it is committed together with the rows. A delivery is taken to
-    become visible as a whole, and in the order of ``loaded_at``.
+    Each version of the table is committed together with a ledger of the rows that it holds. Rows
+    that arrive after their delivery time has been applied are noticed by their count, and the
+    totals that they touch are taken again. So it does not matter how deliveries are cut into runs.
     """
     actions = read_table(spark, data_dir, "user_actions")
     folder = f"{folders.output_folder(spark, output_dir)}/daily_actions"
     table = KeyedTable(spark, folder, ddl(DAILY_ACTION_TABLE), rollup.KEYS)
-    for load in rollup.pending_loads(actions, table.latest_version(), first_load_before):
-        table.upsert(load.merged_into(table.history(), actions), load.through)
+
+    def commit(totals: DataFrame, ledger: rollup.Ledger) -> rollup.Ledger:
+        table.upsert(totals, (table.latest_version() or 0) + 1, note=ledger)
+        return ledger
+
+    ledger = rollup.Ledger(*table.note() or (None, {}))
+    if (found := rollup.stragglers(actions, ledger)) is not None:
+        ledger = commit(*found)
+    for load in rollup.pending_loads(actions, ledger.through, first_load_before):
+        ledger = commit(load.merged_into(table.history(), actions), ledger.with_load(load))
     return table.read()
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,17 +15,35 @@ from ordercast.sources import folders
 from ordercast.sources.literals import empty_table
 
 COMPACT_AFTER = 16
+CONTENTS = "_contents.json"
 
 log = logging.getLogger(__name__)
 
 
+class _Contents(NamedTuple):
+    """What a version consists of: for each bucket, the subfolders that hold its rows."""
+
+    version: int | None
+    buckets: int
+    parts: dict[str, list[str]]
+    note: object = None
+
+
+def _same_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    same = " AND ".join(f"rows.{key} <=> others.{key}" for key in keys)
+    return rows.alias("rows").join(others.alias("others"), F.expr(same), how)
+
+
 class KeyedTable:
     """A table with one current row per key, changed by one writer in numbered versions.
 
     An upsert writes only its own rows, to a new folder, and counts once that folder is complete.
     So a stop in mid-write leaves the table as it was, and repeating a version changes nothing.
-    Reading takes each key's latest row. Every few versions the current rows are written out as a
-    snapshot, after which nothing older is read. Null is a key like any other.
+    Reading takes each key's latest row. Null is a key like any other.
+
+    Rows lie in buckets by the hash of the first key, as many as the table was first written with.
+    A look at some keys opens only their buckets. A bucket that has been changed ``compact_after``
+    times is written out as a snapshot, after which none of its older files is read.
     """
 
     def __init__(
@@ -34,83 +53,122 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         compact_after: int = COMPACT_AFTER,
+        buckets: int = 1,
     ):
         self.spark = spark
         self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.buckets = buckets
+        self._last_written: int | None = None
+
+    def _versions(self) -> Iterable[int]:
+        """Versions from the newest down. The writer knows the newest without listing them all."""
+        if self._last_written is not None:
+            yield self._last_written
+        yield from reversed(folders.numbered_children(self.spark, self.folder, "changes"))
+
+    def _contents(self, before: int | None = None) -> _Contents:
+        for version in self._versions():
+            path = f"{self.folder}/changes={version}"
+            if (before is None or version < before) and folders.is_complete(self.spark, path):
+                return _Contents(**json.loads(folders.read_text(self.spark, f"{path}/{CONTENTS}")))
+        return _Contents(None, self.buckets, {})
+
+    def _bucket(self, contents: _Contents) -> Column:
+        return F.pmod(F.hash(self.keys[0]), F.lit(contents.buckets)).alias("bucket")
+
+    def _scan(self, parts: dict[str, list[str]]) -> DataFrame:
+        paths = [f"{self.folder}/{part}/bucket={b}" for b, held in parts.items() for part in held]
+        schema = f"{self.schema.toNullable().toDDL()}, _version bigint"
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, part: str, contents: _Contents) -> None:
+        """Files are sorted by key, so that a filter on the first key can skip most of them."""
+        placed = rows.select("*", self._bucket(contents)).sortWithinPartitions("bucket", *self.keys)
+        writer = folders.replacing(placed, marked=False).partitionBy("bucket")
+        writer.parquet(f"{self.folder}/{part}")
 
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.folder}/{kind}={version}"
+    def _written(self, part: str) -> dict[str, list[str]]:
+        buckets = folders.numbered_children(self.spark, f"{self.folder}/{part}", "bucket")
+        return {str(bucket): [part] for bucket in buckets}
 
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _parts(self, before: int | None, near: DataFrame | None) -> dict[str, list[str]]:
+        contents = self._contents(before)
+        if near is None or len(contents.parts) < 2:
+            return contents.parts
+        wanted = {str(b) for [b] in near.select(self._bucket(contents)).distinct().collect()}
+        return {bucket: held for bucket, held in contents.parts.items() if bucket in wanted}
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        """Files are sorted by key, so that a filter on the first key can skip most of them."""
-        folders.replacing(rows.sortWithinPartitions(*self.keys)).parquet(path)
-
-    def _parts(self, before: int | None = None) -> dict[int, str]:
-        """The complete folders that make up the table, by version, the newest first."""
-        found = [
-            (version, kind)
-            for kind in ("changes", "snapshot")
-            for version in folders.numbered_children(self.spark, self.folder, kind)
-            if before is None or version < before
-        ]
-        parts = {}
-        for version, kind in sorted(found, reverse=True):
-            if folders.is_complete(self.spark, self._path(kind, version)):
-                parts[version] = self._path(kind, version)
-                if kind == "snapshot":
-                    break
-        return parts
-
-    def _stack(self, parts: Mapping[int, str]) -> DataFrame:
-        if not parts:
-            return empty_table(self.spark, self.schema).withColumn("_version", F.lit(0))
-        scans = [self._scan(path).withColumn("_version", F.lit(v)) for v, path in parts.items()]
-        return reduce(DataFrame.unionByName, scans)
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = [F.max_by(c, "_version").alias(c) for c in rows.columns if c not in self.keys]
+        return rows.groupBy(self.keys).agg(*latest)
 
     def latest_version(self) -> int | None:
-        return max(self._parts(), default=None)
+        return self._contents().version
+
+    def note(self) -> object:
+        """The note of the latest version."""
+        return self._contents().note
 
-    def upsert(self, rows: DataFrame, version: int) -> bool:
+    def upsert(self, rows: DataFrame, version: int, note: object = None) -> bool:
         """Insert or replace rows, at most one per key, unless the table has reached the version.
 
-        Returns whether anything was written.
+        ``note`` is a small JSON value that is committed with them. Returns whether they were.
         """
-        parts = self._parts()
-        if parts and version <= max(parts):
+        contents, changes, snapshot = self._contents(), f"changes={version}", f"snapshot={version}"
+        if contents.version is not None and version <= contents.version:
             log.info("%s already holds version %d", self.folder, version)
             return False
         log.info("writing version %d of %s", version, self.folder)
-        self._write(rows, self._path("changes", version))
-        if len(parts) >= self.compact_after:
-            self._write(self.read(), self._path("snapshot", version))
+        stamp = F.lit(version).cast("bigint").alias("_version")
+        self._write(rows.select(*self.schema.names, stamp), changes, contents)
+        touched = {b: [*contents.parts.get(b, []), changes] for b in self._written(changes)}
+        if due := {b: held for b, held in touched.items() if len(held) > self.compact_after}:
+            self._write(self._latest(self._scan(due)), snapshot, contents)
+            touched |= self._written(snapshot)
+
+        contents = _Contents(version, contents.buckets, contents.parts | touched, note)
+        path = f"{self.folder}/{changes}"
+        folders.write_text(self.spark, f"{path}/{CONTENTS}", json.dumps(contents._asdict()))
+        folders.mark_complete(self.spark, path)
+        self._last_written = version
         return True
 
+    def insert_missing(self, rows: DataFrame, version: int) -> DataFrame:
+        """Upsert only the rows whose key is new, and return them, on a repeated version too."""
+        self.upsert(_same_keys(rows, self.history(near=rows), self.keys, "left_anti"), version)
+        return self.changes(version)
+
+    def add(self, rows: DataFrame, version: int) -> bool:
+        """Add the rows' values to the stored ones of their keys; null and null stay null."""
+        both = rows.unionByName(self.read(among=rows.select(self.keys)))
+        sums = [F.sum(c).alias(c) for c in self.schema.names if c not in self.keys]
+        return self.upsert(both.groupBy(self.keys).agg(*sums), version)
+
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""
-        return self._scan(self._path("changes", version))
+        return self._scan(self._written(f"changes={version}")).drop("_version")
+
+    def history(self, near: DataFrame | None = None) -> DataFrame:
+        """The stored rows as they are, replaced ones too, each with its ``_version``.
 
-    def history(self, before: int | None = None) -> DataFrame:
-        """The stored rows as they are, replaced ones too, each with its ``_version``."""
-        return self._stack(self._parts(before))
+        With ``near``, rows that have the first key, only the buckets of these are opened.
+        """
+        return self._scan(self._parts(None, near))
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version.
 
-        ``among`` holds some of the key columns; other keys are dropped before versions are merged.
+        ``among`` holds the first key column and maybe further ones; only those keys are read.
         """
-        parts = self._parts(before)
-        rows = self._stack(parts)
-        columns = rows.drop("_version").columns
+        parts = self._parts(before, among)
+        rows = self._scan(parts)
         if among is not None:
-            same_key = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in among.columns)
-            rows = rows.alias("stored").join(among.alias("wanted"), F.expr(same_key), "left_semi")
-        if len(parts) > 1:
-            latest = [f"max_by({c}, _version) AS {c}" for c in columns if c not in self.keys]
-            rows = rows.groupBy(self.keys).agg(*map(F.expr, latest))
-        return rows.select(columns)
+            rows = _same_keys(rows, among, among.columns, "left_semi")
+        if any(len(held) > 1 for held in parts.values()):
+            rows = self._latest(rows)
+        return rows.select(self.schema.names)

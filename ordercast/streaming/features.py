@@ -1,7 +1,9 @@
 """Streams that keep features and labels current.
 
 No row is too late, so there are no watermarks. State is bounded by the window instead: facts
-outside it are dropped first, and each window has a folder and a checkpoint of its own.
+outside it are dropped first, and each window has a folder and a checkpoint of its own. The
+listed users are read once, when a table is first filled. A batch opens and writes only the buckets
+of the users whom it changes.
 """
 
 from __future__ import annotations
@@ -17,16 +19,16 @@ from ordercast.functions.windows import DateWindow
 from ordercast.operators import features
 from ordercast.operators.labels import first_order_dates, has_bought
 from ordercast.sources import schemas
-from ordercast.sources.keyed_table import KeyedTable
+from ordercast.sources.literals import small_table
 from ordercast.sources.tables import read_table
 from ordercast.streaming.runner import (
     FILES_PER_BATCH,
-    SEED_VERSION,
-    first_sightings,
     on_changes,
     read_stream,
-    run_streams,
+    run_stream,
+    seed,
     stream_folder,
+    table_by_user,
 )
 
 
@@ -51,16 +53,16 @@ def stream_action_window_sums(
     actions = read_stream(spark, data_dir, "user_actions", files_per_batch)
     summed = actions.where(F.col("a_type").isin(*schemas.SUMMED_ACTION_TYPES))
     sums = features.trailing_action_sums(summed, window)
-    users = _listed_users(spark, data_dir)
 
-    table = KeyedTable(spark, f"{folder}/table", sums.schema, ["user_id"])
+    table = table_by_user(spark, f"{folder}/table", sums.schema)
     nothing_yet = [f"bigint(NULL) AS {name}" for name in schemas.ACTION_FEATURES]
-    table.upsert(users.selectExpr("user_id", *nothing_yet), SEED_VERSION)
+    seed(table, lambda: _listed_users(spark, data_dir).selectExpr("user_id", *nothing_yet))
 
     def upsert_listed(changed: DataFrame, version: int) -> None:
-        table.upsert(changed.join(users, "user_id", "left_semi"), version)
+        listed = table.history(near=changed)
+        table.upsert(changed.join(listed, "user_id", "left_semi"), version)
 
-    run_streams(on_changes(sums, folder, upsert_listed), every=every)
+    run_stream(on_changes(sums, folder, upsert_listed), every)
     return table.read()
 
 
@@ -79,23 +81,24 @@ def stream_first_purchase_labels(
     """
     folder = stream_folder(spark, output_dir, "labels", window)
     orders = read_stream(spark, data_dir, "user_orders", files_per_batch)
-    users = _listed_users(spark, data_dir)
 
-    table = KeyedTable(spark, f"{folder}/table", schemas.ddl(schemas.LABEL_TABLE), ["user_id"])
-    nobody_bought = users.selectExpr("user_id", "date(NULL) AS earliest_date", "0 AS bought")
-    table.upsert(nobody_bought, SEED_VERSION)
+    table = table_by_user(spark, f"{folder}/table", schemas.ddl(schemas.LABEL_TABLE))
+    no_order = ["date(NULL) AS earliest_date", "0 AS bought"]
+    seed(table, lambda: _listed_users(spark, data_dir).selectExpr("user_id", *no_order))
 
     def upsert_labels(changed: DataFrame, version: int) -> None:
+        listed = table.history(near=changed).select("user_id")
         dates = changed.withColumnRenamed("user_id", "buyer_id")
+        dates = dates.join(listed, F.col("buyer_id") == F.col("user_id"), "left").drop("buyer_id")
+        unlisted = table.read(among=small_table(spark, [[None]], {"user_id": "bigint"}))
         labels = (
-            dates.join(users, F.col("buyer_id") == F.col("user_id"), "left")
-            .unionByName(table.read().where("user_id IS NULL"), allowMissingColumns=True)
+            dates.unionByName(unlisted.drop("bought"))
             .groupBy("user_id")
             .agg(F.min("earliest_date").alias("earliest_date"))
         )
         table.upsert(labels.select("*", has_bought()), version)
 
-    run_streams(on_changes(first_order_dates(orders, window), folder, upsert_labels), every=every)
+    run_stream(on_changes(first_order_dates(orders, window), folder, upsert_labels), every)
     return table.read()
 
 
@@ -108,7 +111,7 @@ def on_order_features(
     user and area; the second step runs per batch, over the stored totals of the changed users.
     """
     totals = features.area_totals(orders, window)
-    table = KeyedTable(orders.sparkSession, f"{folder}/areas", totals.schema, ["user_id", "o_area"])
+    table = table_by_user(orders.sparkSession, f"{folder}/areas", totals.schema, ["o_area"])
 
     def refold(changed: DataFrame, version: int) -> None:
         table.upsert(changed, version)
@@ -132,9 +135,9 @@ def stream_order_features(
     """
     folder = stream_folder(spark, output_dir, "order_features", window)
     columns = {name: schemas.FEATURE_TABLE[name] for name in ["user_id", *schemas.ORDER_FEATURES]}
-    table = KeyedTable(spark, f"{folder}/table", schemas.ddl(columns), ["user_id"])
+    table = table_by_user(spark, f"{folder}/table", schemas.ddl(columns))
     orders = read_stream(spark, data_dir, "user_orders", files_per_batch)
-    run_streams(on_order_features(orders, window, folder, table.upsert), every=every)
+    run_stream(on_order_features(orders, window, folder, table.upsert), every)
     return table.read()
 
 
@@ -148,13 +151,19 @@ def stream_comment_level_counts(
 ) -> DataFrame:
     """Count each user's good, middling and bad comments, each once however often it is sent.
 
-    Two rows are one comment if they differ only in ``loaded_at``. The checkpoint remembers the
+    Two rows are one comment if they differ only in ``loaded_at``. A stored table remembers the
     window's comments, so a copy is recognized after a restart too.
     """
     folder = stream_folder(spark, output_dir, "comment_counts", window)
     sent = read_stream(spark, data_dir, "user_comments", files_per_batch)
-    comments = first_sightings(features.rated_comments(sent, window).select(*schemas.COMMENT))
-    counts = features.comment_counts(comments, window)
-    table = KeyedTable(spark, f"{folder}/table", counts.schema, ["user_id"])
-    run_streams(on_changes(counts, folder, table.upsert), every=every)
+    comments = features.rated_comments(sent, window).select(*schemas.COMMENT)
+    seen = table_by_user(spark, f"{folder}/seen", comments.schema, comments.columns[1:])
+    columns = dict.fromkeys(["user_id", *schemas.COMMENT_FEATURES], "bigint")
+    table = table_by_user(spark, f"{folder}/table", schemas.ddl(columns))
+
+    def count_new(batch: DataFrame, version: int) -> None:
+        new = seen.insert_missing(batch.distinct(), version)
+        table.add(features.comment_counts(new, window), version)
+
+    run_stream(on_changes(comments, folder, count_new), every)
     return table.read()

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.operators.raw_csv import parse_lines
-from ordercast.sources import schemas
+from ordercast.sources import folders, schemas
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.landing import Landing
 from ordercast.streaming.runner import (
     FILES_PER_BATCH,
     checkpointed,
-    first_sightings,
     on_changes,
     read_stream,
-    run_streams,
+    run_stream,
     stream_folder,
 )
 
 LATE_AFTER_DAYS = 7
+# So many that days hardly ever share a bucket; only those in use cost anything.
+DAY_BUCKETS = 1 << 20
 
 
 def stream_comment_csv_ingest(
@@ -38,7 +39,7 @@ def stream_comment_csv_ingest(
     lines = read_stream(spark, data_dir, "export_lines", files_per_batch).where("feed = 'comment'")
     landing = Landing(spark, folder, schemas.COMMENT)
     parsed = parse_lines(lines, schemas.COMMENT)
-    run_streams(checkpointed(parsed.writeStream.foreachBatch(landing.add), folder), every=every)
+    run_stream(checkpointed(parsed.writeStream.foreachBatch(landing.add), folder), every)
     return landing.rows()
 
 
@@ -52,32 +53,39 @@ def stream_daily_activity(
     """Keep daily totals and exact active users per action type while actions arrive.
 
     A row delivered over a week after its day is only counted as late, and copied to ``late_rows``.
+    The stream itself keeps no state. Who has been counted on which day is a stored table, of which
+    a batch opens only its own days.
     """
     folder = stream_folder(spark, output_dir, "daily_activity")
-    actions = read_stream(spark, data_dir, "user_actions", files_per_batch)
     is_late = F.date_diff("loaded_at", "a_date") > LATE_AFTER_DAYS
-
-    keys = ["a_date", "a_type"]
-    rows = actions.where("a_date IS NOT NULL").select(*keys, "a_num", is_late.alias("late"))
-    # A stream cannot count distinct values, but it can count each user's first appearance.
-    visitors = first_sightings(
-        actions.where(~is_late & F.col("user_id").isNotNull()).select(*keys, "user_id")
+    keys = {"a_date": "date", "a_type": "int"}
+    counts = dict.fromkeys(["n_rows", "n_users", "a_num_sum", "n_late"], "bigint")
+    visit = keys | {"user_id": "bigint"}
+    visitors = KeyedTable(
+        spark, f"{folder}/visitors", schemas.ddl(visit), list(visit), buckets=DAY_BUCKETS
     )
-    on_time = ~F.col("late")
-    totals = (
-        rows.unionByName(visitors, allowMissingColumns=True)
-        .groupBy(keys)
-        .agg(
-            F.count_if(on_time).alias("n_rows"),
-            F.count("user_id").alias("n_users"),
-            F.sum(F.when(on_time, F.col("a_num"))).alias("a_num_sum"),
-            F.count_if("late").alias("n_late"),
+    table = KeyedTable(spark, f"{folder}/table", schemas.ddl(keys | counts), list(keys))
+
+    def count_batch(actions: DataFrame, version: int) -> None:
+        late_rows = f"{folder}/late_rows/batch={version}"
+        if not folders.is_complete(spark, late_rows):
+            folders.replacing(actions.where(is_late)).parquet(late_rows)
+        present = actions.where(~is_late & F.col("user_id").isNotNull()).select(visitors.keys)
+        newcomers = visitors.insert_missing(present.distinct(), version)
+        rows = actions.where("a_date IS NOT NULL").select(*keys, "a_num", is_late.alias("late"))
+        on_time = ~F.col("late")
+        totals = (
+            rows.unionByName(newcomers, allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(
+                F.count_if(on_time).alias("n_rows"),
+                F.count("user_id").alias("n_users"),
+                F.sum(F.when(on_time, F.col("a_num"))).alias("a_num_sum"),
+                F.count_if("late").alias("n_late"),
+            )
         )
-    )
-    table = KeyedTable(spark, f"{folder}/table", totals.schema, keys)
-    late_rows = actions.where(is_late).writeStream.format("parquet")
-    late_rows = late_rows.options(
-        path=f"{folder}/late_rows", checkpointLocation=f"{folder}/late_rows_checkpoint"
-    )
-    run_streams(on_changes(totals, folder, table.upsert), late_rows, every=every)
+        table.add(totals, version)
+
+    actions = read_stream(spark, data_dir, "user_actions", files_per_batch)
+    run_stream(on_changes(actions, folder, count_batch), every)
     return table.read()

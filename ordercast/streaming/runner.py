@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from ordercast.functions.windows import DateWindow
 from ordercast.sources import folders
+from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.schemas import TABLES, ddl
 
 FILES_PER_BATCH = 1_000
-# A small batch is written by few tasks, so that it does not leave a file per state partition.
-FEWEST_CHANGES_PER_TASK = 50_000
 # The version that a table's first contents get. Batch n of a stream writes version n + 1.
 SEED_VERSION = 0
 
@@ -42,19 +40,18 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, when it first arrives; nulls are equal.
+def table_by_user(
+    spark: SparkSession, folder: str, schema: StructType | str, more_keys: Sequence[str] = ()
+) -> KeyedTable:
+    """A stream's table, in as many buckets of users as the session has shuffle partitions."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return KeyedTable(spark, folder, schema, ["user_id", *more_keys], buckets=buckets)
 
-    A stream's ``dropDuplicates`` shuffles every copy of a row to one task, so copies that lie
-    together are dropped where they are read.
-    """
-
-    def drop_copies(batches):
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
 
-    return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates()
+def seed(table: KeyedTable, first_rows: Callable[[], DataFrame]) -> None:
+    """Fill a new table. ``first_rows`` is not called, nor its sources read, on later runs."""
+    if table.latest_version() is None:
+        table.upsert(first_rows().repartition(table.buckets, table.keys[0]), SEED_VERSION)
 
 
 def checkpointed(writer: DataStreamWriter, folder: str) -> DataStreamWriter:
@@ -74,27 +71,23 @@ def on_changes(
         # once, whether ``apply`` reads the batch several times or, on a repeat, not at all.
         changed.persist()
         try:
-            n_changed = changed.count()
-            log.info("batch %d of %s changed %d rows", batch_id, folder, n_changed)
-            tasks = n_changed // FEWEST_CHANGES_PER_TASK + 1
-            apply(changed.coalesce(tasks), SEED_VERSION + 1 + batch_id)
+            log.info("batch %d of %s changed %d rows", batch_id, folder, changed.count())
+            apply(changed, SEED_VERSION + 1 + batch_id)
         finally:
             changed.unpersist()
 
     return checkpointed(changes.writeStream.outputMode("update").foreachBatch(on_batch), folder)
 
 
-def run_streams(*writers: DataStreamWriter, every: str | None = None) -> None:
-    """Process all that has arrived since the checkpoints, then stop.
+def run_stream(writer: DataStreamWriter, every: str | None = None) -> None:
+    """Process all that has arrived since the checkpoint, then stop.
 
-    With ``every``, such as ``"5 minutes"``, keep looking for new files until the streams are
-    stopped from outside. If one stream fails, the others are stopped too.
+    With ``every``, such as ``"5 minutes"``, keep looking for new files until the stream is stopped
+    from outside.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with ExitStack() as cleanup:
-        running = []
-        for writer in writers:
-            running.append(writer.trigger(**trigger).start())
-            cleanup.callback(running[-1].stop)
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    query = writer.trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -11,22 +11,22 @@ from ordercast.concurrency import run_together
 from ordercast.functions.windows import DateWindow, add_months
 from ordercast.models import classifiers
 from ordercast.models.saved import CLASSIFIER, SavedModels
-from ordercast.operators import list_scores
+from ordercast.operators import list_scores, live_scores
 from ordercast.operators.features import feature_table
 from ordercast.operators.labels import buyers
 from ordercast.operators.training_sets import labelled_features
-from ordercast.sources.folders import fetch_table
 from ordercast.sources.keyed_table import KeyedTable
-from ordercast.sources.schemas import FEATURE_TABLE, ORDER_FEATURES
+from ordercast.sources.schemas import FEATURE_TABLE, ORDER_FEATURES, ddl
 from ordercast.sources.tables import read_shop, read_table
 from ordercast.streaming.features import on_order_features
 from ordercast.streaming.runner import (
     FILES_PER_BATCH,
-    SEED_VERSION,
     on_changes,
     read_stream,
-    run_streams,
+    run_stream,
+    seed,
     stream_folder,
+    table_by_user,
 )
 
 
@@ -40,8 +40,8 @@ def stream_live_submission_score(
 ) -> DataFrame:
     """Publish every list's leaderboard score anew as the month's real orders come in.
 
-    The lists are numbered once, on the first run. Every new buyer changes the date score of all
-    lists, so each batch scores them all.
+    The lists are numbered once, on the first run, and stored by user. A batch looks up the entries
+    of its own buyers and moves each list's stored sums by what they add.
     """
     folder = stream_folder(spark, output_dir, "list_scores", month)
 
@@ -49,22 +49,21 @@ def stream_live_submission_score(
         submissions = read_table(spark, data_dir, "submissions")
         return list_scores.first_entries(list_scores.number_entries(submissions))
 
-    firsts = fetch_table(spark, f"{folder}/entries", first_entries)
+    entries = table_by_user(spark, f"{folder}/entries", live_scores.ENTRIES, ["submission_id"])
+    seed(entries, first_entries)
+    table = KeyedTable(spark, f"{folder}/table", live_scores.STANDINGS, ["submission_id"])
+    seed(table, lambda: live_scores.before_any_order(entries.read()))
     new_buyers = buyers(read_stream(spark, data_dir, "user_orders", files_per_batch), month)
-    known_buyers = KeyedTable(spark, f"{folder}/buyers", new_buyers.schema, ["user_id"])
-
-    def current_scores() -> DataFrame:
-        return list_scores.membership_scores(firsts, known_buyers.read())
-
-    table = KeyedTable(spark, f"{folder}/table", current_scores().schema, ["submission_id"])
-    table.upsert(current_scores(), SEED_VERSION)
+    known_buyers = table_by_user(spark, f"{folder}/buyers", new_buyers.schema)
 
     def publish(changed: DataFrame, version: int) -> None:
+        replaced = known_buyers.read(before=version, among=changed.select("user_id"))
+        standings, named = table.read(before=version), entries.history(near=changed)
+        table.upsert(live_scores.with_buyers(standings, named, changed, replaced), version)
         known_buyers.upsert(changed, version)
-        table.upsert(current_scores(), version)
 
-    run_streams(on_changes(new_buyers, folder, publish), every=every)
-    return table.read()
+    run_stream(on_changes(new_buyers, folder, publish), every)
+    return table.read().select("submission_id", "n_hits", "user_score", "date_score", "score")
 
 
 def stream_purchase_rescoring(
@@ -82,32 +81,32 @@ def stream_purchase_rescoring(
     """
     window = periods.history_window(cutoff)
     folder = stream_folder(spark, output_dir, "purchase_chances", window)
-    shop, saved = read_shop(spark, data_dir), SavedModels(spark, folder)
+    saved = SavedModels(spark, folder)
     other_inputs = [name for name in classifiers.INPUTS if name not in ORDER_FEATURES]
 
+    def columns(names: list[str]) -> str:
+        return ddl({name: FEATURE_TABLE[name] for name in ["user_id", *names]})
+
+    users = table_by_user(spark, f"{folder}/inputs", columns(other_inputs))
+    table = table_by_user(spark, f"{folder}/table", f"{columns(ORDER_FEATURES)}, prob double")
+
     def load_classifier() -> classifiers.Classifier:
         if not saved.has(CLASSIFIER):
-            training = labelled_features(shop, add_months(cutoff, -1))
+            training = labelled_features(read_shop(spark, data_dir), add_months(cutoff, -1))
             saved.save(CLASSIFIER, classifiers.fit_logistic(training))
         return saved.load(CLASSIFIER)
 
-    def load_users() -> DataFrame:
-        inputs = feature_table(shop, window).select("user_id", *other_inputs)
-        return fetch_table(spark, f"{folder}/inputs", lambda: inputs)
-
-    classifier, users = run_together(spark, [load_classifier, load_users])
-
-    def score(inputs: DataFrame) -> DataFrame:
-        return classifier.with_prob(inputs).select("user_id", *ORDER_FEATURES, "prob")
+    def store_inputs() -> None:
+        seed(users, lambda: feature_table(read_shop(spark, data_dir), window))
 
+    classifier, _ = run_together(spark, [load_classifier, store_inputs])
     no_orders = [f"{FEATURE_TABLE[name]}(NULL) AS {name}" for name in ORDER_FEATURES]
-    first_scores = score(users.selectExpr("*", *no_orders))
-    table = KeyedTable(spark, f"{folder}/table", first_scores.schema, ["user_id"])
-    table.upsert(first_scores, SEED_VERSION)
+    seed(table, lambda: classifier.with_prob(users.read().selectExpr("*", *no_orders)))
 
     def rescore(changed: DataFrame, version: int) -> None:
-        table.upsert(score(users.join(changed, "user_id")), version)
+        inputs = users.history(near=changed).join(changed, "user_id")
+        table.upsert(classifier.with_prob(inputs), version)
 
     orders = read_stream(spark, data_dir, "user_orders", files_per_batch)
-    run_streams(on_order_features(orders, window, folder, rescore), every=every)
+    run_stream(on_order_features(orders, window, folder, rescore), every)
     return table.read()

@@ -15,7 +15,8 @@ from ordercast.plans import exports_sql
 from ordercast.plans.training import logistic_purchase_classifier
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.streaming import features, features_sql, feeds, feeds_sql, scores, scores_sql
-from tests.helpers import assert_same, run_sql
+from tests import made_up_shop
+from tests.helpers import assert_same, file_stamps, run_sql
 
 STREAMS = {
     features.stream_action_window_sums: ("user_actions", features_sql.STREAM_ACTION_WINDOW_SUMS),
@@ -105,7 +106,7 @@ def test_late_actions_are_set_aside_once(spark, awkward_dir, tmp_path, out):
         feeds.stream_daily_activity(spark, source.data_dir, out)
         forget_last_commits(out)
     late = run_sql("FROM user_actions WHERE loaded_at::DATE - a_date > 7", awkward_dir)
-    assert_same(spark.read.parquet(f"{out}/streams/daily_activity/late_rows"), late)
+    assert_same(spark.read.parquet(f"{out}/streams/daily_activity/late_rows").drop("batch"), late)
 
 
 def test_rescoring_ends_at_the_batch_probabilities(spark, awkward_dir):
@@ -153,3 +154,58 @@ def test_a_stream_can_keep_running_while_files_arrive(spark, awkward_dir, tmp_pa
         finally:
             query.stop()
     assert_same(running.result(), run_sql(features_sql.STREAM_COMMENT_LEVEL_COUNTS, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    "job, table, day",
+    [
+        (features.stream_action_window_sums, "user_actions", "2017-04-01"),
+        (features.stream_first_purchase_labels, "user_orders", "2017-04-01"),
+        (features.stream_order_features, "user_orders", "2017-04-01"),
+        (scores.stream_purchase_rescoring, "user_orders", "2017-04-01"),
+        (scores.stream_live_submission_score, "user_orders", "2017-02-01"),
+        (feeds.stream_daily_activity, "user_actions", "2017-04-01"),
+    ],
+)
+def test_a_batch_of_one_user_touches_few_buckets_and_no_static_table(
+    spark, awkward_dir, tmp_path, out, monkeypatch, job, table, day
+):
+    source = Deliveries(awkward_dir, tmp_path, table)
+    source.deliver(4)
+    job(spark, source.data_dir, out)
+    for static in Path(source.data_dir).glob("*.parquet"):
+        if static.is_file():
+            static.write_bytes(b"made up for the test, so that reading this table fails")
+    fields = [1, day, 1, 1] if table == "user_actions" else [1, 1, day, 1, 1]
+    row = made_up_shop.to_arrow(table, [(made_up_shop.DOMINANT_USER, *fields, f"{day} 23:00:00")])
+    pq.write_table(row, source.folder / "one_more.parquet")
+    before, scan, opened = file_stamps(out), KeyedTable._scan, []
+
+    def scan_and_record(stored, parts):
+        if spark.streams.active:
+            opened.append(len(parts))
+        return scan(stored, parts)
+
+    monkeypatch.setattr(KeyedTable, "_scan", scan_and_record)
+    job(spark, source.data_dir, out)
+
+    written = {path.parent for path in file_stamps(out).keys() - before.keys()}
+    assert max(opened) == 1
+    assert 1 <= sum(folder.name.startswith("bucket=") for folder in written) <= 2
+
+
+@pytest.mark.parametrize("job", [feeds.stream_daily_activity, features.stream_comment_level_counts])
+def test_distinct_counts_need_no_stream_state_and_one_read(spark, awkward_dir, monkeypatch, job):
+    progress = []
+
+    def run_and_record(writer, every):
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        progress.extend(query.recentProgress)
+
+    monkeypatch.setattr(f"{job.__module__}.run_stream", run_and_record)
+    job(spark, awkward_dir)
+
+    n_rows = pq.read_metadata(f"{awkward_dir}/{STREAMS[job][0]}.parquet").num_rows
+    assert 0 < sum(batch.numInputRows for batch in progress) <= n_rows
+    assert not any(batch.stateOperators for batch in progress)
