@@ -7,22 +7,88 @@ A file that has been loaded before adds no rows.
 
 from __future__ import annotations
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordercast.concurrency import run_together
 from ordercast.operators import raw_csv
-from ordercast.sources import schemas
-from ordercast.sources.folders import materialize, output_folder
+from ordercast.sources import raw_lines, schemas
+from ordercast.sources.folders import materialize, output_folder, write_table
 from ordercast.sources.landing import Landing, line_counts
-from ordercast.sources.raw_lines import read_feed_lines, read_profile_lines
+from ordercast.sources.raw_lines import read_feed_lines
 from ordercast.sources.tables import Shop
 
+FEED_SCHEMAS = {
+    "profile": schemas.EXPORTED_PROFILE,
+    "order": schemas.ORDER,
+    "action": schemas.ACTION,
+    "comment": schemas.COMMENT,
+}
+NOT_NEEDED_FOR_FEATURES = ("line_no", "raw_line", "nickname", "sku_id", "o_id")
 
-def action_landing(spark: SparkSession, output_dir: str) -> Landing:
-    """The loaded actions of an output folder, divided by the month of ``a_date``."""
-    return Landing(spark, f"{output_dir}/actions", schemas.ACTION, month_of="a_date")
+log = logging.getLogger(__name__)
+
+
+def feed_landing(spark: SparkSession, output_dir: str, feed: str) -> Landing:
+    """The loaded rows of a feed in an output folder. Actions are divided by month."""
+    month_of = "a_date" if feed == "action" else None
+    return Landing(spark, f"{output_dir}/{feed}s", FEED_SCHEMAS[feed], month_of)
+
+
+def _parse(lines: DataFrame, feed: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """A feed's typed rows, and any report about its files."""
+    schema = FEED_SCHEMAS[feed]
+    if feed == "profile":
+        return raw_csv.parse_gbk_lines(lines, schema), {}
+    if feed == "order":
+        headers = materialize(raw_csv.headers(lines))
+        drift = raw_csv.header_drift(headers, schema)
+        return raw_csv.parse_lines_by_header(lines, headers, schema), {"header_drift": drift}
+    return raw_csv.parse_lines(lines, schema), {}
+
+
+def _load_feed(spark: SparkSession, data_dir: str, output_dir: str | None, feed: str) -> Landing:
+    landing = feed_landing(spark, output_folder(spark, output_dir), feed)
+    for lines, sources in raw_lines.new_lines(spark, data_dir, feed, landing):
+        parsed, reports = _parse(lines, feed)
+        landing.add(parsed, lines=lines, **sources, **reports)
+    return landing
+
+
+def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: str) -> DataFrame:
+    landing = _load_feed(spark, data_dir, output_dir, feed)
+    if not landing.loads():
+        raise FileNotFoundError(f"{data_dir} holds no {feed} files")
+    return landing.rows()
+
+
+def export_folder_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load a whole delivery of all four feeds, each file once, and account for every file and line.
+
+    A file belongs to a feed by its ending, such as ``user_action.csv``, or else by a leading feed
+    name, as in ``action_7.csv``; subfolders count. Other files are listed in ``unknown_files``.
+    Returns and writes the ``ledger`` of all that has been loaded so far: per feed and file its
+    lines, typed rows, malformed rows, distinct users, and first and last date.
+    """
+    output_dir = output_folder(spark, output_dir)
+    if not any(raw_lines.has_line_table(spark, data_dir, feed) for feed in FEED_SCHEMAS):
+        strays = raw_lines.list_files(spark, data_dir).where("feed IS NULL")
+        listed = write_table(strays.select("path", "n_bytes"), f"{output_dir}/unknown_files")
+        if n_strays := listed.count():
+            log.warning("%d file(s) belong to no feed; see %s/unknown_files", n_strays, output_dir)
+
+    def load(feed: str) -> DataFrame:
+        files = _load_feed(spark, data_dir, output_dir, feed).files()
+        return files.select(F.lit(feed).alias("feed"), "*")
+
+    ledgers = run_together(spark, [partial(load, feed) for feed in FEED_SCHEMAS])
+    ledger = write_table(reduce(DataFrame.unionByName, ledgers), f"{output_dir}/ledger")
+    return ledger.drop("file_name")
 
 
 def action_csv_ingest(
@@ -33,10 +99,7 @@ def action_csv_ingest(
     Returns all loaded rows with their file and line number. An unreadable field is null; it or a
     wrong number of fields makes the line ``malformed`` and copies it to ``actions/quarantine``.
     """
-    landing = action_landing(spark, output_folder(spark, output_dir))
-    lines = read_feed_lines(spark, data_dir, "action", landing.loaded_files())
-    landing.add(raw_csv.parse_lines(lines, schemas.ACTION))
-    return landing.rows()
+    return _ingest(spark, data_dir, output_dir, "action")
 
 
 def order_csv_ingest(
@@ -46,14 +109,7 @@ def order_csv_ingest(
 
     The files whose header lacks or adds columns are listed in ``orders/header_drift``.
     """
-    landing = Landing(spark, f"{output_folder(spark, output_dir)}/orders", schemas.ORDER)
-    lines = read_feed_lines(spark, data_dir, "order", landing.loaded_files())
-    headers = materialize(raw_csv.headers(lines))
-    landing.add(
-        raw_csv.parse_lines_by_header(lines, headers, schemas.ORDER),
-        header_drift=raw_csv.header_drift(headers, schemas.ORDER),
-    )
-    return landing.rows()
+    return _ingest(spark, data_dir, output_dir, "order")
 
 
 def profile_gbk_ingest(
@@ -64,11 +120,7 @@ def profile_gbk_ingest(
     A line that is not valid GBK gives a malformed row of nulls. Others are read as action lines
     are.
     """
-    schema = schemas.EXPORTED_PROFILE
-    landing = Landing(spark, f"{output_folder(spark, output_dir)}/profiles", schema)
-    lines = read_profile_lines(spark, data_dir, landing.loaded_files())
-    landing.add(raw_csv.parse_gbk_lines(lines, schema))
-    return landing.rows()
+    return _ingest(spark, data_dir, output_dir, "profile")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,20 +136,10 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_shop(spark: SparkSession, data_dir: str) -> tuple[Shop, DataFrame]:
     """Parse all four feeds once, for one run. Returns the shop and the line counts of its files."""
 
-    def profiles() -> DataFrame:
-        lines = read_profile_lines(spark, data_dir)
-        return materialize(raw_csv.parse_gbk_lines(lines, schemas.EXPORTED_PROFILE))
-
-    def orders() -> DataFrame:
-        lines = read_feed_lines(spark, data_dir, "order")
-        headers = materialize(raw_csv.headers(lines))
-        return materialize(raw_csv.parse_lines_by_header(lines, headers, schemas.ORDER))
-
-    def in_declared_order(feed: str, schema: schemas.Schema) -> DataFrame:
-        return materialize(raw_csv.parse_lines(read_feed_lines(spark, data_dir, feed), schema))
+    def land(feed: str) -> DataFrame:
+        parsed, _ = _parse(read_feed_lines(spark, data_dir, feed), feed)
+        return materialize(parsed.drop(*NOT_NEEDED_FOR_FEATURES))
 
-    actions = partial(in_declared_order, "action", schemas.ACTION)
-    comments = partial(in_declared_order, "comment", schemas.COMMENT)
-    feeds = run_together(spark, [profiles, orders, actions, comments])
+    feeds = run_together(spark, [partial(land, feed) for feed in FEED_SCHEMAS])
     origins = [feed.select("file_id", "file_name", "malformed") for feed in feeds]
     return Shop(*feeds), line_counts(reduce(DataFrame.unionByName, origins))

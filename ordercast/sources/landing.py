@@ -12,7 +12,14 @@ from ordercast.sources import folders
 from ordercast.sources.literals import empty_table
 from ordercast.sources.schemas import Schema, ddl
 
-_FILES = {"file_id": "bigint", "file_name": "string", "n_lines": "bigint", "n_malformed": "bigint"}
+_COUNTS = ["n_rows", "n_malformed", "n_users"]
+_FILES = {
+    "file_id": "bigint",
+    "file_name": "string",
+    **dict.fromkeys(["n_lines", *_COUNTS], "bigint"),
+    "first_date": "date",
+    "last_date": "date",
+}
 
 log = logging.getLogger(__name__)
 
@@ -62,11 +69,38 @@ class Landing:
         """The ``file_id`` of each file that a finished load holds; None before the first load."""
         return self.files().select("file_id").distinct() if self.loads() else None
 
-    def add(self, parsed: DataFrame, load: int | None = None, **reports: DataFrame) -> None:
+    def seen_sources(self) -> DataFrame | None:
+        """The ``source_id`` of each file in a folder that a finished load has opened, if any."""
+        paths = [self._path("sources", load) for load in self.loads()]
+        paths = [path for path in paths if folders.exists(self.spark, path)]
+        return self.spark.read.schema("source_id bigint").parquet(*paths) if paths else None
+
+    def _ledger(self, rows: DataFrame, lines: DataFrame) -> DataFrame:
+        dated = [name for name, kind in self.schema.items() if kind.startswith(("date", "time"))]
+        day = (F.col(dated[0]) if dated else F.lit(None)).cast("date")
+        typed = rows.groupBy("file_id").agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("malformed").alias("n_malformed"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+        )
+        files = lines.groupBy("file_id", "file_name").count().groupBy("file_id")
+        offered = files.agg(F.min("file_name").alias("file_name"), F.sum("count").alias("n_lines"))
+        return offered.join(typed, "file_id", "left").fillna(0, _COUNTS)
+
+    def add(
+        self,
+        parsed: DataFrame,
+        load: int | None = None,
+        lines: DataFrame | None = None,
+        **reports: DataFrame,
+    ) -> None:
         """Store parsed lines as the next load, or as the given one unless that is finished.
 
         The lines are parsed once: the quarantine and the counts are taken from the stored rows.
-        ``reports`` are further tables about the load, each kept in a folder of its name.
+        Given the raw ``lines``, the record of files also covers headers, blank lines and files
+        without rows. ``reports`` are further tables about the load, each in a folder of its name.
         """
         load = max(self.loads(), default=-1) + 1 if load is None else load
         if self._is_loaded(load):
@@ -83,10 +117,11 @@ class Landing:
         damaged = stored.where("malformed").select("file_id", "file_name", "line_no", "raw_line")
         for part, rows in {"quarantine": damaged, **reports}.items():
             folders.replacing(rows).parquet(self._path(part, load))
-        folders.replacing(line_counts(stored)).parquet(self._path("files", load))
+        ledger = self._ledger(stored, stored if lines is None else lines)
+        folders.replacing(ledger).parquet(self._path("files", load))
 
     def files(self) -> DataFrame:
-        """The number of lines and of malformed lines that each load took from each file."""
+        """What each load took from each file: its lines, rows, users and range of dates."""
         return self._read("files", _FILES)
 
     def rows(self) -> DataFrame:

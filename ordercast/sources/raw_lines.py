@@ -1,92 +1,149 @@
 """The numbered lines of raw CSV exports, from a table of lines or from the files themselves.
 
-Every reader takes as ``loaded`` a table of the ``file_id`` values to pass over.
+In a folder, a file is known by its name and its contents. So a copy of a loaded file adds nothing,
+wherever it lies, and a different file of the same name is new. Its *source* is its path, length and
+time of change; a source that has been read before is not opened again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.operators.ranking import number_in_blocks
 from ordercast.operators.skew import lookup
 from ordercast.sources import folders
-from ordercast.sources.tables import read_table
+from ordercast.sources.landing import Landing
+from ordercast.sources.tables import EXPORT_NAMES, read_table
 
-FEEDS = ("action", "order", "comment")
+FACT_FEEDS = ("action", "order", "comment")
+FEEDS = (*FACT_FEEDS, "profile")
+FILES_PER_LOAD = 10_000
 # While cores are idle, a task parses at most about this many lines. They are dealt out in runs,
 # because neighbouring lines mostly go to the same month's folder.
 MOST_LINES_PER_TASK = 100_000
 LINES_KEPT_TOGETHER = 10_000
 
-_FILE_ID = "xxhash64(_metadata.file_name)"
+_SOURCE = [
+    "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    " AS source_id",
+    "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    "_metadata.file_size AS n_bytes",
+]
 
 
-def _is_new_file(spark: SparkSession, pattern: str, loaded: DataFrame) -> str:
-    """A condition by which Spark leaves the loaded files unopened.
+def _feed_of(file_name: Column) -> Column:
+    """A file's feed by the ending under which shops export it, or else by how its name begins."""
+    by_ending = [F.when(file_name.endswith(EXPORT_NAMES[f"user_{f}s"]), f) for f in FEEDS]
+    by_start = [F.when(file_name.like(f"{feed}%.csv"), feed) for feed in FEEDS]
+    return F.coalesce(*by_ending, *by_start)
 
-    It names the new files, which are a part of the listing that Spark holds in memory anyway.
-    """
-    listing = spark.read.format("binaryFile").load(pattern).selectExpr(f"{_FILE_ID} AS file_id")
-    new_files = listing.join(loaded, "file_id", "left_anti").collect()
-    return f"{_FILE_ID} IN ({', '.join(str(file.file_id) for file in new_files) or 'NULL'})"
 
+def _line_table(feed: str | None) -> str:
+    return "profile_export_lines" if feed == "profile" else "export_lines"
 
-def read_file_lines(
-    spark: SparkSession, pattern: str, loaded: DataFrame | None = None
-) -> DataFrame:
-    """The bytes of every line of the matching files, numbered from 1 within each file.
+
+def has_line_table(spark: SparkSession, data_dir: str, feed: str | None) -> bool:
+    return folders.exists(spark, f"{data_dir}/{_line_table(feed)}.parquet")
+
+
+def _all_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    if not folders.exists(spark, data_dir):
+        raise FileNotFoundError(f"there is no folder {data_dir}")
+    return spark.read.load(data_dir, kind, recursiveFileLookup=True, lineSep="\n")
+
+
+def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file in and below a folder that is neither hidden nor empty, with its ``feed``."""
+    listing = _all_files(spark, data_dir, "binaryFile").selectExpr(_SOURCE)
+    return listing.withColumn("feed", _feed_of(F.col("file_name")))
+
+
+def number_lines(text: DataFrame, loaded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The bytes of every line of some text files, numbered from 1, and the table of their sources.
 
     A large file is read by many tasks. Each counts its own lines, and the counts of the earlier
-    pieces are added afterwards. A file's id comes from its name.
+    pieces are added afterwards. Copies of one file, and files among ``loaded``, give no more lines.
     """
-    if not folders.has_match(spark, pattern):
-        raise FileNotFoundError(f"no file matches {pattern}")
-    text = spark.read.text(pattern, lineSep="\n")
-    if loaded is not None:
-        text = text.where(_is_new_file(spark, pattern, loaded))
     pieces = text.selectExpr(
-        f"{_FILE_ID} AS file_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        *_SOURCE,
         "binary(value) AS line_bytes",
         "_metadata.file_block_start AS _block",
         "monotonically_increasing_id() AS _serial",
     )
-    numbered = number_in_blocks(folders.materialize(pieces), ["file_id"])
-    return numbered.select("file_id", "file_name", F.col("row_no").alias("line_no"), "line_bytes")
+    numbered = number_in_blocks(folders.materialize(pieces), ["source_id"])
+    contents = F.bit_xor(F.xxhash64("row_no", "line_bytes"))
+    sources = folders.materialize(
+        numbered.groupBy("source_id", "path", "file_name", "n_bytes").agg(
+            F.xxhash64("file_name", "n_bytes", contents).alias("file_id")
+        )
+    )
+    wanted = sources.groupBy("file_id").agg(F.min("source_id").alias("source_id"))
+    if loaded is not None:
+        wanted = wanted.join(loaded, "file_id", "left_anti")
+    lines = lookup(numbered, wanted, "source_id", "inner")
+    return lines.selectExpr("file_id", "file_name", "row_no AS line_no", "line_bytes"), sources
+
+
+def _as_in_line_table(lines: DataFrame, feed: str | None) -> DataFrame:
+    """User files are in GBK and stay bytes; all others are text."""
+    if feed == "profile":
+        return lines
+    return lines.withColumn("line_text", F.col("line_bytes").cast("string")).drop("line_bytes")
 
 
 def _read_line_table(
-    spark: SparkSession, data_dir: str, name: str, loaded: DataFrame | None
+    spark: SparkSession, data_dir: str, feed: str | None, loaded: DataFrame | None = None
 ) -> DataFrame:
     """The new lines of a table, in enough partitions to keep all cores parsing.
 
     Lines compress so well that Spark may give millions of them to one task. A large table has
     enough partitions as it is, and is neither counted nor shuffled.
     """
-    table = read_table(spark, data_dir, name)
-    lines = table if loaded is None else lookup(table, loaded, "file_id", "left_anti")
+    table = read_table(spark, data_dir, _line_table(feed))
+    lines = table.where(F.col("feed") == feed) if feed in FACT_FEEDS else table
+    if loaded is not None:
+        lines = lookup(lines, loaded, "file_id", "left_anti")
     tasks, cores = table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
     if tasks >= cores or table.count() <= tasks * MOST_LINES_PER_TASK:
         return lines
     return lines.repartition(cores, "file_id", F.expr(f"line_no div {LINES_KEPT_TOGETHER}"))
 
 
-def read_feed_lines(
-    spark: SparkSession, data_dir: str, feed: str | None = None, loaded: DataFrame | None = None
-) -> DataFrame:
-    """Lines of one feed or of all: from the table ``export_lines``, or else ``FEED*.csv``."""
-    if folders.exists(spark, f"{data_dir}/export_lines.parquet"):
-        lines = _read_line_table(spark, data_dir, "export_lines", loaded)
-        return lines.where(F.col("feed") == feed) if feed else lines
-    lines = read_file_lines(spark, f"{data_dir}/{{{feed or ','.join(FEEDS)}}}*.csv", loaded)
-    return lines.withColumn("line_text", F.col("line_bytes").cast("string")).drop("line_bytes")
+def read_feed_lines(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+    """All lines of one feed or of the three fact feeds: from their table, or else from files."""
+    if has_line_table(spark, data_dir, feed):
+        return _read_line_table(spark, data_dir, feed)
+    is_wanted = _feed_of(F.col("_metadata.file_name")).isin([feed] if feed else [*FACT_FEEDS])
+    lines, sources = number_lines(_all_files(spark, data_dir, "text").where(is_wanted))
+    if sources.isEmpty():
+        raise FileNotFoundError(f"{data_dir} holds no {feed or 'export'} files")
+    return _as_in_line_table(lines, feed)
 
 
-def read_profile_lines(
-    spark: SparkSession, data_dir: str, loaded: DataFrame | None = None
-) -> DataFrame:
-    """GBK user lines: from the table ``profile_export_lines``, or else ``profile*.csv``."""
-    if folders.exists(spark, f"{data_dir}/profile_export_lines.parquet"):
-        return _read_line_table(spark, data_dir, "profile_export_lines", loaded)
-    return read_file_lines(spark, f"{data_dir}/profile*.csv", loaded)
+def new_lines(
+    spark: SparkSession, data_dir: str, feed: str, landing: Landing
+) -> Iterator[tuple[DataFrame, dict[str, DataFrame]]]:
+    """The lines that a feed's landing lacks, a load at a time, with the reports to be kept of it.
+
+    A load takes a bounded number of files, and has to be added before the next is asked for.
+    """
+    if has_line_table(spark, data_dir, feed):
+        lines = _read_line_table(spark, data_dir, feed, landing.loaded_files())
+        if not landing.loads() or not lines.isEmpty():
+            yield lines, {}
+        return
+    unread = list_files(spark, data_dir).where(F.col("feed") == feed)
+    if (seen := landing.seen_sources()) is not None:
+        unread = unread.join(seen, "source_id", "left_anti")
+    paths = folders.materialize(unread.select("path").orderBy("path")).toLocalIterator()
+    for files in batched(paths, FILES_PER_LOAD):
+        patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files]
+        text = spark.read.text(patterns, lineSep="\n")
+        lines, sources = number_lines(text, landing.loaded_files())
+        yield _as_in_line_table(lines, feed), {"sources": sources}

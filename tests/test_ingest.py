@@ -13,11 +13,19 @@ from ordercast.operators.raw_csv import parse_gbk_lines
 from ordercast.periods import REPORT_MONTH
 from ordercast.plans import exports, exports_sql, ingest
 from ordercast.session import settings
-from ordercast.sources.raw_lines import read_feed_lines, read_file_lines
+from ordercast.sources.raw_lines import number_lines, read_feed_lines
 from ordercast.sources.schemas import ACTION, COMMENT, EXPORTED_PROFILE, ORDER, TABLES, ddl
 from ordercast.streaming.feeds import stream_comment_csv_ingest
 from tests import made_up_shop
-from tests.helpers import assert_same, csv_files, leave_half_written, plan_of, rows_of, run_sql
+from tests.helpers import (
+    assert_rows,
+    assert_same,
+    csv_files,
+    leave_half_written,
+    plan_of,
+    rows_of,
+    run_sql,
+)
 
 SCHEMAS = {"action": ACTION, "order": ORDER, "comment": COMMENT, "profile": EXPORTED_PROFILE}
 JOBS = {
@@ -119,7 +127,8 @@ def test_only_new_files_add_rows_even_after_a_stop(spark, awkward_dir, tmp_path,
     assert 0 < ingest.action_csv_ingest(spark, first_file, out).count() < len(expected)
     assert rows_of(ingest.action_csv_ingest(spark, awkward_dir, out)) == expected
     leave_half_written(f"{out}/actions/files/load=1")
-    assert rows_of(ingest.action_landing(spark, out).rows()) == read_by_hand(first_file, "action")
+    landing = ingest.feed_landing(spark, out, "action")
+    assert rows_of(landing.rows()) == read_by_hand(first_file, "action")
     assert rows_of(ingest.action_csv_ingest(spark, awkward_dir, out)) == expected
     assert rows_of(ingest.action_csv_ingest(spark, awkward_dir, out)) == expected
     quarantine = spark.read.parquet(f"{out}/actions/quarantine")
@@ -128,7 +137,7 @@ def test_only_new_files_add_rows_even_after_a_stop(spark, awkward_dir, tmp_path,
 
 def test_a_window_opens_only_its_months(spark, medium_dir, out):
     everything = ingest.action_csv_ingest(spark, medium_dir, out)
-    february = ingest.action_landing(spark, out).rows_in(REPORT_MONTH)
+    february = ingest.feed_landing(spark, out, "action").rows_in(REPORT_MONTH)
     assert Path(out, "actions/rows/load=0/month=2017-02-01").is_dir()
     assert re.search(r"PartitionFilters: \[[^]]*month#\d+ >= 2017-02-01", plan_of(february))
     assert_same(february, everything.where(REPORT_MONTH.contains("a_date")))
@@ -152,7 +161,7 @@ def test_lines_keep_their_numbers_and_bytes_when_files_are_read_in_pieces(spark,
     for name, lines in files.items():
         (tmp_path / name).write_bytes(b"\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        read = read_file_lines(spark, f"{tmp_path}/*.csv")
+        read, _ = number_lines(spark.read.text(f"{tmp_path}/*.csv", lineSep="\n"))
     assert rows_of(read.select("file_name", "line_no", "line_bytes")) == [
         (name, n, line) for name, lines in files.items() for n, line in enumerate(lines, start=1)
     ]
@@ -181,6 +190,72 @@ def test_a_loaded_file_is_not_opened_again(spark, tmp_path, out):
         ingest.action_csv_ingest(spark, str(tmp_path))
 
 
+def deliver(path, *users):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    lines = [",".join(ACTION), *(f"{user},1,2017-02-01,1,1" for user in users)]
+    path.write_text("\n".join(lines))
+
+
+def test_a_file_is_known_by_its_contents_not_by_its_name_alone(spark, tmp_path, out):
+    def loaded_users(folder):
+        rows = ingest.action_csv_ingest(spark, str(tmp_path / folder), out)
+        return sorted(row.user_id for row in rows.collect())
+
+    for folder, user in (("m1", 1), ("m2", 2), ("copy_of_m1", 1)):
+        deliver(tmp_path / folder / "action.csv", user)
+    assert loaded_users("m1") == [1]
+    assert loaded_users("m2") == [1, 2]
+    assert loaded_users("copy_of_m1") == [1, 2]
+    deliver(tmp_path / "m1" / "action.csv", 30)
+    assert loaded_users("m1") == [1, 2, 30]
+    with pytest.raises(FileNotFoundError, match="no order files"):
+        ingest.order_csv_ingest(spark, str(tmp_path / "m1"), out)
+
+
+def ledger_by_hand(data_dir):
+    for feed in SCHEMAS:
+        typed = read_by_hand(data_dir, feed)
+        for file_id, n_lines in Counter(key[0] for key in raw_lines(data_dir, feed)).items():
+            rows = [row for row in typed if row[0] == file_id]
+            users = {row[2] for row in rows} - {None}
+            moments = [value for row in rows for value in row if isinstance(value, date)]
+            days = sorted(date.fromordinal(moment.toordinal()) for moment in moments) or [None]
+            counts = n_lines, len(rows), sum(row[-1] for row in rows), len(users)
+            yield feed, file_id, *counts, days[0], days[-1]
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "medium_dir", "quiet_dir"])
+def test_the_ledger_accounts_for_every_file_and_line(spark, request, out, data):
+    data_dir = request.getfixturevalue(data)
+    assert_rows(ingest.export_folder_load(spark, data_dir, out), ledger_by_hand(data_dir))
+    leave_half_written(f"{out}/comments/files/load=0")
+    assert_rows(ingest.export_folder_load(spark, data_dir, out), ledger_by_hand(data_dir))
+
+
+def test_a_delivery_is_found_under_export_names_in_subfolders(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("ordercast.sources.raw_lines.FILES_PER_LOAD", 2)
+    inbox = tmp_path / "inbox"
+    deliver(inbox / "feb [1]+%" / "shop_user_action.csv", 1, 2, 2)
+    deliver(inbox / "mar" / "order_desk_user_action.csv", 3)
+    deliver(inbox / "mar" / "action_without_rows.csv")
+    deliver(inbox / "notes.csv", 4)
+    profiles = ",".join(EXPORTED_PROFILE) + "\n7,30,1,2,小明\n"
+    (inbox / "shop_user_basic_info.csv").write_bytes(profiles.encode("gbk"))
+    day = date(2017, 2, 1)
+
+    for _ in range(2):
+        assert rows_of(ingest.export_folder_load(spark, str(inbox), out).drop("file_id")) == [
+            ("action", 1, 0, 0, 0, None, None),
+            ("action", 2, 1, 0, 1, day, day),
+            ("action", 4, 3, 0, 2, day, day),
+            ("profile", 2, 1, 0, 1, None, None),
+        ]
+    [stray] = spark.read.parquet(f"{out}/unknown_files").collect()
+    assert stray.path.endswith("inbox/notes.csv")
+    assert ingest.feed_landing(spark, out, "action").loads() == [0, 1]
+    assert ingest.feed_landing(spark, out, "profile").rows().first().nickname == "小明"
+
+
 def features_by_hand(data_dir, folder):
     rows = {feed: [row[2:-1] for row in read_by_hand(data_dir, feed)] for feed in SCHEMAS}
     profiles = [row[:4] for row in rows.pop("profile") if row[0] is not None]
