@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from ordercast.operators.skew import repeat_rows, salted_lookup
 from ordercast.sources.schemas import SUMMED_ACTION_TYPES
 from ordercast.sources.tables import Shop
 
-Codes = Mapping[str, Sequence[int]]
+Codes = Mapping[str, Collection[int]]
 
 # The codes that get a column, by column prefix. ``operators.vocabulary`` finds them in the data.
 STANDARD_CODES: Codes = {
@@ -48,12 +48,11 @@ def action_totals(
         )
         for a_type in codes["action"]
     }
-    return (
-        actions.where(window.contains("a_date"))
-        .where("user_id IS NOT NULL")
-        .groupBy("user_id")
-        .agg(*[total.alias(flag_name("action", a_type)) for a_type, total in totals.items()])
-    )
+    acted = actions.where(window.contains("a_date")).where("user_id IS NOT NULL")
+    if not totals:
+        return acted.select("user_id").distinct()
+    named = [total.alias(flag_name("action", a_type)) for a_type, total in totals.items()]
+    return acted.groupBy("user_id").agg(*named)
 
 
 def comment_flags(

@@ -52,15 +52,24 @@ def find_vocabulary(*tables: DataFrame) -> DataFrame:
     )
 
 
-def encode(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def column_names(
+    vocabulary: DataFrame, max_columns: int = MAX_ENCODED_COLUMNS
+) -> dict[str, dict[int, str]]:
+    """For each prefix, its codes in column order with the names of their columns."""
+    columns = vocabulary.orderBy("column_no").take(max_columns + 1)
+    if len(columns) > max_columns:
+        raise ValueError(f"the vocabulary asks for more than {max_columns} columns")
+    return {p: {c.code: c.column_name for c in columns if c.prefix == p} for p in FIELDS}
+
+
+def encode(
+    rows: DataFrame, vocabulary: DataFrame, max_columns: int = MAX_ENCODED_COLUMNS
+) -> DataFrame:
     """Replace the encoded fields of any table by the vocabulary's columns for them.
 
     A null or a code that the vocabulary lacks gives zeros.
     """
     codes = _codes(rows)
-    wanted = vocabulary.where(F.col("prefix").isin(*codes)).orderBy("prefix", "column_no")
-    columns = wanted.take(MAX_ENCODED_COLUMNS + 1)
-    if len(columns) > MAX_ENCODED_COLUMNS:
-        raise ValueError(f"the vocabulary asks for more than {MAX_ENCODED_COLUMNS} columns")
-    flags = {c.column_name: flag(codes[c.prefix], c.code) for c in columns}
+    names = column_names(vocabulary.where(F.col("prefix").isin(*codes)), max_columns)
+    flags = {name: flag(codes[p], code) for p in codes for code, name in names[p].items()}
     return rows.withColumns(flags).drop(*[FIELDS[prefix] for prefix in codes])

@@ -6,12 +6,23 @@ these jobs, builds only what is missing.
 
 from __future__ import annotations
 
+import hashlib
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordercast.concurrency import run_together
+from ordercast.functions.encoding import flag_name
 from ordercast.functions.windows import DateWindow
 from ordercast.operators import monthly
-from ordercast.operators.vocabulary import encode, find_vocabulary
+from ordercast.operators.products import product_features
+from ordercast.operators.vocabulary import (
+    MAX_ENCODED_COLUMNS,
+    column_names,
+    encode,
+    find_vocabulary,
+)
 from ordercast.periods import REPORT_MONTH
 from ordercast.sources.feature_store import FeatureStore
 from ordercast.sources.folders import output_folder
@@ -164,11 +175,76 @@ def one_hot_vocabulary(
 
 
 def vocabulary_encoded_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "user_profiles"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "user_profiles",
+    max_columns: int = MAX_ENCODED_COLUMNS,
 ) -> DataFrame:
     """One-hot encode a table with the stored vocabulary, which is found first if there is none.
 
-    Data encoded later through the same output folder gets the same columns.
+    Data encoded later through the same output folder gets the same columns. A vocabulary that asks
+    for more than ``max_columns`` is refused.
     """
     vocabulary = one_hot_vocabulary(spark, data_dir, output_dir)
-    return encode(read_table(spark, data_dir, table), vocabulary)
+    return encode(read_table(spark, data_dir, table), vocabulary, max_columns)
+
+
+def merged_table_from_vocabulary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window: DateWindow = REPORT_MONTH,
+    vocabulary_dir: str | None = None,
+    max_columns: int = MAX_ENCODED_COLUMNS,
+) -> DataFrame:
+    """Build ``merged_feature_table`` with the one-hot columns found in the data, not fixed ones.
+
+    The vocabulary is that of the output folder ``vocabulary_dir``, by default this job's own, and
+    is found first if there is none. Codes that it lacks add to no column. The stored table has a
+    named column per code, and is reused only for the same window and codes. The result lists these
+    columns' values in the array ``encoded``: age, sex, level, action type and then rating.
+    """
+    output_dir = output_folder(spark, output_dir)
+    vocabulary = one_hot_vocabulary(spark, data_dir, vocabulary_dir or output_dir)
+    codes, store = column_names(vocabulary, max_columns), FeatureStore(spark, output_dir)
+    names = {flag_name(p, code): name for p in codes for code, name in codes[p].items()}
+    edition = hashlib.sha256(",".join(names).encode()).hexdigest()[:16]
+
+    def merge() -> DataFrame:
+        shop = read_shop(spark, data_dir)
+        profiles = partial(monthly.profile_flags, shop.profiles, codes)
+        actions = partial(monthly.action_totals, shop.actions, window, codes)
+        comments = partial(monthly.comment_flags, shop.comments, window, codes)
+        parts = [
+            lambda: store.fetch(f"profile_flags_{edition}", None, profiles),
+            lambda: store.fetch(f"action_totals_{edition}", window, actions),
+            lambda: monthly.home_areas(shop.orders),
+            lambda: store.fetch(f"comment_flags_{edition}", window, comments),
+            lambda: order_first_day_rollup(spark, data_dir, output_dir, window),
+        ]
+        return monthly.merge_rows(*run_together(spark, parts)).withColumnsRenamed(names)
+
+    encoded = F.array(*names.values()).cast("array<bigint>").alias("encoded")
+    return store.fetch(f"merged_{edition}", window, merge).select(
+        "user_id", "o_area", "comment_create_tm", "o_date", "o_sku_num", encoded
+    )
+
+
+def product_feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window: DateWindow = REPORT_MONTH,
+) -> DataFrame:
+    """Build and store a month's product table: browsing, sales, repeat buyers and ratings.
+
+    One row per product of the catalog, with 0 where nothing happened. A repeat buyer ordered it on
+    several days of the month. A comment rates every product of its order, whenever that was placed.
+    """
+
+    def build() -> DataFrame:
+        names = ("sku_catalog", "user_actions", "user_orders", "user_comments")
+        return product_features(*[read_table(spark, data_dir, name) for name in names], window)
+
+    return FeatureStore(spark, output_dir).fetch("products", window, build)

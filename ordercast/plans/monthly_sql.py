@@ -101,3 +101,53 @@ FROM (
     UNION ALL SELECT 'score_level', score_level FROM user_comments
 ) WHERE code IS NOT NULL GROUP BY prefix, code
 """
+
+MERGED_TABLE_FROM_VOCABULARY = f"""
+WITH vocabulary AS ({ONE_HOT_VOCABULARY}),
+codes AS (
+    SELECT list(code ORDER BY code) FILTER (prefix = 'age') AS ages,
+           list(code ORDER BY code) FILTER (prefix = 'sex') AS sexes,
+           list(code ORDER BY code) FILTER (prefix = 'user_lv_cd') AS levels,
+           list(code ORDER BY code) FILTER (prefix = 'action') AS types,
+           list(code ORDER BY code) FILTER (prefix = 'score_level') AS ratings
+    FROM vocabulary
+),
+acted AS (
+    SELECT user_id, map(list(a_type), list(total)) AS totals
+    FROM (
+        SELECT user_id, a_type, sum(if(a_type IN (1, 2), a_num, 1))::BIGINT AS total
+        FROM user_actions WHERE a_type IS NOT NULL AND {_in_month("a_date")} GROUP BY ALL
+    ) GROUP BY user_id
+)
+SELECT user_id, coalesce(o_area, 0) AS o_area, comment_create_tm, o_date,
+       coalesce(o_sku_num, 0) AS o_sku_num,
+       list_concat([if(bucket = c, 1, 0) FOR c IN ages], [if(sex = c, 1, 0) FOR c IN sexes],
+                   [if(user_lv_cd = c, 1, 0) FOR c IN levels],
+                   [coalesce(totals[c], 0) FOR c IN types],
+                   [if(score_level = c, 1, 0) FOR c IN ratings])::BIGINT[] AS encoded
+FROM (SELECT *, {AGE_BUCKET} AS bucket FROM user_profiles, codes)
+LEFT JOIN acted USING (user_id)
+LEFT JOIN ({MODAL_AREA_ALL_HISTORY}) USING (user_id)
+LEFT JOIN (FROM user_comments WHERE {_in_month("comment_create_tm")}) USING (user_id)
+LEFT JOIN ({ORDER_FIRST_DAY_ROLLUP}) USING (user_id)
+"""
+
+_AMOUNT = f"""(
+    SELECT coalesce(sum(a_num), 0)::BIGINT FROM user_actions
+    WHERE sku_id = p.sku_id AND a_type = {{}} AND {_in_month("a_date")})"""
+_RATINGS = "(SELECT count(*) FROM rated WHERE sku_id = p.sku_id AND score_level = {})"
+
+PRODUCT_FEATURE_TABLE = f"""
+WITH sold AS (FROM user_orders WHERE {_in_month("o_date")}),
+repeats AS (SELECT sku_id, user_id FROM sold GROUP BY ALL HAVING count(DISTINCT o_date) > 1),
+rated AS (
+    FROM user_comments JOIN (SELECT DISTINCT o_id, sku_id FROM user_orders) USING (o_id)
+    WHERE {_in_month("comment_create_tm")}
+)
+SELECT sku_id, cate, price, {_columns("action", (1, 2), _AMOUNT)},
+       (SELECT coalesce(sum(o_sku_num), 0)::BIGINT FROM sold WHERE sku_id = p.sku_id) AS o_sku_sum,
+       (SELECT count(DISTINCT user_id) FROM sold WHERE sku_id = p.sku_id) AS n_buyers,
+       (SELECT count(user_id) FROM repeats WHERE sku_id = p.sku_id) AS n_repeat_buyers,
+       {_columns("score_level", (1, 2, 3), _RATINGS)}
+FROM sku_catalog p
+"""

@@ -29,7 +29,7 @@ SALTING_JOBS = (
 
 
 def test_the_sql_of_all_exact_jobs_is_found():
-    assert len(JOBS_WITH_SQL) >= 58
+    assert len(JOBS_WITH_SQL) >= 60
 
 
 @pytest.fixture(scope="module", params=JOBS_WITH_SQL)

@@ -49,9 +49,23 @@ class TestKeyedTable:
         for version in range(5):
             self.upsert(table, version, {version: 0, -1: version})
         assert dict(rows_of(table.read())) == {-1: 4, 0: 0, 1: 0, 2: 0, 3: 0, 4: 0}
-        read = {Path(file).parent.name for file in table.read().inputFiles()}
+        read = {Path(file).parents[1].name for file in table.read().inputFiles()}
         assert read == {"snapshot=3", "changes=4"}
 
+    def test_only_touched_buckets_are_read_and_compacted(self, spark, out):
+        def opened(buckets):
+            return KeyedTable(spark, out, "key int, value int", ["key"], 2, buckets)
+
+        self.upsert(opened(16), 0, dict.fromkeys(range(200), 0))
+        table = opened(5)
+        for version in (1, 2):
+            self.upsert(table, version, {7: version})
+
+        assert dict(rows_of(table.read())) == dict.fromkeys(range(200), 0) | {7: 2}
+        assert len(list(Path(out).glob("snapshot=*/bucket=*"))) == 1
+        one = table.read(among=spark.createDataFrame([(7,)], "key int"))
+        assert rows_of(one) == [(7, 2)] and len({Path(f).parent for f in one.inputFiles()}) == 1
+
 
 def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -68,6 +82,8 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
         monthly.order_first_day_rollup,
         monthly.merged_feature_table,
         monthly.one_hot_vocabulary,
+        monthly.merged_table_from_vocabulary,
+        monthly.product_feature_table,
         upkeep.feature_table_roll_forward,
     ],
 )
@@ -143,6 +159,53 @@ def test_the_rollup_takes_each_delivery_once_across_stops(spark, awkward_dir, tm
     assert file_stamps(out) == stamps
 
 
+@pytest.mark.parametrize("cut", ["within_every_delivery", "oldest_deliveries_last"])
+def test_the_rollup_loses_nothing_however_loads_are_cut(spark, awkward_dir, tmp_path, out, cut):
+    actions = made_up_shop.to_arrow("user_actions", made_up_shop.awkward_tables()["user_actions"])
+    rows = sorted(rows_of(actions), key=lambda row: row[-1])
+    first = rows[:-40:2] if cut == "within_every_delivery" else rows[500:]
+    expected = run_sql(upkeep_sql.DAILY_ACTION_ROLLUP_UPSERT, awkward_dir)
+
+    upkeep.daily_action_rollup_upsert(spark, made_up_shop.write(tmp_path, user_actions=first), out)
+    assert_same(upkeep.daily_action_rollup_upsert(spark, awkward_dir, out), expected)
+
+    stamps = file_stamps(out)
+    assert_same(upkeep.daily_action_rollup_upsert(spark, awkward_dir, out), expected)
+    assert file_stamps(out) == stamps
+
+
+def test_the_rollup_outlives_its_source_rows_but_never_totals_without_them(spark, tmp_path, out):
+    def run(name, *days):
+        actions = [(1, 1, "2017-04-01", 1, 1, f"2017-04-{day:02} 02:00:00") for day in days]
+        data_dir = made_up_shop.write(tmp_path / name, user_actions=actions)
+        return upkeep.daily_action_rollup_upsert(spark, data_dir, out).first().n_rows
+
+    assert run("both", 2, 3) == 2
+    assert run("archived", 3, 4) == 3
+    with pytest.raises(ValueError, match="2017-04-02 are no longer in the table"):
+        run("regrown", 3, 3, 4)
+
+
+def test_the_merged_table_follows_the_vocabulary_that_it_is_given(spark, tmp_path, out):
+    def shop(name, level, a_type):
+        actions = [(1, 1, "2017-02-05", 4, code, "2017-02-06 02:00:00") for code in (1, a_type)]
+        tables = {"user_profiles": [(1, None, 0, level)], "user_actions": actions}
+        return made_up_shop.write(tmp_path / name, **tables)
+
+    old, new, old_codes = shop("old", 3, 4), shop("new", 6, 9), str(tmp_path / "old_codes")
+    monthly.one_hot_vocabulary(spark, old, old_codes)
+
+    as_before = monthly.merged_table_from_vocabulary(spark, new, out, vocabulary_dir=old_codes)
+    as_found = monthly.merged_table_from_vocabulary(spark, new, out)
+
+    assert as_before.first().encoded == [1, 1, 0, 4, 0]
+    assert as_found.first().encoded == [1, 1, 1, 4, 1]
+    stored = spark.read.parquet(*as_found.inputFiles())
+    assert stored.columns[1:6] == ["age_-1", "sex_0", "user_lv_cd_6", "action_1", "action_9"]
+    with pytest.raises(ValueError, match="more than 4 columns"):
+        monthly.merged_table_from_vocabulary(spark, new, out, max_columns=4)
+
+
 def test_the_rollup_merges_rows_dated_all_over_the_calendar(spark, tmp_path):
     actions = [
         (1, 1, date(year, 6, 1), year, 1, loaded_at)
