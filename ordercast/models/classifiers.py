@@ -88,9 +88,8 @@ class BoostedClassifier:
     def first_trees(self, n_trees: int) -> BoostedClassifier:
         """The classifier as it stood after that many boosting steps."""
         jvm, whole = SparkSession.active()._jvm, self.trees._java_obj
-        first = jvm.java.util.Arrays.copyOf
         shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-            whole.uid(), first(whole.trees(), n_trees), first(whole.treeWeights(), n_trees)
+            whole.uid(), whole.trees()[:n_trees], whole.treeWeights()[:n_trees]
         )
         return BoostedClassifier(self.inputs, GBTClassificationModel(shorter))
 

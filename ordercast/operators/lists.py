@@ -42,7 +42,7 @@ def contenders(rows: DataFrame, order: list[Column], length: int) -> DataFrame:
     """The first ``length`` rows by ascending values, nulls last, and a bounded number after them.
 
     A sample suggests the last row worth keeping, and a count proves that enough come before it.
-    Each such cut leaves about a hundredth. The order has no ties, and the rows had best be stored.
+    Each such cut leaves about a hundredth. Rows that tie stay together. They had best be stored.
     """
     parts = [part for value in order for part in (value.isNull(), value)]
     key = F.struct(*[part.alias(f"part_{n}") for n, part in enumerate(parts)]).alias("key")
@@ -52,7 +52,9 @@ def contenders(rows: DataFrame, order: list[Column], length: int) -> DataFrame:
         sample = rows.select(key).sample(PIVOT_SAMPLE / n_rows, next(seeds))
         pivot = sample.orderBy("key").take(math.ceil(expected + 4 * math.sqrt(expected) + 4))[-1]
         kept = rows.where(key <= F.struct(*map(F.lit, pivot.key)).cast(sample.schema[0].dataType))
-        if (n_kept := kept.count()) >= length:
+        if (n_kept := kept.count()) == n_rows:
+            break
+        if n_kept >= length:
             rows, n_rows = kept, n_kept
     return rows
 
