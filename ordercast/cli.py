@@ -53,14 +53,18 @@ JOB_MODULES = (
     feeds,
     scores,
 )
+DESCRIPTION = (
+    "Purchase forecasts on Spark. Write a window as 2017-02-01..2017-03-01, "
+    "or as '2017-02-01..<2017-03-01' to leave its end out."
+)
 _PARSERS = {date: date.fromisoformat, DateWindow: DateWindow.parse}
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[types.ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that take a session and return a DataFrame."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -88,14 +92,12 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     parser.add_argument(option, default=default, help=f"default: {shown}", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="ordercast",
-        description="Purchase forecasts on Spark. Write a window as 2017-02-01..2017-03-01, "
-        "or as '2017-02-01..<2017-03-01' to leave its end out.",
-    )
+def build_parser(
+    modules: Sequence[types.ModuleType] = JOB_MODULES, description: str = DESCRIPTION
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ordercast", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -110,16 +112,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and write its result or show its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None,
+    modules: Sequence[types.ModuleType] = JOB_MODULES,
+    description: str = DESCRIPTION,
+) -> None:
+    """Run one job of the modules, and write its result or show its first rows."""
+    arguments = vars(build_parser(modules, description).parse_args(argv))
     name, result_dir = arguments.pop("job"), arguments.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ordercast").setLevel(logging.INFO)
     spark = start_session(name)
     with removing_scratch(spark):
         try:
-            result = jobs()[name](spark, **arguments)
+            result = jobs(modules)[name](spark, **arguments)
         except (FileNotFoundError, MissingColumnsError, NothingToLearnError) as error:
             raise SystemExit(f"ordercast {name}: {error}") from error
         if result_dir:
