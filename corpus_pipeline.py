@@ -8,6 +8,9 @@ themselves, and no rows give no rows.
 
 from __future__ import annotations
 
+import sys
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ from ordercast.llm.decontamination import benchmark_overlap
 from ordercast.llm.jaccard_join import similarity_classes
 from ordercast.llm.tables import column, one_row_per_id, read_table
 from ordercast.llm.toxicity import drop_toxic
-from ordercast.sources.folders import materialize
+from ordercast.session import start_session
+from ordercast.sources.folders import fetch_table, output_folder
 
 
 def _rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -60,12 +64,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return _rows_of(unique, taken.select(F.explode(copies).alias("doc_id")))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats too, as token ids to a new folder under ``spark.checkpoint.dir``.
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write every row, repeats too, as token ids to a new folder under ``tokens``.
 
     Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` per row, read from the files.
     """
-    return queries.export_tokens(docs)
+    return queries.export_tokens(docs, output_dir)
 
 
 STAGES = [
@@ -77,9 +83,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, each reading the Parquet of the one before."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a data folder's documents, each reading the Parquet of the one before.
+
+    A stage's result goes to a folder of its name in ``output_dir``, by default a new folder under
+    ``spark.checkpoint.dir``. With the same output folder, a stopped run goes on where it was.
+    """
+    docs, output_dir = read_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
+    for name, stage in STAGES:
+        options = {"output_dir": output_dir} if stage is write_tokens else {}
+        build = partial(stage, spark, docs, sf_dir, **options)
+        docs = fetch_table(spark, f"{output_dir}/{name}", build)
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        raise SystemExit("usage: corpus_pipeline.py DATA_DIR OUTPUT_DIR")
+    run(start_session("corpus pipeline"), *sys.argv[1:]).show()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,20 @@ from ordercast.llm.mixing import Mix, mix_sources
 from ordercast.llm.neighbours import HammingIndex
 from ordercast.llm.substring_dedup import remove_repeats
 from ordercast.llm.tables import read_table
+from ordercast.llm.tool_calls import link_tool_calls, transcripts
 from ordercast.llm.toxicity import ClassifierChain, fit_chain, score_documents
 from ordercast.llm.url_filter import ALLOW, BLOCK, judge_urls
-from ordercast.sources.folders import output_folder
-from ordercast.sources.literals import small_table
-
-# Junk is told from prose first. It informs the next model, but only toxicity rejects a document.
-CHAIN_CATEGORIES = ("low_quality", "toxic")
+from ordercast.sources import folders
+from ordercast.sources.literals import empty_table, small_table
+
+# Everyday words that mark a kind of abuse in a text that is labelled toxic.
+CUE_WORDS = {
+    "insult": ("dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
+    "contempt": ("disgusting", "filth", "garbage", "scum", "trash", "vermin", "worthless"),
+}
+# Junk is told from prose first, then the kinds of abuse. They all inform the last model, which
+# alone rejects a document.
+CHAIN_CATEGORIES = ("low_quality", *CUE_WORDS, "toxic")
 HARMFUL_CATEGORIES = ("toxic",)
 SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (
@@ -34,11 +42,14 @@ URL_RULES = (
 )
 TOKENIZER = "byte_bpe_50k.json"
 
+log = logging.getLogger(__name__)
+
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
     """The chain learned from a data folder's ``documents`` and ``labels``."""
-    labels = read_table(spark, data_dir, "labels").withColumn("low_quality", 1 - F.col("quality"))
-    return fit_chain(read_table(spark, data_dir, "documents"), labels, CHAIN_CATEGORIES)
+    derived = {"low_quality": 1 - F.col("quality")} | dict.fromkeys(CUE_WORDS, F.col("toxic"))
+    labels = read_table(spark, data_dir, "labels").withColumns(derived)
+    return fit_chain(read_table(spark, data_dir, "documents"), labels, CHAIN_CATEGORIES, CUE_WORDS)
 
 
 def training_mix(documents: DataFrame) -> Mix:
@@ -49,13 +60,15 @@ def training_mix(documents: DataFrame) -> Mix:
 def export_tokens(
     documents: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:
-    """Write documents to ``tokens`` in the output folder, and account for each from the files."""
+    """Write documents to the next free ``tokens/run=N``, and account for each from the files."""
     spark = documents.sparkSession
-    folder = f"{output_folder(spark, output_dir)}/tokens"
+    runs = f"{folders.output_folder(spark, output_dir)}/tokens"
+    folder = f"{runs}/run={max(folders.numbered_children(spark, runs, 'run'), default=0) + 1}"
     if tokenizer_file is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise FileNotFoundError("name a tokenizer file, or set TOKENIZER_DIR")
         tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    log.info("writing token files to %s", folder)
     token_files.write_token_files(documents, folder, tokenizer_file)
     return token_files.read_documents(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
@@ -110,13 +123,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str, tools_dir: str | None = None) -> DataFrame:
+    """Turn each conversation into canonical JSON, with its tool calls linked, ordered and checked.
+
+    ``tools_dir`` is a Parquet table of each tool's ``name`` and JSON Schema, as ``parameters``.
+    """
+    tools = empty_table(spark, "name string, parameters string")
+    if tools_dir:
+        tools = spark.read.parquet(tools_dir)
+    return transcripts(link_tool_calls(read_table(spark, data_dir, "conversations"), tools))
+
+
 def token_export(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     tokenizer_file: str | None = None,
 ) -> DataFrame:
-    """Write all documents as compressed token ids to ``tokens``, and read them back.
+    """Write all documents as compressed token ids to a new ``tokens/run=N``, and read them back.
 
     Per document, from the files: where it starts, its number of ids and their CRC-32. The tokenizer
     is byte_bpe_50k.json in the folder TOKENIZER_DIR unless another file is named.

@@ -96,8 +96,8 @@ def _write_indexes(spark: SparkSession, folder: str) -> None:
         .where("held.offset >= offset")
         .selectExpr("held.doc_id", "shard_start + held.offset AS start", "held.n_tokens")
     )
-    folders.write_table(index, f"{folder}/index")
-    folders.write_table(documents, f"{folder}/documents")
+    index.write.parquet(f"{folder}/index")
+    documents.write.parquet(f"{folder}/documents")
 
 
 def write_token_files(
@@ -112,8 +112,8 @@ def write_token_files(
     """Encode every whole text, close it with ``end_id``, and write the ids in ``doc_id`` order.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the machine that starts the
-    job. ``plane_bits`` is 8 for byte planes or 1 for bit planes, and ``level`` is zstandard's. A
-    half-written folder is written again; a finished one is refused.
+    job. ``plane_bits`` is 8 for byte planes or 1 for bit planes, and ``level`` is zstandard's. The
+    folder must be new: nothing is ever written over.
 
     A null or empty text gives the end id alone, and a long one runs over as many chunks as it
     needs. Every row is written, since a mix repeats documents on purpose: rows that share an id
@@ -123,8 +123,8 @@ def write_token_files(
     spark = documents.sparkSession
     if plane_bits not in PLANE_WIDTHS or chunk_ids < 1:
         raise ValueError("planes are 1 or 8 bits wide, and a chunk holds at least one id")
-    if folders.is_complete(spark, folder):
-        raise FileExistsError(f"{folder} already holds finished token files")
+    if folders.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already")
     encoder = Encoder(spark, tokenizer_file)
 
     def shard_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +144,7 @@ def write_token_files(
         .mapInArrow(shard_chunks, from_arrow_schema(_CHUNK))
     )
     with settings(spark, FRUGAL_SETTINGS):
-        folders.replacing(chunks).parquet(f"{folder}/chunks", compression="none")
+        chunks.write.parquet(f"{folder}/chunks", compression="none")
         _write_indexes(spark, folder)
     folders.mark_complete(spark, folder)
 

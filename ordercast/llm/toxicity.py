@@ -8,7 +8,8 @@ model therefore learns to trust them only as far as they hold on new texts.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,6 +53,14 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int, max_bytes:
     return texts.join(F.broadcast(chosen), "doc_id").select("lot", "labels", "text")
 
 
+def _narrowed(label: Column, cues: Sequence[str] | None) -> Column:
+    """The label, but 0 for a text in which no word begins with one of the cues."""
+    if cues is None:
+        return label
+    has_cue = F.col("text").rlike(rf"(?iU)\b(?:{'|'.join(map(re.escape, cues))})")
+    return F.when((label == 1) & ~has_cue, 0.0).otherwise(label)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_slices(batches):
         counted = TermCounts.of_texts(batch["text"])
@@ -120,12 +129,16 @@ def fit_chain(
     documents: DataFrame,
     labels: DataFrame,
     categories: Sequence[str],
+    cue_words: Mapping[str, Sequence[str]] | None = None,
     max_examples: int = MAX_EXAMPLES,
     max_example_bytes: int = MAX_EXAMPLE_BYTES,
     folds: int = FOLDS,
 ) -> ClassifierChain:
     """Learn the 0/1 columns ``categories`` of ``labels`` from the texts with those ``doc_id``.
 
+    Where labels only say that a text is toxic, ``cue_words`` tell its kinds apart: a category that
+    has some counts as labelled only in the texts that hold one of them.
+
     It learns from a sample of at most ``max_examples`` whole texts and ``max_example_bytes``,
     which is the same on any cluster. Copies of a text are one example, positive where any of
     them is, and the same goes for repeated label rows. A null label leaves the text out of that
@@ -134,7 +147,9 @@ def fit_chain(
     """
     flags = typed(labels, doc_id="bigint", **dict.fromkeys(categories, "double"))
     examples = _examples(document_texts(documents), flags, max_examples, max_example_bytes)
-    texts, truth = _collect_terms(examples)
+    cues = map((cue_words or {}).get, categories)
+    narrowed = [_narrowed(F.col("labels")[number], words) for number, words in enumerate(cues)]
+    texts, truth = _collect_terms(examples.withColumn("labels", F.array(*narrowed)))
     links, earlier = [], np.empty((len(texts.n_words), 0))
     for category, wanted in zip(categories, truth.reshape(-1, len(categories)).T, strict=True):
         if not (wanted == 1).any():

@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from ordercast.sources.folders import materialize
-from tests.helpers import rows_of
+from tests.helpers import file_stamps, leave_half_written, rows_of
 from tests.llm.made_up_corpus import edited, frame, prose, with_clashes
 
 DOCUMENTS = "lang string, doc_id bigint, text string, source string"
@@ -64,8 +64,13 @@ def test_rows_pass_through_unchanged(results):
         assert set(rows_of(docs)) <= set(rows_of(results[0]))
 
 
-def test_a_run_gives_what_the_stages_give(spark, data_dir, results):
-    assert rows_of(corpus_pipeline.run(spark, data_dir)) == rows_of(results[-1])
+def test_a_run_gives_what_the_stages_give_and_resumes_after_a_stop(spark, data_dir, results, out):
+    assert rows_of(corpus_pipeline.run(spark, data_dir, out)) == rows_of(results[-1])
+    leave_half_written(f"{out}/token_output")
+    finished = file_stamps(f"{out}/near_duplicates") | file_stamps(f"{out}/tokens/run=1")
+
+    assert rows_of(corpus_pipeline.run(spark, data_dir, out)) == rows_of(results[-1])
+    assert finished and finished.items() < file_stamps(out).items()
 
 
 def test_no_documents_pass_every_stage(spark, data_dir, results):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from ordercast import cli
 from ordercast.llm import queries, queries_sql
 from tests.helpers import assert_same, rows_of, run_sql
 
@@ -67,3 +68,10 @@ def test_nine_in_ten_true_neighbours_are_found(spark, medium_dir):
 def test_every_row_is_judged_once(spark, small_dir, job, table):
     ids = pq.read_table(f"{small_dir}/{table}.parquet").column(0).to_pylist()
     assert [row[0] for row in rows_of(job(spark, small_dir))] == sorted(ids)
+
+
+def test_conversations_without_tools_are_formatted_from_the_command_line(spark, small_dir, out):
+    cli.main(["chat_transcripts", small_dir, "--result-dir", out], modules=[queries])
+    found = pq.read_table(out)
+    n_messages = pq.read_metadata(f"{small_dir}/conversations.parquet").num_rows
+    assert sum(found["n_messages"].to_pylist()) == n_messages and all(found["is_valid"].to_pylist())

@@ -80,7 +80,7 @@ def test_documents_and_ranges_are_read_back_in_order(
         assert b"".join(ids for _, ids in parts) == np.array(stream[start:stop], "<u4").tobytes()
 
 
-def test_finished_files_are_kept_and_damage_is_noticed(spark, tokenizer_file, out):
+def test_nothing_is_written_over_and_damage_is_noticed(spark, tokenizer_file, out):
     docs = documents(spark, [(1, "one text")])
     with pytest.raises(FileNotFoundError, match="no finished token files"):
         token_files.read_documents(spark, out)

@@ -52,6 +52,18 @@ def test_every_category_is_learned_and_the_last_leans_on_the_others(spark, chain
     assert chain.links[2].weights[-2:].min() > 1
 
 
+def test_cue_words_split_one_overall_label_into_kinds(spark):
+    def overall(rows):
+        return [(*row[:2], *[max(row[2:])] * 3) for row in rows]
+
+    cues = {"insult": ["Grolm"], "threat": ["zavrik"]}
+    learned = fit(spark, overall(labelled_texts(500, seed=1)), cue_words=cues)
+    rows = list(labelled_texts(300, seed=2))
+    called = learned.predict(pa.array([row[1] for row in rows])) >= 0.5
+    truth = [(*row[2:4], max(row[2:])) for row in rows]
+    assert (called == truth).mean(axis=0).min() >= 0.98
+
+
 def test_later_models_are_trained_on_predictions_that_did_not_see_the_label():
     rng = random.Random(3)
     noise = np.array([float(rng.random() < 0.2) for _ in range(300)])
