@@ -36,11 +36,17 @@ GROUP_SETS = 256
 GROUP_TOKENS = 500_000
 # With one hash alone, a common line could draw all documents that hold it into one family.
 FAMILY_HASHES = 2
+FANNING_SLICE_ROWS = 1_000
 
 _DIGEST = ["digest_1", "digest_2"]
 _NO_SET = np.iinfo(np.int64).max
 
 
+def _fanning_join(rows: DataFrame, table: DataFrame, key: str | list[str]) -> DataFrame:
+    """An inner join in which each row makes much work, so that even modest keys are sliced."""
+    return salted_lookup(rows, table, key, "inner", FANNING_SLICE_ROWS)
+
+
 def _crowded_families(sets: DataFrame, group_sets: int) -> DataFrame:
     """The families that fill more than one group, with their number of groups."""
     load = F.greatest(F.count("*") / group_sets, F.sum(F.size("tokens")) / GROUP_TOKENS)
@@ -101,14 +107,10 @@ def _candidates(matrix: DataFrame, min_percent: int) -> DataFrame:
     """``query_id`` and ``group_id`` of the groups of different classes that share a probe."""
     probes = _probes(matrix, min_percent)
     classes = probes.select("token", "class_id").distinct()
-    return (
-        probes.toDF("token", "query_class", "query_id")
-        .join(classes, "token")
-        .where("query_class < class_id")
-        .join(probes, ["token", "class_id"])
-        .select("query_id", "group_id")
-        .distinct()
-    )
+    queries = probes.toDF("token", "query_class", "query_id")
+    wanted = _fanning_join(queries, classes, "token").where("query_class < class_id")
+    met = _fanning_join(wanted, probes, ["token", "class_id"])
+    return met.select("query_id", "group_id").distinct()
 
 
 def _least_connected(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -148,10 +150,8 @@ def _links(matrix: DataFrame, candidates: DataFrame, min_percent: int) -> DataFr
     Gives a row per comparison and linked set: a set that it ``reaches``, and its ``n_links`` there.
     """
     groups = matrix.select("group_id", "group")
-    # A pair's row grows by two whole groups, so even a modest number of partners is a hot key.
-    sliced = partial(salted_lookup, how="inner", slice_rows=2_000)
-    asked = sliced(materialize(candidates), groups.toDF("query_id", "queries"), "query_id")
-    pairs = sliced(asked, groups, "group_id").select("queries", "group")
+    asked = _fanning_join(materialize(candidates), groups.toDF("query_id", "queries"), "query_id")
+    pairs = _fanning_join(asked, groups, "group_id").select("queries", "group")
     return materialize(
         pairs.union(groups.select("group", "group")).mapInArrow(
             partial(_compare, min_percent=min_percent),
