@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercast.llm.joins import fits_broadcast, join_reference
+from ordercast.llm.joins import fits_broadcast, join_side_table
 from ordercast.llm.scratch import stored
 from ordercast.llm.tables import document_texts, typed
 from ordercast.llm.text import ascii_lower, or_empty
@@ -107,7 +107,7 @@ def _occurrences(postings: DataFrame, tokens: DataFrame) -> DataFrame:
         .select("token", "window_id", "offset", "length")
     )
     candidates = (
-        join_reference(postings, prefixes, "token")
+        join_side_table(postings, prefixes, "token")
         .where("n_words >= length")
         .withColumn("start", F.expr("position - offset"))
         .where("start >= 0 AND start + length <= n_words")
@@ -115,7 +115,7 @@ def _occurrences(postings: DataFrame, tokens: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        join_reference(candidates, tokens, "window_id")
+        join_side_table(candidates, tokens, "window_id")
         .withColumn("position", F.expr("start + offset"))
         .join(postings, ["doc_id", "position", "token"], "left_semi")
         .groupBy("doc_id", "start", "window_id", "length", "needed")
@@ -192,7 +192,7 @@ def benchmark_overlap(
     occurrences = materialize(_occurrences(postings.where("token IS NOT NULL"), tokens))
     owners = materialize(item_windows.join(windows, "words").drop("words").distinct())
     items = (
-        join_reference(occurrences.select("doc_id", "window_id").distinct(), owners, "window_id")
+        join_side_table(occurrences.select("doc_id", "window_id").distinct(), owners, "window_id")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

@@ -1,4 +1,4 @@
-"""Joining a corpus to reference tables that are usually small, but need not be."""
+"""Joining a corpus to side tables that are usually small, but need not be."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def join_reference(
+def join_side_table(
     facts: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join that broadcasts the table if it fits, and else salts frequent keys."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercast.llm.joins import join_reference
+from ordercast.llm.joins import join_side_table
 from ordercast.llm.license_catalog import TERMS, built_in_catalog
 from ordercast.llm.tables import document_texts, typed
 from ordercast.llm.text import or_empty
@@ -112,7 +112,7 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
         F.lit(list(SCOPES))[F.min("scope")].alias("scope"),
     )
     found = (
-        join_reference(_unit_digests(texts), known, "digest")
+        join_side_table(_unit_digests(texts), known, "digest")
         .groupBy("doc_id", (F.col("scope") > 0).alias("is_part"))
         .agg(finding.alias("finding"))
         .groupBy("doc_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercast.llm.joins import join_reference
+from ordercast.llm.joins import join_side_table
 from ordercast.llm.text import ascii_lower, or_empty
 from ordercast.sources.folders import materialize
 
@@ -89,7 +89,7 @@ def log_ratios(strings: DataFrame, models: DataFrame, max_order: int) -> DataFra
     steps = F.col("steps")
     gap = _log_probability(steps["rejected"]) - _log_probability(steps["accepted"])
     gram_ratios = materialize(
-        join_reference(
+        join_side_table(
             _with_contexts(grams.select("gram").distinct(), max_order), models, "context", "left"
         )
         .groupBy("gram")
@@ -97,7 +97,7 @@ def log_ratios(strings: DataFrame, models: DataFrame, max_order: int) -> DataFra
         .select("gram", F.round(gap * STEPS_PER_NAT).cast("bigint").alias("gap"))
     )
     return (
-        join_reference(grams, gram_ratios, "gram")
+        join_side_table(grams, gram_ratios, "gram")
         .groupBy("symbols_id")
         .agg((F.sum("gap") / F.count("*") / STEPS_PER_NAT).alias("log_ratio"))
     )

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercast.llm.joins import join_reference
+from ordercast.llm.joins import join_side_table
 from ordercast.llm.tables import one_row_per_id, typed
 from ordercast.llm.text import word_count
 from ordercast.operators.ranking import number_in_order, running_total
@@ -103,7 +103,7 @@ def schedule(sources: DataFrame) -> DataFrame:
     bins = F.explode(F.sequence(F.shiftright("low", shift), F.shiftright("high", shift)))
     binned = points.withColumn("bin", F.shiftright("point", shift))
     slots = (
-        join_reference(binned, shares.withColumn("bin", bins), "bin")
+        join_side_table(binned, shares.withColumn("bin", bins), "bin")
         .where("point BETWEEN low AND high")
         .select("source_no", "slot")
     )
@@ -175,7 +175,7 @@ def mix_sources(
         .withColumn("quota", F.round("target").cast("bigint"))
         .withColumn("n_blocks", F.expr(f"(quota + {block_words - 1:d}) DIV {block_words:d}"))
     )
-    placed = join_reference(sizes, sources, "source_key")
+    placed = join_side_table(sizes, sources, "source_key")
     pieces = materialize(
         _block_pieces(placed, block_words, seed)
         .join(schedule(sources.select("source_no", "n_blocks")), ["source_no", "block"])

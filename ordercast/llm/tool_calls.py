@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercast.llm.joins import join_reference
+from ordercast.llm.joins import join_side_table
 from ordercast.llm.json_schema import parse_json, violations
 from ordercast.llm.scratch import stored
 from ordercast.llm.tables import typed
@@ -142,7 +142,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
     )
     checked = F.struct("slot.step", F.to_json(call).alias("json"), faults.alias("faults"))
     return (
-        join_reference(linked, schemas, "name", "left")
+        join_side_table(linked, schemas, "name", "left")
         .withColumn("value", parse_json(F.col("arguments")))
         .select("conv_id", "slot.place", checked.alias("checked"))
         .groupBy("conv_id", "place")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.llm import markov
-from ordercast.llm.joins import join_reference
+from ordercast.llm.joins import join_side_table
 from ordercast.llm.scratch import stored
 from ordercast.llm.tables import one_row_per_id, typed
 from ordercast.llm.text import ascii_lower, or_empty
@@ -52,7 +52,7 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     ranked = F.struct(F.length(rule), F.length("domain"), "verdict", rule.alias("rule"))
     by_domain = parsed.withColumn("domain", F.explode(F.array_distinct(F.array(*domains))))
     return (
-        join_reference(by_domain, rules, "domain", "left")
+        join_side_table(by_domain, rules, "domain", "left")
         .groupBy(parsed.columns)
         .agg(F.max(F.when(F.startswith("path", "prefix"), ranked)).alias("best"))
         .select(*parsed.columns, "best.rule", "best.verdict")

@@ -16,7 +16,8 @@ from ordercast.llm.tokenizing import Encoder
 from tests.helpers import rows_of
 from tests.llm.made_up_corpus import awkward_documents, documents
 
-TRICKY = [*" \n\t\r\x1c\x85\u00a0\u1680\u2003\u3000«–éaZ0.'日😀", "  ", "'s", "<|endoftext|>", "the"]
+TRICKY = [*" \n\t\r\x1c\x85\u00a0\u1680\u2003\u3000«–éaZ0.'日😀"]
+TRICKY += ["  ", "'s", "<|endoftext|>", "the"]
 always_the_same = settings(deadline=None, database=None, derandomize=True, max_examples=300)
 
 
