@@ -25,7 +25,9 @@ CODE_BITS = 128
 SAMPLE_ROWS = 5_000
 CALIBRATION_QUERIES = 300
 TARGET_RECALL = 0.97
+# A task holds one shard and one block of queries, each of about so many rows or values at most.
 SHARD_ROWS = 16_384
+SHARD_VALUES = 1 << 22
 
 # Given the codes of a shard and the vectors of a block, the places to rank for each query.
 Shortlists = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
@@ -52,6 +54,10 @@ def _lot(n_lots: int, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(n_lots)).cast("int")
 
 
+def _lot_count(n_rows: int, length: int, most_rows: int) -> int:
+    return max(n_rows // most_rows, n_rows * length // SHARD_VALUES) + 1
+
+
 def _every_lot(n_lots: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_lots - 1)))
 
@@ -120,7 +126,7 @@ class HammingIndex:
                 codes = map(bytes, coder.encode(_matrix(batch)))
                 yield batch.append_column("code", pa.array(codes, pa.binary()))
 
-        n_shards = n_rows // shard_rows + 1
+        n_shards = _lot_count(n_rows, length, shard_rows)
         sharded = usable.withColumn("shard", _lot(n_shards))
         entries = materialize(sharded.mapInArrow(encode, f"{sharded.schema.toDDL()}, code binary"))
         return cls(coder, _calibrated_radius(sample, coder, k, target_recall), k, n_shards, entries)
@@ -143,8 +149,9 @@ class HammingIndex:
             columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
             return pa.table(columns, names=["query_id", "vec_id", "score"])
 
-        usable = usable_vectors(queries).where(F.size("embedding") == len(self.coder.centre))
-        n_blocks = usable.count() // block_rows + 1
+        length = len(self.coder.centre)
+        usable = usable_vectors(queries).where(F.size("embedding") == length)
+        n_blocks = _lot_count(usable.count(), length, block_rows)
         shards = self.entries.withColumn("block", _every_lot(n_blocks))
         blocks = usable.withColumns({"block": _lot(n_blocks), "shard": _every_lot(self.n_shards)})
         nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")

@@ -22,7 +22,7 @@ def tiny_slices(monkeypatch):
 
 @pytest.fixture
 def no_broadcast(monkeypatch):
-    """Treat every reference table as too large to be broadcast."""
+    """Treat every side table as too large to be broadcast."""
     monkeypatch.setattr("ordercast.llm.joins.BROADCAST_BYTES", -1)
 
 
