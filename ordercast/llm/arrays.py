@@ -30,7 +30,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def text_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8, where ``split`` and ``lower`` know ASCII alone. Null is empty."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
@@ -47,8 +47,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 def first_equal(values: np.ndarray) -> np.ndarray:
     """For each value, the place where it first occurs."""
-    codes = pc.dictionary_encode(pa.array(values)).indices.to_numpy()
-    return run_starts(np.maximum.accumulate(codes))[codes]
+    order = np.argsort(values)
+    starts = run_starts(values[order])
+    first = np.empty_like(order)
+    first[order] = np.repeat(np.minimum.reduceat(order, starts), np.diff(starts, append=len(order)))
+    return first
 
 
 def lists(starts: np.ndarray, values: np.ndarray) -> pa.ListArray:
