@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from array import array
 from collections.abc import Sequence
 
@@ -12,45 +13,55 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ordercast.llm.arrays import ranges
+from ordercast.llm.arrays import ranges, text_bytes
 
 REMEMBERED_PIECES = 500_000
 REMEMBERED_PIECE_BYTES = 32
 PIECES_AT_ONCE = 10_000
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+WORD_STARTS = bytes(byte for byte in range(0x21, 256) if byte not in WIDE_SPACE_LEADS)
+LETTERS = string.ascii_letters.encode()
 
-_STARTS_WORD = np.array([byte > 0x20 and byte not in WIDE_SPACE_LEADS for byte in range(256)])
 
-
-def _splits_before_words(config: dict) -> bool:
-    """Whether a tokenizer always starts afresh at the space or line feed before a word."""
-    splitter = config["pre_tokenizer"] or {}
+def _splits_by_words(config: dict) -> bool:
+    """Whether a tokenizer splits unchanged text by the usual byte-level pattern."""
+    splitter, added = config["pre_tokenizer"] or {}, config["added_tokens"]
     return (
         config["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not config["model"].get("dropout")
-        and not any(
-            added["lstrip"] or added["rstrip"] or added["content"].split() != [added["content"]]
-            for added in config["added_tokens"]
-        )
+        and not any(token[rule] for token in added for rule in ("lstrip", "rstrip", "single_word"))
+        and all(token["content"].split() == [token["content"]] for token in added)
     )
 
 
+def _closing_marks(config: dict) -> bytes:
+    """The punctuation that is no part of a special token."""
+    special = "".join(added["content"] for added in config["added_tokens"])
+    return bytes(ord(mark) for mark in string.punctuation if mark not in special)
+
+
+def _among(data: bytes, wanted: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(byte in wanted for byte in range(256))), bool)
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
-    Where the tokenizer allows it, texts are cut into pieces of about a word, and each distinct
-    piece is encoded once. Any other tokenizer gets whole texts.
+    A byte-level tokenizer starts afresh at the space or line feed before a word, and at the
+    punctuation after one. Texts are cut there, and each distinct piece is encoded once. Any other
+    tokenizer gets whole texts.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str) -> None:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._cuts_texts = _splits_before_words(json.loads(tokenizer.to_str()))
+        config = json.loads(tokenizer.to_str())
+        self._cuts_texts, self._marks = _splits_by_words(config), _closing_marks(config)
         # A worker process loads a broadcast once, so its tasks also share the pieces they remember.
         self._per_worker = spark.sparkContext.broadcast((tokenizer, {}))
 
@@ -75,18 +86,18 @@ class Encoder:
     def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by ``end_id``, and each text's count."""
         joined = b"".join(texts)
-        data = np.frombuffer(joined, np.uint8)
         text_ends = np.cumsum([len(text) for text in texts])
-        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut = np.zeros(len(joined) + 1, bool)
         if self._cuts_texts:
-            is_cut[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & _STARTS_WORD[data[1:]]
+            is_cut[:-2] = _among(joined, b" \n")[:-1] & _among(joined, WORD_STARTS)[1:]
+            is_cut[1:-1] |= _among(joined, LETTERS)[:-1] & _among(joined, self._marks)[1:]
         is_cut[0] = is_cut[text_ends] = True
         cuts = np.flatnonzero(is_cut)
 
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         encoded = pieces.dictionary_encode()
-        codes, known = encoded.indices.to_numpy(), self._piece_ids(encoded.dictionary.to_pylist())
+        codes, known = encoded.indices.to_numpy(), self._piece_ids(text_bytes(encoded.dictionary))
         lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
         places = ranges((np.cumsum(lengths) - lengths)[codes], lengths[codes])
         ids = np.frombuffer(b"".join(known), np.uint32)[places]
