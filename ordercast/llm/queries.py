@@ -17,7 +17,7 @@ from ordercast.llm.mixing import Mix, mix_sources
 from ordercast.llm.neighbours import HammingIndex
 from ordercast.llm.substring_dedup import remove_repeats
 from ordercast.llm.tables import read_table
-from ordercast.llm.tool_calls import link_tool_calls, transcripts
+from ordercast.llm.tool_calls import transcripts
 from ordercast.llm.toxicity import ClassifierChain, fit_chain, score_documents
 from ordercast.llm.url_filter import ALLOW, BLOCK, judge_urls
 from ordercast.sources import folders
@@ -131,7 +131,7 @@ def chat_transcripts(spark: SparkSession, data_dir: str, tools_dir: str | None =
     tools = empty_table(spark, "name string, parameters string")
     if tools_dir:
         tools = spark.read.parquet(tools_dir)
-    return transcripts(link_tool_calls(read_table(spark, data_dir, "conversations"), tools))
+    return transcripts(read_table(spark, data_dir, "conversations"), tools)
 
 
 def token_export(

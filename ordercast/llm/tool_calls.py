@@ -34,12 +34,12 @@ from ordercast.sources.folders import materialize
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 PART_MESSAGES = 256
 
-_CALL = ["conv_id", "call_id"]
+_CALL, _MESSAGE, _PART = ["conv_id", "call_id"], ["conv_id", "place"], ["conv_id", "part"]
 _LAST_TURN = (1 << 63) - 1
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message once, with a ``place`` that orders it within its conversation."""
+def _with_places(messages: DataFrame) -> DataFrame:
+    """Add ``place``, which orders a message in its conversation and is equal only for copies."""
     absent = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
     for name, kind in absent.items():
         if name not in messages.columns:
@@ -49,7 +49,7 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     rows = typed(messages, conv_id="bigint", turn="bigint", role="string", text="string", **absent)
     tie = F.unhex(F.md5(F.to_json(F.struct("*")))).alias("tie")
     place = F.struct(F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"), tie)
-    return materialize(rows.where("conv_id IS NOT NULL").distinct().withColumn("place", place))
+    return rows.where("conv_id IS NOT NULL").withColumn("place", place)
 
 
 def _topological_order(calls: Column) -> Column:
@@ -170,63 +170,87 @@ def _placed_results(results: DataFrame, links: DataFrame) -> DataFrame:
 
 @stored
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """Order, check and serialize every message. ``tools`` has a ``name`` and JSON ``parameters``.
+    """Order and check all messages, leaving their texts behind.
 
-    Messages follow their turns. The calls of a message come after those that they depend on, and
-    else in their given order. Their results follow the message at once, in the order of the calls,
-    wherever they were logged. The JSON has sorted keys, no white space and no null fields;
-    arguments that do not parse stay as a string.
-
-    Returns a row per message: ``conv_id``, ``position`` from 1, ``json``, ``n_calls``, ``faults``.
-
-    Equal rows count once. A null turn comes last, and tied turns are ordered by a digest of their
-    content. Rows without a conversation are left out. Texts of any length stay whole. Of tools that
-    share a name the greatest schema counts; one whose schema is not JSON is unknown. The two tool
-    columns may be absent, other columns are ignored, and no rows give no rows.
+    Returns a row per message: ``conv_id``, ``place``, its ``position`` from 1, its ``calls`` as
+    JSON text, and its ``faults``.
     """
-    rows = _distinct_messages(messages)
+    rows = materialize(_with_places(messages).drop("text", "turn").distinct())
     calls = _ordered_calls(rows)
     results = rows.where("tool_call_id IS NOT NULL OR role = 'tool'").selectExpr(
         "conv_id", "tool_call_id AS call_id", "place"
     )
     links = _links(calls, results)
-    message = F.struct(
-        F.col("text").alias("content"),
-        "role",
-        "tool_call_id",
-        F.parse_json("calls").alias("tool_calls"),
-    )
-    serialized = materialize(
-        rows.join(_checked_calls(calls, links, tools), ["conv_id", "place"], "left")
-        .join(_placed_results(results, links), ["conv_id", "place"], "left")
+    checked = materialize(
+        rows.join(_checked_calls(calls, links, tools), _MESSAGE, "left")
+        .join(_placed_results(results, links), _MESSAGE, "left")
         .select(
-            "conv_id",
+            *_MESSAGE,
             F.coalesce("slot", F.struct("place", F.lit(0).alias("step"))).alias("slot"),
-            F.to_json(message).alias("json"),
-            F.coalesce(F.json_array_length("calls"), F.lit(0)).alias("n_calls"),
+            "calls",
             F.flatten(F.array_compact(F.array("faults", "result_faults"))).alias("faults"),
         )
     )
-    return number_in_order(serialized, ["conv_id"], ["slot"]).selectExpr(
-        "conv_id", "row_no AS position", "json", "n_calls", "faults"
+    return number_in_order(checked, ["conv_id"], ["slot"]).selectExpr(
+        *_MESSAGE, "row_no AS position", "calls", "faults"
     )
 
 
-def transcripts(linked: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
-    """Gather linked messages into ``{"messages":[...]}``, one per ``conv_id`` and ``part`` from 0.
+def _serialized(content: Column, link: Column) -> Column:
+    message = F.struct(
+        content["text"].alias("content"),
+        content["role"].alias("role"),
+        content["tool_call_id"].alias("tool_call_id"),
+        F.parse_json(link["calls"]).alias("tool_calls"),
+    )
+    return F.struct(
+        link["position"].alias("position"),
+        F.to_json(message).alias("json"),
+        link["faults"].alias("faults"),
+    )
 
-    A conversation of more than ``part_messages`` continues in further parts, so that no row grows
-    without bound. Also gives ``n_messages``, ``n_calls``, the ``faults`` and ``is_valid``.
+
+def transcripts(
+    messages: DataFrame, tools: DataFrame, part_messages: int = PART_MESSAGES
+) -> DataFrame:
+    """Write conversations as ``{"messages":[...]}``. A tool has a ``name`` and JSON ``parameters``.
+
+    Messages follow their turns. The calls of a message come after those that they depend on, and
+    else in their given order. Their results follow the message at once, in the order of the calls,
+    wherever they were logged. The JSON has sorted keys, no white space and no null fields;
+    arguments that do not parse stay as a string.
+
+    Returns ``conv_id``, ``part`` from 0, ``n_messages``, ``n_calls``, ``is_valid``, ``faults`` and
+    ``json``. A conversation of more than ``part_messages`` goes on in further parts, so that no row
+    grows without bound.
+
+    Equal rows count once. A null turn comes last, and tied turns are ordered by a digest of their
+    content. Rows without a conversation are left out. Texts of any length stay whole. Of tools that
+    share a name the greatest schema counts; one whose schema is not JSON is unknown. The two tool
+    columns may be absent, other columns are ignored, and no rows give no rows.
     """
-    part = F.expr(f"(position - 1) DIV {part_messages:d}").alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "json", "faults")))
+    part = F.expr(f"(position - 1) DIV {part_messages:d}")
+    linked = link_tool_calls(messages, tools).withColumn("part", part)
+    link = F.struct("place", "position", "calls", "faults")
+    links = linked.groupBy(_PART).agg(
+        F.sort_array(F.collect_list(link)).alias("links"),
+        F.zeroifnull(F.sum(F.json_array_length("calls"))).alias("n_calls"),
+    )
+    # Few messages lie beyond a first part, so a text usually reaches its part in one shuffle.
+    beyond = linked.where("part > 0").select(*_MESSAGE, "part")
+    content = F.struct("place", "text", "role", "tool_call_id")
+    contents = (
+        join_side_table(_with_places(messages).drop("tool_calls"), beyond, _MESSAGE, "left")
+        .fillna(0, "part")
+        .groupBy(_PART)
+        .agg(F.sort_array(F.array_distinct(F.collect_set(content))).alias("contents"))
+    )
     faults = F.flatten("messages.faults")
     return (
-        linked.groupBy("conv_id", part)
-        .agg(in_order.alias("messages"), F.sum("n_calls").alias("n_calls"))
+        contents.join(links, _PART)
+        .withColumn("messages", F.sort_array(F.zip_with("contents", "links", _serialized)))
         .select(
-            "conv_id",
-            "part",
+            *_PART,
             F.size("messages").alias("n_messages"),
             "n_calls",
             (F.size(faults) == 0).alias("is_valid"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercast.llm.json_schema import parse_json, violations
-from ordercast.llm.tool_calls import TOOL_CALLS, link_tool_calls, transcripts
+from ordercast.llm.tool_calls import TOOL_CALLS, transcripts
 from tests.helpers import rows_of
 from tests.llm.made_up_corpus import frame, with_clashes
 
@@ -48,7 +48,7 @@ def tools(spark):
 
 def link(spark, rows):
     messages = frame(spark, rows, f"{PLAIN}, tool_calls {TOOL_CALLS}, tool_call_id string")
-    return link_tool_calls(with_clashes(messages), tools(spark))
+    return transcripts(with_clashes(messages), tools(spark))
 
 
 def test_calls_follow_their_dependencies_and_results_their_calls(spark):
@@ -64,7 +64,7 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark):
         while waiting := [one for one in made if one["id"] not in order]:
             order += [one["id"] for one in waiting if set(one["depends_on"]) <= set(order)]
 
-    found = transcripts(link(spark, rng.sample(rows, len(rows)))).collect()
+    found = link(spark, rng.sample(rows * 2, 2 * len(rows))).collect()
 
     assert len(found) == len(expected)
     for row in found:
@@ -92,7 +92,7 @@ def test_every_fault_is_named_and_no_message_is_lost(spark):
     rows += [calls(13, 0, call("a", "b")), calls(13, 1, call("b")), calls(13, 2, call("c", "b"))]
     rows += [result(13, 3, one) for one in "abc"]
 
-    found = transcripts(link(spark, rows)).collect()
+    found = link(spark, rows).collect()
 
     assert sum(row.n_messages for row in found) == len(rows)
     assert {row.conv_id: row.faults for row in found} == {
@@ -108,8 +108,8 @@ def test_equal_arguments_are_written_alike(spark):
     spellings = ['{"to":"Köln","seats":2}', ' {\n "seats": 2.0, "to": "K\\u00f6ln" }']
     rows = [calls(n, 0, call("a", arguments=text)) for n, text in enumerate(spellings)]
     assert {row.json for row in link(spark, rows).collect()} == {
-        '{"role":"assistant","tool_calls":'
-        '[{"arguments":{"seats":2,"to":"Köln"},"id":"a","name":"route"}]}'
+        '{"messages":[{"role":"assistant","tool_calls":'
+        '[{"arguments":{"seats":2,"to":"Köln"},"id":"a","name":"route"}]}]}'
     }
 
 
@@ -133,14 +133,14 @@ def test_values_are_held_against_each_keyword(spark):
     assert "$.stops[0]:too_deep" in shallow
 
 
-def test_odd_rows_and_a_conversation_of_many_parts(spark):
+def test_odd_rows_and_a_conversation_of_many_parts(spark, request):
     long = 'é"\n' * 300_000
     odd = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", ""), (1, 5, None, long)]
     rows = [*odd, odd[1], (None, 0, "user", "lost"), *((2, n, "user", str(n)) for n in range(25))]
 
     def parts(rows):
-        linked = link_tool_calls(with_clashes(frame(spark, rows, PLAIN)), tools(spark))
-        return rows_of(transcripts(linked, part_messages=10).select("conv_id", "part", "json"))
+        found = transcripts(with_clashes(frame(spark, rows, PLAIN)), tools(spark), part_messages=10)
+        return rows_of(found.select("conv_id", "part", "json"))
 
     found = parts(rows)
     first, *others = (json.loads(row[2])["messages"] for row in found)
@@ -148,6 +148,7 @@ def test_odd_rows_and_a_conversation_of_many_parts(spark):
     assert first[2:] == [{"content": long}, {}]
     assert [len(part) for part in others] == [10, 10, 5]
     assert [one["content"] for part in others for one in part] == list(map(str, range(25)))
+    request.getfixturevalue("no_broadcast")
     assert parts(rows[::-1]) == found
 
 
@@ -155,5 +156,5 @@ def test_odd_rows_and_a_conversation_of_many_parts(spark):
 def test_no_rows_and_calls_with_fewer_fields_in_another_order(spark, n_rows):
     schema = f"{PLAIN}, tool_calls array<struct<name: string, arguments: string, id: string>>"
     rows = [(1, 0, "assistant", None, [("route", '{"to": "Rome"}', "a")])] * n_rows
-    linked = link_tool_calls(frame(spark, rows, schema), tools(spark))
-    assert [row.faults for row in transcripts(linked).collect()] == [["a:missing_result"]] * n_rows
+    found = transcripts(frame(spark, rows, schema), tools(spark))
+    assert [row.faults for row in found.collect()] == [["a:missing_result"]] * n_rows
