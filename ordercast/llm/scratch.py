@@ -13,7 +13,8 @@ from ordercast.sources import folders
 FRUGAL_SETTINGS = {
     # A step ends in a written table, after which nothing can ask for its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # A batch lies outside the heap, in the executor and again in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
 }
 
 

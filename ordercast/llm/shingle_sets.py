@@ -7,7 +7,6 @@ shingles are of this kind, so a set is kept as its size and its *shared* shingle
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,24 +44,21 @@ def _document_buckets(doc_ids: np.ndarray, n_buckets: int) -> np.ndarray:
     return scramble(doc_ids).view(np.int64) % n_buckets
 
 
-def _deal_by_token(
-    batches: Iterator[pa.RecordBatch], width: int, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
+def _deal_by_token(texts: pa.RecordBatch, width: int, n_buckets: int) -> pa.RecordBatch:
     """Send one holder of each token of a slice to the token's bucket.
 
     Further holders are known to share it, and are spread by document. However frequent a token
     is, its bucket gets one entry per slice.
     """
-    for batch in arrays.text_slices(batches):
-        rows, tokens = _set_entries(batch["text"], width)
-        doc_ids, first = batch["doc_id"].to_numpy(), arrays.first_equal(tokens)
-        buckets = np.where(
-            first == np.arange(len(first)),
-            tokens % n_buckets,
-            _document_buckets(doc_ids, n_buckets)[rows],
-        )
-        shared = np.bincount(first)[first] > 1
-        yield arrays.pack(buckets, doc_id=doc_ids[rows], token=tokens, shared=shared)
+    rows, tokens = _set_entries(texts["text"], width)
+    doc_ids, first = texts["doc_id"].to_numpy(), arrays.first_equal(tokens)
+    buckets = np.where(
+        first == np.arange(len(first)),
+        tokens % n_buckets,
+        _document_buckets(doc_ids, n_buckets)[rows],
+    )
+    shared = np.bincount(first)[first] > 1
+    return arrays.pack(buckets, doc_id=doc_ids[rows], token=tokens, shared=shared)
 
 
 def _gather_by_document(rows: pa.Table) -> pa.Table:
@@ -78,6 +74,9 @@ def shared_tokens(texts: DataFrame, width: int) -> DataFrame:
     """``doc_id`` and ``tokens``: the sorted shingles that another document has too, if any."""
     n_buckets = arrays.bucket_count(texts)
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_deal_by_token(batch, width, n_buckets) for batch in arrays.text_slices(batches))
+
     def keep_shared(rows: pa.Table) -> pa.Table:
         doc_ids, tokens, shared = arrays.unpack(rows, "doc_id", "token", "shared")
         first = arrays.first_equal(tokens)
@@ -86,10 +85,8 @@ def shared_tokens(texts: DataFrame, width: int) -> DataFrame:
         return pa.table(arrays.pack(buckets, doc_id=doc_ids[kept], token=tokens[kept]))
 
     # In a fixed order, a task that is run again cuts the same slices and deals the same way.
-    dealt = texts.sortWithinPartitions("doc_id").mapInArrow(
-        partial(_deal_by_token, width=width, n_buckets=n_buckets),
-        f"{_PACKED}, shared array<boolean>",
-    )
+    in_order = texts.sortWithinPartitions("doc_id")
+    dealt = in_order.mapInArrow(deal, f"{_PACKED}, shared array<boolean>")
     shared = materialize(dealt.groupBy("bucket").applyInArrow(keep_shared, _PACKED))
     return shared.groupBy("bucket").applyInArrow(
         _gather_by_document, "doc_id bigint, tokens array<bigint>"
