@@ -2,9 +2,10 @@
 
 1. Documents with the same size and the same shared tokens become one *set*. That folds exact
    copies, and also pages of one template that differ only in words of their own.
-2. Sets with the same smallest token hashes are alike, and form a *family*. Families are cut into
-   *groups* of bounded size, and each group's token union is stored as its row of the matrix.
-3. The members of a group are the queries against other groups. The sparsest columns of the matrix
+2. Sets whose commonest tokens have the same smallest hashes are alike, and form a *family*.
+   Families are cut into *groups* of bounded size, and each group's token union is stored as its row
+   of the matrix.
+3. The members of a group are the queries against other groups. The columns of its rarest tokens
    name the groups that a query could match; its overlap with their union bounds its overlap with
    any member; and only groups that pass this bound are opened and compared exactly.
 4. A comparison of two groups gives each member a count of links and one link that keeps the
@@ -18,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -47,6 +48,30 @@ def _fanning_join(rows: DataFrame, table: DataFrame, key: str | list[str]) -> Da
     return salted_lookup(rows, table, key, "inner", FANNING_SLICE_ROWS)
 
 
+def _least_overlap(size: Column, min_percent: int, is_smaller: bool = False) -> Column:
+    """The tokens that a set must share with any partner, or with one that is at least as large."""
+    part, whole = (2 * min_percent, 100 + min_percent) if is_smaller else (min_percent, 100)
+    return F.ceil(size * part / whole).cast("int")
+
+
+def _comparable(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The sets that could link with another, with the tokens that others have, commonest first."""
+    own = ["set_id", "size", "copies"]
+    cells = sets.select(*own, F.explode("tokens").alias("token"))
+    counts = materialize(cells.groupBy("token").count().where("count > 1"))
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "token")))
+    needed = _least_overlap(F.col("size"), min_percent)
+    commonest = F.sort_array(F.slice("tokens", 1, needed))
+    return materialize(
+        salted_lookup(cells, counts, "token", "inner")
+        .groupBy(own)
+        .agg(ranked["token"].alias("tokens"))
+        .where(F.size("tokens") >= needed)
+        .withColumn("family", F.xxhash64(F.slice(commonest, 1, FAMILY_HASHES)))
+        .withColumn("class_id", F.lit(None).cast("bigint"))
+    )
+
+
 def _crowded_families(sets: DataFrame, group_sets: int) -> DataFrame:
     """The families that fill more than one group, with their number of groups."""
     load = F.greatest(F.count("*") / group_sets, F.sum(F.size("tokens")) / GROUP_TOKENS)
@@ -60,58 +85,46 @@ def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("members").append_column("group", pa.array(groups, GROUP_TYPE))
 
 
-def _matrix(sets: DataFrame, group_sets: int) -> DataFrame:
-    """The stored groups. Those with the same ``class_id`` need not be compared with each other."""
-    part = F.pmod(F.xxhash64("set_id"), F.coalesce("n_groups", F.lit(1)))
-    group = from_arrow_type(GROUP_TYPE).simpleString()
-    return materialize(
+def _matrix(sets: DataFrame, min_percent: int, group_sets: int) -> DataFrame:
+    """The stored groups. Those with the same ``class_id`` need not be compared with each other.
+
+    If two sets share k tokens, the rarest of these is the k-th token of each or a later one. So it
+    is among the ``probes`` of the larger set's group, and among the ``keys`` of the other's.
+    """
+
+    def rarest(is_smaller: bool) -> Column:
+        first = _least_overlap(F.col("size"), min_percent, is_smaller)
+        tails = F.collect_list(F.slice("tokens", first, F.size("tokens")))
+        return F.array_distinct(F.flatten(tails))
+
+    part = F.pmod(F.xxhash64("set_id"), F.coalesce("n_groups", F.lit(1))).alias("part")
+    groups = (
         lookup(sets, _crowded_families(sets, group_sets), "family", "left")
         .groupBy("family", "class_id", part)
         .agg(
             F.min("set_id").alias("group_id"),
+            rarest(is_smaller=False).alias("probes"),
+            rarest(is_smaller=True).alias("keys"),
             F.collect_list(F.struct("set_id", "size", "copies", "tokens")).alias("members"),
         )
-        .selectExpr("group_id", "family", "coalesce(class_id, group_id) AS class_id", "members")
-        .mapInArrow(_unite, f"group_id bigint, family bigint, class_id bigint, group {group}")
+        .withColumn("class_id", F.coalesce("class_id", "group_id"))
     )
-
-
-def _probes(matrix: DataFrame, min_percent: int) -> DataFrame:
-    """The cells of the matrix through which two groups must meet if any of their sets link."""
-    cells = matrix.select("group_id", F.explode("group.union").alias("token"))
-    columns = materialize(cells.groupBy("token").count().where("count > 1"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    ranked = (
-        salted_lookup(cells, columns, "token", "inner")
-        .groupBy("group_id")
-        .agg(rarest_first.alias("tokens"))
+    schema = groups.drop("members").schema.add("group", from_arrow_type(GROUP_TYPE))
+    return materialize(groups.mapInArrow(_unite, schema))
+
+
+def _candidates(matrix: DataFrame) -> DataFrame:
+    """``query_id`` and ``group_id`` of groups of different classes where a probe meets a key."""
+    probes = matrix.selectExpr("explode(probes) AS token", "class_id AS own", "group_id AS asking")
+    keys = matrix.selectExpr("explode(keys) AS token", "class_id", "group_id")
+    classes = keys.select("token", "class_id").distinct()
+    wanted = _fanning_join(probes, classes, "token").where("own != class_id")
+    return (
+        _fanning_join(wanted, keys, ["token", "class_id"])
+        .selectExpr("least(asking, group_id) AS query_id", "greatest(asking, group_id) AS group_id")
+        .distinct()
     )
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = [
-                TokenGroup.of_stored(group).probes(tokens.values.to_numpy(), min_percent)
-                for group, tokens in zip(batch["group"], batch["tokens"], strict=True)
-            ]
-            tokens = pa.array(chosen, pa.list_(pa.int64()))
-            yield batch.select(["group_id", "class_id"]).append_column("tokens", tokens)
-
-    return materialize(
-        matrix.join(ranked, "group_id")
-        .mapInArrow(choose, "group_id bigint, class_id bigint, tokens array<bigint>")
-        .select(F.explode("tokens").alias("token"), "class_id", "group_id")
-    )
-
-
-def _candidates(matrix: DataFrame, min_percent: int) -> DataFrame:
-    """``query_id`` and ``group_id`` of the groups of different classes that share a probe."""
-    probes = _probes(matrix, min_percent)
-    classes = probes.select("token", "class_id").distinct()
-    queries = probes.toDF("token", "query_class", "query_id")
-    wanted = _fanning_join(queries, classes, "token").where("query_class < class_id")
-    met = _fanning_join(wanted, probes, ["token", "class_id"])
-    return met.select("query_id", "group_id").distinct()
-
 
 def _least_connected(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """For the ids of a link matrix's rows and then its columns, the least id that each reaches."""
@@ -129,15 +142,14 @@ def _compare(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa
         for pair in zip(batch["queries"], batch["group"], strict=True):
             queries, group = map(TokenGroup.of_stored, pair)
             linked = group.search(queries, min_percent)
+            if queries.set_ids[0] == group.set_ids[0]:
+                linked = np.triu(linked, 1)
             if not linked.any():
                 continue
-            # Within one group the rows see every link, and a document's match with itself too.
-            is_own = queries.set_ids[0] == group.set_ids[0]
-            back = -linked.diagonal().astype(np.int64) if is_own else queries.copies @ linked
             outcome = [
                 np.concatenate([queries.set_ids, group.set_ids]),
                 _least_connected(linked, queries.set_ids, group.set_ids),
-                np.concatenate([linked @ group.copies, back]),
+                np.concatenate([linked @ group.copies, queries.copies @ linked]),
             ]
             has_link = np.concatenate([linked.any(axis=1), linked.any(axis=0)])
             found.append(np.stack(outcome)[:, has_link])
@@ -169,14 +181,14 @@ def _with_known_classes(sets: DataFrame, min_percent: int, group_sets: int) -> D
     crowded = _crowded_families(sets, group_sets).select("family")
     if crowded.isEmpty():
         return sets
-    matrix = _matrix(lookup(sets, crowded, "family", "inner"), group_sets)
+    matrix = _matrix(lookup(sets, crowded, "family", "inner"), min_percent, group_sets)
     firsts = materialize(matrix.groupBy("family").agg(F.min("group_id").alias("group_id")))
     spokes = (
         lookup(matrix.selectExpr("family", "group_id AS query_id"), firsts, "family", "inner")
         .select("query_id", "group_id")
         .where("query_id != group_id")
     )
-    between = _candidates(matrix.join(firsts, "group_id", "left_semi"), min_percent)
+    between = _candidates(matrix.join(firsts, "group_id", "left_semi"))
     links = _links(matrix, spokes.union(between), min_percent)
     classes = connected_components(links.select("set_id", "reaches")).toDF("set_id", "class_id")
     return materialize(
@@ -186,6 +198,18 @@ def _with_known_classes(sets: DataFrame, min_percent: int, group_sets: int) -> D
     )
 
 
+def _all_links(sets: DataFrame, min_percent: int, count_links: bool, group_sets: int) -> DataFrame:
+    """As ``_links``, for links between sets and for those among the documents of one set."""
+    comparable = _comparable(sets, min_percent)
+    if not count_links:
+        comparable = _with_known_classes(comparable, min_percent, group_sets)
+    matrix = _matrix(comparable, min_percent, group_sets)
+    is_close = F.size("tokens") >= _least_overlap(F.col("size"), min_percent, is_smaller=True)
+    within = sets.where(is_close).where("copies > 1").selectExpr("set_id", "set_id", "copies - 1")
+    known = comparable.where("class_id IS NOT NULL").selectExpr("set_id", "class_id", "0")
+    return _links(matrix, _candidates(matrix), min_percent).union(within).union(known)
+
+
 @stored
 def similarity_classes(
     documents: DataFrame,
@@ -215,26 +239,17 @@ def similarity_classes(
     linkable = materialize(
         shared_tokens(texts, shingle_words)
         .join(sizes.toDF("doc_id", "size"), "doc_id")
-        .where(100 * F.size("tokens").cast("bigint") >= min_percent * F.col("size"))
+        .where(F.size("tokens") >= _least_overlap(F.col("size"), min_percent))
         .withColumns({name: F.xxhash64(F.lit(name), "size", "tokens") for name in _DIGEST})
     )
     sets = materialize(
-        linkable.groupBy(*_DIGEST, "size")
-        .agg(
+        linkable.groupBy(*_DIGEST, "size").agg(
             F.min("doc_id").alias("set_id"),
             F.count("*").alias("copies"),
             F.first("tokens").alias("tokens"),
         )
-        .withColumn("family", F.xxhash64(F.slice("tokens", 1, FAMILY_HASHES)))
-        .withColumn("class_id", F.lit(None).cast("bigint"))
-    )
-    if not count_links:
-        sets = _with_known_classes(sets, min_percent, group_sets)
-
-    matrix = _matrix(sets, group_sets)
-    links = _links(matrix, _candidates(matrix, min_percent), min_percent).union(
-        sets.where("class_id IS NOT NULL").select("set_id", "class_id", F.lit(0))
     )
+    links = _all_links(sets, min_percent, count_links, group_sets)
     components = connected_components(links.select("set_id", "reaches"))
     linked_sets = materialize(
         links.groupBy("set_id")

@@ -55,22 +55,6 @@ class TokenGroup(NamedTuple):
             packed = self.holders[places[start : start + TOKENS_AT_ONCE]]
             yield np.unpackbits(packed, axis=1, count=len(self.set_ids))
 
-    def probes(self, rarest_first: np.ndarray, min_percent: int) -> np.ndarray:
-        """Of the tokens that other groups have too, those through which a link must run.
-
-        A set that has to share k of its n tokens with a partner shares one of its first n - k + 1,
-        and the first shared one is that early in the partner as well.
-        """
-        places = np.searchsorted(self.union, rarest_first)
-        needed = (min_percent * self.sizes + 99) // 100
-        # Counted from the most frequent end, a probe is a set's k-th token or a later one.
-        seen, is_probe = 0, []
-        for bits in self._bits(places[::-1]):
-            counts = seen + bits.cumsum(axis=0, dtype=np.int64)
-            is_probe.append((bits.view(bool) & (counts >= needed)).any(axis=1))
-            seen = counts[-1]
-        return rarest_first[np.concatenate(is_probe)[::-1]]
-
     def search(self, queries: TokenGroup, min_percent: int) -> np.ndarray:
         """Which queries (rows) link with which members (columns).
 

@@ -1,12 +1,35 @@
 """Fixtures of the corpus tests."""
 
+import io
 import os
+import pickle
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from ordercast.session import settings
 
 
+class BareWorker(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("ordercast"), f"a task would have to import {module}.{name}"
+        # Only a real worker can look up a broadcast, so its number stands in for it.
+        return int if module == "pyspark.core.broadcast" else super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def workers_without_the_library(monkeypatch):
+    """Fail if a task needs code that it does not carry with it."""
+    dumps = CloudPickleSerializer.dumps
+
+    def dump_and_load(serializer, task):
+        pickled = dumps(serializer, task)
+        BareWorker(io.BytesIO(pickled)).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", dump_and_load)
+
+
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     if "TOKENIZER_DIR" not in os.environ:

@@ -47,22 +47,42 @@ def test_classes_are_the_same_without_counting_links(spark):
     assert_rows(classes, [row[:3] for row in by_all_pairs(rows)])
 
 
-def test_a_crowd_of_near_copies_takes_linear_work_to_connect(spark, monkeypatch):
-    rng, links, compared = random.Random(2), jaccard_join._links, []
-    original = prose(rng, 200)
-    rows = [(doc_id, " ".join(edited(rng, original, 2))) for doc_id in range(1_500)]
+@pytest.fixture
+def compared(monkeypatch):
+    """For each comparing step: the number of groups, and of pairs of groups."""
+    links, counts = jaccard_join._links, []
 
     def count_and_link(matrix, candidates, min_percent):
-        compared.append((matrix.count(), candidates.count()))
+        counts.append((matrix.count(), candidates.count()))
         return links(matrix, candidates, min_percent)
 
     monkeypatch.setattr(jaccard_join, "_links", count_and_link)
-    classes = similarity_classes(documents(spark, rows), count_links=False, group_sets=8)
+    return counts
+
+
+def test_a_crowd_of_near_copies_that_each_come_twice_takes_linear_work(spark, compared):
+    rng = random.Random(2)
+    original = prose(rng, 200)
+    texts = [" ".join(edited(rng, original, 2)) for _ in range(1_200)]
+
+    docs = documents(spark, enumerate(texts * 2))
+    classes = similarity_classes(docs, count_links=False, group_sets=8)
 
     assert rows_of(classes.select("component_id").distinct()) == [(0,)]
     assert all(n_groups > 80 and n_pairs < 12 * n_groups for n_groups, n_pairs in compared)
 
 
+def test_pages_that_share_too_little_of_a_template_are_never_compared(spark, compared):
+    rng = random.Random(3)
+    template = prose(rng, 84)
+    texts = [" ".join(template + [f"p{page}_{n}" for n in range(20)]) for page in range(400)]
+
+    classes = similarity_classes(documents(spark, enumerate(texts * 2)), group_sets=8)
+
+    assert rows_of(classes) == [(doc_id, 100, doc_id % 400, 1) for doc_id in range(800)]
+    assert [n_pairs for _, n_pairs in compared] == [0]
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h"), (2, "a b c d e f g"), (3, "b c d e f g h i")]
     assert rows_of(similarity_classes(documents(spark, rows))) == [
