@@ -36,71 +36,81 @@ def parse_json(text: Column) -> Column:
     return F.when(F.try_variant_get(sealed, "$[1]", "string") == seal, F.try_parse_json(text))
 
 
-def _keyword(schema: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(schema, f"$.{name}", kind)
-
-
 def _or_none(values: Column) -> Column:
     return F.coalesce(values, F.array())
 
 
-def _broken_keywords(value: Column, schema: Column) -> Column:
-    """The keywords that a value breaks itself, without a look at what it contains."""
+def _node(path: Column, value: Column, schema: Column) -> Column:
+    """A value with all that its checks need more than once."""
     types = F.create_map(*(F.lit(part) for entry in TYPE_BY_OPENING.items() for part in entry))
-    kind = F.coalesce(types[F.left(F.to_json(value), F.lit(1))], F.lit("number"))
+    return F.struct(
+        path.alias("path"),
+        value.alias("value"),
+        F.coalesce(types[F.left(F.to_json(value), F.lit(1))], F.lit("number")).alias("kind"),
+        schema.try_cast("boolean").alias("is_allowed"),
+        schema.try_cast("map<string, variant>").alias("keywords"),
+    )
+
+
+def _broken_keywords(node: Column) -> Column:
+    """The keywords that a value breaks itself, without a look at what it contains."""
+    value, kind, keywords = node["value"], node["kind"], node["keywords"]
     measures = {
         "number": value.try_cast("double"),
         "string": F.length(value.try_cast("string")),
         "array": F.size(value.try_cast("array<variant>")),
     }
-    one_type = F.split(_keyword(schema, "type", "string"), ",")
-    allowed = F.coalesce(_keyword(schema, "type", "array<string>"), one_type)
+    types = keywords["type"]
+    allowed = F.coalesce(types.try_cast("array<string>"), F.array(types.try_cast("string")))
     narrower = F.when((kind == "number") & (measures["number"] % 1 == 0), "integer").otherwise(kind)
-    choices = F.transform(_keyword(schema, "enum", "array<variant>"), lambda one: F.to_json(one))
+    choices = F.transform(keywords["enum"].try_cast("array<variant>"), lambda one: F.to_json(one))
+    # A keyword that the schema lacks makes its test null, which is no fault.
     broken = {
-        "not_allowed": F.to_json(schema) == "false",
+        "not_allowed": ~node["is_allowed"],
         "type": ~F.arrays_overlap(allowed, F.array(kind, narrower)),
         "enum": ~F.array_contains(choices, F.to_json(value)),
     }
     for name, (limited, breaks) in LIMITS.items():
-        limit = _keyword(schema, name, "double")
-        broken[name] = limit.isNotNull() & (kind == limited) & breaks(measures[limited], limit)
+        limit = keywords[name].try_cast("double")
+        broken[name] = (kind == limited) & breaks(measures[limited], limit)
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in broken.items())))
 
 
-def violations(value: Column, schema: Column, path: Column, depth: int = MAX_DEPTH) -> Column:
-    """An array of ``PATH:KEYWORD`` for each fault, such as ``$.stops[1]:type``.
-
-    A value that has a schema but lies more than ``depth`` levels down is reported as ``too_deep``.
-    """
+def _faults(node: Column, depth: int) -> Column:
+    path, keywords = node["path"], node["keywords"]
     if depth < 0:
         return F.array(F.concat(path, F.lit(":too_deep")))
-    members = value.try_cast("map<string, variant>")
-    properties = _keyword(schema, "properties", "map<string, variant>")
-
-    def part(step: Column, inner: Column, rule: Column) -> Column:
-        inner_path = F.concat(path, step)
-        return F.struct(inner_path.alias("path"), inner.alias("value"), rule.alias("rule"))
+    members = node["value"].try_cast("map<string, variant>")
+    properties = keywords["properties"].try_cast("map<string, variant>")
 
     def member(entry: Column) -> Column:
-        otherwise = _keyword(schema, "additionalProperties", "variant")
-        rule = F.coalesce(properties[entry["key"]], otherwise)
-        return part(F.concat(F.lit("."), entry["key"]), entry["value"], rule)
+        schema = F.coalesce(properties[entry["key"]], keywords["additionalProperties"])
+        return _node(F.concat_ws(".", path, entry["key"]), entry["value"], schema)
 
-    def item(inner: Column, index: Column) -> Column:
-        return part(F.format_string("[%d]", index), inner, _keyword(schema, "items", "variant"))
+    def item(value: Column, index: Column) -> Column:
+        return _node(F.concat(path, F.lit("["), index, F.lit("]")), value, keywords["items"])
 
-    parts = F.concat(
-        _or_none(F.transform(F.map_entries(members), member)),
-        _or_none(F.transform(value.try_cast("array<variant>"), item)),
-    )
-    within = F.transform(
-        F.filter(parts, lambda inner: inner["rule"].isNotNull()),
-        lambda inner: violations(inner["value"], inner["rule"], inner["path"], depth - 1),
+    def has_schema(inner: Column) -> Column:
+        return inner["keywords"].isNotNull() | inner["is_allowed"].isNotNull()
+
+    contained = F.coalesce(
+        F.transform(F.map_entries(members), member),
+        F.transform(node["value"].try_cast("array<variant>"), item),
+        F.array(),
     )
-    missing = F.array_except(_keyword(schema, "required", "array<string>"), F.map_keys(members))
+    within = F.transform(F.filter(contained, has_schema), lambda inner: _faults(inner, depth - 1))
+    missing = F.array_except(keywords["required"].try_cast("array<string>"), F.map_keys(members))
     return F.concat(
-        F.transform(_broken_keywords(value, schema), lambda name: F.concat_ws(":", path, name)),
+        F.transform(_broken_keywords(node), lambda name: F.concat_ws(":", path, name)),
         F.transform(_or_none(missing), lambda name: F.format_string("%s.%s:required", path, name)),
         F.flatten(within),
     )
+
+
+def violations(value: Column, schema: Column, path: Column, depth: int = MAX_DEPTH) -> Column:
+    """An array of ``PATH:KEYWORD`` for each fault, such as ``$.stops[1]:type``.
+
+    A value that has a schema but lies more than ``depth`` levels down is reported as ``too_deep``.
+    """
+    top = F.array(_node(path, value, schema))
+    return F.flatten(F.transform(top, lambda node: _faults(node, depth)))

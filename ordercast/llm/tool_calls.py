@@ -44,11 +44,16 @@ def _with_places(messages: DataFrame) -> DataFrame:
     for name, kind in absent.items():
         if name not in messages.columns:
             messages = messages.withColumn(name, F.lit(None).cast(kind))
-    # Going through JSON matches the fields of a call by name, whatever their order or number.
-    messages = messages.withColumn("tool_calls", F.from_json(F.to_json("tool_calls"), TOOL_CALLS))
-    rows = typed(messages, conv_id="bigint", turn="bigint", role="string", text="string", **absent)
-    tie = F.unhex(F.md5(F.to_json(F.struct("*")))).alias("tie")
-    place = F.struct(F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"), tie)
+    rows = typed(
+        messages.withColumn("tool_calls", F.to_json("tool_calls")),
+        conv_id="bigint",
+        turn="bigint",
+        **dict.fromkeys(["role", "text", *absent], "string"),
+    )
+    # A hash passes over nulls, so it is told where they are.
+    content = [part for name in rows.columns for part in (F.isnull(name), name)]
+    digest = [F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low")]
+    place = F.struct(F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"), *digest)
     return rows.where("conv_id IS NOT NULL").withColumn("place", place)
 
 
@@ -73,10 +78,13 @@ def _topological_order(calls: Column) -> Column:
 
 def _ordered_calls(messages: DataFrame) -> DataFrame:
     """A row per call. Its ``slot`` is its message's place, then its step among the calls there."""
+    # Going through JSON matches the fields of a call by name, whatever their order or number.
+    calls = F.array_compact(F.from_json("tool_calls", TOOL_CALLS))
     ordered = F.concat("order.placed", "order.waiting")
     return materialize(
-        messages.where(F.size("tool_calls") > 0)
-        .withColumn("order", _topological_order(F.array_compact("tool_calls")))
+        messages.where("tool_calls IS NOT NULL")
+        .withColumn("calls", calls)
+        .withColumn("order", _topological_order(F.col("calls")))
         .select("conv_id", "place", F.size("order.placed").alias("n_placed"), F.posexplode(ordered))
         .select(
             "conv_id",
