@@ -19,14 +19,19 @@ from ordercast.llm.decontamination import benchmark_overlap
 from ordercast.llm.jaccard_join import similarity_classes
 from ordercast.llm.tables import column, one_row_per_id, read_table
 from ordercast.llm.toxicity import drop_toxic
+from ordercast.operators.skew import lookup
 from ordercast.session import start_session
 from ordercast.sources.folders import fetch_table, output_folder
 
 
-def _rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """A document's row for each row of ``chosen``: the very row that the operators judged."""
-    rows = one_row_per_id(docs, "doc_id", "text").join(chosen.select("doc_id"), "doc_id")
-    return rows.select(*map(column, docs.columns))
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The other documents, each as the very row that the operators judged.
+
+    While the rejected ids are few enough to be broadcast, no text is shuffled.
+    """
+    rows = one_row_per_id(docs, "doc_id", "text")
+    kept = lookup(rows, rejected.select("doc_id"), "doc_id", "left_anti")
+    return kept.select(*map(column, docs.columns))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows without an id go, and of rows that share one, that with the greatest text is the document.
     """
     classes = similarity_classes(docs, count_links=False)
-    return _rows_of(docs, classes.where("doc_id = component_id"))
+    return _without(docs, classes.where("doc_id != component_id"))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows without an id go, and of rows that share one, that with the greatest text is the document.
     """
     overlap = benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    return _rows_of(docs, overlap.where("NOT contaminated"))
+    return _without(docs, overlap.where("contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +66,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     unique = one_row_per_id(docs, "doc_id", "text")
     taken = queries.training_mix(unique).documents.where("taken > 0")
     copies = F.array_repeat("doc_id", F.round(F.col("taken") / F.col("size")).cast("int"))
-    return _rows_of(unique, taken.select(F.explode(copies).alias("doc_id")))
+    repeated = unique.join(taken.select(F.explode(copies).alias("doc_id")), "doc_id")
+    return repeated.select(*map(column, docs.columns))
 
 
 def write_tokens(
