@@ -18,11 +18,14 @@ PREFIX_LENGTHS = (4, 5)
 MAX_TERMS = 4096
 # The G statistic from which a term counts as telling; chance alone reaches it once in 200.
 MIN_EVIDENCE = 8.0
+# It must also be this much commoner in positive texts, which the words of their language are not.
+MIN_LOG_RATIO = 1.0
 PENALTY = 0.03
 # Texts are taken to be this many words longer, so that one word of a tiny text is not everything.
 SMOOTHING_WORDS = 20
 
-_WORD = re.compile(r"\w+")
+# A run of signs, as in junk or in a masked word, counts as a word.
+_WORD = re.compile(r"\w+|[^\w\s]{2,}")
 
 
 class TermCounts(NamedTuple):
@@ -69,7 +72,7 @@ def _telling_terms(texts: TermCounts, labels: np.ndarray) -> tuple[np.ndarray, n
     evidence = 2 * (seen * np.log(np.maximum(seen, 1) / (seen.sum(axis=0) * shares))).sum(axis=0)
     log_ratio = np.subtract(*np.log1p(seen / shares))
 
-    telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (log_ratio > 0))
+    telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (log_ratio >= MIN_LOG_RATIO))
     telling = telling[np.argsort(-evidence[telling], kind="stable")[:MAX_TERMS]]
     scales = log_ratio[telling] * np.sqrt(evidence[telling])
     return terms[telling], scales / scales.max(initial=1)
