@@ -62,10 +62,9 @@ def _telling_terms(texts: TermCounts, labels: np.ndarray) -> tuple[np.ndarray, n
     The scale grows with the log ratio and with the evidence, so that the penalty spares the
     strongest terms most.
     """
-    positive, negative = (
-        np.bincount(texts.terms[(labels == value)[texts.rows]], minlength=1 << TERM_BITS)
-        for value in (1, 0)
-    )
+    positive, negative = np.zeros((2, 1 << TERM_BITS), np.int32)
+    for counts, label in ((positive, 1), (negative, 0)):
+        np.add.at(counts, texts.terms, (labels == label).astype(np.int32)[texts.rows])
     share = (positive.sum() + 1) / (positive.sum() + negative.sum() + 2)
     terms = np.flatnonzero(positive > 1)
     seen, shares = np.stack([positive[terms], negative[terms]]), np.array([[share], [1 - share]])
