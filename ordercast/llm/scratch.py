@@ -15,6 +15,8 @@ FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch lies outside the heap, in the executor and again in its Python worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    # Rows are whole texts or shingle sets, so the usual 4,096 of them would be tens of megabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
 

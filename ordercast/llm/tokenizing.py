@@ -10,12 +10,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ordercast.llm.arrays import ranges, text_bytes
 
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 300_000
 REMEMBERED_PIECE_BYTES = 32
 PIECES_AT_ONCE = 10_000
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
@@ -96,7 +97,8 @@ class Encoder:
 
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        encoded = pieces.dictionary_encode()
+        # Arrow's own pool would keep the large hash table's memory from numpy.
+        encoded = pc.dictionary_encode(pieces, memory_pool=pa.system_memory_pool())
         codes, known = encoded.indices.to_numpy(), self._piece_ids(text_bytes(encoded.dictionary))
         lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
         places = ranges((np.cumsum(lengths) - lengths)[codes], lengths[codes])

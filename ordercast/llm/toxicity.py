@@ -27,6 +27,8 @@ MAX_EXAMPLES = 10_000
 MAX_EXAMPLE_BYTES = 32 << 20
 FOLDS = 5
 THRESHOLD = 0.5
+# Counting terms takes some thirty times the size of the text.
+SLICE_BYTES = 1 << 20
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +64,7 @@ def _narrowed(label: Column, cues: Sequence[str] | None) -> Column:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.text_slices(batches):
+    for batch in arrays.text_slices(batches, SLICE_BYTES):
         counted = TermCounts.of_texts(batch["text"])
         starts = np.searchsorted(counted.rows, np.arange(batch.num_rows))
         yield pa.record_batch(
@@ -118,7 +120,7 @@ class ClassifierChain:
 
         @F.arrow_udf(", ".join(f"`{category}` double" for category in self.categories))
         def predict(texts: pa.Array) -> pa.Array:
-            slices = arrays.text_slices([pa.record_batch({"text": texts})])
+            slices = arrays.text_slices([pa.record_batch({"text": texts})], SLICE_BYTES)
             found = np.vstack([self.predict(batch["text"]) for batch in slices])
             return pa.StructArray.from_arrays(list(found.T), self.categories)
 
