@@ -76,11 +76,9 @@ def export_folder_load(
     lines, typed rows, malformed rows, distinct users, and first and last date.
     """
     output_dir = output_folder(spark, output_dir)
-    if not any(raw_lines.has_line_table(spark, data_dir, feed) for feed in FEED_SCHEMAS):
-        strays = raw_lines.list_files(spark, data_dir).where("feed IS NULL")
-        listed = write_table(strays.select("path", "n_bytes"), f"{output_dir}/unknown_files")
-        if n_strays := listed.count():
-            log.warning("%d file(s) belong to no feed; see %s/unknown_files", n_strays, output_dir)
+    strays = write_table(raw_lines.unknown_files(spark, data_dir), f"{output_dir}/unknown_files")
+    if n_strays := strays.count():
+        log.warning("%d file(s) belong to no feed; see %s/unknown_files", n_strays, output_dir)
 
     def load(feed: str) -> DataFrame:
         files = _load_feed(spark, data_dir, output_dir, feed).files()

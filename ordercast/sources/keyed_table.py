@@ -77,7 +77,8 @@ class KeyedTable:
         return _Contents(None, self.buckets, {})
 
     def _bucket(self, contents: _Contents) -> Column:
-        return F.pmod(F.hash(self.keys[0]), F.lit(contents.buckets)).alias("bucket")
+        key = F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)
+        return F.pmod(F.hash(key), F.lit(contents.buckets)).alias("bucket")
 
     def _scan(self, parts: dict[str, list[str]]) -> DataFrame:
         paths = [f"{self.folder}/{part}/bucket={b}" for b, held in parts.items() for part in held]

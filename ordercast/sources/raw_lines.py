@@ -48,7 +48,7 @@ def _line_table(feed: str | None) -> str:
     return "profile_export_lines" if feed == "profile" else "export_lines"
 
 
-def has_line_table(spark: SparkSession, data_dir: str, feed: str | None) -> bool:
+def _has_line_table(spark: SparkSession, data_dir: str, feed: str | None) -> bool:
     return folders.exists(spark, f"{data_dir}/{_line_table(feed)}.parquet")
 
 
@@ -58,12 +58,20 @@ def _all_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return spark.read.load(data_dir, kind, recursiveFileLookup=True, lineSep="\n")
 
 
-def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file in and below a folder that is neither hidden nor empty, with its ``feed``."""
     listing = _all_files(spark, data_dir, "binaryFile").selectExpr(_SOURCE)
     return listing.withColumn("feed", _feed_of(F.col("file_name")))
 
 
+def unknown_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``path`` of each file that belongs to no feed; in a table of lines, its name."""
+    if not _has_line_table(spark, data_dir, None):
+        return _list_files(spark, data_dir).where("feed IS NULL").select("path")
+    strays = read_table(spark, data_dir, _line_table(None)).where(~F.col("feed").isin(*FACT_FEEDS))
+    return strays.groupBy("file_id").agg(F.min("file_name").alias("path")).select("path")
+
+
 def number_lines(text: DataFrame, loaded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The bytes of every line of some text files, numbered from 1, and the table of their sources.
 
@@ -117,7 +125,7 @@ def _read_line_table(
 
 def read_feed_lines(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
     """All lines of one feed or of the three fact feeds: from their table, or else from files."""
-    if has_line_table(spark, data_dir, feed):
+    if _has_line_table(spark, data_dir, feed):
         return _read_line_table(spark, data_dir, feed)
     is_wanted = _feed_of(F.col("_metadata.file_name")).isin([feed] if feed else [*FACT_FEEDS])
     lines, sources = number_lines(_all_files(spark, data_dir, "text").where(is_wanted))
@@ -133,12 +141,12 @@ def new_lines(
 
     A load takes a bounded number of files, and has to be added before the next is asked for.
     """
-    if has_line_table(spark, data_dir, feed):
+    if _has_line_table(spark, data_dir, feed):
         lines = _read_line_table(spark, data_dir, feed, landing.loaded_files())
         if not landing.loads() or not lines.isEmpty():
             yield lines, {}
         return
-    unread = list_files(spark, data_dir).where(F.col("feed") == feed)
+    unread = _list_files(spark, data_dir).where(F.col("feed") == feed)
     if (seen := landing.seen_sources()) is not None:
         unread = unread.join(seen, "source_id", "left_anti")
     paths = folders.materialize(unread.select("path").orderBy("path")).toLocalIterator()
