@@ -24,8 +24,8 @@ PENALTY = 0.03
 # Texts are taken to be this many words longer, so that one word of a tiny text is not everything.
 SMOOTHING_WORDS = 20
 
-# A run of signs, as in junk or in a masked word, counts as a word.
-_WORD = re.compile(r"\w+|[^\w\s]{2,}")
+# A run of three or more signs, as in junk or in a masked word, counts as a word.
+_WORD = re.compile(r"\w+|[^\w\s]{3,}")
 
 
 class TermCounts(NamedTuple):

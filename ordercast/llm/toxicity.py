@@ -34,7 +34,10 @@ log = logging.getLogger(__name__)
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
-    """A sample of distinct labelled texts within both bounds, drawn by the hash of the text."""
+    """A sample of distinct labelled texts within both bounds, drawn by the hash of the text.
+
+    If the drawn texts are too large together, the longest of them go.
+    """
     categories = [f"category_{number}" for number in range(len(labels.columns) - 1)]
     labelled = materialize(
         texts.selectExpr("doc_id", "xxhash64(text) AS lot", "octet_length(text) AS size")
@@ -49,7 +52,7 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int, max_bytes:
         labelled.where(F.pmod("lot", F.lit(thinning)) == 0)
         .orderBy("lot", "doc_id")
         .limit(max_examples)
-        .withColumn("bytes_so_far", F.sum("size").over(Window.orderBy("lot", "doc_id")))
+        .withColumn("bytes_so_far", F.sum("size").over(Window.orderBy("size", "lot")))
         .where(F.col("bytes_so_far") <= max_bytes)
     )
     return texts.join(F.broadcast(chosen), "doc_id").select("lot", "labels", "text")
