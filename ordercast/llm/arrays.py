@@ -1,8 +1,4 @@
-"""Helpers for tasks that work on Arrow batches of text with numpy.
-
-A corpus has a shingle for every word. To shuffle that many cheaply, a task packs the entries that
-are bound for one bucket into one row of arrays; Spark then groups the rows by bucket.
-"""
+"""Helpers for tasks that work on Arrow batches of text with numpy."""
 
 from __future__ import annotations
 
@@ -12,8 +8,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # A task holds the arrays of about this much text at once, as a slice of its input or as a bucket.
 TEXT_BYTES_AT_ONCE = 4 << 20
@@ -61,11 +55,6 @@ def lists(starts: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
 
-def bucket_count(texts: DataFrame) -> int:
-    """How many buckets it takes to keep each one's share of the ``text`` column bounded."""
-    return (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_AT_ONCE + 1
-
-
 def pack(buckets: np.ndarray, **columns: np.ndarray | pa.DataType) -> pa.RecordBatch:
     """One row per ``bucket``, with its entries in their order. A bare type makes a null column."""
     order = pc.sort_indices(pa.array(buckets)).to_numpy().view(np.int64)

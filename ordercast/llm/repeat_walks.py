@@ -15,36 +15,43 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ordercast.llm import arrays
+from ordercast.llm.buckets import Buckets
 from ordercast.llm.shingles import shingles
 
+# Homes are numbered closely, so that they fill bundles. A task with more slices than this shares
+# homes with the tasks after it, which changes no result.
+HOMES_PER_TASK = 128
+
 _COORDINATES = ("doc_id", "position", "source_id", "source_position")
 _LINKS = (
-    "bucket bigint, doc_id array<bigint>, position array<int>,"
-    " source_id array<bigint>, source_position array<int>"
+    "doc_id array<bigint>, position array<int>, source_id array<bigint>, source_position array<int>"
 )
+_EDGES = f"{_LINKS}, fingerprint array<int>, home array<bigint>"
 _WALKS = "doc_id bigint, start int, source_id bigint, source_start int, n_edges int"
 
 
 def _deal_edges(
-    batches: Iterator[pa.RecordBatch], width: int, n_buckets: int, fingerprint_bits: int
+    batches: Iterator[pa.RecordBatch], width: int, buckets: Buckets, fingerprint_bits: int
 ) -> Iterator[pa.RecordBatch]:
     """Send the first occurrence of each edge in a slice to the edge's bucket.
 
     Later occurrences are linked to that one and wait in the slice's own bucket, its *home*, which
     has a negative number. However frequent an edge is, its bucket gets one entry per slice.
     """
-    for batch in arrays.text_slices(batches):
+    first_home = TaskContext.get().partitionId() * HOMES_PER_TASK + 1
+    for home, batch in enumerate(arrays.text_slices(batches), first_home):
         rows, positions, hashes = shingles(arrays.text_bytes(batch["text"]), width)
         doc_ids, positions = batch["doc_id"].to_numpy()[rows], positions.astype(np.int32)
-        homes = np.full(len(rows), batch["doc_id"][0].as_py() | -(1 << 63))
-        buckets, fingerprints = (hashes >> 32) % n_buckets, hashes & ((1 << fingerprint_bits) - 1)
-        first = arrays.first_equal(buckets << 32 | fingerprints)
+        homes, targets = np.full(len(rows), -home), (hashes >> 32) % buckets.n_buckets
+        fingerprints = hashes & ((1 << fingerprint_bits) - 1)
+        first = arrays.first_equal(targets << 32 | fingerprints)
         is_first = first == np.arange(len(first))
-        yield arrays.pack(
-            buckets[is_first],
+        yield buckets.pack(
+            targets[is_first],
             doc_id=doc_ids[is_first],
             position=positions[is_first],
             source_id=pa.int64(),
@@ -52,7 +59,7 @@ def _deal_edges(
             fingerprint=fingerprints[is_first].astype(np.int32),
             home=homes[is_first],
         )
-        yield arrays.pack(
+        yield buckets.pack(
             homes[~is_first],
             doc_id=doc_ids[~is_first],
             position=positions[~is_first],
@@ -63,17 +70,18 @@ def _deal_edges(
         )
 
 
-def _link_to_sources(rows: pa.Table) -> pa.Table:
+def _link_to_sources(rows: pa.Table, buckets: Buckets) -> pa.Table:
     """Link each entry of a bucket to the earliest one of its edge, and send the links home."""
-    if rows["bucket"][0].as_py() < 0:
-        return rows.select(["bucket", *_COORDINATES])
+    if (bucket := rows["bucket"][0].as_py()) < 0:
+        waiting = dict(zip(_COORDINATES, arrays.unpack(rows, *_COORDINATES), strict=True))
+        return pa.table(buckets.pack(np.full(len(waiting["doc_id"]), bucket), **waiting))
     doc_ids, positions, fingerprints, homes = arrays.unpack(
         rows, "doc_id", "position", "fingerprint", "home"
     )
     order = np.argsort(doc_ids, kind="stable")
     first = order[arrays.first_equal(fingerprints[order])]
     later, source = order[first != order], first[first != order]
-    links = arrays.pack(
+    links = buckets.pack(
         homes[later],
         doc_id=doc_ids[later],
         position=positions[later],
@@ -84,12 +92,12 @@ def _link_to_sources(rows: pa.Table) -> pa.Table:
 
 
 def _merge_into_walks(rows: pa.Table) -> pa.Table:
-    """Follow the links of one slice to their sources, and merge those that run side by side."""
+    """Follow the links of one home to their sources, and merge those that run side by side."""
     links = arrays.unpack(rows, *_COORDINATES)
     order = np.lexsort((links[1], links[0]))
     doc_ids, positions, source_ids, source_positions = (column[order] for column in links)
 
-    # A link within the slice may point at a window that has an earlier source elsewhere.
+    # A link within a slice may point at a window that has an earlier source elsewhere.
     keys = np.searchsorted(doc_ids, doc_ids) << 32 | positions
     wanted = np.searchsorted(doc_ids, source_ids) << 32 | source_positions
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
@@ -117,18 +125,11 @@ def repeat_walks(texts: DataFrame, width: int, fingerprint_bits: int) -> DataFra
     first edge, and ``n_edges`` is its length. A fingerprint has its bits in addition to the number
     of its bucket, so the share of mistaken edges does not grow with the corpus.
     """
-    deal = partial(
-        _deal_edges,
-        width=width,
-        n_buckets=arrays.bucket_count(texts),
-        fingerprint_bits=fingerprint_bits,
-    )
+    buckets = Buckets.of_texts(texts)
+    deal = partial(_deal_edges, width=width, buckets=buckets, fingerprint_bits=fingerprint_bits)
     # In id order, the first occurrence in a slice is its earliest, also when a task is run again.
-    return (
-        texts.sortWithinPartitions("doc_id")
-        .mapInArrow(deal, f"{_LINKS}, fingerprint array<int>, home array<bigint>")
-        .groupBy("bucket")
-        .applyInArrow(_link_to_sources, _LINKS)
-        .groupBy("bucket")
-        .applyInArrow(_merge_into_walks, _WALKS)
+    edges = texts.sortWithinPartitions("doc_id").mapInArrow(deal, buckets.schema(_EDGES))
+    links = buckets.apply(
+        edges, lambda rows: _link_to_sources(rows, buckets), buckets.schema(_LINKS)
     )
+    return buckets.apply(links, _merge_into_walks, _WALKS)

@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ordercast.llm import arrays
+from ordercast.llm.buckets import Buckets
 from ordercast.llm.shingles import scramble, shingles
 from ordercast.sources.folders import materialize
 
-_PACKED = "bucket bigint, doc_id array<bigint>, token array<bigint>"
+_HOLDERS = "doc_id array<bigint>, token array<bigint>"
 
 
 def _set_entries(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +45,7 @@ def _document_buckets(doc_ids: np.ndarray, n_buckets: int) -> np.ndarray:
     return scramble(doc_ids).view(np.int64) % n_buckets
 
 
-def _deal_by_token(texts: pa.RecordBatch, width: int, n_buckets: int) -> pa.RecordBatch:
+def _deal_by_token(texts: pa.RecordBatch, width: int, buckets: Buckets) -> pa.RecordBatch:
     """Send one holder of each token of a slice to the token's bucket.
 
     Further holders are known to share it, and are spread by document. However frequent a token
@@ -52,13 +53,13 @@ def _deal_by_token(texts: pa.RecordBatch, width: int, n_buckets: int) -> pa.Reco
     """
     rows, tokens = _set_entries(texts["text"], width)
     doc_ids, first = texts["doc_id"].to_numpy(), arrays.first_equal(tokens)
-    buckets = np.where(
+    targets = np.where(
         first == np.arange(len(first)),
-        tokens % n_buckets,
-        _document_buckets(doc_ids, n_buckets)[rows],
+        tokens % buckets.n_buckets,
+        _document_buckets(doc_ids, buckets.n_buckets)[rows],
     )
     shared = np.bincount(first)[first] > 1
-    return arrays.pack(buckets, doc_id=doc_ids[rows], token=tokens, shared=shared)
+    return buckets.pack(targets, doc_id=doc_ids[rows], token=tokens, shared=shared)
 
 
 def _gather_by_document(rows: pa.Table) -> pa.Table:
@@ -72,22 +73,20 @@ def _gather_by_document(rows: pa.Table) -> pa.Table:
 
 def shared_tokens(texts: DataFrame, width: int) -> DataFrame:
     """``doc_id`` and ``tokens``: the sorted shingles that another document has too, if any."""
-    n_buckets = arrays.bucket_count(texts)
+    buckets = Buckets.of_texts(texts)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_deal_by_token(batch, width, n_buckets) for batch in arrays.text_slices(batches))
+        return (_deal_by_token(batch, width, buckets) for batch in arrays.text_slices(batches))
 
     def keep_shared(rows: pa.Table) -> pa.Table:
         doc_ids, tokens, shared = arrays.unpack(rows, "doc_id", "token", "shared")
         first = arrays.first_equal(tokens)
         kept = shared | (np.bincount(first)[first] > 1)
-        buckets = _document_buckets(doc_ids[kept], n_buckets)
-        return pa.table(arrays.pack(buckets, doc_id=doc_ids[kept], token=tokens[kept]))
+        targets = _document_buckets(doc_ids[kept], buckets.n_buckets)
+        return pa.table(buckets.pack(targets, doc_id=doc_ids[kept], token=tokens[kept]))
 
     # In a fixed order, a task that is run again cuts the same slices and deals the same way.
     in_order = texts.sortWithinPartitions("doc_id")
-    dealt = in_order.mapInArrow(deal, f"{_PACKED}, shared array<boolean>")
-    shared = materialize(dealt.groupBy("bucket").applyInArrow(keep_shared, _PACKED))
-    return shared.groupBy("bucket").applyInArrow(
-        _gather_by_document, "doc_id bigint, tokens array<bigint>"
-    )
+    dealt = in_order.mapInArrow(deal, buckets.schema(f"{_HOLDERS}, shared array<boolean>"))
+    shared = materialize(buckets.apply(dealt, keep_shared, buckets.schema(_HOLDERS)))
+    return buckets.apply(shared, _gather_by_document, "doc_id bigint, tokens array<bigint>")

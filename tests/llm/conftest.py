@@ -43,6 +43,13 @@ def tiny_slices(monkeypatch):
     monkeypatch.setattr("ordercast.llm.arrays.TEXT_BYTES_AT_ONCE", 3_000)
 
 
+@pytest.fixture
+def bundled(monkeypatch, tiny_slices):
+    """Make even a small corpus send its buckets in bundles, and its slices share homes."""
+    monkeypatch.setattr("ordercast.llm.buckets.MAX_PACKS", 1)
+    monkeypatch.setattr("ordercast.llm.repeat_walks.HOMES_PER_TASK", 1)
+
+
 @pytest.fixture
 def no_broadcast(monkeypatch):
     """Treat every side table as too large to be broadcast."""

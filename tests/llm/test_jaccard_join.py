@@ -41,6 +41,11 @@ def test_classes_and_link_counts_are_exact(spark, tiny_slices, width, percent, g
     assert_rows(classes, by_all_pairs(rows, width, percent))
 
 
+def test_classes_are_the_same_when_buckets_travel_in_bundles(spark, bundled):
+    rows = awkward_documents(seed=4)
+    assert_rows(similarity_classes(documents(spark, rows)), by_all_pairs(rows))
+
+
 def test_classes_are_the_same_without_counting_links(spark):
     rows = awkward_documents(seed=9)
     classes = similarity_classes(documents(spark, rows), count_links=False, group_sets=4)

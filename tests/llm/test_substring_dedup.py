@@ -31,6 +31,11 @@ def test_spans_and_kept_texts_are_exact(spark, tiny_slices, width):
     assert rows_of(remove_repeats(documents(spark, rows), width)) == [*by_all_windows(rows, width)]
 
 
+def test_spans_are_the_same_when_buckets_travel_in_bundles(spark, bundled):
+    rows = awkward_documents(seed=4)
+    assert rows_of(remove_repeats(documents(spark, rows))) == [*by_all_windows(rows, 13)]
+
+
 @pytest.mark.parametrize("bits", [0, 7])
 def test_colliding_fingerprints_change_nothing(spark, tiny_slices, bits):
     rows = awkward_documents(seed=bits, long_words=500)
