@@ -20,7 +20,7 @@ MAX_TERMS = 4096
 MIN_EVIDENCE = 8.0
 # It must also be this much commoner in positive texts, which the words of their language are not.
 MIN_LOG_RATIO = 1.0
-PENALTY = 0.03
+PENALTY = 0.003
 # Texts are taken to be this many words longer, so that one word of a tiny text is not everything.
 SMOOTHING_WORDS = 20
 
@@ -80,9 +80,10 @@ def _telling_terms(texts: TermCounts, labels: np.ndarray) -> tuple[np.ndarray, n
 def _inputs(
     texts: TermCounts, terms: np.ndarray, scales: np.ndarray, earlier: np.ndarray
 ) -> SparseRows:
-    """Scaled term counts over the root of the length, that root, a constant and ``earlier``.
+    """Scaled term counts over the root of the length, their pool, that root, 10 and ``earlier``.
 
-    Dividing by the root keeps "so many telling words in a hundred" a straight line.
+    Dividing by the root keeps "so many telling words in a hundred" a straight line. Through the
+    pool, a term that the examples show only beside other telling terms also counts on its own.
     """
     column_of = np.full(1 << TERM_BITS, -1, np.int16)
     column_of[terms] = np.arange(len(terms))
@@ -90,8 +91,9 @@ def _inputs(
     rows, columns = texts.rows[used], column_of[texts.terms[used]].astype(np.int64)
     root = np.sqrt((texts.n_words + SMOOTHING_WORDS) / 100)
     values = texts.counts[used] * scales[columns] / root[rows]
+    pool = np.bincount(rows, values * scales[columns], len(root))
     # A large constant leaves the intercept all but free of the penalty.
-    dense = np.column_stack([root, np.full(len(root), 10.0), earlier])
+    dense = np.column_stack([pool, root, np.full(len(root), 10.0), earlier])
     return SparseRows(rows, columns, values, (len(root), len(terms))).beside(dense)
 
 
