@@ -1,7 +1,9 @@
 """Column expressions that parse JSON and hold it against a JSON Schema, both as variants.
 
-The keywords are ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties``,
-``items`` and the limits below; ``true`` and ``false`` are schemas too. Others are ignored.
+The keywords are ``type``, ``enum``, ``const``, ``required``, ``properties``, ``items``,
+``additionalProperties``, ``uniqueItems``, ``allOf``, ``anyOf``, ``oneOf`` and the limits below;
+``true`` and ``false`` are schemas too. A schema with a ``$ref`` such as ``#/$defs/stop`` stands for
+the one that it points to. Other keywords, and references to other files, are ignored.
 """
 
 from __future__ import annotations
@@ -16,11 +18,15 @@ MAX_DEPTH = 5
 LIMITS = {
     "minimum": ("number", operator.lt),
     "maximum": ("number", operator.gt),
+    "exclusiveMinimum": ("number", operator.le),
+    "exclusiveMaximum": ("number", operator.ge),
     "minLength": ("string", operator.lt),
     "maxLength": ("string", operator.gt),
     "minItems": ("array", operator.lt),
     "maxItems": ("array", operator.gt),
 }
+# For each list of alternatives, how the number that fit must not compare with 1.
+ALTERNATIVES = {"anyOf": operator.lt, "oneOf": operator.ne}
 # JSON's types by the first character of a value; any other begins a number.
 TYPE_BY_OPENING = {"{": "object", "[": "array", '"': "string", "n": "null"} | dict.fromkeys(
     "tf", "boolean"
@@ -40,15 +46,44 @@ def _or_none(values: Column) -> Column:
     return F.coalesce(values, F.array())
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    """A value with all that its checks need more than once."""
+def _members(value: Column) -> Column:
+    return value.try_cast("map<string, variant>")
+
+
+def _as_texts(values: Column) -> Column:
+    return F.transform(values.try_cast("array<variant>"), lambda one: F.to_json(one))
+
+
+def _named(path: Column, broken: dict[str, Column]) -> Column:
+    """``PATH:KEYWORD`` for each test that holds. A keyword that is absent makes its test null."""
+    faults = (F.when(holds, F.concat(path, F.lit(f":{name}"))) for name, holds in broken.items())
+    return F.array_compact(F.array(*faults))
+
+
+def _resolved(schema: Column, root: Column) -> Column:
+    """The schema itself, or the part of the root that its ``$ref`` points to."""
+    pointer = F.try_variant_get(schema, "$['$ref']", "string")
+    steps = F.regexp_extract_all(pointer, F.lit("/([^/]*)"), 1)
+    target = F.aggregate(steps, root, lambda outer, step: _members(outer)[step])
+    return F.when(pointer.startswith("#"), target).otherwise(schema)
+
+
+def _demand(path: Column, value: Column, schema: Column, via: str = "") -> Column:
+    """A value, a schema for it, and the keyword if the schema is one of a list."""
+    return F.struct(
+        path.alias("path"), value.alias("value"), schema.alias("schema"), F.lit(via).alias("via")
+    )
+
+
+def _node(demand: Column, root: Column) -> Column:
+    """A demand with all that its checks need more than once."""
+    value, schema = demand["value"], _resolved(demand["schema"], root)
     types = F.create_map(*(F.lit(part) for entry in TYPE_BY_OPENING.items() for part in entry))
     return F.struct(
-        path.alias("path"),
-        value.alias("value"),
+        *(demand[name].alias(name) for name in ("path", "value", "via")),
         F.coalesce(types[F.left(F.to_json(value), F.lit(1))], F.lit("number")).alias("kind"),
         schema.try_cast("boolean").alias("is_allowed"),
-        schema.try_cast("map<string, variant>").alias("keywords"),
+        _members(schema).alias("keywords"),
     )
 
 
@@ -63,54 +98,89 @@ def _broken_keywords(node: Column) -> Column:
     types = keywords["type"]
     allowed = F.coalesce(types.try_cast("array<string>"), F.array(types.try_cast("string")))
     narrower = F.when((kind == "number") & (measures["number"] % 1 == 0), "integer").otherwise(kind)
-    choices = F.transform(keywords["enum"].try_cast("array<variant>"), lambda one: F.to_json(one))
-    # A keyword that the schema lacks makes its test null, which is no fault.
+    has_repeats = F.size(F.array_distinct(_as_texts(value))) < measures["array"]
     broken = {
         "not_allowed": ~node["is_allowed"],
         "type": ~F.arrays_overlap(allowed, F.array(kind, narrower)),
-        "enum": ~F.array_contains(choices, F.to_json(value)),
+        "enum": ~F.array_contains(_as_texts(keywords["enum"]), F.to_json(value)),
+        "const": F.to_json(keywords["const"]) != F.to_json(value),
+        "uniqueItems": F.when(keywords["uniqueItems"].try_cast("boolean"), has_repeats),
     }
     for name, (limited, breaks) in LIMITS.items():
         limit = keywords[name].try_cast("double")
         broken[name] = (kind == limited) & breaks(measures[limited], limit)
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in broken.items())))
+    return _named(node["path"], broken)
 
 
-def _faults(node: Column, depth: int) -> Column:
-    path, keywords = node["path"], node["keywords"]
-    if depth < 0:
-        return F.array(F.concat(path, F.lit(":too_deep")))
-    members = node["value"].try_cast("map<string, variant>")
-    properties = keywords["properties"].try_cast("map<string, variant>")
+def _combined(node: Column, outcomes: Column) -> Column:
+    """The faults of a node's further demands. Alternatives count only by how many of them fit."""
+
+    def n_fitting(name: str) -> Column:
+        return F.size(
+            F.filter(outcomes, lambda one: (one["via"] == name) & (F.size(one["faults"]) == 0))
+        )
+
+    broken = {
+        name: node["keywords"][name].isNotNull() & breaks(n_fitting(name), 1)
+        for name, breaks in ALTERNATIVES.items()
+    }
+    binding = F.filter(outcomes, lambda one: ~one["via"].isin(*ALTERNATIVES))
+    return F.concat(_named(node["path"], broken), F.flatten(binding["faults"]))
+
+
+def _further_demands(node: Column) -> Column:
+    """What a node's schema asks of the value's members or items, and of the value by its lists."""
+    path, value, keywords = node["path"], node["value"], node["keywords"]
+    properties = _members(keywords["properties"])
 
     def member(entry: Column) -> Column:
         schema = F.coalesce(properties[entry["key"]], keywords["additionalProperties"])
-        return _node(F.concat_ws(".", path, entry["key"]), entry["value"], schema)
+        return _demand(F.concat_ws(".", path, entry["key"]), entry["value"], schema)
 
-    def item(value: Column, index: Column) -> Column:
-        return _node(F.concat(path, F.lit("["), index, F.lit("]")), value, keywords["items"])
+    def item(inner: Column, index: Column) -> Column:
+        return _demand(F.concat(path, F.lit("["), index, F.lit("]")), inner, keywords["items"])
 
-    def has_schema(inner: Column) -> Column:
-        return inner["keywords"].isNotNull() | inner["is_allowed"].isNotNull()
+    def listed(name: str) -> Column:
+        schemas = keywords[name].try_cast("array<variant>")
+        return _or_none(F.transform(schemas, lambda schema: _demand(path, value, schema, name)))
 
     contained = F.coalesce(
-        F.transform(F.map_entries(members), member),
-        F.transform(node["value"].try_cast("array<variant>"), item),
+        F.transform(F.map_entries(_members(value)), member),
+        F.transform(value.try_cast("array<variant>"), item),
         F.array(),
     )
-    within = F.transform(F.filter(contained, has_schema), lambda inner: _faults(inner, depth - 1))
-    missing = F.array_except(keywords["required"].try_cast("array<string>"), F.map_keys(members))
+    demands = F.concat(contained, *map(listed, ["allOf", *ALTERNATIVES]))
+    return F.filter(demands, lambda demand: demand["schema"].isNotNull())
+
+
+def _outcomes(demands: Column, root: Column, depth: int) -> Column:
+    """``via`` and the ``faults`` of each demand."""
+
+    def outcome(node: Column) -> Column:
+        return F.struct(node["via"].alias("via"), _faults(node, root, depth).alias("faults"))
+
+    return F.transform(F.transform(demands, lambda demand: _node(demand, root)), outcome)
+
+
+def _faults(node: Column, root: Column, depth: int) -> Column:
+    path = node["path"]
+    if depth < 0:
+        return F.array(F.concat(path, F.lit(":too_deep")))
+    required = node["keywords"]["required"].try_cast("array<string>")
+    missing = F.array_except(required, F.map_keys(_members(node["value"])))
+    # As the one element of an array, the outcomes are worked out once for all their uses.
+    further = F.array(_outcomes(_further_demands(node), root, depth - 1))
     return F.concat(
-        F.transform(_broken_keywords(node), lambda name: F.concat_ws(":", path, name)),
+        _broken_keywords(node),
         F.transform(_or_none(missing), lambda name: F.format_string("%s.%s:required", path, name)),
-        F.flatten(within),
+        F.flatten(F.transform(further, lambda outcomes: _combined(node, outcomes))),
     )
 
 
 def violations(value: Column, schema: Column, path: Column, depth: int = MAX_DEPTH) -> Column:
     """An array of ``PATH:KEYWORD`` for each fault, such as ``$.stops[1]:type``.
 
-    A value that has a schema but lies more than ``depth`` levels down is reported as ``too_deep``.
+    A value that has a schema but lies more than ``depth`` levels down is reported as ``too_deep``,
+    and an alternative with such a value does not fit. A list of schemas counts as a level.
     """
-    top = F.array(_node(path, value, schema))
-    return F.flatten(F.transform(top, lambda node: _faults(node, depth)))
+    return F.flatten(_outcomes(F.array(_demand(path, value, schema)), schema, depth)["faults"])

@@ -133,6 +133,33 @@ def test_values_are_held_against_each_keyword(spark):
     assert "$.stops[0]:too_deep" in shallow
 
 
+def test_references_and_lists_of_schemas_are_followed(spark):
+    stop = {"type": "object", "required": ["at"], "properties": {"next": {"$ref": "#/$defs/stop"}}}
+    optional = {"$defs": {"stop": stop}, "anyOf": [{"$ref": "#/$defs/stop"}, {"type": "null"}]}
+    linked = {"$defs": {"stop": stop}, "$ref": "#/$defs/stop"}
+    either = {"items": {"oneOf": [{"type": "integer"}, {"minimum": 5}]}}
+    both = {"items": {"allOf": [{"exclusiveMinimum": 0}, {"exclusiveMaximum": 1}]}}
+    cases = [
+        (optional, None, []),
+        (optional, {"at": 1, "next": {"at": 2}}, []),
+        (optional, {"at": 1, "next": {}}, ["$:anyOf"]),
+        (linked, {"at": 1, "next": {"next": 3}}, ["$.next.at:required", "$.next.next:type"]),
+        (either, [1, 5.5, 7, 0.5], ["$[2]:oneOf", "$[3]:oneOf"]),
+        (both, [0, 0.5, 1], ["$[0]:exclusiveMinimum", "$[2]:exclusiveMaximum"]),
+        ({"items": {"const": {"a": 1, "b": 2}}}, [{"b": 2.0, "a": 1}, 1], ["$[1]:const"]),
+        ({"items": {"const": None}}, [None, 0], ["$[1]:const"]),
+        ({"items": {"uniqueItems": True}}, [[1, "1"], [1, 1.0], "aa"], ["$[1]:uniqueItems"]),
+        ({"$ref": "#/nowhere"}, 1, []),
+        ({"$ref": "other.json", "type": "string"}, 1, ["$:type"]),
+        ({"allOf": [{"$ref": "#"}]}, 1, ["$:too_deep"]),
+    ]
+    rows = [(n, *map(json.dumps, case[:2])) for n, case in enumerate(cases)]
+    found = frame(spark, rows, "n int, schema string, value string").select(
+        "n", violations(F.parse_json("value"), F.parse_json("schema"), F.lit("$"))
+    )
+    assert rows_of(found) == [(n, faults) for n, (*_, faults) in enumerate(cases)]
+
+
 def test_odd_rows_and_a_conversation_of_many_parts(spark, request):
     long = 'é"\n' * 300_000
     odd = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", ""), (1, 5, None, long)]
