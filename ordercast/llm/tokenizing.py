@@ -5,20 +5,23 @@ from __future__ import annotations
 import json
 import os
 import string
-from array import array
 from collections.abc import Sequence
+from itertools import chain, pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from ordercast.llm.arrays import ranges, text_bytes
+from ordercast.llm.arrays import ranges
 
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 600_000
 REMEMBERED_PIECE_BYTES = 32
 PIECES_AT_ONCE = 10_000
+PIECES_PER_RUN = 100
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 WORD_STARTS = bytes(byte for byte in range(0x21, 256) if byte not in WIDE_SPACE_LEADS)
@@ -26,14 +29,19 @@ LETTERS = string.ascii_letters.encode()
 
 
 def _splits_by_words(config: dict) -> bool:
-    """Whether a tokenizer splits unchanged text by the usual byte-level pattern."""
-    splitter, added = config["pre_tokenizer"] or {}, config["added_tokens"]
+    """Whether a tokenizer splits unchanged text by the usual byte-level pattern.
+
+    Its tokens must also spell out every byte of the text, and nothing else.
+    """
+    splitter, added, model = config["pre_tokenizer"] or {}, config["added_tokens"], config["model"]
     return (
         config["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not config["model"].get("dropout")
+        and model["type"] == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(token[rule] for token in added for rule in ("lstrip", "rstrip", "single_word"))
         and all(token["content"].split() == [token["content"]] for token in added)
     )
@@ -49,6 +57,15 @@ def _among(data: bytes, wanted: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(byte in wanted for byte in range(256))), bool)
 
 
+def _token_sizes(config: dict) -> np.ndarray:
+    """For each id of a byte-level tokenizer, the number of bytes of text that it stands for."""
+    by_id = {token_id: len(token) for token, token_id in config["model"]["vocab"].items()}
+    by_id |= {added["id"]: len(added["content"].encode()) for added in config["added_tokens"]}
+    sizes = np.zeros(max(by_id) + 1, np.int64)
+    sizes[list(by_id)] = list(by_id.values())
+    return sizes
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
@@ -64,45 +81,86 @@ class Encoder:
         config = json.loads(tokenizer.to_str())
         self._cuts_texts, self._marks = _splits_by_words(config), _closing_marks(config)
         # A worker process loads a broadcast once, so its tasks also share the pieces they remember.
-        self._per_worker = spark.sparkContext.broadcast((tokenizer, {}))
-
-    def _piece_ids(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece, as packed 32-bit integers."""
+        self._per_worker = spark.sparkContext.broadcast(
+            SimpleNamespace(
+                tokenizer=tokenizer,
+                token_sizes=_token_sizes(config) if self._cuts_texts else None,
+                pieces=pa.array([], pa.large_binary()),
+                ids=pa.array([], pa.large_list(pa.uint32())),
+            )
+        )
+
+    def _ids(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The tokenizer's ids for some texts, in a row."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, remembered = self._per_worker.value
-        found = list(map(remembered.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        at_once = PIECES_AT_ONCE if self._cuts_texts else 1
-        for start in range(0, len(missing), at_once):
-            places = missing[start : start + at_once]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                found[place] = array("I", encoding.ids).tobytes()
-        for place in missing[: REMEMBERED_PIECES - len(remembered)]:
-            if len(pieces[place]) <= REMEMBERED_PIECE_BYTES:
-                remembered[pieces[place]] = found[place]
-        return found
+        encodings = self._per_worker.value.tokenizer.encode_batch_fast(
+            [text.decode() for text in texts], add_special_tokens=False
+        )
+        return np.fromiter(chain.from_iterable(e.ids for e in encodings), np.uint32)
+
+    def _starts_afresh(self, text: bytes) -> np.ndarray:
+        """For each place in a text, its end included, whether it may be cut there."""
+        is_cut = np.zeros(len(text) + 1, bool)
+        is_cut[:-2] = _among(text, b" \n")[:-1] & _among(text, WORD_STARTS)[1:]
+        is_cut[1:-1] |= _among(text, LETTERS)[:-1] & _among(text, self._marks)[1:]
+        is_cut[0] = is_cut[-1] = True
+        return is_cut
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of some newly taken pieces.
+
+        The tokenizer spends more on starting a text than on one word. So pieces are strung into
+        runs wherever it starts afresh between them, and told apart again by the tokens' sizes.
+        """
+        _, offsets, data = pieces.buffers()
+        edges, joined = np.frombuffer(offsets, np.int64, len(pieces) + 1), data.to_pybytes()
+        ends_run = ~self._starts_afresh(joined)[edges]
+        ends_run[::PIECES_PER_RUN] = ends_run[-1] = True
+        ids = self._ids([joined[start:stop] for start, stop in pairwise(edges[ends_run].tolist())])
+        token_ends = np.cumsum(self._per_worker.value.token_sizes[ids])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, edges, "right"), ids)
+
+    def _piece_ids(self, pieces: pa.Array, pool: pa.MemoryPool) -> pa.Array:
+        """The ids of each distinct piece, of which only those not remembered are encoded."""
+        kept = self._per_worker.value
+        places = pc.index_in(kept.pieces, pieces, memory_pool=pool)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(pieces)), known)
+        found = [pc.take(kept.ids, pc.indices_nonzero(places.is_valid()), memory_pool=pool)]
+        for start in range(0, len(missing), PIECES_AT_ONCE):
+            found.append(self._encode_pieces(pieces.take(missing[start : start + PIECES_AT_ONCE])))
+        order = np.argsort(np.append(known, missing))
+        ids = pc.take(pa.concat_arrays(found, pool), order, memory_pool=pool)
+
+        short = missing[pc.binary_length(pieces).to_numpy()[missing] <= REMEMBERED_PIECE_BYTES]
+        if len(new := short[: REMEMBERED_PIECES - len(kept.pieces)]):
+            kept.pieces, kept.ids = (
+                pa.concat_arrays([held, pc.take(more, new, memory_pool=pool)], pool)
+                for held, more in ((kept.pieces, pieces), (kept.ids, ids))
+            )
+        return ids
 
     def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by ``end_id``, and each text's count."""
+        texts = [t if t.isascii() else t.decode(errors="replace").encode() for t in texts]
+        if not self._cuts_texts:
+            closed = [np.append(self._ids([text]), np.uint32(end_id)) for text in texts]
+            return np.concatenate(closed), np.fromiter(map(len, closed), np.int64)
         joined = b"".join(texts)
         text_ends = np.cumsum([len(text) for text in texts])
-        is_cut = np.zeros(len(joined) + 1, bool)
-        if self._cuts_texts:
-            is_cut[:-2] = _among(joined, b" \n")[:-1] & _among(joined, WORD_STARTS)[1:]
-            is_cut[1:-1] |= _among(joined, LETTERS)[:-1] & _among(joined, self._marks)[1:]
-        is_cut[0] = is_cut[text_ends] = True
+        is_cut = self._starts_afresh(joined)
+        is_cut[text_ends] = True
         cuts = np.flatnonzero(is_cut)
 
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         # Arrow's own pool would keep the large hash table's memory from numpy.
-        encoded = pc.dictionary_encode(pieces, memory_pool=pa.system_memory_pool())
-        codes, known = encoded.indices.to_numpy(), self._piece_ids(text_bytes(encoded.dictionary))
-        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        places = ranges((np.cumsum(lengths) - lengths)[codes], lengths[codes])
-        ids = np.frombuffer(b"".join(known), np.uint32)[places]
-
-        id_ends = np.append(0, np.cumsum(lengths[codes]))[np.searchsorted(cuts, text_ends)]
+        pool = pa.system_memory_pool()
+        encoded = pc.dictionary_encode(pieces, memory_pool=pool)
+        codes, known = encoded.indices.to_numpy(), self._piece_ids(encoded.dictionary, pool)
+        starts = known.offsets.to_numpy()
+        lengths = np.diff(starts)[codes]
+        ids = known.values.to_numpy()[ranges(starts[codes], lengths)]
+
+        id_ends = np.append(0, np.cumsum(lengths))[np.searchsorted(cuts, text_ends)]
         return np.insert(ids, id_ends, end_id), np.diff(id_ends, prepend=0) + 1

@@ -1,6 +1,7 @@
 """Token files give back exactly the ids that the tokenizer gives for whole texts."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,29 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(spark, tokenizer_dir, na
     check()
 
 
+def test_new_words_are_encoded_in_runs_and_only_once(spark, tokenizer_file):
+    tokenizer, asked = Tokenizer.from_file(tokenizer_file), []
+    encoder = Encoder(spark, tokenizer_file)
+
+    def encode_and_record(texts, **options):
+        asked.extend(texts)
+        return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder._per_worker.value.tokenizer = SimpleNamespace(encode_batch_fast=encode_and_record)
+    text = " ".join(f"wörd{n}" for n in range(25_000))
+    for _ in range(2):
+        assert encoder.encode([text.encode()], 0)[0].tolist() == whole_text_ids(tokenizer, text)
+    assert "".join(asked) == text and len(asked) <= 250
+
+
+def test_bytes_that_are_not_utf_8_count_as_replacement_characters(spark, tokenizer_file):
+    # The damaged texts are made up for the test.
+    texts = [b"one \xff two\xe2\x82, three \xc3", b"\xa9 four"]
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    first, second = (whole_text_ids(tokenizer, text.decode(errors="replace")) for text in texts)
+    assert Encoder(spark, tokenizer_file).encode(texts, 0)[0].tolist() == first + second
+
+
 @always_the_same
 @given(st.lists(st.integers(0, 2**32 - 1), min_size=1), st.sampled_from([1, 8]))
 def test_planes_give_back_any_block(block, plane_bits):
