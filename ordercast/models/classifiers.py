@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordercast.errors import NothingToLearnError, require_columns
 from ordercast.functions.scoring import called_buyer, chance_of, log_loss
+from ordercast.models.boosting import fit_on_blocks
 from ordercast.models.linear import LinearModel, fit_log_odds
 from ordercast.operators.training_sets import CLASSIFIER_INPUTS
 from ordercast.sources.folders import checkpoint, materialize
@@ -145,7 +146,11 @@ def grow_trees(
     depth: int = TREE_DEPTH,
     n_trees: int = N_TREES,
 ) -> BoostedClassifier:
-    """Fit boosted trees with logistic loss to ``tree_examples``, using all rows and inputs."""
+    """Fit boosted trees with logistic loss to ``tree_examples``, using all rows and inputs.
+
+    Examples that one task holds are left to ``pyspark.ml``, whose passes start sooner. More are
+    packed into blocks, where a pass costs far less for each example.
+    """
     booster = GBTClassifier(
         labelCol="bought",
         weightCol="count",
@@ -154,7 +159,9 @@ def grow_trees(
         stepSize=LEARNING_RATE,
         seed=SEED,
     )
-    return BoostedClassifier(tuple(inputs), booster.fit(examples))
+    few = examples.rdd.getNumPartitions() == 1
+    trees = booster.fit(examples) if few else fit_on_blocks(booster, examples)
+    return BoostedClassifier(tuple(inputs), trees)
 
 
 def fit_boosted(labelled: DataFrame, n_trees: int = N_TREES) -> BoostedClassifier:
