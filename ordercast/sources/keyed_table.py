@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ from ordercast.sources.literals import empty_table
 
 COMPACT_AFTER = 16
 CONTENTS = "_contents.json"
+# A task holds the keys that it compares in memory, so more rows get more tasks.
+KEYS_PER_TASK = 500_000
 
 log = logging.getLogger(__name__)
 
@@ -140,8 +143,25 @@ class KeyedTable:
         return True
 
     def insert_missing(self, rows: DataFrame, version: int) -> DataFrame:
-        """Upsert only the rows whose key is new, and return them, on a repeated version too."""
-        self.upsert(_same_keys(rows, self.history(near=rows), self.keys, "left_anti"), version)
+        """Upsert one row for each key that is new, and return them, on a repeated version too.
+
+        The rows meet their copies and the stored keys in ranges of bounded size, however many
+        shuffle partitions the session has. Ranges follow the buckets, so a task writes few files.
+        """
+        contents, stored = self._contents(), self.history(near=rows).select(self.keys)
+        offered = rows.select(*self.schema.names, F.lit(True).alias("_new"))
+        both = offered.unionByName(
+            stored.withColumn("_new", F.lit(False)), allowMissingColumns=True
+        )
+        tasks = max(math.ceil(both.count() / KEYS_PER_TASK), 1)
+        values = [F.first(c).alias(c) for c in self.schema.names if c not in self.keys]
+        merged = (
+            both.select("*", self._bucket(contents))
+            .repartitionByRange(tasks, "bucket", *self.keys)
+            .groupBy("bucket", *self.keys)
+            .agg(F.every("_new").alias("_new"), *values)
+        )
+        self.upsert(merged.where("_new"), version)
         return self.changes(version)
 
     def add(self, rows: DataFrame, version: int) -> bool:

@@ -162,7 +162,7 @@ def stream_comment_level_counts(
     table = table_by_user(spark, f"{folder}/table", schemas.ddl(columns))
 
     def count_new(batch: DataFrame, version: int) -> None:
-        new = seen.insert_missing(batch.distinct(), version)
+        new = seen.insert_missing(batch, version)
         table.add(features.comment_counts(new, window), version)
 
     run_stream(on_changes(comments, folder, count_new), every)

@@ -71,7 +71,7 @@ def stream_daily_activity(
         if not folders.is_complete(spark, late_rows):
             folders.replacing(actions.where(is_late)).parquet(late_rows)
         present = actions.where(~is_late & F.col("user_id").isNotNull()).select(visitors.keys)
-        newcomers = visitors.insert_missing(present.distinct(), version)
+        newcomers = visitors.insert_missing(present, version)
         rows = actions.where("a_date IS NOT NULL").select(*keys, "a_num", is_late.alias("late"))
         on_time = ~F.col("late")
         totals = (

@@ -209,3 +209,20 @@ def test_distinct_counts_need_no_stream_state_and_one_read(spark, awkward_dir, m
     n_rows = pq.read_metadata(f"{awkward_dir}/{STREAMS[job][0]}.parquet").num_rows
     assert 0 < sum(batch.numInputRows for batch in progress) <= n_rows
     assert not any(batch.stateOperators for batch in progress)
+
+
+@pytest.mark.parametrize("job", [feeds.stream_daily_activity, features.stream_comment_level_counts])
+def test_a_large_batch_is_compared_in_tasks_of_bounded_size(spark, tmp_path, out, monkeypatch, job):
+    monkeypatch.setattr("ordercast.sources.keyed_table.KEYS_PER_TASK", 200, raising=False)
+    users, at = [*range(2_000)] * 2, "2017-04-01 23:00:00"
+    data_dir = made_up_shop.write(
+        tmp_path,
+        user_actions=[(user, 1, "2017-04-01", 1, 1, at) for user in users],
+        user_comments=[(user, at, 1, 1, at) for user in users],
+    )
+
+    assert_same(job(spark, data_dir, out), run_sql(STREAMS[job][1], data_dir))
+
+    files = [path for path in Path(out).rglob("bucket=*/*.parquet") if "table" not in path.parts]
+    sizes = [pq.read_metadata(path).num_rows for path in files]
+    assert sum(sizes) == 2_000 and max(sizes) <= 200
