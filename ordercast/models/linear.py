@@ -9,18 +9,23 @@ penalties, and the logistic fit one per Newton step.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.errors import NothingToLearnError, require_columns
 from ordercast.sources.folders import materialize
 
+# The task code travels with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Each task returns one factor of a few kilobytes; this bounds how many are collected.
 MAX_FACTORS = 10_000
 MAX_NEWTON_STEPS = 1_000
@@ -54,6 +59,30 @@ def _design(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr("1D AS _one", *[f"double(coalesce({c}, 0)) AS {c}" for c in columns])
 
 
+def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([column.to_numpy() for column in batch.columns])
+
+
+def _packed(design: DataFrame) -> DataFrame:
+    """The design with a whole matrix in each row. Spark hands that to Python in one copy."""
+
+    def pack(batches):
+        for matrix in map(_as_matrix, filter(len, batches)):
+            yield pa.record_batch({"_width": [matrix.shape[1]], "_matrix": [matrix.tobytes()]})
+
+    return design.mapInArrow(pack, "_width bigint, _matrix binary")
+
+
+def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The rows of a plain or a packed design, a bounded number at a time."""
+    for batch in filter(len, batches):
+        if "_matrix" in batch.column_names:
+            for width, matrix in zip(*batch.columns, strict=True):
+                yield np.frombuffer(matrix.as_py()).reshape(-1, width.as_py())
+        else:
+            yield _as_matrix(batch)
+
+
 def _reduce(
     design: DataFrame, prepare: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +93,7 @@ def _reduce(
 
     def reduce_partition(batches):
         factor, totals = None, 0
-        for batch in filter(len, batches):
-            matrix, batch_totals = prepare(np.column_stack([c.to_numpy() for c in batch.columns]))
+        for matrix, batch_totals in map(prepare, _matrices(batches)):
             if factor is None:
                 factor = np.zeros((matrix.shape[1], matrix.shape[1]))
             factor = np.linalg.qr(np.vstack([factor, matrix]), mode="r")
@@ -158,12 +186,17 @@ class LeastSquares:
 def fit_log_odds(rows: DataFrame, inputs: Sequence[str], label: str, penalty: float) -> LinearModel:
     """Minimize a 0/1 label's summed log loss plus half ``penalty`` times the squared coefficients.
 
-    Equal rows are counted up and stored first, so that the repeated passes read far fewer.
+    Equal rows are counted up and stored first, so that the repeated passes read far fewer. They
+    are turned into matrices once, not in every pass.
     """
     design = _design(rows, [*inputs, label])
     patterns = materialize(design.groupBy(design.columns).agg(F.count("*").alias("_copies")))
     penalties = np.append(0.0, [penalty] * len(inputs))
-    return LinearModel.of(inputs, _newton(patterns, penalties))
+    packed = _packed(patterns).persist()
+    try:
+        return LinearModel.of(inputs, _newton(packed, penalties))
+    finally:
+        packed.unpersist()
 
 
 class _Point(NamedTuple):

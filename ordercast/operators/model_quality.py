@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercast.functions.scoring import log_loss, tenth_of
@@ -40,18 +40,18 @@ def confusion_counts(judged: DataFrame) -> DataFrame:
     )
 
 
-def ranking_quality(judged: DataFrame) -> DataFrame:
-    """Exact ROC area, log loss and squared error per model.
+def ranking_quality(judged: DataFrame, users: Column | int = 1) -> DataFrame:
+    """Exact ROC area, log loss and squared error per model; a row stands for so many ``users``.
 
     Users are counted per distinct probability. A buyer then beats the non-buyers below, which a
     running total gives, and half of those level with them; no pairs are formed.
     """
     prob, bought = F.col("prob"), F.col("bought")
     levels = judged.groupBy("model_name", "prob").agg(
-        F.sum(bought).alias("n_buyers"),
-        F.sum(1 - bought).alias("n_others"),
-        F.sum(log_loss(prob, bought)).alias("log_loss"),
-        F.sum(F.pow(prob - bought, 2)).alias("squared_error"),
+        F.sum(bought * users).alias("n_buyers"),
+        F.sum((1 - bought) * users).alias("n_others"),
+        F.sum(log_loss(prob, bought) * users).alias("log_loss"),
+        F.sum(F.pow(prob - bought, 2) * users).alias("squared_error"),
     )
     n_buyers, n_others = F.sum("n_buyers"), F.sum("n_others")
     n_users = n_buyers + n_others

@@ -151,11 +151,14 @@ def classifier_model_selection(
 ) -> DataFrame:
     """Judge the logistic classifier and trees of several depths on next month; save the best.
 
-    The best has the smallest log loss, and on a tie the first name.
+    The best has the smallest log loss, and on a tie the first name. Users with equal inputs and
+    outcome are scored once.
     """
     shop = read_shop(spark, data_dir)
+    next_month = labelled_features(shop, add_months(cutoff, 1))
+    patterns = next_month.groupBy(*classifiers.INPUTS, "bought").count()
     training, held_out = run_together(
-        spark, [partial(_stored_examples, shop, add_months(cutoff, later)) for later in (0, 1)]
+        spark, [partial(_stored_examples, shop, cutoff), partial(materialize, patterns)]
     )
     examples = classifiers.tree_examples(training)
     fits = {"logistic": partial(classifiers.fit_logistic, training)} | {
@@ -164,11 +167,11 @@ def classifier_model_selection(
     }
     candidates = dict(zip(fits, run_together(spark, fits.values()), strict=True))
     judged = [
-        model.with_prob(held_out).select(F.lit(name).alias("model_name"), "prob", "bought")
+        model.with_prob(held_out).withColumn("model_name", F.lit(name))
         for name, model in candidates.items()
     ]
-    quality = ranking_quality(reduce(DataFrame.unionByName, judged)).drop("squared_error")
-    quality = quality.withColumnRenamed("model_name", "candidate")
+    quality = ranking_quality(reduce(DataFrame.unionByName, judged), F.col("count"))
+    quality = quality.drop("squared_error").withColumnRenamed("model_name", "candidate")
     results = quality.collect()
     chosen = min(results, key=lambda result: (result.log_loss, result.candidate)).candidate
     SavedModels(spark, output_dir).save(CLASSIFIER, candidates[chosen])
