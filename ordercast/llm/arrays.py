@@ -17,9 +17,10 @@ def text_slices(
     batches: Iterable[pa.RecordBatch], most_bytes: int | None = None
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds a bounded amount of ``text``."""
+    most_bytes = min(most_bytes or TEXT_BYTES_AT_ONCE, TEXT_BYTES_AT_ONCE)
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        cuts = np.flatnonzero(np.diff(ends // (most_bytes or TEXT_BYTES_AT_ONCE), prepend=-1))
+        cuts = np.flatnonzero(np.diff(ends // most_bytes, prepend=-1))
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 

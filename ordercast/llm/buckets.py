@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.llm import arrays
+from ordercast.llm.worker_memory import map_batches, releasing_memory
 
 # Entries are packed into at most this many rows at a time, or into one per shuffle partition.
 MAX_PACKS = 8_192
@@ -84,14 +85,17 @@ class Buckets:
 
     def apply(self, packed: DataFrame, work: BucketWork, schema: str) -> DataFrame:
         """Shuffle packed rows, and call ``work`` with all rows of each bucket."""
+
+        def one_bucket(rows: pa.Table) -> pa.Table:
+            with releasing_memory():
+                return work(rows)
+
         if not self.bundle_bits:
-            return packed.groupBy("bucket").applyInArrow(work, schema)
+            return packed.groupBy("bucket").applyInArrow(one_bucket, schema)
         n_bundles = ((self.n_buckets - 1) >> self.bundle_bits) + 1
         # By hash, some tasks would get several bundles and a third of them none.
         task = F.pmod("bucket", F.lit(n_bundles)).cast("int")
-        return (
-            packed.repartitionById(n_bundles, task)
-            .mapInArrow(self._unbundle, packed.drop("place").schema)
-            .sortWithinPartitions("bucket")
-            .mapInArrow(partial(_each_bucket, work=work), schema)
-        )
+        bundles = packed.repartitionById(n_bundles, task)
+        unbundled = map_batches(bundles, self._unbundle, packed.drop("place").schema)
+        in_order = unbundled.sortWithinPartitions("bucket")
+        return map_batches(in_order, partial(_each_bucket, work=work), schema)

@@ -28,6 +28,7 @@ from ordercast.llm.scratch import stored
 from ordercast.llm.shingle_sets import set_sizes, shared_tokens
 from ordercast.llm.tables import document_texts
 from ordercast.llm.token_groups import GROUP_TYPE, TokenGroup
+from ordercast.llm.worker_memory import map_batches
 from ordercast.operators.skew import lookup, salted_lookup
 from ordercast.sources.folders import materialize
 
@@ -110,7 +111,7 @@ def _matrix(sets: DataFrame, min_percent: int, group_sets: int) -> DataFrame:
         .withColumn("class_id", F.coalesce("class_id", "group_id"))
     )
     schema = groups.drop("members").schema.add("group", from_arrow_type(GROUP_TYPE))
-    return materialize(groups.mapInArrow(_unite, schema))
+    return materialize(map_batches(groups, _unite, schema))
 
 
 def _candidates(matrix: DataFrame) -> DataFrame:
@@ -165,7 +166,8 @@ def _links(matrix: DataFrame, candidates: DataFrame, min_percent: int) -> DataFr
     asked = _fanning_join(materialize(candidates), groups.toDF("query_id", "queries"), "query_id")
     pairs = _fanning_join(asked, groups, "group_id").select("queries", "group")
     return materialize(
-        pairs.union(groups.select("group", "group")).mapInArrow(
+        map_batches(
+            pairs.union(groups.select("group", "group")),
             partial(_compare, min_percent=min_percent),
             "set_id bigint, reaches bigint, n_links bigint",
         )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from ordercast.llm import arrays
 from ordercast.llm.buckets import Buckets
 from ordercast.llm.shingles import scramble, shingles
+from ordercast.llm.worker_memory import map_batches
 from ordercast.sources.folders import materialize
 
 _HOLDERS = "doc_id array<bigint>, token array<bigint>"
@@ -38,7 +39,7 @@ def set_sizes(texts: DataFrame, width: int) -> DataFrame:
             sizes = np.bincount(rows, minlength=batch.num_rows)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes})
 
-    return texts.mapInArrow(count, "doc_id bigint, n_shingles bigint")
+    return map_batches(texts, count, "doc_id bigint, n_shingles bigint")
 
 
 def _document_buckets(doc_ids: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -87,6 +88,6 @@ def shared_tokens(texts: DataFrame, width: int) -> DataFrame:
 
     # In a fixed order, a task that is run again cuts the same slices and deals the same way.
     in_order = texts.sortWithinPartitions("doc_id")
-    dealt = in_order.mapInArrow(deal, buckets.schema(f"{_HOLDERS}, shared array<boolean>"))
+    dealt = map_batches(in_order, deal, buckets.schema(f"{_HOLDERS}, shared array<boolean>"))
     shared = materialize(buckets.apply(dealt, keep_shared, buckets.schema(_HOLDERS)))
     return buckets.apply(shared, _gather_by_document, "doc_id bigint, tokens array<bigint>")

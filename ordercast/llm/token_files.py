@@ -27,11 +27,14 @@ from ordercast.llm.planes import PLANE_WIDTHS, compress_planes, decompress_plane
 from ordercast.llm.scratch import FRUGAL_SETTINGS
 from ordercast.llm.tables import typed
 from ordercast.llm.tokenizing import Encoder
+from ordercast.llm.worker_memory import map_batches
 from ordercast.operators.skew import lookup
 from ordercast.session import settings
 from ordercast.sources import folders
 
 CHUNK_IDS = 1 << 16
+# Encoding takes some twenty times the size of the text, so a batch is encoded in two halves.
+SLICE_BYTES = 1_700_000
 
 # Offsets count ids from the start of the shard.
 _DOCUMENT = pa.struct(dict.fromkeys(["doc_id", "offset", "n_tokens"], pa.int64()))
@@ -131,18 +134,16 @@ def write_token_files(
         shard = TaskContext.get().partitionId()
         encoded = (
             (batch["doc_id"].to_pylist(), *encoder.encode(arrays.text_bytes(batch["text"]), end_id))
-            for batch in arrays.text_slices(batches)
+            for batch in arrays.text_slices(batches, SLICE_BYTES)
         )
         for offset, ids, overlapping in _blocks(encoded, chunk_ids):
             planes = compress_planes(ids, plane_bits, level)
             header = (shard, offset, len(ids), sum(map(len, planes)), zlib.crc32(ids), plane_bits)
             yield pa.record_batch([[v] for v in (*header, planes, overlapping)], schema=_CHUNK)
 
-    chunks = (
-        typed(documents, doc_id="bigint", text="string")
-        .orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-        .mapInArrow(shard_chunks, from_arrow_schema(_CHUNK))
-    )
+    texts = typed(documents, doc_id="bigint", text="string")
+    in_order = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    chunks = map_batches(in_order, shard_chunks, from_arrow_schema(_CHUNK))
     with settings(spark, FRUGAL_SETTINGS):
         chunks.write.parquet(f"{folder}/chunks", compression="none")
         _write_indexes(spark, folder)
@@ -183,7 +184,7 @@ def _document_parts(chunks: DataFrame, whole: bool) -> DataFrame:
                     found.append(document | place | {"ids": part.tobytes()})
             yield pa.RecordBatch.from_pylist(found, _PART)
 
-    return chunks.mapInArrow(parts, from_arrow_schema(_PART))
+    return map_batches(chunks, parts, from_arrow_schema(_PART))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,4 +219,4 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
             yield pa.record_batch({"start": [max(start, begins)], "ids": [wanted.tobytes()]})
 
     overlaps = f"base + offset < {stop:d} AND base + offset + n_ids > {start:d}"
-    return chunks.where(overlaps).mapInArrow(cut, "start bigint, ids binary")
+    return map_batches(chunks.where(overlaps), cut, "start bigint, ids binary")

@@ -20,6 +20,7 @@ from ordercast.llm.arrays import ranges
 
 REMEMBERED_PIECES = 600_000
 REMEMBERED_PIECE_BYTES = 32
+PIECES_PER_BLOCK = 30_000
 PIECES_AT_ONCE = 10_000
 PIECES_PER_RUN = 100
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
@@ -27,6 +28,8 @@ WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 WORD_STARTS = bytes(byte for byte in range(0x21, 256) if byte not in WIDE_SPACE_LEADS)
 LETTERS = string.ascii_letters.encode()
 
+_BLOCK = pa.schema({"piece": pa.large_binary(), "ids": pa.large_list(pa.uint32())})
+
 
 def _splits_by_words(config: dict) -> bool:
     """Whether a tokenizer splits unchanged text by the usual byte-level pattern.
@@ -85,8 +88,7 @@ class Encoder:
             SimpleNamespace(
                 tokenizer=tokenizer,
                 token_sizes=_token_sizes(config) if self._cuts_texts else None,
-                pieces=pa.array([], pa.large_binary()),
-                ids=pa.array([], pa.large_list(pa.uint32())),
+                blocks=[],
             )
         )
 
@@ -120,47 +122,52 @@ class Encoder:
         token_ends = np.cumsum(self._per_worker.value.token_sizes[ids])
         return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, edges, "right"), ids)
 
-    def _piece_ids(self, pieces: pa.Array, pool: pa.MemoryPool) -> pa.Array:
+    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        """Keep the short pieces while there is room. Only the last block is ever copied."""
+        blocks = self._per_worker.value.blocks
+        short = np.flatnonzero(pc.binary_length(pieces).to_numpy() <= REMEMBERED_PIECE_BYTES)
+        if len(new := short[: REMEMBERED_PIECES - sum(map(len, blocks))]):
+            block = pa.record_batch({"piece": pieces, "ids": ids}).take(new)
+            if blocks and len(blocks[-1]) < PIECES_PER_BLOCK:
+                [block] = pa.Table.from_batches([blocks.pop(), block]).combine_chunks().to_batches()
+            blocks.append(block)
+
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
         """The ids of each distinct piece, of which only those not remembered are encoded."""
-        kept = self._per_worker.value
-        places = pc.index_in(kept.pieces, pieces, memory_pool=pool)
+        kept = pa.Table.from_batches(self._per_worker.value.blocks, _BLOCK)
+        places = pc.index_in(kept["piece"], pieces)
         known = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(pieces)), known)
-        found = [pc.take(kept.ids, pc.indices_nonzero(places.is_valid()), memory_pool=pool)]
+        found = kept["ids"].filter(places.is_valid()).chunks
         for start in range(0, len(missing), PIECES_AT_ONCE):
-            found.append(self._encode_pieces(pieces.take(missing[start : start + PIECES_AT_ONCE])))
-        order = np.argsort(np.append(known, missing))
-        ids = pc.take(pa.concat_arrays(found, pool), order, memory_pool=pool)
-
-        short = missing[pc.binary_length(pieces).to_numpy()[missing] <= REMEMBERED_PIECE_BYTES]
-        if len(new := short[: REMEMBERED_PIECES - len(kept.pieces)]):
-            kept.pieces, kept.ids = (
-                pa.concat_arrays([held, pc.take(more, new, memory_pool=pool)], pool)
-                for held, more in ((kept.pieces, pieces), (kept.ids, ids))
-            )
-        return ids
-
-    def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each text closed by ``end_id``, and each text's count."""
-        texts = [t if t.isascii() else t.decode(errors="replace").encode() for t in texts]
-        if not self._cuts_texts:
-            closed = [np.append(self._ids([text]), np.uint32(end_id)) for text in texts]
-            return np.concatenate(closed), np.fromiter(map(len, closed), np.int64)
+            new = pieces.take(missing[start : start + PIECES_AT_ONCE])
+            found.append(self._encode_pieces(new))
+            self._remember(new, found[-1])
+        ids = pa.chunked_array(found, kept["ids"].type).combine_chunks()
+        return ids.take(np.argsort(np.append(known, missing)))
+
+    def _cut(self, texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of all texts in a row, and how many of them lie before each text's end."""
         joined = b"".join(texts)
         text_ends = np.cumsum([len(text) for text in texts])
         is_cut = self._starts_afresh(joined)
         is_cut[text_ends] = True
         cuts = np.flatnonzero(is_cut)
-
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        # Arrow's own pool would keep the large hash table's memory from numpy.
-        pool = pa.system_memory_pool()
-        encoded = pc.dictionary_encode(pieces, memory_pool=pool)
-        codes, known = encoded.indices.to_numpy(), self._piece_ids(encoded.dictionary, pool)
+        return pieces.dictionary_encode(), np.searchsorted(cuts, text_ends)
+
+    def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text closed by ``end_id``, and each text's count."""
+        texts = [t if t.isascii() else t.decode(errors="replace").encode() for t in texts]
+        if not self._cuts_texts:
+            closed = [np.append(self._ids([text]), np.uint32(end_id)) for text in texts]
+            return np.concatenate(closed), np.fromiter(map(len, closed), np.int64)
+        pieces, piece_ends = self._cut(texts)
+        codes, known = pieces.indices.to_numpy(), self._piece_ids(pieces.dictionary)
         starts = known.offsets.to_numpy()
         lengths = np.diff(starts)[codes]
         ids = known.values.to_numpy()[ranges(starts[codes], lengths)]
 
-        id_ends = np.append(0, np.cumsum(lengths))[np.searchsorted(cuts, text_ends)]
+        id_ends = np.append(0, np.cumsum(lengths))[piece_ends]
         return np.insert(ids, id_ends, end_id), np.diff(id_ends, prepend=0) + 1

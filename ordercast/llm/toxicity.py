@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ordercast.llm import arrays
 from ordercast.llm.tables import document_texts, typed
 from ordercast.llm.term_models import TermCounts, TermModel
+from ordercast.llm.worker_memory import map_batches, releasing_memory
 from ordercast.sources.folders import materialize
 
 MAX_EXAMPLES = 10_000
@@ -84,7 +85,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _collect_terms(examples: DataFrame) -> tuple[TermCounts, np.ndarray]:
     """The term counts of the bounded sample in a fixed order, and its labels in a row."""
     schema = "lot bigint, labels array<double>, n_words int, terms array<int>, counts array<int>"
-    table = materialize(examples.mapInArrow(_count_terms, schema)).orderBy("lot").toArrow()
+    table = materialize(map_batches(examples, _count_terms, schema)).orderBy("lot").toArrow()
     terms, counts, labels = arrays.unpack(table, "terms", "counts", "labels")
     n_terms = pc.list_value_length(table["terms"]).to_numpy()
     rows = np.repeat(np.arange(table.num_rows, dtype=np.int32), n_terms)
@@ -124,7 +125,8 @@ class ClassifierChain:
         @F.arrow_udf(", ".join(f"`{category}` double" for category in self.categories))
         def predict(texts: pa.Array) -> pa.Array:
             slices = arrays.text_slices([pa.record_batch({"text": texts})], SLICE_BYTES)
-            found = np.vstack([self.predict(batch["text"]) for batch in slices])
+            with releasing_memory():
+                found = np.vstack([self.predict(batch["text"]) for batch in slices])
             return pa.StructArray.from_arrays(list(found.T), self.categories)
 
         return predict(F.col(text).cast("string"))
